@@ -62,9 +62,9 @@ class Grid:
         """
         return max(math.floor(Decimal(str(threshold)) * self.count), 0) + 1
 
-    def signature(self, sketch: Column) -> Column:
-        """Each value over the cell width, truncated toward zero, and one lower if negative."""
-        return F.transform(sketch, lambda value: (value / self.cell_width).cast("int") - (value < 0).cast("int"))
+    def signature(self) -> Column:
+        """Each value of the ``sketch`` column over the cell width, truncated toward zero, and one lower if negative."""
+        return F.expr(f"transform(sketch, value -> int(value / {float(self.cell_width)!r}D) - int(value < 0))")
 
     def split(self, values: Column) -> Column:
         """A sketch or signature as one array per grid."""

@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 SERIES_LENGTH = 256
 
+# These checks run on every input row, so they avoid lambdas, which Spark cannot compile.
+# array_contains gives null when it finds no match but meets a null element.
+_HOLDS_NULL_OR_NAN = "coalesce(array_contains(points, float('NaN')), true)"
+_ALL_FINITE = (
+    f"NOT {_HOLDS_NULL_OR_NAN} AND size(points) > 0"
+    " AND array_min(points) > float('-Infinity') AND array_max(points) < float('Infinity')"
+)
+_IS_CONSTANT = "array_min(points) = array_max(points)"
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and pass it to ``body``.
@@ -24,39 +33,39 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
 
-def _holds_null_or_nan(points: Column) -> Column:
-    # array_contains gives null when it finds no match but meets a null element.
-    return F.coalesce(F.array_contains(points, F.lit(float("nan")).cast("float")), F.lit(True))
-
-
-def all_finite(points: Column) -> Column:
+def all_finite() -> Column:
     """Whether there is at least one point and every point is finite."""
-    return ~_holds_null_or_nan(points) & is_finite(F.array_min(points)) & is_finite(F.array_max(points))
+    return F.expr(_ALL_FINITE)
 
 
-def is_constant(points: Column) -> Column:
-    return F.array_min(points) == F.array_max(points)
+def is_constant() -> Column:
+    return F.expr(_IS_CONSTANT)
 
 
-def points_status(points: Column, length: int = SERIES_LENGTH) -> Column:
+def points_status(length: int = SERIES_LENGTH) -> Column:
     """``ok`` if the points have a shape of the given length, else the first reason why not."""
-    return (
-        F.when(points.isNull(), "missing")
-        .when(F.size(points) == 0, "empty")
-        .when(F.size(points) != length, "wrong_length")
-        .when(~all_finite(points), "not_finite")
-        .when(is_constant(points), "constant")
-        .otherwise("ok")
-    )
+    return F.expr(f"""
+        CASE WHEN points IS NULL THEN 'missing'
+             WHEN size(points) = 0 THEN 'empty'
+             WHEN size(points) != {length:d} THEN 'wrong_length'
+             WHEN NOT ({_ALL_FINITE}) THEN 'not_finite'
+             WHEN {_IS_CONSTANT} THEN 'constant'
+             ELSE 'ok' END""")
 
 
-def content_key(points: Column) -> Column:
-    """A 128-bit digest that stands in for the points in joins and groupings.
+def has_shape() -> Column:
+    """Whether the points are all finite and not all equal. Computed points are evaluated only once."""
+    return F.expr(f"exists(array(points), points -> {_ALL_FINITE} AND NOT {_IS_CONSTANT})")
 
-    Spark's hash skips null elements, so their positions are hashed as well.
-    """
-    holes = F.when(_holds_null_or_nan(points), F.transform(points, F.isnull))
-    return F.struct(F.xxhash64(points, holes).alias("high"), F.xxhash64(F.lit(1), points, holes).alias("low"))
+
+def content_key() -> Column:
+    """A 128-bit digest that stands in for finite points in joins and groupings."""
+    return F.expr("struct(xxhash64(points) AS high, xxhash64(1, points) AS low)")
+
+
+def points_digest() -> Column:
+    """A digest of any points. Spark's hash skips null elements, so points that may hold one are spelled out."""
+    return F.expr(f"xxhash64(points, if({_HOLDS_NULL_OR_NAN}, array_join(points, ',', 'null'), NULL))")
 
 
 def mean(points: Column) -> Column:
@@ -73,10 +82,11 @@ def with_moments(points: Column, body: Callable[[Column, Column], Column]) -> Co
     return bind(mean(points), with_mean)
 
 
-def znormalized(points: Column) -> Column:
+def znormalized() -> Column:
     """The points without their offset and scale; null if they have no shape."""
+    points = F.col("points")
     shape = with_moments(points, lambda centre, deviation: F.transform(points, lambda x: (x - centre) / deviation))
-    return F.when(all_finite(points) & ~is_constant(points), shape)
+    return F.when(has_shape(), shape)
 
 
 def negated(points: Column) -> Column:

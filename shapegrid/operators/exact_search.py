@@ -199,7 +199,7 @@ class ExactSearch:
     def _partitioned_for(self, k: int) -> PartitionedSeries:
         """Large regions suit a ranking, where a lonely query must visit most of them."""
         if k not in self._rankable:
-            keyed = self._series.select("series_id", "points", content_key(F.col("points")).alias("content_key"))
+            keyed = self._series.select("series_id", "points", content_key().alias("content_key"))
             rankable = rankable_copies(keyed, k + self._others_only, "content_key").drop("content_key")
             self._rankable[k] = PartitionedSeries.of(rankable, self._embed, (), MAX_REGION_ROWS)
         return self._rankable[k]

@@ -37,7 +37,7 @@ def fetch_points(collection: DataFrame, wanted: DataFrame) -> DataFrame:
     collection drops out. If few are wanted, the collection is filtered where it is read.
     """
     keys = ["series_id", "content_key"]
-    rows = collection.select("series_id", content_key(F.col("points")).alias("content_key"), "points")
+    rows = collection.select("series_id", content_key().alias("content_key"), "points")
     if is_small(wanted.count()):
         rows = rows.join(F.broadcast(wanted.select(*keys)), keys, "left_semi").dropDuplicates(["series_id"])
     else:

@@ -23,7 +23,7 @@ QUANTILE_FAILURE_CHANCE = 1e-4
 
 def distinct_shapes(series: DataFrame) -> DataFrame:
     """Fold series with equal points into their ``content_key``, lowest id and number of ``copies``."""
-    return series.groupBy(content_key(F.col("points")).alias("content_key")).agg(
+    return series.groupBy(content_key().alias("content_key")).agg(
         F.min("series_id").alias("series_id"), F.count("*").alias("copies"), F.first("points").alias("points")
     )
 
@@ -123,7 +123,7 @@ def density_clusters(series: DataFrame, radius: float = 0.5, min_neighbours: int
             "content_key", "is_core", F.coalesce("core", "series_id").alias("core")
         )
     )
-    keyed = series.select("series_id", content_key(F.col("points")).alias("content_key"))
+    keyed = series.select("series_id", content_key().alias("content_key"))
     kind = F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
     return lookup(keyed, lookup(attached, clusters, "core", "left"), "content_key").select(
         "series_id", kind.alias("kind"), "cluster_id"

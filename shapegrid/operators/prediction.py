@@ -92,7 +92,7 @@ def forecast_by_analogs(
 
     def cut(rows: DataFrame, key: str) -> DataFrame:
         head, ending = F.slice("points", 1, length - horizon), F.slice("points", -horizon, horizon)
-        return rows.select(key, head.alias("points"), ending.alias("ending")).where(~is_constant(F.col("points")))
+        return rows.select(key, head.alias("points"), ending.alias("ending")).where(~is_constant())
 
     def standardized(centre: Column, deviation: Column) -> Column:
         return F.transform("ending", lambda point: (point - centre) / deviation)

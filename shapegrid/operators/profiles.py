@@ -35,19 +35,19 @@ def statistics(series: DataFrame) -> DataFrame:
     def summary(centre: Column, deviation: Column) -> Column:
         return F.struct(
             centre.alias("mean"),
-            F.when(is_constant(points), 0.0).otherwise(deviation).alias("std"),
+            F.when(is_constant(), 0.0).otherwise(deviation).alias("std"),
             F.array_min(points).cast("double").alias("min_point"),
             F.array_max(points).cast("double").alias("max_point"),
         )
 
-    summaries = F.array(F.when(all_finite(points), with_moments(points, summary)))
+    summaries = F.array(F.when(all_finite(), with_moments(points, summary)))
     return undisputed(series).select("series_id", F.array_size(points).alias("n_points"), F.inline(summaries))
 
 
 def resample(series: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """Bring each id with at least two points, all finite, to ``length`` points."""
     points = F.col("points")
-    stretchable = undisputed(series).where((F.size(points) >= 2) & all_finite(points))
+    stretchable = undisputed(series).where((F.size(points) >= 2) & all_finite())
     return stretchable.select("series_id", F.size(points).alias("n_points"), resampled(points, length).alias("points"))
 
 
@@ -57,7 +57,7 @@ def fill_gaps(series: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     A gap takes the value on the line between its finite neighbours, or the nearest one at either end.
     """
     points = F.col("points")
-    broken = undisputed(series).where((F.size(points) == length) & ~all_finite(points) & F.exists(points, is_finite))
+    broken = undisputed(series).where((F.size(points) == length) & ~all_finite() & F.exists(points, is_finite))
     repair = matrix_udf(_interpolate, "struct<points: array<double>, gaps: int, longest_gap: int>")
     return broken.select("series_id", repair(points).alias("repair")).select("series_id", "repair.*")
 

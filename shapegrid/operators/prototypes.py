@@ -66,7 +66,7 @@ def centroids(series: DataFrame, count: int = 16, seed: int = DEFAULT_SEED) -> t
     spark, series = series.sparkSession, materialize(series.select("series_id", "points"))
     seeds = means = np.empty((0, 0))
     if not series.isEmpty():
-        features = series.select(array_to_vector(znormalized(F.col("points"))).alias("features"))
+        features = series.select(array_to_vector(znormalized()).alias("features"))
         model = KMeans(k=count, seed=seed, tol=CENTRE_TOLERANCE).fit(materialize(features))
         seeds, means = _settle(series, np.array(model.clusterCenters()), count)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.blocks import Block
-from shapegrid.functions.points import SERIES_LENGTH, bind, is_finite, points_status
+from shapegrid.functions.points import SERIES_LENGTH, bind, has_shape, is_finite
 
 
 def reading_status() -> Column:
@@ -73,15 +73,10 @@ def stretches(minutes: DataFrame, step: int = SERIES_LENGTH, span: int = SERIES_
     )
 
 
-def with_shape(windows: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
-    """The windows in which every minute has a value, and not all the same."""
-    return windows.where(bind(F.col("points"), lambda points: points_status(points, length)) == "ok")
-
-
 def sliding_windows(history: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """One row for each window with a shape inside each stretch, ``shift`` minutes after its start."""
     shifted = history.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("points") - length)))
-    return with_shape(shifted.withColumn("points", F.slice("points", F.col("shift") + 1, length)), length)
+    return shifted.withColumn("points", F.slice("points", F.col("shift") + 1, length)).where(has_shape())
 
 
 def window_blocks(history: Block, length: int) -> Iterator[Block]:

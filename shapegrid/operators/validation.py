@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.points import SERIES_LENGTH, content_key, points_status
+from shapegrid.functions.points import SERIES_LENGTH, points_digest, points_status
 from shapegrid.operators.joins import broadcast_if_small
 
 
 def inspect_rows(rows: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """Add each row's ``status`` and a ``fingerprint`` of all its columns, without a shuffle."""
-    values = [content_key(F.col(name))["high"] if name == "points" else F.col(name) for name in rows.columns]
+    values = [points_digest() if name == "points" else name for name in rows.columns]
     fingerprint = F.xxhash64(*values, *map(F.isnull, rows.columns))
-    return rows.withColumns({"fingerprint": fingerprint, "status": points_status(F.col("points"), length)})
+    return rows.withColumns({"fingerprint": fingerprint, "status": points_status(length)})
 
 
 def settle_ids(inspected: DataFrame, *keys: str) -> DataFrame:

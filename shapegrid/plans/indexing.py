@@ -155,5 +155,5 @@ def choose_encoder(
 
 def _index_of_sketches(sketches: DataFrame, path: str, encoder: Encoder, *writes: Write, **properties) -> GridIndex:
     index = GridIndex.new(sketches.sparkSession, path, encoder)
-    members = sketches.withColumn("signature", encoder.grid.signature(F.col("sketch")))
+    members = sketches.withColumn("signature", encoder.grid.signature())
     return index.commit(*index.member_writes(members), *writes, **properties)

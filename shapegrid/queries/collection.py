@@ -197,7 +197,7 @@ SELECT series_id, z FROM ids LEFT JOIN {sql.normalized("shaped")} USING (series_
 def znormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series without its offset and scale; null for one that has no shape."""
     series = validation.undisputed(SERIES.load(spark, data_dir))
-    return series.select("series_id", znormalized(F.col("points")).alias("z"))
+    return series.select("series_id", znormalized().alias("z"))
 
 
 def random_walk_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,6 @@ def monitor_feed(
 
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("recorded_at") / 3600) * 3600)
     deliveries = ARRIVALS.stream(spark, feed_path).select(
-        "series_id", "dataset", hour.alias("hour_start"), points_status(F.col("points"), length).alias("status")
+        "series_id", "dataset", hour.alias("hour_start"), points_status(length).alias("status")
     )
     return runner.start(deliveries, report_path, feed_path, add_up, every_seconds)

@@ -55,7 +55,7 @@ def answer_queries(
             index.encoder.probes(fresh), index.threshold if threshold is None else threshold, k
         )
         version = F.lit(index.version).alias("index_version")
-        judged = fresh.withColumn("reason", points_status(F.col("points"), index.grid.length))
+        judged = fresh.withColumn("reason", points_status(index.grid.length))
         store.commit(
             Write("matches", matches.select(*MATCH_COLUMNS, version)),
             Write("quarantine", judged.where(F.col("reason") != "ok")),
@@ -106,7 +106,7 @@ def alert_on_patterns(
     patterns = materialize(pattern_queries(PATTERNS.read(spark, patterns_path), length))
 
     def alert(batch: DataFrame, store: Store) -> None:
-        with_shape = batch.where(points_status(F.col("points"), length) == "ok")
+        with_shape = batch.where(points_status(length) == "ok")
         # A series that raised no alert will raise none when it comes again, so the alerts are all the history.
         fresh = runner.first_deliveries(with_shape, store, "series_id", "alerts")
         alerts = ExactSearch(fresh).within(patterns).join(fresh.select("series_id", "recorded_at"), "series_id")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shapegrid.functions.points import SERIES_LENGTH
+from shapegrid.functions.points import SERIES_LENGTH, has_shape
 from shapegrid.operators import correlation, sensors
 from shapegrid.operators.joins import with_keys_of
 from shapegrid.operators.sketching import Encoder
@@ -98,7 +98,7 @@ def _revise_windows(
         readings = arrived.unionByName(with_keys_of(earlier, touched, "sensor_id"))
     windows = with_keys_of(sensors.stretches(sensors.minute_values(readings), step, length), touched, *WINDOW_KEY)
     writes = [Write("readings", arrived), Write("quarantine", judged.where(F.col("reason") != "ok"))]
-    return touched, sensors.with_shape(windows, length).select(*WINDOW_KEY, "points"), writes
+    return touched, windows.where(has_shape()).select(*WINDOW_KEY, "points"), writes
 
 
 def _alerts_about(alerts: DataFrame, windows: DataFrame) -> DataFrame:
