@@ -1,18 +1,56 @@
-"""Comparing results, and running the brute-force SQL."""
+"""Helpers that the tests share."""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from shapegrid.operators import exact_search, grid_search, joins, subsequences, tiles
+from shapegrid.sources.files import Files
+
 # Distances are rounded to six decimals, so two right answers agree far more closely than one step.
 TOLERANCE = 2e-9
 
 
+def tighten_limits(patch: pytest.MonkeyPatch) -> None:
+    """Make small tables take the routes of huge ones: salted, tiled, partitioned and never broadcast."""
+    patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    patch.setattr(joins, "ROWS_PER_SALT", 5)
+    patch.setattr(tiles, "TILE_ROWS", 24)
+    patch.setattr(grid_search, "WARPING_TILE_ROWS", 24)
+    patch.setattr(exact_search, "MAX_SCAN_QUERIES", 0)
+    patch.setattr(exact_search, "MIN_REGION_ROWS", 12)
+    patch.setattr(exact_search, "MAX_REGION_ROWS", 24)
+    patch.setattr(subsequences, "WINDOWS_PER_STRETCH", 200)
+    patch.setattr(subsequences, "STRETCHES_PER_TILE", 2)
+
+
+@contextmanager
+def crash_before_publishing() -> Iterator[None]:
+    """Expect the enclosed job to die after writing its data files, just before it would publish them."""
+
+    def crash(*_: object) -> None:
+        raise OSError("the machine went down")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="the machine went down"):
+        patch.setattr(Files, "publish_text", crash)
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect(config={"threads": 2, "memory_limit": "3GB", "temp_directory": ""}) as connection:
         for table in Path(data_dir).glob("*.parquet"):
