@@ -100,15 +100,14 @@ class Distances:
         self, k: int | np.ndarray, ids: np.ndarray, allowed: np.ndarray, radius: np.ndarray | None = None
     ) -> Pairs:
         """Each left row's ``k`` nearest allowed right rows, ties going to the lower of ``ids``."""
-        shortlist = allowed.copy() if radius is None else allowed & self.possibly_within(radius)
+        shortlist = allowed if radius is None else allowed & self.possibly_within(radius)
         most = int(np.max(k))
-        crowded = np.flatnonzero(np.count_nonzero(shortlist, axis=1) > most)
-        if len(crowded):
-            squared = np.where(shortlist[crowded], self.squared[crowded], np.inf)
-            last = squared.min(axis=1) if most == 1 else np.partition(squared, most - 1, axis=1)[:, most - 1]
-            reach = np.full(len(shortlist), np.inf)
-            reach[crowded] = np.sqrt(np.maximum(last, 0) + self._row_error[crowded])
-            shortlist &= self.possibly_within(reach)
+        if np.count_nonzero(shortlist) > 2 * most * len(shortlist):
+            squared = np.where(shortlist, self.squared, np.inf)
+            if most > 1:
+                squared.partition(most - 1, axis=1)
+            last = squared[:, most - 1] if most > 1 else squared.min(axis=1)
+            shortlist = shortlist & self.possibly_within(np.sqrt(np.maximum(last, 0) + self._row_error))
         rows, cols = true_cells(shortlist)
         distance = self.rounded(rows, cols)
         inside = slice(None) if radius is None else distance <= radius[rows]

@@ -37,8 +37,11 @@ class Regions:
     half: np.ndarray
 
     @classmethod
-    def fit(cls, summaries: np.ndarray, count: int) -> Regions:
-        """Cut a sample of ``vectors @ waves(length)`` into up to ``count`` equally full regions."""
+    def fit(cls, summaries: np.ndarray, count: int, radius: float = 0.0) -> Regions:
+        """Cut a sample of ``vectors @ waves(length)`` into up to ``count`` equally full regions.
+
+        A crowd much narrower than ``radius`` is left whole, as its queries would visit every piece.
+        """
         centred = summaries - summaries.mean(axis=0)
         rotation = np.linalg.eigh(centred.T @ centred)[1][:, -DIRECTIONS:]
         everywhere = np.full(rotation.shape[1], np.inf)
@@ -46,13 +49,13 @@ class Regions:
         pending = [(0, summaries @ rotation, count)]
         while pending:
             box, sample, wanted = pending.pop()
-            if wanted < 2 or not (found := _best_cut(sample, wanted // 2 / wanted)):
+            if wanted < 2 or not (found := _best_cut(sample, wanted // 2 / wanted, radius)):
                 continue
             axis, cut = found
             on_axis, below = np.arange(len(everywhere)) == axis, sample[:, axis] < cut
             wanted_below = min(max(round(wanted * below.mean()), 1), wanted - 1)
-            half[box] = len(half)
-            pending += [(half[box], sample[below], wanted_below), (half[box] + 1, sample[~below], wanted - wanted_below)]
+            half[box] = lower = len(half)
+            pending += [(lower, sample[below], wanted_below), (lower + 1, sample[~below], wanted - wanted_below)]
             low += [low[box], np.where(on_axis, cut, low[box])]
             high += [np.where(on_axis, cut, high[box]), high[box]]
             half += [0, 0]
@@ -96,12 +99,13 @@ class Regions:
         return np.sqrt(squared_norms(places - np.clip(places, self.low[boxes], self.high[boxes])))
 
 
-def _best_cut(sample: np.ndarray, share: float) -> tuple[int, float] | None:
-    """The widest axis, and a value between two sample points with about ``share`` of them below it."""
+def _best_cut(sample: np.ndarray, share: float, radius: float) -> tuple[int, float] | None:
+    """The widest axis, and a value with about ``share`` of the sample below it that passes beside any crowd."""
     axis = int(sample.var(axis=0).argmax())
     values = np.sort(sample[:, axis])
     gaps = np.flatnonzero(np.diff(values) > MIN_CUT_GAP)
-    if not len(gaps):
+    if not len(gaps) or values[-1] - values[0] < radius:
         return None
-    at = gaps[np.abs(gaps + 1 - share * len(values)).argmin()]
-    return axis, (values[at] + values[at + 1]) / 2
+    cuts = (values[gaps] + values[gaps + 1]) / 2
+    straddling = np.searchsorted(values, cuts + radius / 4) - np.searchsorted(values, cuts - radius / 4)
+    return axis, cuts[(np.abs(gaps + 1 - share * len(values)) + straddling).argmin()]

@@ -102,7 +102,8 @@ class GridIndex:
         added = self.unknown(accepted(screened))
         rejected = rejected_rows(rows, screened, "series_id")
         if "quarantine" in self.store:
-            rejected = materialize(rejected.subtract(with_keys_of(self.store.read("quarantine"), screened, "series_id")))
+            rejected_before = with_keys_of(self.store.read("quarantine"), screened, "series_id")
+            rejected = materialize(rejected.subtract(rejected_before))
             if added.isEmpty() and rejected.isEmpty():
                 return self
         return self.commit(*self.member_writes(added), Write("quarantine", rejected))

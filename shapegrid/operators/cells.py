@@ -107,8 +107,8 @@ def removal_report(before: DataFrame, after: DataFrame, grid: Grid) -> DataFrame
 
 def posting_faults(stored: DataFrame, expected: DataFrame, grid: Grid) -> DataFrame:
     """The series whose stored postings are ``missing``, ``orphaned`` or ``stale``, and in how many grids."""
-    keys = ["series_id", "grid_id"]
-    found, wanted = (side.select(*keys, F.struct(*grid.dims).alias(name)) for side, name in ((stored, "found"), (expected, "wanted")))
+    keys, cell = ["series_id", "grid_id"], F.struct(*grid.dims)
+    found, wanted = stored.select(*keys, cell.alias("found")), expected.select(*keys, cell.alias("wanted"))
     finding = F.when(F.count("found") == 0, "missing").when(F.count("wanted") == 0, "orphaned").otherwise("stale")
     differs = ~F.col("found").eqNullSafe(F.col("wanted"))
     return (

@@ -25,14 +25,16 @@ def ignored_changes(changes: DataFrame) -> DataFrame:
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The one change that decides each id."""
     latest = F.max_by(F.struct("changed_at", "change_id", "op", "points"), F.struct("changed_at", "change_id"))
-    return changes.where(is_applicable()).groupBy("series_id").agg(latest.alias("latest")).select("series_id", "latest.*")
+    winners = changes.where(is_applicable()).groupBy("series_id").agg(latest.alias("latest"))
+    return winners.select("series_id", "latest.*")
 
 
 def newer_than(winners: DataFrame, applied: DataFrame) -> DataFrame:
     """The materialised winners that come after every change already ``applied`` to their id."""
     mark = F.struct("changed_at", "change_id")
     marks = with_keys_of(applied, winners, "series_id").groupBy("series_id").agg(F.max(mark).alias("applied"))
-    return winners.join(marks, "series_id", "left").where(F.coalesce(mark > F.col("applied"), F.lit(True))).drop("applied")
+    is_newer = F.col("applied").isNull() | (mark > F.col("applied"))
+    return winners.join(marks, "series_id", "left").where(is_newer).drop("applied")
 
 
 def put_series(winners: DataFrame, *carried: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.graphs import lowest_connected
 from shapegrid.functions.hashing import scramble
 from shapegrid.operators.joins import lookup
-from shapegrid.runtime import materialize
+from shapegrid.runtime import materialize_as_table
 
 LINKS_PER_CONTRACTION = 1_000_000
 
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     levels = []
     for step in count():
-        stars = materialize(_contract(links, step))
+        stars = materialize_as_table(_contract(links, step))
         leaders = stars.groupBy("node").agg(F.min("leader").alias("component"), F.max("leader").alias("last"))
         levels.append(leaders.drop("last"))
         if leaders.where(F.col("component") != F.col("last")).isEmpty():
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = levels.pop()
     for level in reversed(levels):
         merged = lookup(level, components.toDF("component", "merged"), "component", "left")
-        components = materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
+        components = materialize_as_table(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return components
 
 

@@ -10,30 +10,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrays import arrow_schema, local_table, matrix_udf, to_batch, to_numpy
+from shapegrid.functions.arrays import arrow_schema, local_table, to_batch
 from shapegrid.functions.blocks import Block, Distances, Embedding, true_cells
 from shapegrid.functions.points import content_key
-from shapegrid.functions.regions import Regions, waves
 from shapegrid.functions.shapes import znormalize
+from shapegrid.operators.joins import broadcast_if_small
+from shapegrid.operators.partitioning import PartitionedSeries, sample_by
 from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, top_matches
-from shapegrid.operators.tiles import Kernel, tile
+from shapegrid.operators.tiles import Kernel
 from shapegrid.runtime import materialize
 
 # Comparing a series with this many queries costs about as much as shuffling it once.
 MAX_SCAN_QUERIES = 2048
 SCAN_BLOCK_ROWS = 2048
-MIN_REGION_ROWS = 512
-MAX_REGION_ROWS = 3072
-MAX_REGIONS = 16_384
-SAMPLE_PER_REGION = 32
 CALIBRATION_QUERIES = 1000
 
 PAIR_SCHEMA = "query_id bigint, series_id bigint, distance double"
@@ -43,11 +38,6 @@ def as_queries(series: DataFrame) -> DataFrame:
     return series.withColumnRenamed("series_id", "query_id")
 
 
-def sample_ids(rows: DataFrame, key: str, wanted: int, count: int) -> DataFrame:
-    """About ``wanted`` of ``count`` rows, chosen by a hash of the id so that a retry picks the same."""
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(max(count, 1))) < wanted)
-
-
 def can_scan(queries: DataFrame) -> bool:
     """Whether materialised queries are few enough to broadcast."""
     return queries.count() <= MAX_SCAN_QUERIES
@@ -81,50 +71,6 @@ def scan(
     return series.mapInArrow(compare_partition, schema)
 
 
-@dataclass(frozen=True)
-class PartitionedSeries:
-    """Series with the ``region`` and ``bucket`` that each lies in."""
-
-    series: DataFrame
-    regions: Regions | None
-    embed: Embedding
-    scope: tuple[str, ...]
-
-    @classmethod
-    def of(cls, series: DataFrame, embed: Embedding, scope: tuple[str, ...], region_rows: int) -> PartitionedSeries:
-        """Partition the series so that the largest ``scope`` group has up to ``region_rows`` per region."""
-        series = materialize(series)
-        total, largest = series.groupBy(*scope).count().agg(F.sum("count"), F.max("count")).first()
-        rows_per_task = (total or 0) // (2 * series.sparkSession.sparkContext.defaultParallelism)
-        count = min(math.ceil((largest or 0) / min(region_rows, max(rows_per_task, MIN_REGION_ROWS))), MAX_REGIONS)
-        regions = _fit_regions(series, embed, count, total) if count > 1 else None
-
-        def home_region(points: np.ndarray) -> np.ndarray:
-            return regions.home(embed(points))
-
-        placed = series.withColumn("region", matrix_udf(home_region, "int")("points") if regions else F.lit(0))
-        return cls(placed.withColumn("bucket", F.xxhash64("region", *scope)), regions, embed, scope)
-
-    def compare(self, queries: DataFrame, kernel: Kernel, schema: str, visit: str = "all") -> DataFrame:
-        """Run ``kernel`` on each query in its ``home`` region, the ``others`` within its radius, or ``all``."""
-        regions, embed = self.regions, self.embed
-
-        def home_regions(points: np.ndarray) -> np.ndarray:
-            return regions.home(embed(points))[:, None]
-
-        def regions_in_reach(points: np.ndarray, radius: np.ndarray) -> pa.Array:
-            return regions.within(embed(points), radius)
-
-        home = matrix_udf(home_regions, "array<int>")("points") if regions else F.lit([0])
-        reached = matrix_udf(regions_in_reach, "array<int>")("points", "radius") if regions else F.lit([0])
-        visited = {"home": home, "others": F.array_except(reached, home), "all": reached}[visit]
-        routed = materialize(queries.withColumn("regions", visited).where(F.size("regions") > 0))
-        probes = routed.withColumn("region", F.explode("regions")).select(
-            *queries.columns, F.xxhash64("region", *self.scope).alias("bucket")
-        )
-        return tile(probes, self.series).apply(kernel, schema, embed)
-
-
 class ExactSearch:
     """Searches of usable ``(series_id, points)`` rows, for queries with ``(query_id, points)``.
 
@@ -146,7 +92,8 @@ class ExactSearch:
         queries = materialize(queries)
         if can_scan(queries):
             return scan(queries, self._series, kernel, schema, self._embed)
-        return self._partitioned.compare(queries, kernel, schema)
+        shortest = queries.agg(F.min("radius")).first()[0]
+        return PartitionedSeries.of(self._series, shortest, self._embed).compare(queries, kernel, schema)
 
     def within(self, queries: DataFrame) -> DataFrame:
         """Every pair whose ``distance`` is at most the query's ``radius``."""
@@ -175,33 +122,29 @@ class ExactSearch:
         if can_scan(queries):
             return self._scan_nearest(queries, k)
         found, bounded = self.search_home(queries, k)
+        partitioned, reach = self._partitioned_for(k), F.col("radius")
         if recall < 1:
             bounded = materialize(bounded)
-            shortened = F.col("radius") * self._sufficient_reach(bounded, k, recall)
-            bounded = bounded.withColumn("radius", F.nanvl(shortened, "radius"))
-        elsewhere = self._partitioned_for(k).compare(bounded, self._closest(k), PAIR_SCHEMA, "others")
+            reach = F.when(reach < math.inf, reach * self._sufficient_reach(bounded, k, recall)).otherwise(reach)
+        others = F.array_except(partitioned.within(reach), partitioned.home())
+        elsewhere = partitioned.compare(bounded, self._closest(k), PAIR_SCHEMA, others)
         return top_matches(found.unionByName(elsewhere), k)
 
     def search_home(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
         """Each query's nearest in its own region, and the queries with a ``radius`` that holds their true ``k``."""
         queries = queries.select("query_id", "points")
-        unbounded = queries.withColumn("radius", F.lit(math.inf))
-        pairs = self._partitioned_for(k).compare(unbounded, self._closest(k), PAIR_SCHEMA, "home")
+        partitioned, unbounded = self._partitioned_for(k), queries.withColumn("radius", F.lit(math.inf))
+        pairs = partitioned.compare(unbounded, self._closest(k), PAIR_SCHEMA, partitioned.home())
         found = materialize(top_matches(pairs, k))
         last = found.where(F.col("rank") == k).select("query_id", F.col("distance").alias("radius"))
         return found.drop("rank"), queries.join(last, "query_id", "left").fillna({"radius": math.inf})
 
-    @cached_property
-    def _partitioned(self) -> PartitionedSeries:
-        """Small regions suit a fixed, short radius."""
-        return PartitionedSeries.of(self._series, self._embed, (), MIN_REGION_ROWS)
-
     def _partitioned_for(self, k: int) -> PartitionedSeries:
-        """Large regions suit a ranking, where a lonely query must visit most of them."""
+        """The partitioned collection, without the copies that cannot be among anyone's ``k`` nearest."""
         if k not in self._rankable:
             keyed = self._series.select("series_id", "points", content_key().alias("content_key"))
             rankable = rankable_copies(keyed, k + self._others_only, "content_key").drop("content_key")
-            self._rankable[k] = PartitionedSeries.of(rankable, self._embed, (), MAX_REGION_ROWS)
+            self._rankable[k] = PartitionedSeries.of(rankable, None, self._embed)
         return self._rankable[k]
 
     def _closest(self, k: int) -> Kernel:
@@ -226,34 +169,10 @@ class ExactSearch:
 
         It aims at half the allowed misses, which leaves room for the sampling error.
         """
-        partitioned, embed = self._partitioned_for(k), self._embed
-        regions = partitioned.regions
-        if regions is None:
-            return 1.0
-
-        def region_gap(points: np.ndarray, region: np.ndarray) -> np.ndarray:
-            return regions.gap(embed(points), region)
-
-        sample = sample_ids(bounded, "query_id", CALIBRATION_QUERIES, bounded.count())
-        truth = F.broadcast(self.nearest_within(sample, k).select("query_id", "series_id"))
-        neighbours = partitioned.series.select("series_id", "region").join(truth, "series_id").join(sample, "query_id")
-        needed = F.coalesce(F.try_divide(matrix_udf(region_gap, "double")("points", "region"), "radius"), F.lit(0.0))
-        share = neighbours.agg(F.percentile_approx(needed, (1 + recall) / 2)).first()[0]
+        partitioned = self._partitioned_for(k)
+        sample = sample_by(bounded, ["query_id"], CALIBRATION_QUERIES / bounded.count())
+        truth = materialize(self.nearest_within(sample, k).select("query_id", "series_id"))
+        neighbours = partitioned.series.select("series_id", "region").join(broadcast_if_small(truth), "series_id")
+        needed = F.coalesce(F.try_divide(partitioned.gap(), "radius"), F.lit(0.0))
+        share = neighbours.join(sample, "query_id").agg(F.percentile_approx(needed, (1 + recall) / 2)).first()[0]
         return 1.0 if share is None else share
-
-
-def compare_in_groups(queries: DataFrame, series: DataFrame, group: str, kernel: Kernel, schema: str) -> DataFrame:
-    """Like ``ExactSearch.compare``, between rows that are equal in the ``group`` column."""
-    return PartitionedSeries.of(series, znormalize, (group,), MIN_REGION_ROWS).compare(queries, kernel, schema)
-
-
-def _fit_regions(series: DataFrame, embed: Embedding, count: int, total: int) -> Regions | None:
-    """Collect a few dozen numbers for each of about ``SAMPLE_PER_REGION`` series per region."""
-
-    def summarize(points: np.ndarray) -> np.ndarray:
-        vectors = embed(points)
-        return vectors @ waves(vectors.shape[1])
-
-    sample = sample_ids(series, "series_id", count * SAMPLE_PER_REGION, total)
-    summaries = sample.select(matrix_udf(summarize, "array<double>")("points")).toArrow()
-    return Regions.fit(to_numpy(summaries.column(0)), count) if summaries.num_rows else None

@@ -73,11 +73,8 @@ class GridSearch:
         """Like ``nearest``, but a query's own ``threshold`` and ``top_k`` apply where they are not null."""
         own_votes = F.floor(F.col("threshold") * self.grid.count).cast("int") + 1
         min_votes = F.greatest(F.coalesce(own_votes, F.lit(self.grid.min_votes(threshold))), F.lit(1))
-        requests = materialize(
-            queries.select(
-                "query_id", "signature", "points", min_votes.alias("min_votes"), F.coalesce("top_k", F.lit(k)).alias("k")
-            ).where(F.col("k") > 0)
-        )
+        options = min_votes.alias("min_votes"), F.coalesce("top_k", F.lit(k)).alias("k")
+        requests = materialize(queries.select("query_id", "signature", "points", *options).where(F.col("k") > 0))
         return self._ranked(requests, requests.agg(F.max("k")).first()[0] or 1)
 
     def nearest_in_scope(
@@ -128,17 +125,19 @@ class GridSearch:
             self.grid.min_votes(threshold),
             scope=("factor",),
         )
-        sufficient = candidates.groupBy("query_id", "factor").agg(F.sum("copies").alias("found")).where(F.col("found") >= k)
-        settled = (
-            queries.join(sufficient.groupBy("query_id").agg(F.min("factor").alias("factor")), "query_id", "left")
-            .fillna({"factor": widest})
-            .withColumn("signature", wider_cells)
+        narrowest = (
+            candidates.groupBy("query_id", "factor")
+            .agg(F.sum("copies").alias("found"))
+            .where(F.col("found") >= k)
+            .groupBy("query_id")
+            .agg(F.min("factor").alias("factor"))
         )
-        requests = materialize(self._asking(settled, threshold, k, "factor"))
+        settled = queries.join(narrowest, "query_id", "left").fillna({"factor": widest})
+        requests = materialize(self._asking(settled.withColumn("signature", wider_cells), threshold, k, "factor"))
         widest_grid = replace(self.grid, cell_width=self.grid.cell_width * widest)
-        matches = GridSearch(at_each(members, factors), self.collection, widest_grid)._ranked(requests, k, scope=("factor",))
+        search = GridSearch(at_each(members, factors), self.collection, widest_grid)
         widths = requests.select("query_id", (F.col("factor") * self.grid.cell_width).alias("cell_width"))
-        return matches.join(widths, "query_id")
+        return search._ranked(requests, k, scope=("factor",)).join(widths, "query_id")
 
     def nearest_warped(
         self, queries: DataFrame, threshold: float = 0.2, k: int = DEFAULT_K, max_shift: int = 8

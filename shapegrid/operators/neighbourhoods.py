@@ -13,8 +13,9 @@ from shapegrid.functions.blocks import Block, Distances
 from shapegrid.functions.graphs import spanning_links
 from shapegrid.functions.points import content_key
 from shapegrid.operators.components import connected_components
-from shapegrid.operators.exact_search import ExactSearch, as_queries, sample_ids
+from shapegrid.operators.exact_search import ExactSearch, as_queries
 from shapegrid.operators.joins import lookup
+from shapegrid.operators.partitioning import sample_by
 from shapegrid.runtime import materialize
 
 SUSPECTS_PER_OUTLIER = 10
@@ -80,9 +81,9 @@ def nearest_distance_quantiles(
     """
     series = materialize(series.select("series_id", "points"))
     needed = math.ceil(math.log(2 / QUANTILE_FAILURE_CHANCE) / (2 * rank_error**2))
-    sample = sample_ids(as_queries(series), "query_id", needed, series.count())
-    shares = [percent / 100 for percent in percents]
-    found = ExactSearch(series, others_only=True).nearest(sample, 1).agg(F.percentile_approx("distance", shares).alias("at"))
+    sample = sample_by(as_queries(series), ["query_id"], needed / max(series.count(), 1))
+    nearest = ExactSearch(series, others_only=True).nearest(sample, 1)
+    found = nearest.agg(F.percentile_approx("distance", [percent / 100 for percent in percents]).alias("at"))
     return found.select(F.posexplode("at")).select(
         F.get(F.lit(list(percents)), "pos").alias("pct"), F.col("col").alias("distance")
     )
@@ -112,8 +113,11 @@ def density_clusters(series: DataFrame, radius: float = 0.5, min_neighbours: int
     cores = shapes.where("is_core").select("series_id", "points")
     among_cores = ExactSearch(cores)
     components = connected_components(among_cores.compare(asking(cores), connect, "a bigint, b bigint"))
-    grouped = cores.join(components.withColumnRenamed("node", "series_id"), "series_id", "left")
-    grouped = materialize(grouped.select(F.col("series_id").alias("core"), F.coalesce("component", "series_id").alias("component")))
+    grouped = materialize(
+        cores.select(F.col("series_id").alias("core"))
+        .join(components.withColumnRenamed("node", "core"), "core", "left")
+        .withColumn("component", F.coalesce("component", "core"))
+    )
     names = grouped.groupBy("component").agg(F.min("core").alias("cluster_id"))
     clusters = lookup(grouped, names, "component").drop("component")
 

@@ -40,11 +40,11 @@ def classify_by_neighbours(queries: DataFrame, series: DataFrame, labels: DataFr
     voters = lookup(materialize(ExactSearch(labelled).nearest(queries, k)), labels, "series_id")
     return (
         voters.groupBy("query_id", "shape_class")
-        .agg(F.count("*").cast("int").alias("support"), F.min("rank").alias("rank"), F.min("distance").alias("distance"))
+        .agg(F.count("*").alias("support"), F.min("rank").alias("rank"), F.min("distance").alias("distance"))
         .groupBy("query_id")
         .agg(
             F.min_by("shape_class", F.struct(-F.col("support"), "rank")).alias("predicted"),
-            F.max("support").alias("support"),
+            F.max("support").cast("int").alias("support"),
             F.min("distance").alias("nearest_distance"),
         )
     )
@@ -69,8 +69,9 @@ def shape_traits(points: np.ndarray) -> np.ndarray:
 
 
 def with_traits(series: DataFrame) -> DataFrame:
-    """Swap the points of usable series for the ``features`` that a shape model reads."""
-    return series.withColumn("features", array_to_vector(matrix_udf(shape_traits, "array<double>")("points"))).drop("points")
+    """The id of each usable series, and the ``features`` that a shape model reads."""
+    traits = matrix_udf(shape_traits, "array<double>")("points")
+    return series.select("series_id", array_to_vector(traits).alias("features"))
 
 
 def fit_shape_model(examples: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel:
@@ -102,7 +103,7 @@ def forecast_by_analogs(
 
     queries, series = materialize_all(cut(queries, "query_id"), cut(series, "series_id"))
     analogs = lookup(materialize(ExactSearch(series).nearest(queries, k)), series, "series_id")
-    endings = analogs.select("query_id", F.lit(1).alias("weight"), with_moments(F.col("points"), standardized).alias("total"))
+    endings = analogs.withColumns({"weight": F.lit(1), "total": with_moments(F.col("points"), standardized)})
     error = euclidean(F.col("forecast"), F.col("ending")) / horizon**0.5
     return (
         queries.join(mean_arrays(endings, "query_id"), "query_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import matrix_udf, to_arrow
 from shapegrid.functions.points import SERIES_LENGTH, all_finite, is_constant, is_finite, resampled, with_moments
-from shapegrid.operators.validation import undisputed
+from shapegrid.operators.validation import inspect_rows, settle_ids, undisputed, without_conflicts
 from shapegrid.runtime import materialize
 
 
@@ -41,7 +41,8 @@ def statistics(series: DataFrame) -> DataFrame:
         )
 
     summaries = F.array(F.when(all_finite(), with_moments(points, summary)))
-    return undisputed(series).select("series_id", F.array_size(points).alias("n_points"), F.inline(summaries))
+    described = inspect_rows(series).select("*", F.array_size(points).alias("n_points"), F.inline(summaries))
+    return without_conflicts(settle_ids(described.drop("points", "dataset", "recorded_at"), "series_id"))
 
 
 def resample(series: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
@@ -57,7 +58,9 @@ def fill_gaps(series: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     A gap takes the value on the line between its finite neighbours, or the nearest one at either end.
     """
     points = F.col("points")
-    broken = undisputed(series).where((F.size(points) == length) & ~all_finite() & F.exists(points, is_finite))
+    # Only the points that need repair are shuffled.
+    inspected = inspect_rows(series, length).withColumn("points", F.when(F.col("status") == "not_finite", points))
+    broken = without_conflicts(settle_ids(inspected, "series_id")).where(F.exists(points, is_finite))
     repair = matrix_udf(_interpolate, "struct<points: array<double>, gaps: int, longest_gap: int>")
     return broken.select("series_id", repair(points).alias("repair")).select("series_id", "repair.*")
 

@@ -6,21 +6,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import arrow_schema, local_table, matrix_udf, to_batch, to_numpy
 from shapegrid.functions.blocks import Block, Distances
-from shapegrid.functions.points import znormalized
+from shapegrid.functions.seeding import seed_centres
 from shapegrid.functions.shapes import squared_norms, znormalize
 from shapegrid.operators.averages import PARTIAL_SCHEMA, mean_arrays, mean_shapes
+from shapegrid.operators.partitioning import sample_by
 from shapegrid.operators.sketching import DEFAULT_SEED
 from shapegrid.runtime import materialize
 
+SAMPLE_PER_CENTRE = 64
 MAX_STRAY_SHARE = 0.02
-CENTRE_TOLERANCE = 0.1
 MIN_TOTAL_VARIANCE = 1e-18
 
 
@@ -54,21 +53,19 @@ def representatives(series: DataFrame, count: int = 16) -> DataFrame:
         [(number, pick.series_id, pick.gap) for number, pick in enumerate(picks, 1)],
     )
     pick_no = (nearest_centre(np.array(shapes))["number"] + 1).alias("pick_no")
-    return series.groupBy(pick_no).agg(F.count("*").alias("members")).join(table, "pick_no").select(*table.columns, "members")
+    return table.join(series.groupBy(pick_no).agg(F.count("*").alias("members")), "pick_no")
 
 
 def centroids(series: DataFrame, count: int = 16, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """K-means on the shapes: each series' ``cluster_no`` and ``distance``, and the table of centres.
 
-    Spark's k-means may leave clusters empty or stop early. Further steps refill them from the
-    farthest series, and go on until hardly any series is nearer to another cluster's mean.
+    The first centres come from a sample. Passes over the whole collection then move them, and
+    refill empty clusters, until hardly any series is nearer to another cluster's mean.
     """
     spark, series = series.sparkSession, materialize(series.select("series_id", "points"))
     seeds = means = np.empty((0, 0))
-    if not series.isEmpty():
-        features = series.select(array_to_vector(znormalized()).alias("features"))
-        model = KMeans(k=count, seed=seed, tol=CENTRE_TOLERANCE).fit(materialize(features))
-        seeds, means = _settle(series, np.array(model.clusterCenters()), count)
+    if total := series.count():
+        seeds, means = _settle(series, _first_centres(series, total, count, seed), count)
 
     def distance_to_mean(points: np.ndarray, cluster: np.ndarray) -> np.ndarray:
         return np.sqrt(squared_norms(znormalize(points) - means[cluster.astype(int)]))
@@ -79,6 +76,18 @@ def centroids(series: DataFrame, count: int = 16, seed: int = DEFAULT_SEED) -> t
     return assigned, local_table(spark, "cluster_no int, centre array<double>", list(enumerate(means)))
 
 
+def _first_centres(series: DataFrame, total: int, count: int, seed: int) -> np.ndarray:
+    """Fit to an even sample, then to one that favours the series which those centres serve badly."""
+
+    def fit(share: Column) -> np.ndarray:
+        rated = series.withColumn("chance", F.least(share * count * SAMPLE_PER_CENTRE, F.lit(1.0)))
+        sample = Block.of(sample_by(rated, ["series_id"], F.col("chance")).toArrow().sort_by("series_id"))
+        return seed_centres(sample.vectors, 1 / sample["chance"], count, seed)
+
+    series = series.withColumn("cost", nearest_centre(fit(F.lit(1 / total)))["distance"] ** 2)
+    return fit(1 / total + F.col("cost") / (series.agg(F.sum("cost")).first()[0] or 1.0))
+
+
 def _settle(series: DataFrame, seeds: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Seeds that divide the series into clusters, and the means of those clusters."""
     while True:
@@ -94,7 +103,7 @@ def _settle(series: DataFrame, seeds: np.ndarray, count: int) -> tuple[np.ndarra
         seeds = means
 
 
-def _farthest(series: DataFrame, centres: np.ndarray):
+def _farthest(series: DataFrame, centres: np.ndarray) -> Row:
     return series.withColumn("gap", nearest_centre(centres)["distance"]).orderBy(F.desc("gap"), "series_id").first()
 
 

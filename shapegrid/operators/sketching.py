@@ -89,9 +89,10 @@ class Encoder:
         ``keep`` chooses among ``points``, ``content_key``, ``sketch`` and ``signature``. Rows are
         encoded where they are read, so the points are shuffled only if they are kept.
         """
+        sketch = self.sketch(F.expr("if(status = 'ok', points, NULL)"))
         encoded = (
             inspect_rows(rows, self.grid.length)
-            .withColumns({"content_key": content_key(), "sketch": self.sketch(F.expr("if(status = 'ok', points, NULL)"))})
+            .withColumns({"content_key": content_key(), "sketch": sketch})
             .withColumn("signature", self.grid.signature())
         )
         return settle_ids(encoded.drop(*({"points", "content_key", "sketch", "signature"} - set(keep))), *keys)

@@ -33,7 +33,8 @@ def find_patterns(minutes: DataFrame, patterns: DataFrame, length: int = SERIES_
     def close_windows(asked: Block, windows: Block, allowed: np.ndarray) -> tuple:
         distances = Distances(asked, windows)
         rows, cols = true_cells(distances.within(asked["radius"], allowed))
-        return asked["query_id"][rows], windows["sensor_id"][cols], windows["start"][cols], distances.rounded(rows, cols)
+        window = windows["sensor_id"][cols], windows["start"][cols]
+        return asked["query_id"][rows], *window, distances.rounded(rows, cols)
 
     def unfold(batch: pa.RecordBatch) -> Iterator[Block]:
         return filter(len, window_blocks(Block.of(batch), length))

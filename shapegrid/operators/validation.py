@@ -44,6 +44,10 @@ def accepted(screened: DataFrame) -> DataFrame:
     return _with_status(screened, F.col("status") == "ok")
 
 
+def without_conflicts(screened: DataFrame) -> DataFrame:
+    return _with_status(screened, F.col("status") != "conflict")
+
+
 def usable(rows: DataFrame, key: str = "series_id", length: int = SERIES_LENGTH) -> DataFrame:
     """One row per usable id."""
     return accepted(screen(rows, key, length))
@@ -51,13 +55,16 @@ def usable(rows: DataFrame, key: str = "series_id", length: int = SERIES_LENGTH)
 
 def undisputed(rows: DataFrame, key: str = "series_id") -> DataFrame:
     """One row per id whose rows are identical, whatever its points hold."""
-    return _with_status(screen(rows, key), F.col("status") != "conflict")
+    return without_conflicts(screen(rows, key))
 
 
 def rejected_rows(rows: DataFrame, screened: DataFrame, *keys: str) -> DataFrame:
     """The input rows of the ids that a materialised screening turned down, with the ``reason``."""
-    reasons = screened.where(F.col("status") != "ok").select(F.struct(*keys).alias("id"), F.col("status").alias("reason"))
-    return rows.join(broadcast_if_small(reasons), F.struct(*keys) == F.col("id")).drop("id")
+    turned_down = screened.where(F.col("status") != "ok")
+    reasons = turned_down.select(F.struct(*keys).alias("id"), F.col("status").alias("reason"))
+    rejected = rows.join(broadcast_if_small(reasons), F.struct(*keys) == F.col("id")).drop("id")
+    # Inputs of either precision can then share one quarantine table.
+    return rejected.withColumn("points", F.col("points").cast("array<double>"))
 
 
 def _with_status(screened: DataFrame, condition: Column) -> DataFrame:

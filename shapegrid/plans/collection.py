@@ -18,8 +18,6 @@ from shapegrid.sources import random_walks, text
 from shapegrid.sources.store import Store, Write, publish
 from shapegrid.sources.tables import CHANGES, QUERIES, READINGS, SERIES
 
-WALKS_PER_TASK = 100_000
-
 
 def generate_walks(
     spark: SparkSession,
@@ -38,7 +36,8 @@ def generate_queries(
     spark: SparkSession, output_path: str, count: int, *, length: int = SERIES_LENGTH, seed: int = DEFAULT_SEED + 1
 ) -> Store:
     """Write a batch of random-walk queries."""
-    return publish(spark, output_path, {"queries": random_walks.random_walks(_ids(spark, count, "query_id"), length, seed)})
+    queries = random_walks.random_walks(_ids(spark, count, "query_id"), length, seed)
+    return publish(spark, output_path, {"queries": queries})
 
 
 def ingest_text(spark: SparkSession, text_path: str, output_path: str) -> Store:
@@ -49,7 +48,7 @@ def ingest_text(spark: SparkSession, text_path: str, output_path: str) -> Store:
 def store_parsed(parsed: DataFrame, output_path: str) -> Store:
     """Write the well-formed lines as series, and quarantine the malformed ones with their file and text."""
     tables = {
-        "series": parsed.where(F.col("status") == "ok").select("series_id", F.col("file_name").alias("dataset"), "points"),
+        "series": parsed.where(F.col("status") == "ok").selectExpr("series_id", "file_name AS dataset", "points"),
         "quarantine": parsed.where(F.col("status") == "malformed").drop("series_id", "points"),
     }
     return publish(parsed.sparkSession, output_path, tables)
@@ -105,11 +104,11 @@ def store_collection(spark: SparkSession, series_path: str, collection_path: str
 def merge_changes(spark: SparkSession, collection_path: str, changes_path: str) -> Store:
     """Merge a log of puts and deletes into a stored collection, writing only what changed."""
     store = Store.open(spark, collection_path)
-    stored = store.read("series")
+    points = F.col("points").cast(store.read("series").schema["points"].dataType)
     winners, bookkeeping = pending_changes(store, CHANGES.read(spark, changes_path))
     if not bookkeeping:
         return store
-    puts = changes.put_series(winners, "change_id").withColumn("points", F.col("points").cast(stored.schema["points"].dataType))
+    puts = changes.put_series(winners, "change_id").withColumn("points", points)
     return store.commit(Write("series", puts, supersedes=winners.select("series_id")), *bookkeeping)
 
 
@@ -131,4 +130,4 @@ def pending_changes(store: Store, log: DataFrame) -> tuple[DataFrame, list[Write
 
 
 def _ids(spark: SparkSession, count: int, name: str) -> DataFrame:
-    return spark.range(count, numPartitions=count // WALKS_PER_TASK + 1).toDF(name)
+    return spark.range(count, numPartitions=count // random_walks.WALKS_PER_FILE + 1).toDF(name)

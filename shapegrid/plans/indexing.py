@@ -111,11 +111,11 @@ def tune_index(
     If no setting does, the one with the best recall is built. The index keeps the chosen threshold
     as its default, and every setting that was tried in its ``settings`` table.
     """
-    rows = SERIES.read(spark, series_path)
+    rows, query_rows = SERIES.read(spark, series_path), QUERIES.read(spark, query_path)
     longest = choose_encoder(rows, Grid(max(TUNED_SKETCH_SIZES)), None, length, seed)
     screened = materialize(longest.screen(rows, "series_id", keep=("points", "content_key", "sketch")))
     series = validation.accepted(screened)
-    queries = validation.accepted(longest.screen(QUERIES.read(spark, query_path), "query_id", keep=("points", "sketch")))
+    queries = validation.accepted(longest.screen(query_rows, "query_id", keep=("points", "sketch")))
     grids = [
         Grid(size, dim, width, longest.grid.length)
         for size in TUNED_SKETCH_SIZES

@@ -64,7 +64,7 @@ def train_classifier(
 
     Labelled series whose id is divisible by five are held out, and give the reported accuracy.
     """
-    series = prediction.with_traits(usable(SERIES.read(spark, series_path), length=length).select("series_id", "points"))
+    series = prediction.with_traits(usable(SERIES.read(spark, series_path), length=length))
     held_out = F.col("series_id") % HELD_OUT_EVERY == 0
     split = F.when(F.col("shape_class").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     labels = prediction.agreed_labels(LABELS.read(spark, labels_path))
@@ -87,7 +87,7 @@ def classify_series(spark: SparkSession, classifier_path: str, series_path: str,
     saved = Store.open(spark, classifier_path).properties
     if "model" not in saved:
         raise FileNotFoundError(f"{classifier_path} holds no trained classifier")
-    series = usable(SERIES.read(spark, series_path), length=saved["length"]).select("series_id", "points")
+    series = usable(SERIES.read(spark, series_path), length=saved["length"])
     scored = _predict(prediction.with_traits(series), classifier_path, saved["model"])
     return publish(spark, output_path, {"predictions": scored})
 

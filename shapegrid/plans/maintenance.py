@@ -98,7 +98,7 @@ def find_faults(index: GridIndex, series: DataFrame) -> DataFrame:
     return cells.posting_faults(index.postings(), expected, index.grid)
 
 
-def compact_output(spark: SparkSession, path: str) -> Store:
+def compact_output(spark: SparkSession, output_path: str) -> Store:
     """Fold the many small parts that a stream leaves in its output folder into one per table."""
-    store = Store.open(spark, path)
+    store = Store.open(spark, output_path)
     return store.commit(*writes) if (writes := store.compaction()) else store

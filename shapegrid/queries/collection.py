@@ -92,12 +92,10 @@ def series_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.read("report")
 
 
-SERIES_LENGTH_SQL = """
+SERIES_LENGTH_SQL = f"""
 WITH sized AS (SELECT dataset, series_id, coalesce(len(points), -1)::INT AS n_points FROM time_series)
 SELECT dataset, n_points, count(*) AS row_count, count(DISTINCT series_id) AS id_count,
-       n_points IS NOT DISTINCT FROM (
-           SELECT n_points FROM sized WHERE n_points > 0 GROUP BY n_points ORDER BY count(*) DESC, n_points LIMIT 1
-       ) AS is_standard
+       n_points IS NOT DISTINCT FROM {sql.STANDARD_LENGTH} AS is_standard
 FROM sized GROUP BY dataset, n_points
 """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapegrid.functions.grid import Grid
 from shapegrid.index import GridIndex
 from shapegrid.operators import cells, changes, validation
 from shapegrid.operators.sketching import to_postings
@@ -13,6 +14,14 @@ from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
 from shapegrid.sources.tables import ARRIVALS, CHANGES, SERIES, VECTORS
 
+PROJECTION_MATRIX_SQL = f"SELECT * FROM {sql.drawn_vectors(f'coalesce({sql.STANDARD_LENGTH}, 256)')}"
+
+
+def projection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The random vectors that a first run draws, after finding the collection's series length."""
+    return indexing.choose_encoder(SERIES.load(spark, data_dir), Grid(), None).to_table(spark)
+
+
 SKETCH_TABLE_SQL = f"SELECT series_id, sketch FROM {sql.SERIES}"
 
 

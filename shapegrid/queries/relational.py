@@ -47,8 +47,8 @@ def _load(data: Inputs, database: GridTable, create_index: bool) -> Store:
 
 
 def _new_grid_table(spark: SparkSession) -> GridTable:
-    settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "driver", "user", "password")}
-    return GridTable(**{**settings, "url": settings["url"] or in_memory_url(spark)}, table=f"postings_{uuid.uuid4().hex}")
+    url, *access = (spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "driver", "user", "password"))
+    return GridTable(url or in_memory_url(spark), f"postings_{uuid.uuid4().hex}", *access)
 
 
 def in_memory_url(spark: SparkSession) -> str:

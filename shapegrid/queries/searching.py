@@ -25,13 +25,7 @@ def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search_stored_index(Inputs(spark, data_dir)).read("matches")
 
 
-BUILD_AND_SEARCH_SQL = f"""
-WITH projection_vectors AS (
-    SELECT j AS vector_no, list(CASE WHEN md5('42:' || j || ':' || i) < '8' THEN 1 ELSE -1 END ORDER BY i) AS weights
-    FROM range(30) a(j), range(256) b(i) GROUP BY j
-)
-{SIMILARITY_SEARCH_SQL}
-"""
+BUILD_AND_SEARCH_SQL = f"WITH projection_vectors AS {sql.drawn_vectors()} {SIMILARITY_SEARCH_SQL}"
 
 
 def build_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +55,15 @@ def multi_input_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(result.read("matches"), origins, "series_id").select(*MATCH_COLUMNS, "dataset")
 
 
+CANDIDATE_DISTANCES_SQL = f"SELECT * FROM {sql.candidates(sql.QUERIES, sql.SERIES)} NATURAL JOIN {sql.ALL_VOTES}"
+
+
+def candidate_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate with its votes and its true distance, before any are cut off by rank."""
+    data = Inputs(spark, data_dir)
+    return data.search().all_candidates(data.probes())
+
+
 MATCHES_PER_QUERY_SQL = f"""
 SELECT query_id, list(series_id ORDER BY rank) AS series_ids, list(distance ORDER BY rank) AS distances
 FROM ({SIMILARITY_SEARCH_SQL}) GROUP BY query_id

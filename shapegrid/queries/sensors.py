@@ -12,7 +12,8 @@ from shapegrid.sources.tables import PATTERNS
 
 SUBSEQUENCE_SEARCH_SQL = f"""
 WITH w AS MATERIALIZED {sql.windows(1)}
-SELECT pattern_id, sensor_id, first(window_start ORDER BY d, start) AS window_start, min(d) AS distance, count(*) AS hits
+SELECT pattern_id, sensor_id, first(window_start ORDER BY d, start) AS window_start,
+       min(d) AS distance, count(*) AS hits
 FROM (
     SELECT pattern_id, sensor_id, start, window_start, {sql.DISTANCE} AS d
     FROM {sql.shapes("watch_patterns", "pattern_id")} q, w s WHERE isfinite(radius) AND d <= radius

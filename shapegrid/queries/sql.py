@@ -24,6 +24,14 @@ def shapes(table: str, key: str = "series_id") -> str:
     return normalized(f"(SELECT * FROM {undisputed(table, key)} WHERE {HAS_SHAPE})")
 
 
+def drawn_vectors(length: str = "256") -> str:
+    return f"""(
+        SELECT j AS vector_no,
+               list_transform(range(n), lambda i: if(md5('42:' || j || ':' || i) < '8', 1, -1)::DOUBLE) AS weights
+        FROM range(30) t(j), (SELECT {length} AS n)
+    )"""
+
+
 def sketched(rows: str) -> str:
     return f"""(
         SELECT r.*, list_transform(matrix, lambda weights: list_dot_product(z, weights)) AS sketch
@@ -84,7 +92,8 @@ def windows(step: int, condition: str = "true") -> str:
                list(value) OVER (
                    PARTITION BY sensor_id ORDER BY minute RANGE BETWEEN CURRENT ROW AND 255 FOLLOWING
                ) AS points
-        FROM {minutes(condition)} QUALIFY start % {step} = 0 AND len(points) = 256 AND list_min(points) < list_max(points)
+        FROM {minutes(condition)}
+        QUALIFY start % {step} = 0 AND len(points) = 256 AND list_min(points) < list_max(points)
     )""")
 
 
@@ -97,6 +106,9 @@ APPENDED = f"(SELECT * FROM {ARRIVALS} ANTI JOIN {SERIES_SHAPES} USING (series_i
 GROWN = f"(SELECT * FROM {SERIES} UNION ALL SELECT * FROM {APPENDED})"
 ALL_DISTANCES = f"(SELECT query_id, series_id, {DISTANCE} AS distance FROM {QUERY_SHAPES} q, {SERIES_SHAPES} s)"
 ALL_VOTES = f"(SELECT query_id, series_id, {votes()} AS votes FROM {QUERIES} q, {SERIES} s)"
+STANDARD_LENGTH = """(
+    SELECT len(points) AS n FROM time_series WHERE len(points) > 0 GROUP BY n ORDER BY count(*) DESC, n LIMIT 1
+)"""
 LABELS = """(
     SELECT series_id, min(shape_class) AS shape_class FROM series_labels l
     GROUP BY series_id HAVING count(DISTINCT l.shape_class) = 1

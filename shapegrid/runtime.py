@@ -62,6 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a loop of self-joins.
+
+    A checkpoint inherits its plan's size estimate, which such a loop squares in every pass until
+    planning stalls. A written table has its real size.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` for independent tables, side by side."""
     spark = tables[0].sparkSession

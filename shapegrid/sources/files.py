@@ -1,4 +1,4 @@
-"""Small control files, on whichever file system Spark is set up to reach."""
+"""Paths and small control files, on whichever file system Spark is set up to reach."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 MAX_TEXT_BYTES = 64 * 1024 * 1024
 
+# Points hardly ever repeat, so a Parquet dictionary of them only slows a write down.
+WRITE_OPTIONS = {"parquet.enable.dictionary#points.list.element": "false"}
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob."""
@@ -29,7 +32,8 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def uri(self, path: str) -> str:
-        return self._system.makeQualified(self._path(path)).toUri().toString()
+        """One spelling for all the ways to write a path."""
+        return self._system.makeQualified(self._path(path)).toUri().toString().replace(":///", ":/", 1)
 
     def glob(self, pattern: str) -> list[str]:
         return sorted(found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or [])

@@ -16,7 +16,9 @@ from shapegrid.functions.hashing import scramble, standard_normals
 from shapegrid.functions.points import SERIES_LENGTH
 from shapegrid.operators.sketching import DEFAULT_SEED
 from shapegrid.runtime import run_together
-from shapegrid.sources.files import Files, literal_path
+from shapegrid.sources.files import WRITE_OPTIONS, Files, literal_path
+
+WALKS_PER_FILE = 100_000
 
 
 def random_walks(ids: DataFrame, length: int = SERIES_LENGTH, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,16 +38,17 @@ def write_walks(
 
     A rerun keeps every folder that is complete. An unfinished one is left aside and written anew.
     """
-    files = Files(ids.sparkSession, path)
+    files, files_each = Files(ids.sparkSession, path), ids.count() // (folders * WALKS_PER_FILE) + 1
     recipe = f"walks-seed{seed}-length{length}"
 
     def complete_folder(number: int) -> str:
         dataset = f"{recipe}-{number + 1}of{folders}"
         if finished := files.glob(f"{literal_path(path)}/{dataset}-*/_SUCCESS"):
             return posixpath.basename(posixpath.dirname(finished[0]))
-        share = ids.select("series_id").where(F.pmod(F.xxhash64("series_id"), F.lit(folders)) == number)
+        share = ids.where(F.pmod(F.xxhash64("series_id"), F.lit(folders)) == number)
         name = f"{dataset}-{uuid.uuid4().hex[:8]}"
-        random_walks(share, length, seed).withColumn("dataset", F.lit(dataset)).write.parquet(f"{path}/{name}")
+        walks = random_walks(share.repartition(files_each, "series_id"), length, seed)
+        walks.withColumn("dataset", F.lit(dataset)).write.options(**WRITE_OPTIONS).parquet(f"{path}/{name}")
         return name
 
     manifest_path = f"{path}/{recipe}-in{folders}.txt"

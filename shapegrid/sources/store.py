@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shapegrid.runtime import run_together
-from shapegrid.sources.files import Files, literal_path
+from shapegrid.sources.files import WRITE_OPTIONS, Files, literal_path
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ class Store:
 
     def _save(self, write: Write, part: str) -> None:
         folder = f"{self.path}/{write.table}/{part}"
-        write.rows.write.save(folder, write.format, partitionBy=list(write.partition_by))
+        write.rows.write.save(folder, write.format, partitionBy=list(write.partition_by), **WRITE_OPTIONS)
 
 
 def publish(spark: SparkSession, path: str, tables: dict[str, DataFrame], **properties: Any) -> Store:

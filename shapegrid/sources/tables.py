@@ -49,9 +49,8 @@ class Table:
             return self.read_files(spark, [path], strict)
         rows = store.read(self.stored_as)
         types = self._checked_types(rows, path, strict)
-        return rows.select(
-            *((F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name) for name, kind in types.items())
-        )
+        complete = rows.withColumns({name: F.lit(None) for name in types if name not in rows.columns})
+        return complete.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
     def read_files(self, spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
         """Read Parquet files as one table; ORC or JSON lines if the path's suffix says so."""
@@ -77,7 +76,7 @@ class Table:
         missing = [name for name in self.columns if name not in types and (strict or name not in self.optional)]
         if missing:
             raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
-        return {name: "array<double>" if types.get(name) == "array<double>" else kind for name, kind in self.columns.items()}
+        return self.columns | {name: types[name] for name in self.columns if types.get(name) == "array<double>"}
 
 
 def _ddl(columns: dict[str, str]) -> str:

@@ -36,7 +36,7 @@ def monitor_feed(
     def add_up(batch: DataFrame, store: Store) -> None:
         delivered = materialize(batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries")))
         fresh = runner.first_deliveries(delivered, store, "series_id")
-        classes = (F.col("status").isin(statuses).cast("long").alias(name) for name, statuses in STATUSES_BY_CLASS.items())
+        classes = (F.col("status").isin(STATUSES_BY_CLASS[name]).cast("long").alias(name) for name in STATUSES_BY_CLASS)
         summands = delivered.select(*GROUP, "deliveries").unionByName(
             fresh.select(*GROUP, F.lit(1).alias("id_count"), *classes), allowMissingColumns=True
         )

@@ -136,7 +136,8 @@ def match_streams(
     max_gap = timedelta(hours=hours) // timedelta(microseconds=1)
 
     def is_new_and_near(asked: Block, stored: Block) -> np.ndarray:
-        return (asked["is_new"][:, None] | stored["is_new"]) & (np.abs(asked["time"][:, None] - stored["time"]) <= max_gap)
+        is_near = np.abs(asked["time"][:, None] - stored["time"]) <= max_gap
+        return is_near & (asked["is_new"][:, None] | stored["is_new"])
 
     def arrivals(batch: DataFrame, store: Store, key: str, table: str) -> DataFrame:
         rows = batch.select(key, "time", "points").dropna(subset=[key, "time"])
@@ -165,5 +166,5 @@ def match_streams(
 
     query_feed = QUERIES.stream(spark, query_feed_path).withColumn("time", F.unix_micros("submitted_at"))
     series_feed = ARRIVALS.stream(spark, series_feed_path).withColumn("time", F.unix_micros("recorded_at"))
-    both = query_feed.unionByName(series_feed, allowMissingColumns=True).select("query_id", "series_id", "time", "points")
+    both = query_feed.unionByName(series_feed, allowMissingColumns=True)
     return runner.start(both, result_path, f"{query_feed_path} {series_feed_path}", match, every_seconds)

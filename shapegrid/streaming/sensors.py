@@ -89,13 +89,17 @@ def _revise_windows(
     """The windows that a batch touches, those of them that now have a shape, and the writes that keep its rows."""
     judged = batch.withColumn("reason", status)
     readings = arrived = judged.where(F.col("reason") == "ok").select("reading_id", "sensor_id", "read_at", "reading")
-    starts = F.explode(sensors.covering_starts(sensors.minute_of("read_at"), step, length))
-    touched = materialize(arrived.select("sensor_id", starts.alias("start")).distinct())
+    # The earliest minute of each step lies in every window that the step's other minutes do.
+    minute = sensors.minute_of("read_at")
+    earliest = arrived.groupBy("sensor_id", F.floor(minute / step)).agg(F.min(minute).alias("minute"))
+    starts = F.explode(sensors.covering_starts(F.col("minute"), step, length))
+    touched = materialize(earliest.select("sensor_id", starts.alias("start")).distinct())
     if "readings" in store:
         # The time range reaches the scan, which skips the files of other times.
-        bounds = (F.lit(minute).cast("bigint") for minute in touched.agg(F.min("start"), F.max("start") + length).first())
-        earlier = store.read("readings").where(F.col("read_at").between(*map(sensors.instant_of, bounds)))
-        readings = arrived.unionByName(with_keys_of(earlier, touched, "sensor_id"))
+        bounds = touched.agg(F.min("start"), F.max("start") + length).first()
+        first, last = (sensors.instant_of(F.lit(bound).cast("bigint")) for bound in bounds)
+        earlier = store.read("readings").where(F.col("read_at").between(first, last))
+        readings = arrived.unionByName(with_keys_of(earlier, touched.select("sensor_id").distinct(), "sensor_id"))
     windows = with_keys_of(sensors.stretches(sensors.minute_values(readings), step, length), touched, *WINDOW_KEY)
     writes = [Write("readings", arrived), Write("quarantine", judged.where(F.col("reason") != "ok"))]
     return touched, windows.where(has_shape()).select(*WINDOW_KEY, "points"), writes

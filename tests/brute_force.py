@@ -28,6 +28,10 @@ def shapes(data_dir: str, table: str = "time_series", key: str = "series_id") ->
     return ids, normalized(points)
 
 
+def query_shapes(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
+    return shapes(data_dir, "query_series", "query_id")
+
+
 def normalized(points: np.ndarray) -> np.ndarray:
     return (points - points.mean(axis=1, keepdims=True)) / points.std(axis=1, keepdims=True)
 

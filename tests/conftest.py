@@ -9,6 +9,8 @@ from shapegrid.runtime import start_session
 from tests import made_up
 from tests.support import tighten_limits
 
+QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +18,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny stages run fastest with a small heap and only the quick compiler.
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Results are defined in UTC whatever the session's zone, so the tests use an awkward one.

@@ -125,7 +125,8 @@ def _collection() -> pa.Table:
 
 
 def _arrivals() -> pa.Table:
-    shapes = [*[walk(0)] * 14, *(near(walk(seed), seed, seed / 6) for seed in range(1, 16)), walk(77), *unusable_points()]
+    shapes = [*[walk(0)] * 14, *(near(walk(seed), seed, seed / 6) for seed in range(1, 16)), walk(77)]
+    shapes += unusable_points()
     rows = [
         (1000 - number, DATASETS[number % 9], None if number % 7 == 6 else (number - 5) * 5 * HOUR + 7, points)
         for number, points in enumerate(shapes)
@@ -188,10 +189,10 @@ def _patterns() -> pa.Table:
 
 def _lines() -> pa.Table:
     good = ["(1,[1,2.5,-3e2])", " \t(-0007,[])\r\n", "(2,[NaN,Infinity,-Infinity,1E+2,-0])", f"({LOWEST_ID},[0.1])"]
-    bad = ["(1,[1,,2])", "(1,[1,])", "(1, [1])", "(1,[.5])", "(1,[5.])", "(+1,[1])", "(1,[nan])", "(1,[-NaN])", "# note"]
+    bad = ["(1,[1,,2])", "(1,[1,])", "(1, [1])", "(1,[.5])", "(1,[5.])", "(+1,[1])", "(1,[nan])", "(1,[-NaN])"]
     bad += [f"({HIGHEST_ID + 1},[1])", "(١,[1])", "(1,[1])(2,[2])", "(1,[1])\n(2,[2])", " (1,[1])", "(1,[1f])"]
     long_line = "(3,[" + ",".join(["-1.25e-3"] * 12_000)
-    texts = [*good, *bad, None, "", " \n", long_line + "])", long_line]
+    texts = [*good, *bad, "# note", None, "", " \n", long_line + "])", long_line]
     rows = [(number, "export.txt", text) for number, text in enumerate(texts)]
     return table(rows, line_id=_ID, file_name=_TEXT, raw_text=_TEXT)
 
@@ -212,8 +213,9 @@ def _readings() -> pa.Table:
     """One long history, sensors that copy, delay, mirror or leave it, a stuck one and one with an outage."""
     signal = walk(500, 1500)
     leaving = np.concatenate([signal[:512], walk(501, 300)])
-    values = [signal, signal[:800] * 2 + 9, np.roll(signal, 7)[:800], -signal[:600], leaving, leaving, np.full(600, 0.1)]
-    values += [np.concatenate([np.zeros(256), walk(502, 300)]), np.where(np.arange(800) == 258, np.nan, values[2])]
+    values = [signal, signal[:800] * 2 + 9, np.roll(signal, 7)[:800], -signal[:600], leaving, leaving]
+    values += [np.full(600, 0.1), np.concatenate([np.zeros(256), walk(502, 300)])]
+    values += [np.where(np.arange(800) == 258, np.nan, values[2])]
     rows = [
         (sensor_id, (minute - 256) * MINUTE + 5, (minute - 255) * MINUTE, value)
         for sensor_id, history in enumerate(values)

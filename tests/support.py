@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -11,9 +12,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from shapegrid.operators import exact_search, grid_search, joins, subsequences, tiles
+from shapegrid.operators import exact_search, grid_search, joins, partitioning, subsequences, tiles, tuning
 from shapegrid.sources.files import Files
 
 # Distances are rounded to six decimals, so two right answers agree far more closely than one step.
@@ -25,14 +26,38 @@ def tighten_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     patch.setattr(joins, "ROWS_PER_SALT", 5)
     patch.setattr(tiles, "TILE_ROWS", 24)
+    patch.setattr(tiles, "FULL_TILES_PER_TASK", 500)
     patch.setattr(grid_search, "WARPING_TILE_ROWS", 24)
     patch.setattr(exact_search, "MAX_SCAN_QUERIES", 0)
-    patch.setattr(exact_search, "MIN_REGION_ROWS", 12)
-    patch.setattr(exact_search, "MAX_REGION_ROWS", 24)
+    patch.setattr(exact_search, "CALIBRATION_QUERIES", 200)
+    patch.setattr(partitioning, "MIN_REGION_ROWS", 12)
+    patch.setattr(partitioning, "MAX_REGION_ROWS", 24)
+    patch.setattr(tuning, "SAMPLED_PAIRS", 5000)
     patch.setattr(subsequences, "WINDOWS_PER_STRETCH", 200)
     patch.setattr(subsequences, "STRETCHES_PER_TILE", 2)
 
 
+class Results:
+    """The results of some analyses on one data folder. They are computed side by side to save time."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, analyses: Iterable[Callable], as_if_huge: bool = False):
+        self.data_dir = data_dir
+
+        def run(analysis: Callable) -> pa.Table:
+            return analysis(spark, data_dir).toArrow()
+
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+            if as_if_huge:
+                tighten_limits(patch)
+            self._outcomes = {analysis: pool.submit(run, analysis) for analysis in analyses}
+
+    def table(self, analysis: Callable) -> pa.Table:
+        return self._outcomes[analysis].result()
+
+    def rows(self, analysis: Callable) -> list[Row]:
+        return [Row(**row) for row in self.table(analysis).to_pylist()]
+
+
 @contextmanager
 def crash_before_publishing() -> Iterator[None]:
     """Expect the enclosed job to die after writing its data files, just before it would publish them."""

@@ -7,22 +7,51 @@ import ast
 import numpy as np
 import pytest
 
-from shapegrid.operators import exact_search
-from shapegrid.operators import tuning as tuning_operators
+from shapegrid.operators import neighbourhoods
 from shapegrid.queries import collection, distances, grouping, prediction, searching, sql, streams, tuning
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, run_sql, tighten_limits
+from tests.brute_force import query_shapes
+from tests.support import Results, assert_same_rows, run_sql
+
+# How many rows each analysis gives for a collection of no series, and for one of a single series.
+ROW_COUNTS = {
+    collection.random_walk_table: (0, 1),
+    searching.result_text_sink: (0, 0),
+    searching.warped_rerank: (0, 0),
+    distances.target_recall_search: (0, 30),
+    distances.knn_graph: (0, 0),
+    distances.outlier_series: (0, 0),
+    distances.nearest_distance_quantiles: (0, 0),
+    grouping.representative_series: (0, 1),
+    grouping.shape_centroids: (0, 1),
+    prediction.label_spreading: (0, 1),
+    prediction.shape_classifier: (0, 1),
+    tuning.search_volume_estimate: (5, 5),
+    tuning.balanced_cell_edges: (0, 930),
+    tuning.learned_projection: (0, 0),
+    tuning.index_auto_tune: (450, 450),
+}
+ANALYSES = [*ROW_COUNTS, streams.stream_live_index_search]
+
+
+@pytest.fixture(scope="module")
+def sample(spark, sample_dir):
+    return Results(spark, sample_dir, ANALYSES, as_if_huge=True)
+
+
+@pytest.fixture(scope="module")
+def odd(spark, odd_dir):
+    return Results(spark, odd_dir, ANALYSES, as_if_huge=True)
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request, monkeypatch):
-    if request.param == "odd":
-        tighten_limits(monkeypatch)
-    return request.getfixturevalue(f"{request.param}_dir")
+def results(request):
+    return request.getfixturevalue(request.param)
 
 
-def query_shapes(data_dir):
-    return brute_force.shapes(data_dir, "query_series", "query_id")
+@pytest.fixture
+def data_dir(results):
+    return results.data_dir
 
 
 def share_beyond_true_neighbours(found, query_ids, ids, truth, k):
@@ -36,64 +65,62 @@ def share_beyond_true_neighbours(found, query_ids, ids, truth, k):
     return np.mean(distance > np.sort(truth)[rows, k - 1])
 
 
-def test_warped_rerank(spark, data_dir):
+def test_warped_rerank(results, data_dir):
     (query_ids, asked), (ids, stored) = query_shapes(data_dir), brute_force.shapes(data_dir)
     votes = brute_force.votes(brute_force.cells(data_dir, asked), brute_force.cells(data_dir, stored))
     expected = set()
     for query_id, query, tally in zip(query_ids, asked, votes, strict=True):
         scored = sorted((brute_force.warped(query, stored[at]), ids[at]) for at in np.flatnonzero(tally > 3))
         expected |= {(query_id, series_id, cost, rank) for rank, (cost, series_id) in enumerate(scored[:10], 1)}
-    assert set(map(tuple, searching.warped_rerank(spark, data_dir).collect())) == expected
+    assert set(map(tuple, results.rows(searching.warped_rerank))) == expected
 
 
-def test_result_lines_read_back_unchanged(spark, data_dir):
-    result = searching.result_text_sink(spark, data_dir)
-    assert_same_rows(result.drop("result_line"), run_sql(searching.MATCHES_PER_QUERY_SQL, data_dir))
+def test_result_lines_read_back_unchanged(results, data_dir):
+    listed = results.table(searching.result_text_sink).drop_columns("result_line")
+    assert_same_rows(listed, run_sql(searching.MATCHES_PER_QUERY_SQL, data_dir))
     stored = dict(zip(*brute_force.usable(data_dir), strict=True))
     asked = dict(zip(*brute_force.usable(data_dir, "query_series", "query_id"), strict=True))
-    for row in result.collect():
+    for row in results.rows(searching.result_text_sink):
         assert row.result_line.count(" ") == row.result_line.count("), ((") == len(row.series_ids) - 1
         query, matches = ast.literal_eval(row.result_line.replace(",List(", ",[").removesuffix("))") + "])")
         assert query == (row.query_id, asked[row.query_id].tolist())
         assert matches == [((i, stored[i].tolist()), d) for i, d in zip(row.series_ids, row.distances, strict=True)]
 
 
-def test_label_spreading(spark, data_dir):
-    found = prediction.label_spreading(spark, data_dir).collect()
+def test_label_spreading(results, data_dir):
+    found = results.rows(prediction.label_spreading)
     assert sorted(map(tuple, found)) == sorted(brute_force.spread_labels(data_dir))
 
 
-def test_representative_series(spark, data_dir):
-    found = grouping.representative_series(spark, data_dir).collect()
+def test_representative_series(results, data_dir):
+    found = results.rows(grouping.representative_series)
     assert sorted(map(tuple, found)) == brute_force.farthest_first(data_dir)
 
 
-def test_target_recall_search(spark, data_dir, tight_limits):
+def test_target_recall_search(results, data_dir):
     (query_ids, asked), (ids, stored) = query_shapes(data_dir), brute_force.shapes(data_dir)
-    found = distances.target_recall_search(spark, data_dir).collect()
+    found = results.rows(distances.target_recall_search)
     assert share_beyond_true_neighbours(found, query_ids, ids, brute_force.distances(asked, stored), 10) <= 0.1
 
 
-def test_knn_graph_keeps_its_recall_beyond_the_calibration_sample(spark, data_dir, tight_limits, monkeypatch):
-    monkeypatch.setattr(exact_search, "CALIBRATION_QUERIES", 200)
+def test_knn_graph_keeps_its_recall_beyond_the_calibration_sample(results, data_dir):
     ids, z = brute_force.shapes(data_dir)
     truth = brute_force.distances(z, z) + np.diag(np.full(len(z), np.inf))
-    assert share_beyond_true_neighbours(distances.knn_graph(spark, data_dir).collect(), ids, ids, truth, 5) <= 0.1
+    assert share_beyond_true_neighbours(results.rows(distances.knn_graph), ids, ids, truth, 5) <= 0.1
 
 
-def test_nearest_distance_quantiles(spark, data_dir):
+def test_nearest_distance_quantiles(results, data_dir):
     _, z = brute_force.shapes(data_dir)
     nearest = np.sort(brute_force.distances(z, z))[:, 1]
-    found = sorted(distances.nearest_distance_quantiles(spark, data_dir).collect())
+    found = sorted(results.rows(distances.nearest_distance_quantiles))
     assert [row.pct for row in found] == [10, 25, 50, 75, 90]
     for pct, distance in found:
         assert 100 * np.mean(nearest < distance - 1e-5) <= pct + 2
         assert 100 * np.mean(nearest <= distance + 1e-5) >= pct - 2
 
 
-def test_search_volume_estimate(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(tuning_operators, "SAMPLED_PAIRS", 5000)
-    found = sorted(tuning.search_volume_estimate(spark, data_dir).collect())
+def test_search_volume_estimate(results, data_dir):
+    found = sorted(results.rows(tuning.search_volume_estimate))
     assert [row.cell_width for row in found] == [1, 2, 4, 8, 16]
     shapes = query_shapes(data_dir)[1], brute_force.shapes(data_dir)[1]
     for width, cells, pairs in found:
@@ -102,19 +129,19 @@ def test_search_volume_estimate(spark, data_dir, monkeypatch):
         assert pairs == pytest.approx(np.count_nonzero(brute_force.votes(asked, stored)), rel=0.1)
 
 
-def test_balanced_cell_edges(spark, data_dir):
+def test_balanced_cell_edges(results, data_dir):
     sketches = brute_force.sketches(data_dir, brute_force.shapes(data_dir)[1])
-    found = sorted(tuning.balanced_cell_edges(spark, data_dir).collect())
+    found = sorted(results.rows(tuning.balanced_cell_edges))
     assert [row[:2] for row in found] == [(vector_no, edge_no) for vector_no in range(30) for edge_no in range(1, 32)]
     for vector_no, edge_no, edge in found:
         assert np.mean(sketches[:, vector_no] < edge - 1e-6) <= edge_no / 32 + 0.005
         assert np.mean(sketches[:, vector_no] <= edge + 1e-6) >= edge_no / 32 - 0.005
 
 
-def test_learned_projection(spark, data_dir):
+def test_learned_projection(results, data_dir):
     _, z = brute_force.shapes(data_dir)
     variances = np.linalg.eigvalsh(np.cov(z.T, bias=True))[::-1]
-    found = sorted(tuning.learned_projection(spark, data_dir).collect())
+    found = sorted(results.rows(tuning.learned_projection))
     numbers, captured, shares, weights = map(np.array, zip(*found, strict=True))
     assert numbers.tolist() == list(range(30))
     np.testing.assert_allclose(captured, variances[:30], atol=1e-9)
@@ -123,9 +150,9 @@ def test_learned_projection(spark, data_dir):
     np.testing.assert_allclose((z @ weights.T).var(axis=0), captured, atol=1e-9)
 
 
-def test_shape_centroids(spark, data_dir):
+def test_shape_centroids(results, data_dir):
     ids, z = brute_force.shapes(data_dir)
-    found = sorted(grouping.shape_centroids(spark, data_dir).collect())
+    found = sorted(results.rows(grouping.shape_centroids))
     found_ids, clusters, distance = map(np.array, zip(*found, strict=True))
     assert found_ids.tolist() == ids.tolist()
     assert set(clusters) == set(range(16))
@@ -136,9 +163,9 @@ def test_shape_centroids(spark, data_dir):
     assert (distance**2).sum() <= 2 * brute_force.best_k_means_cost(z, 16)
 
 
-def test_shape_classifier_is_about_as_good_as_the_nearest_neighbour(spark, sample_dir):
+def test_shape_classifier_is_about_as_good_as_the_nearest_neighbour(sample, sample_dir):
     (ids, z), labels = brute_force.shapes(sample_dir), brute_force.labels(sample_dir)
-    found = sorted(prediction.shape_classifier(spark, sample_dir).collect())
+    found = sorted(sample.rows(prediction.shape_classifier))
     found_ids, split, predicted = map(np.array, zip(*found, strict=True))
     assert found_ids.tolist() == ids.tolist()
     assert split.tolist() == ["unlabelled" if i not in labels else "train" if i % 5 else "test" for i in ids]
@@ -147,26 +174,31 @@ def test_shape_classifier_is_about_as_good_as_the_nearest_neighbour(spark, sampl
     assert np.mean(predicted[test] == given[test]) >= np.mean(copied == given[test]) - 0.1
 
 
-def test_shape_classifier_gives_copies_one_class(spark, odd_dir):
-    predicted = {row.series_id: row.predicted for row in prediction.shape_classifier(spark, odd_dir).collect()}
+def test_shape_classifier_gives_copies_one_class(odd, odd_dir):
+    predicted = {row.series_id: row.predicted for row in odd.rows(prediction.shape_classifier)}
     assert set(predicted.values()) <= set(brute_force.labels(odd_dir).values())
     assert len({predicted[series_id] for series_id in range(24, 84)}) == 1
 
 
-def test_index_auto_tune_builds_the_cheapest_setting_that_reaches_the_recall(spark, data_dir):
-    settings = tuning.index_auto_tune(spark, data_dir).collect()
+def test_index_auto_tune_builds_the_cheapest_setting_that_reaches_the_recall(results):
+    settings = results.rows(tuning.index_auto_tune)
     (chosen,) = (row for row in settings if row.chosen)
     assert chosen.cost == min(row.cost for row in settings if row.recall >= 0.9)
     assert chosen.recall >= 0.9
 
 
-def test_live_search_sees_the_appended_series(spark, data_dir):
-    expected = run_sql(f"SELECT *, 2 AS index_version FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.GROWN))}", data_dir)
-    assert_same_rows(streams.stream_live_index_search(spark, data_dir), expected)
+def test_live_search_sees_the_appended_series(results, data_dir):
+    statement = f"SELECT *, 2 AS index_version FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.GROWN))}"
+    assert_same_rows(results.table(streams.stream_live_index_search), run_sql(statement, data_dir))
 
 
-def test_random_walks_have_independent_normal_steps(spark, data_dir):
-    found = collection.random_walk_table(spark, data_dir).collect()
+def test_outliers_beyond_the_first_suspects_are_found(spark, sample_dir, tight_limits, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "SUSPECTS_PER_OUTLIER", 1)
+    assert_same_rows(distances.outlier_series(spark, sample_dir), run_sql(distances.OUTLIER_SERIES_SQL, sample_dir))
+
+
+def test_random_walks_have_independent_normal_steps(results, data_dir):
+    found = results.rows(collection.random_walk_table)
     ids = {row["series_id"] for row in brute_force.rows(data_dir, "time_series")}
     assert sorted(row.series_id for row in found) == sorted(ids)
     steps = np.diff([row.points for row in found], prepend=0)
@@ -178,31 +210,13 @@ def test_random_walks_have_independent_normal_steps(spark, data_dir):
     assert abs(np.corrcoef(steps[:, 1:].ravel(), steps[:, :-1].ravel())[0, 1]) < 5 * error
 
 
-@pytest.mark.parametrize(
-    ("analysis", "rows_if_empty", "rows_if_alone"),
-    [
-        (collection.random_walk_table, 0, 1),
-        (searching.result_text_sink, 0, 0),
-        (searching.warped_rerank, 0, 0),
-        (distances.target_recall_search, 0, 30),
-        (distances.knn_graph, 0, 0),
-        (distances.outlier_series, 0, 0),
-        (distances.nearest_distance_quantiles, 0, 0),
-        (grouping.representative_series, 0, 1),
-        (grouping.shape_centroids, 0, 1),
-        (prediction.label_spreading, 0, 1),
-        (prediction.shape_classifier, 0, 1),
-        (tuning.search_volume_estimate, 5, 5),
-        (tuning.balanced_cell_edges, 0, 930),
-        (tuning.learned_projection, 0, 0),
-        (tuning.index_auto_tune, 450, 450),
-    ],
-)
-def test_collections_of_no_series_and_of_one(spark, empty_dir, tmp_path, analysis, rows_if_empty, rows_if_alone):
+@pytest.mark.parametrize("count", [0, 1])
+def test_collections_of_no_series_and_of_one(spark, empty_dir, tmp_path, count):
     alone = made_up.series_table([(24, "north", 0, made_up.walk(1234))])
-    alone_dir = made_up.write_folder(tmp_path, {**made_up.odd_tables(), "time_series": alone})
-    assert len(analysis(spark, empty_dir).collect()) == rows_if_empty
-    assert len(analysis(spark, alone_dir).collect()) == rows_if_alone
+    data_dir = made_up.write_folder(tmp_path, {**made_up.odd_tables(), "time_series": alone}) if count else empty_dir
+    results = Results(spark, data_dir, ROW_COUNTS)
+    for analysis, expected in ROW_COUNTS.items():
+        assert len(results.table(analysis)) == expected[count], analysis.__name__
 
 
 def test_few_distinct_shapes_each_get_their_own_cluster(spark, tmp_path):

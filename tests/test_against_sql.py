@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shapegrid import queries
-from tests.support import assert_same_rows, run_sql, tighten_limits
+from tests.support import Results, assert_same_rows, run_sql
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "shapegrid.queries.")]
-STATED = {
-    name: (analysis, getattr(module, f"{name.upper()}_SQL"))
+MODULES = [importlib.import_module(f"shapegrid.queries.{each.name}") for each in pkgutil.iter_modules(queries.__path__)]
+SQL_OF = {
+    analysis: getattr(module, f"{name.upper()}_SQL")
     for module in MODULES
     for name, analysis in vars(module).items()
     if hasattr(module, f"{name.upper()}_SQL")
@@ -22,19 +21,11 @@ STATED = {
 
 @pytest.fixture(scope="module", params=["sample", "odd", "odd as if huge", "empty"])
 def results(request, spark):
-    """The data folder and the pending result of each analysis. They run side by side to save time."""
     data_dir = request.getfixturevalue(f"{request.param.split()[0]}_dir")
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        if request.param.endswith("huge"):
-            tighten_limits(patch)
-        selected = {item.callspec.params["analysis"] for item in request.session.items if item.module is request.module}
-        run = {name: pair[0] for name, pair in STATED.items() if name in selected}
-        yield data_dir, {name: pool.submit(lambda each: each(spark, data_dir).toArrow(), run[name]) for name in run}
-        pool.shutdown(cancel_futures=True)
+    selected = {item.callspec.params["analysis"] for item in request.session.items if item.module is request.module}
+    return Results(spark, data_dir, selected, as_if_huge=request.param.endswith("huge"))
 
 
-@pytest.mark.parametrize("analysis", STATED)
+@pytest.mark.parametrize("analysis", SQL_OF)
 def test_returns_the_rows_of_its_sql(analysis, results):
-    data_dir, pending = results
-    expected = run_sql(STATED[analysis][1], data_dir)
-    assert_same_rows(pending[analysis].result(), expected)
+    assert_same_rows(results.table(analysis), run_sql(SQL_OF[analysis], results.data_dir))

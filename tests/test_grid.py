@@ -71,7 +71,7 @@ def test_impossible_grids_are_refused(parameters):
 
 def test_a_seed_fixes_the_vectors(spark):
     vectors = Encoder.draw(spark, Grid(), seed=42).vectors
-    assert ["".join("+" if weight == 1 else "-" for weight in row[:8]) for row in vectors[:2]] == ["+++++-+-", "+++--+--"]
+    assert vectors[:2, :8].tolist() == [[1, 1, 1, 1, 1, -1, 1, -1], [1, 1, 1, -1, -1, 1, -1, -1]]
     assert abs(vectors.mean()) < 0.05
     assert abs((vectors * Encoder.draw(spark, Grid(), seed=43).vectors).mean()) < 0.05
 
@@ -118,7 +118,7 @@ def test_the_sweep_stops_below_its_limit_and_after_the_first_zero(spark):
 @pytest.mark.parametrize(("grid", "threshold"), [(Grid(12, 3, 8), 0.25), (Grid(140, 2, 4.5), 0.1), (Grid(5, 1, 4), 0)])
 def test_other_grids_find_exactly_their_candidates(spark, odd_dir, grid, threshold):
     encoder, series = Encoder.draw(spark, grid), SERIES.load(spark, odd_dir)
-    (query_ids, asked), (ids, stored) = brute_force.shapes(odd_dir, "query_series", "query_id"), brute_force.shapes(odd_dir)
+    (query_ids, asked), (ids, stored) = brute_force.query_shapes(odd_dir), brute_force.shapes(odd_dir)
     cells = (grid.quantize(z @ encoder.vectors.T).reshape(len(z), grid.count, -1) for z in (asked, stored))
     tally = brute_force.votes(*cells)
     expected = sorted((query_ids[q], ids[s], tally[q, s]) for q, s in np.argwhere(tally >= grid.min_votes(threshold)))

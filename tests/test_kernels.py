@@ -29,7 +29,8 @@ def crowds(random: np.random.Generator, count: int, length: int = 64) -> np.ndar
 @given(seeds, st.integers(1, 50))
 def test_block_distances_equal_those_by_subtraction(seed, k):
     random = np.random.default_rng(seed)
-    left, right, ids, allowed = crowds(random, 20), crowds(random, 40), random.permutation(40), random.random((20, 40)) < 0.8
+    left, right = crowds(random, 20), crowds(random, 40)
+    ids, allowed = random.permutation(40), random.random((20, 40)) < 0.8
     truth = brute_force.distances(brute_force.normalized(left), brute_force.normalized(right))
     radius = truth[np.arange(20), random.integers(40, size=20)]
     distances = Distances(Block({"points": left}), Block({"points": right}))
@@ -37,7 +38,8 @@ def test_block_distances_equal_those_by_subtraction(seed, k):
     inside = allowed & (truth <= radius[:, None])
     np.testing.assert_array_equal(distances.within(radius, allowed), inside)
     rows, cols, found = distances.nearest(k, ids, allowed, radius)
-    expected = [(row, *pair) for row in range(20) for pair in sorted(zip(truth[row, inside[row]], ids[inside[row]]))[:k]]
+    ranked = [sorted(zip(truth[row, inside[row]], ids[inside[row]], strict=True)) for row in range(20)]
+    expected = [(row, *pair) for row, pairs in enumerate(ranked) for pair in pairs[:k]]
     assert list(zip(rows, found, ids[cols], strict=True)) == expected
     pearson = np.corrcoef(left, right)[:20, 20:]
     np.testing.assert_allclose(distances.correlations(rows, cols), pearson[rows, cols], atol=1e-12)
@@ -52,11 +54,11 @@ def test_warping_equals_the_textbook_recurrence(seed, length, max_shift):
 
 
 @repeatable
-@given(seeds, st.integers(1, 20), st.sampled_from([3, 30, 64]))
-def test_a_radius_reaches_the_region_of_every_series_within_it(seed, count, length):
+@given(seeds, st.integers(1, 20), st.sampled_from([3, 30, 64]), st.sampled_from([0, 2]))
+def test_a_radius_reaches_the_region_of_every_series_within_it(seed, count, length, expected_radius):
     random = np.random.default_rng(seed)
     sample, queries, series = (crowds(random, 60, length) for _ in range(3))
-    regions = Regions.fit(sample @ waves(length), count)
+    regions = Regions.fit(sample @ waves(length), count, expected_radius)
     truth = brute_force.distances(queries, series)
     radius, homes = truth[np.arange(60), random.integers(60, size=60)], regions.home(series)
     assert len(set(homes)) <= count

@@ -55,7 +55,8 @@ def test_a_rerun_replaces_the_result_and_reports_no_candidates(spark, paths, cap
 def test_series_that_changed_since_indexing_drop_out(spark, paths, tmp_path):
     index_path, _, query_path, result_path = paths
     rows = made_up.series_table([(24, None, None, made_up.walk(0)), (25, None, None, made_up.walk(555))])
-    result = searching.search_index(spark, index_path, made_up.write(tmp_path / "now.parquet", rows), query_path, result_path)
+    series_path = made_up.write(tmp_path / "now.parquet", rows)
+    result = searching.search_index(spark, index_path, series_path, query_path, result_path)
     assert {row.series_id for row in result.read("matches").collect()} == {24}
 
 

@@ -71,9 +71,10 @@ def test_a_collection_needs_only_ids_and_points(spark, tmp_path, file_format):
 
 
 def test_a_manifest_reads_only_what_it_lists(spark, tmp_path, caplog):
-    for number, name in enumerate(["plain/part.parquet", "a [b] %20*/part.parquet", "one.parquet", "unlisted/x.parquet"]):
-        made_up.write(tmp_path / name, made_up.series_table([(number, None, None, None)]))
-    (tmp_path / "list.txt").write_text(f" plain/ \r\n\na [b] %20*\ngone\n{tmp_path}/one.parquet\nfile:{tmp_path}/plain\n")
+    for number, name in enumerate(["plain/part", "a [b] %20*/part", "one", "unlisted/part"]):
+        made_up.write(tmp_path / f"{name}.parquet", made_up.series_table([(number, None, None, None)]))
+    lines = [" plain/ \r", "", "a [b] %20*", "gone", f"{tmp_path}/one.parquet", f"file://{tmp_path}/plain"]
+    (tmp_path / "list.txt").write_text("\n".join(lines))
     manifest = Manifest.read(spark, str(tmp_path / "list.txt"))
     rows = read_entries(spark, manifest.present).select("line_no", "series_id")
     assert sorted(rows.collect()) == [(1, 0), (3, 1), (5, 2), (6, 0)]
@@ -94,7 +95,8 @@ def test_text_files_become_a_collection(spark, tmp_path):
 def test_walks_do_not_depend_on_how_the_work_is_divided(spark):
     whole, pieces = spark.range(50, numPartitions=1), spark.range(50, numPartitions=7)
     assert sorted(random_walks(whole).collect()) == sorted(random_walks(pieces).collect())
-    assert random_walks(whole, seed=1).select("points").intersect(random_walks(whole, seed=2).select("points")).isEmpty()
+    first, second = (random_walks(whole, seed=seed).select("points") for seed in (1, 2))
+    assert first.intersect(second).isEmpty()
 
 
 def test_generating_again_keeps_the_complete_folders(spark, tmp_path):

@@ -28,13 +28,13 @@ class Feed:
         self.path = str(folder / table)
         Path(self.path).mkdir()
         rows = made_up.odd_tables()[table]
-        self._parts = [rows.take(part) for part in np.array_split(np.random.default_rng(3).permutation(len(rows)), DELIVERIES)]
+        order = np.random.default_rng(3).permutation(len(rows))
+        self._parts = [rows.take(part) for part in np.array_split(order, DELIVERIES)]
 
     def deliver(self):
         rows = self._parts.pop()
         hidden = Path(made_up.write(Path(self.path) / f"_{len(self._parts)}.parquet", rows))
         hidden.rename(hidden.with_name(hidden.name[1:]))
-        return rows
 
 
 def run_with_mishaps(spark, start, output_path: str, *feeds: Feed) -> Store:
