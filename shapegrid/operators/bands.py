@@ -83,9 +83,33 @@ class VoteRule:
 
     grid: Grid
     bandings: tuple[Banding, ...]
+    max_probes: int
     reach: int = 0
     scope: tuple[str, ...] = ()
 
+    @classmethod
+    def for_batch(cls, queries: DataFrame, grid: Grid, reach: int = 0, scope: tuple[str, ...] = ()) -> VoteRule:
+        """The rule for materialised queries. Those that need more votes than there are grids get no bands."""
+        counts = queries.where(F.col("min_votes") <= grid.count).groupBy("min_votes").count()
+        bandings = {
+            Banding(grid, needed) if reach else Banding.cheapest(grid, needed, count): count
+            for needed, count in sorted(counts.take(grid.count))
+        }
+        bands = sum(count * len(banding.bands) for banding, count in bandings.items())
+        return cls(grid, tuple(bandings), bands * (2**MAX_PROBED_COORDINATES if reach else 1), reach, scope)
+
+    @property
+    def has_few_probes(self) -> bool:
+        """Whether the batch's ``query_buckets`` may be broadcast."""
+        return is_small(self.max_probes)
+
+    def series_buckets(self, series: DataFrame) -> DataFrame:
+        """One row per series and band, with its ``bucket``."""
+        keys = sorted({self._keyed(band) for banding in self.bandings for band in banding.bands})
+        cell = F.transform("positions", lambda at: self._coarse(F.get("signature", at)))
+        banded = series.withColumn("positions", F.explode(_literal(keys, "array<array<int>>")))
+        return banded.select(*series.columns, F.xxhash64("positions", cell, *self.scope).alias("bucket"))
+
     def query_buckets(self, queries: DataFrame) -> DataFrame:
         """One row per query and ``bucket`` that it must visit, with the band's ``last_part``."""
         bands = [
@@ -106,17 +130,6 @@ class VoteRule:
         buckets = F.transform(cells, lambda cell: F.xxhash64("positions", cell, *self.scope))
         return banded.select(*queries.columns, "last_part", F.explode(buckets).alias("bucket"))
 
-    def visited_by(self, probes: DataFrame, queries: int, series: DataFrame) -> DataFrame:
-        """One row per series and ``bucket``. If the queries are few, only the buckets that they visit."""
-        keys = sorted({self._keyed(band) for banding in self.bandings for band in banding.bands})
-        cell = F.transform("positions", lambda at: self._coarse(F.get("signature", at)))
-        banded = series.withColumn("positions", F.explode(_literal(keys, "array<array<int>>"))).select(
-            *series.columns, F.xxhash64("positions", cell, *self.scope).alias("bucket")
-        )
-        if is_small(queries * len(keys) * (2**MAX_PROBED_COORDINATES if self.reach else 1)):
-            return banded.join(F.broadcast(probes.select("bucket")), "bucket", "left_semi")
-        return banded
-
     def tally(self, queries: Block, series: Block, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which pairs of a tile are candidates that belong to this band, and the votes of all pairs."""
         agreed = self.grid.agreement(queries["signature"], series["signature"], self.reach)

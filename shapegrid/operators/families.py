@@ -6,7 +6,7 @@ Series with one signature have the same links, so the work is done once per sign
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -21,8 +21,8 @@ from shapegrid.operators.grid_search import GridSearch
 from shapegrid.operators.joins import lookup
 from shapegrid.operators.sketching import Encoder
 from shapegrid.operators.validation import accepted
-from shapegrid.operators.votes import VoteJoin, distinct_signatures, vote_join
-from shapegrid.runtime import materialize, materialize_all
+from shapegrid.operators.votes import distinct_signatures, vote_join, vote_links
+from shapegrid.runtime import materialize, materialize_as_table
 
 
 def similar_pairs(series: DataFrame, encoder: Encoder, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -38,17 +38,15 @@ def similar_pairs(series: DataFrame, encoder: Encoder, threshold: float = DEFAUL
 
 def families(members: DataFrame, grid: Grid, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each series with the lowest id and the size of the family that chains of links join it to."""
+    if grid.min_votes(threshold) > grid.count:
+        return members.selectExpr("series_id", "series_id AS family_id", "1L AS family_size")
     members = materialize(members.select("series_id", "signature"))
-    nodes = materialize(distinct_signatures(members, "series_id", "copies"))
-    links = VoteJoin.plan(as_queries(nodes), nodes, grid, grid.min_votes(threshold)).links()
-    components = connected_components(links).withColumnRenamed("node", "series_id")
-    placed = nodes.join(components, "series_id", "left").select(
+    nodes = materialize(members.groupBy("signature").agg(F.min("series_id").alias("series_id")))
+    components = connected_components(vote_links(nodes, grid, grid.min_votes(threshold)))
+    placed = nodes.join(components, F.col("series_id") == F.col("node"), "left").select(
         "signature", F.coalesce("component", "series_id").alias("component")
     )
-    if grid.min_votes(threshold) > grid.count:
-        grouped = members.select("series_id", F.col("series_id").alias("component"))
-    else:
-        grouped = materialize(lookup(members, placed, "signature").drop("signature"))
+    grouped = materialize(lookup(members, placed, "signature").drop("signature"))
     totals = grouped.groupBy("component").agg(F.min("series_id").alias("family_id"), F.count("*").alias("family_size"))
     return lookup(grouped, totals, "component").drop("component")
 
@@ -79,27 +77,19 @@ def spread_labels(members: DataFrame, labels: DataFrame, grid: Grid, threshold:
     """
     series = materialize(members.select("series_id", "signature").join(labels, "series_id", "left"))
     is_labelled = F.col("shape_class").isNotNull()
-    nodes = materialize(
-        series.groupBy("signature").agg(F.min("series_id").alias("series_id"), F.count_if(~is_labelled).alias("open"))
-    )
-    sources = as_queries(nodes).drop("open")
-    join = VoteJoin.plan(sources, nodes.where(F.col("open") > 0), grid, grid.min_votes(threshold))
-    voting, waiting = materialize_all(join.tiling.queries, join.tiling.series)
-
-    given = series.where(is_labelled).groupBy("signature", "shape_class").agg(F.count("*").alias("voters"))
-    front = given.join(sources, "signature").drop("signature")
-    reached = None
+    waiting = materialize(distinct_signatures(series.where(~is_labelled), "series_id", "copies"))
+    front = distinct_signatures(series.where(is_labelled), "series_id", "voters", "shape_class")
+    reached = []
     for step in count(1):
-        unreached = waiting if reached is None else waiting.join(reached, "series_id", "left_anti")
-        tiling = replace(join.tiling, queries=voting.join(front, "query_id"), series=unreached)
-        classed = _majority(replace(join, tiling=tiling).pairs()).withColumn("step", F.lit(step))
-        reached = materialize(classed if reached is None else reached.unionByName(classed))
-        front = reached.where(F.col("step") == step).drop("step").toDF("query_id", "voters", "shape_class")
+        ballots = vote_join(as_queries(front), waiting, grid, grid.min_votes(threshold))
+        decided = materialize_as_table(waiting.join(_majority(ballots), "series_id", "left"))
+        classed, waiting = decided.where("taken IS NOT NULL"), decided.where("taken IS NULL").drop("taken")
+        reached.append(classed.select("signature", "taken", F.lit(step).alias("step")))
+        front = classed.withColumnsRenamed({"copies": "voters", "taken": "shape_class"})
         if front.isEmpty():
             break
 
-    outcomes = nodes.select("series_id", "signature").join(reached, "series_id").select("signature", "taken", "step")
-    return lookup(series, outcomes, "signature", "left").select(
+    return lookup(series, reduce(DataFrame.unionByName, reached), "signature", "left").select(
         "series_id",
         F.coalesce("shape_class", "taken").alias("shape_class"),
         F.when(is_labelled, 0).otherwise(F.col("step")).alias("round_no"),
@@ -108,8 +98,8 @@ def spread_labels(members: DataFrame, labels: DataFrame, grid: Grid, threshold:
 
 def _majority(ballots: DataFrame) -> DataFrame:
     return (
-        ballots.groupBy("series_id", "open", "shape_class")
+        ballots.groupBy("series_id", "shape_class")
         .agg(F.sum("voters").alias("support"))
-        .groupBy("series_id", "open")
+        .groupBy("series_id")
         .agg(F.min_by("shape_class", F.struct(-F.col("support"), "shape_class")).alias("taken"))
     )

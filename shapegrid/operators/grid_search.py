@@ -14,9 +14,9 @@ from shapegrid.functions.blocks import Block, Distances, lowest_per_row, score_p
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid, widened
 from shapegrid.functions.points import content_key
 from shapegrid.functions.shapes import warped_distances
-from shapegrid.operators.bands import Banding, VoteRule
+from shapegrid.operators.bands import VoteRule
 from shapegrid.operators.joins import is_small
-from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, top_matches
+from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, rankable_over_time, top_matches
 from shapegrid.operators.tiles import tile
 from shapegrid.operators.votes import distinct_signatures, vote_join
 from shapegrid.runtime import materialize, materialize_all
@@ -25,20 +25,21 @@ MATCH_COLUMNS = ["query_id", "series_id", "distance", "rank"]
 WARPING_TILE_ROWS = 1024
 
 _PAIR_SCHEMA = "query_id bigint, series_id bigint, votes int, distance double"
+_BUCKET_SCHEMA = "bucket bigint, series_id bigint"
 
 # Given the queries and series of a tile, tells which pairs may match.
 PairFilter = Callable[[Block, Block], np.ndarray]
 
 
-def fetch_points(collection: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(series_id, points)`` for each ``(series_id, content_key)`` of a materialised table.
+def fetch_points(collection: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """``(series_id, points)`` for each ``(series_id, content_key)`` among ``count`` wanted rows.
 
     The content key picks the very row that was indexed; a series that has since changed or left the
     collection drops out. If few are wanted, the collection is filtered where it is read.
     """
     keys = ["series_id", "content_key"]
     rows = collection.select("series_id", content_key().alias("content_key"), "points")
-    if is_small(wanted.count()):
+    if is_small(count):
         rows = rows.join(F.broadcast(wanted.select(*keys)), keys, "left_semi").dropDuplicates(["series_id"])
     else:
         rows = rows.dropDuplicates(keys).join(wanted, keys, "left_semi")
@@ -89,13 +90,15 @@ class GridSearch:
         timed = queries.where(F.col("submitted_at").isNotNull()).withColumns(
             {"scope": own_dataset, "time": F.unix_micros("submitted_at")}
         )
-        members = (
-            self.members.where(F.col("recorded_at").isNotNull())
-            .withColumn("scope", F.explode(F.array_distinct(F.array(own_dataset, any_dataset))))
-            .withColumn("time", F.unix_micros("recorded_at"))
+        members = self.members.where(F.col("recorded_at").isNotNull()).select(
+            "series_id",
+            "content_key",
+            "signature",
+            F.explode(F.array_distinct(F.array(own_dataset, any_dataset))).alias("scope"),
+            F.unix_micros("recorded_at").alias("time"),
         )
         requests = self._asking(timed, threshold, k, "scope", "time")
-        search = replace(self, members=members)
+        search = replace(self, members=rankable_over_time(members, k, "scope", "content_key"))
         return search._ranked(requests, k, scope=("scope",), admit=already_recorded, carry=("time",))
 
     def nearest_widening(
@@ -205,23 +208,30 @@ class GridSearch:
         tile_rows: int | None = None,
     ) -> DataFrame:
         """Bring each request together with the series in its bands, and ``reduce`` the candidates there."""
-        requests = materialize(requests.where(F.col("min_votes") <= self.grid.count))
-        counts = dict(requests.groupBy("min_votes").count().collect())  # At most one row per grid.
-        bandings = tuple(
-            Banding(self.grid, needed) if reach else Banding.cheapest(self.grid, needed, count)
-            for needed, count in sorted(counts.items())
-        )
-        rule = VoteRule(self.grid, bandings, reach, scope)
+        requests = materialize(requests)
+        rule = VoteRule.for_batch(requests, self.grid, reach, scope)
+
+        def tally(asked: Block, stored: Block, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return rule.tally(asked, stored, together & admit(asked, stored) if admit else together)
+
+        def confirm(asked: Block, stored: Block, together: np.ndarray) -> tuple:
+            is_candidate = tally(asked, stored, together)[0].any(axis=0)
+            return stored["bucket"][is_candidate], stored["series_id"][is_candidate]
+
+        def measure(asked: Block, stored: Block, together: np.ndarray) -> tuple:
+            return reduce(asked, stored, *tally(asked, stored, together))
 
         probes = rule.query_buckets(requests)
-        members = self.members.select("series_id", "content_key", "signature", *scope, *carry)
-        found = rule.visited_by(probes, sum(counts.values()), members)
+        found = rule.series_buckets(self.members.select("series_id", "content_key", "signature", *scope, *carry))
+        if rule.has_few_probes:
+            found = found.join(F.broadcast(probes.select("bucket")), "bucket", "left_semi")
         found = materialize(rankable_copies(found, copies, "bucket", "content_key", *carry) if copies else found)
-
-        def vote_and_reduce(asked: Block, stored: Block, together: np.ndarray) -> tuple:
-            allowed = together & admit(asked, stored) if admit else together
-            return reduce(asked, stored, *rule.tally(asked, stored, allowed))
+        if not is_small(count := found.count()):
+            # So many points are worth a pass over the signatures, which drops those that only share a band.
+            confirmed = tile(probes.drop("points"), found.drop("content_key")).apply(confirm, _BUCKET_SCHEMA)
+            found = materialize(found.join(confirmed, ["bucket", "series_id"], "left_semi"))
+            count = found.count()
 
         tiling = tile(probes, found.drop("content_key"), tile_rows)
-        with_points = tiling.series.join(fetch_points(self.collection, found), "series_id")
-        return replace(tiling, series=with_points).apply(vote_and_reduce, schema)
+        with_points = tiling.series.join(fetch_points(self.collection, found, count), "series_id")
+        return replace(tiling, series=with_points).apply(measure, schema)

@@ -16,12 +16,9 @@ def is_small(count: int) -> bool:
     return count <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few; otherwise the join shuffles.
-
-    ``count`` is an upper bound on their number. Without it they are counted.
-    """
-    return F.broadcast(rows) if is_small(rows.count() if count is None else count) else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow, materialised rows and mark them for broadcast if they are few; otherwise the join shuffles."""
+    return F.broadcast(rows) if is_small(rows.count()) else rows
 
 
 def lookup(
@@ -33,7 +30,7 @@ def lookup(
     repeated. Any other key holds at most one ``MAX_SALTED_KEYS``-th of the facts. Finding them
     reads the facts a second time, or ``counted``, a cheaper table with the same keys.
     """
-    frequent = (counted or facts).groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    frequent = (facts if counted is None else counted).groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
     hot = F.broadcast(
         frequent.orderBy(F.desc("count"), key)
         .limit(MAX_SALTED_KEYS)

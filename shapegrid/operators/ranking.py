@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shapegrid.functions.arrays import to_numpy
+
 DEFAULT_K = 10
 
 
@@ -30,6 +36,28 @@ def rankable_copies(series: DataFrame, k: int, *sameness: str | Column) -> DataF
     return first_rows(series, k, list(sameness), ["series_id"]).drop("rank")
 
 
+def rankable_over_time(series: DataFrame, k: int, *sameness: str) -> DataFrame:
+    """Like ``rankable_copies``, for queries that see only the series up to some ``time``.
+
+    A copy is out once ``k`` copies with lower ids are at least as old. Each sorted batch is thinned
+    by itself, which needs no shuffle and leaves a few dozen of any ten thousand copies.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.column_stack([to_numpy(key) for key in pa.table(batch.select(sameness)).flatten().columns])
+            starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
+            ids, kept = batch["series_id"].to_pylist(), np.ones(len(batch), bool)
+            for group in np.flatnonzero(np.diff(starts) > k):
+                lowest: list[int] = []
+                for row in range(starts[group], starts[group + 1]):
+                    lowest = sorted([*lowest, ids[row]])[:k]
+                    kept[row] = ids[row] <= lowest[-1]
+            yield batch.filter(kept)
+
+    return series.sortWithinPartitions(*sameness, "time", "series_id").mapInArrow(thin, series.schema.toNullable())
+
+
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The matches whose rank differs between two results; a rank is null where the match is absent."""
     before, after = old.withColumnRenamed("rank", "old_rank"), new.withColumnRenamed("rank", "new_rank")

@@ -89,7 +89,8 @@ class Store:
         """Write the rows, then publish them and the changed properties as the next version."""
         version = self.version + 1
         part = f"version={version}/attempt={uuid.uuid4().hex}"
-        writes += tuple(Write(_superseded(w.table), w.supersedes) for w in writes if w.supersedes and w.table in self)
+        revisions = [write for write in writes if write.supersedes is not None and write.table in self]
+        writes += tuple(Write(_superseded(write.table), write.supersedes) for write in revisions)
         run_together(self.spark, *(partial(self._save, write, part) for write in writes))
 
         tables = dict(self.tables)
@@ -158,6 +159,8 @@ def _latest_version(files: Files, path: str) -> int:
     def is_missing(version: int) -> bool:
         return not files.exists(_version_file(path, version))
 
+    if files.is_file(path):
+        return 0
     beyond = 1
     while not is_missing(beyond):
         beyond *= 2

@@ -13,7 +13,7 @@ from shapegrid.sources.random_walks import random_walks
 from shapegrid.sources.store import Store, Write, publish
 from shapegrid.sources.tables import QUERIES, SERIES
 from tests import made_up
-from tests.support import assert_same_rows, crash_before_publishing
+from tests.support import crash_before_publishing
 
 
 def pairs(spark, *rows):
