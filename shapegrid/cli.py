@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shapegrid.index import GridIndex
 from shapegrid.plans import collection, indexing, learning, loading, maintenance, relational, searching
+from shapegrid.queries import catalogue
 from shapegrid.runtime import start_session
 from shapegrid.sources.store import Store
 from shapegrid.streaming import indexing as index_streams
@@ -71,6 +72,7 @@ JOBS = (
     sensor_streams.sketch_windows,
     sensor_streams.alert_on_breaks,
     monitoring.monitor_feed,
+    catalogue.run_analysis,
 )
 
 

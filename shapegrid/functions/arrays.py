@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+ROWS_PER_SLICE = 512
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column without nulls as a vector, or as a matrix if it holds equal-length lists."""
@@ -48,17 +50,23 @@ def local_table(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFra
 def matrix_udf(kernel: Callable[..., np.ndarray | pa.Array], return_type: str) -> Callable[..., Column]:
     """Turn a NumPy function of double-precision rows into a column function.
 
-    The kernel sees a whole Arrow batch at a time. Rows with a null argument are kept from it and
-    give null.
+    The kernel sees a few hundred rows at a time, so that its temporaries stay in the processor's
+    cache. Rows with a null argument are kept from it and give null.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
-    def evaluate(*columns: pa.Array) -> pa.Array:
+    def evaluate_slice(columns: list[pa.Array]) -> pa.Array:
         present = np.logical_and.reduce([to_numpy(column.is_valid()) for column in columns])
         if not present.any():
             return pa.nulls(len(present), arrow_type)
-        result = kernel(*(to_numpy(column.filter(present)).astype(np.float64) for column in columns))
+        complete = columns if present.all() else [column.filter(present) for column in columns]
+        result = kernel(*(to_numpy(column).astype(np.float64) for column in complete))
         return to_arrow(result).cast(arrow_type).take(pa.array(np.cumsum(present) - 1, mask=~present))
 
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), ROWS_PER_SLICE)
+        slices = ([column.slice(start, ROWS_PER_SLICE) for column in columns] for start in starts)
+        return pa.chunked_array(map(evaluate_slice, slices), arrow_type).combine_chunks()
+
     evaluate.__name__ = kernel.__name__
     return F.arrow_udf(evaluate, return_type)

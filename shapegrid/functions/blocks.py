@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -15,6 +15,7 @@ Embedding = Callable[[np.ndarray], np.ndarray]
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 ROUNDING_STEP = 10.0**-DISTANCE_DECIMALS
+ROWS_PER_BLOCK = 2048
 PAIRS_PER_SLAB = 1 << 19
 PAIRS_PER_GATHER = 1024
 
@@ -33,6 +34,13 @@ class Block:
     def of(cls, rows: pa.Table | pa.RecordBatch, embed: Embedding = znormalize) -> Block:
         return cls({name: to_numpy(rows.column(name)) for name in rows.schema.names}, embed)
 
+    @classmethod
+    def each_of(cls, batches: Iterable[pa.RecordBatch], embed: Embedding = znormalize) -> Iterator[Block]:
+        """A partition's rows in blocks of a few megabytes."""
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
+                yield cls.of(batch.slice(start, ROWS_PER_BLOCK), embed)
+
     def __getitem__(self, name: str) -> np.ndarray:
         return self._columns[name]
 

@@ -32,7 +32,7 @@ def mean_shapes(series: DataFrame, group: str) -> DataFrame:
     output = arrow_schema(PARTIAL_SCHEMA)
 
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(Block.of, batches):
+        for block in Block.each_of(batches):
             order = np.argsort(block[group], kind="stable")
             groups, starts, sizes = np.unique(block[group][order], return_index=True, return_counts=True)
             yield to_batch([groups, sizes, np.add.reduceat(block.vectors[order], starts)], output)

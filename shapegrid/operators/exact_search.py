@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,6 @@ from shapegrid.runtime import materialize
 
 # Comparing a series with this many queries costs about as much as shuffling it once.
 MAX_SCAN_QUERIES = 2048
-SCAN_BLOCK_ROWS = 2048
 CALIBRATION_QUERIES = 1000
 
 PAIR_SCHEMA = "query_id bigint, series_id bigint, distance double"
@@ -49,24 +49,22 @@ def scan(
     kernel: Kernel,
     schema: str,
     embed: Embedding = znormalize,
-    blocks: Callable[[pa.RecordBatch], Iterable[Block]] | None = None,
+    unfold: Callable[[Block], Iterable[Block]] | None = None,
 ) -> DataFrame:
-    """Broadcast queries that passed ``can_scan`` and run ``kernel`` on each block of the series."""
+    """Broadcast queries that passed ``can_scan`` and run ``kernel`` on each block of the series.
+
+    ``unfold`` turns a block of rows into the blocks to compare, where one row stands for many series.
+    """
     spark, table, output = queries.sparkSession, queries.toArrow(), arrow_schema(schema)
     if not table.num_rows:
         return local_table(spark, schema, [])
     shared = spark.sparkContext.broadcast(table)
 
-    def plain_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
-        for start in range(0, batch.num_rows, SCAN_BLOCK_ROWS):
-            yield Block.of(batch.slice(start, SCAN_BLOCK_ROWS), embed)
-
     def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = Block.of(shared.value, embed)
-        for batch in batches:
-            for stored in (blocks or plain_blocks)(batch):
-                for slab in asked.slabs_against(stored):
-                    yield to_batch(kernel(slab, stored, np.ones((len(slab), len(stored)), bool)), output)
+        asked, blocks = Block.of(shared.value, embed), Block.each_of(batches, embed)
+        for stored in chain.from_iterable(map(unfold, blocks)) if unfold else blocks:
+            for slab in asked.slabs_against(stored):
+                yield to_batch(kernel(slab, stored, np.ones((len(slab), len(stored)), bool)), output)
 
     return series.mapInArrow(compare_partition, schema)
 
@@ -93,7 +91,7 @@ class ExactSearch:
         if can_scan(queries):
             return scan(queries, self._series, kernel, schema, self._embed)
         shortest = queries.agg(F.min("radius")).first()[0]
-        return PartitionedSeries.of(self._series, shortest, self._embed).compare(queries, kernel, schema)
+        return PartitionedSeries.of(materialize(self._series), shortest, self._embed).compare(queries, kernel, schema)
 
     def within(self, queries: DataFrame) -> DataFrame:
         """Every pair whose ``distance`` is at most the query's ``radius``."""
@@ -144,7 +142,7 @@ class ExactSearch:
         if k not in self._rankable:
             keyed = self._series.select("series_id", "points", content_key().alias("content_key"))
             rankable = rankable_copies(keyed, k + self._others_only, "content_key").drop("content_key")
-            self._rankable[k] = PartitionedSeries.of(rankable, None, self._embed)
+            self._rankable[k] = PartitionedSeries.of(materialize(rankable), None, self._embed)
         return self._rankable[k]
 
     def _closest(self, k: int) -> Kernel:

@@ -17,7 +17,7 @@ from shapegrid.functions.blocks import Block
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
 from shapegrid.operators.components import connected_components
 from shapegrid.operators.exact_search import as_queries
-from shapegrid.operators.grid_search import GridSearch
+from shapegrid.operators.grid_search import GridSearch, Pairing
 from shapegrid.operators.joins import lookup
 from shapegrid.operators.sketching import Encoder
 from shapegrid.operators.validation import accepted
@@ -32,7 +32,8 @@ def similar_pairs(series: DataFrame, encoder: Encoder, threshold: float = DEFAUL
         return lower["query_id"][:, None] < higher["series_id"]
 
     encoded = materialize(accepted(encoder.screen(series, "series_id", keep=("points", "content_key", "signature"))))
-    pairs = GridSearch(encoded, encoded, encoder.grid).all_candidates(as_queries(encoded), threshold, admit=in_order)
+    search = GridSearch(encoded, encoded, encoder.grid)
+    pairs = search.all_candidates(as_queries(encoded), threshold, Pairing(admit=in_order))
     return pairs.withColumnsRenamed({"query_id": "series_a", "series_id": "series_b"})
 
 

@@ -17,7 +17,7 @@ from shapegrid.functions.shapes import warped_distances
 from shapegrid.operators.bands import VoteRule
 from shapegrid.operators.joins import is_small
 from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, rankable_over_time, top_matches
-from shapegrid.operators.tiles import tile
+from shapegrid.operators.tiles import Kernel, tile
 from shapegrid.operators.votes import distinct_signatures, vote_join
 from shapegrid.runtime import materialize, materialize_all
 
@@ -25,10 +25,27 @@ MATCH_COLUMNS = ["query_id", "series_id", "distance", "rank"]
 WARPING_TILE_ROWS = 1024
 
 _PAIR_SCHEMA = "query_id bigint, series_id bigint, votes int, distance double"
-_BUCKET_SCHEMA = "bucket bigint, series_id bigint"
 
-# Given the queries and series of a tile, tells which pairs may match.
-PairFilter = Callable[[Block, Block], np.ndarray]
+
+@dataclass(frozen=True)
+class Pairing:
+    """Which queries and series may match, apart from their number of votes.
+
+    Coordinates that differ by up to ``reach`` still agree. Only rows equal in the ``scope`` columns
+    meet. ``admit`` tells which pairs of a tile are allowed, from their ids and the ``carry`` columns.
+    """
+
+    reach: int = 0
+    scope: tuple[str, ...] = ()
+    admit: Callable[[Block, Block], np.ndarray] | None = None
+    carry: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return *self.scope, *self.carry
+
+
+ANY_PAIR = Pairing()
 
 
 def fetch_points(collection: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
@@ -66,7 +83,7 @@ class GridSearch:
 
         A ``reach`` of 1 also counts the cells next to the query's, which raises recall.
         """
-        return self._ranked(self._asking(queries, threshold, k), k, reach=reach)
+        return self._ranked(self._asking(queries, threshold, k), k, Pairing(reach))
 
     def nearest_per_request(
         self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K
@@ -74,9 +91,9 @@ class GridSearch:
         """Like ``nearest``, but a query's own ``threshold`` and ``top_k`` apply where they are not null."""
         own_votes = F.floor(F.col("threshold") * self.grid.count).cast("int") + 1
         min_votes = F.greatest(F.coalesce(own_votes, F.lit(self.grid.min_votes(threshold))), F.lit(1))
-        options = min_votes.alias("min_votes"), F.coalesce("top_k", F.lit(k)).alias("k")
-        requests = materialize(queries.select("query_id", "signature", "points", *options).where(F.col("k") > 0))
-        return self._ranked(requests, requests.agg(F.max("k")).first()[0] or 1)
+        options = {"min_votes": min_votes, "k": F.coalesce("top_k", F.lit(k))}
+        requests = materialize(queries.withColumns(options).where(F.col("k") > 0))
+        return self._ranked(requests, requests.agg(F.max("k")).first()[0] or 1, ANY_PAIR)
 
     def nearest_in_scope(
         self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K
@@ -97,9 +114,9 @@ class GridSearch:
             F.explode(F.array_distinct(F.array(own_dataset, any_dataset))).alias("scope"),
             F.unix_micros("recorded_at").alias("time"),
         )
-        requests = self._asking(timed, threshold, k, "scope", "time")
+        pairing = Pairing(scope=("scope",), admit=already_recorded, carry=("time",))
         search = replace(self, members=rankable_over_time(members, k, "scope", "content_key"))
-        return search._ranked(requests, k, scope=("scope",), admit=already_recorded, carry=("time",))
+        return search._ranked(self._asking(timed, threshold, k), k, pairing)
 
     def nearest_widening(
         self,
@@ -136,11 +153,11 @@ class GridSearch:
             .agg(F.min("factor").alias("factor"))
         )
         settled = queries.join(narrowest, "query_id", "left").fillna({"factor": widest})
-        requests = materialize(self._asking(settled.withColumn("signature", wider_cells), threshold, k, "factor"))
+        requests = materialize(self._asking(settled.withColumn("signature", wider_cells), threshold, k))
         widest_grid = replace(self.grid, cell_width=self.grid.cell_width * widest)
         search = GridSearch(at_each(members, factors), self.collection, widest_grid)
         widths = requests.select("query_id", (F.col("factor") * self.grid.cell_width).alias("cell_width"))
-        return search._ranked(requests, k, scope=("factor",)).join(widths, "query_id")
+        return search._ranked(requests, k, Pairing(scope=("factor",))).join(widths, "query_id")
 
     def nearest_warped(
         self, queries: DataFrame, threshold: float = 0.2, k: int = DEFAULT_K, max_shift: int = 8
@@ -155,83 +172,80 @@ class GridSearch:
             return asked["query_id"][rows], stored["series_id"][cols], votes[rows, cols], distance
 
         requests = self._asking(queries, threshold, k)
-        return top_matches(self._compare(requests, best_warped, _PAIR_SCHEMA, copies=k, tile_rows=WARPING_TILE_ROWS), k)
+        pairs = self._compare(requests, ANY_PAIR, best_warped, _PAIR_SCHEMA, copies=k, tile_rows=WARPING_TILE_ROWS)
+        return top_matches(pairs, k)
 
     def all_candidates(
-        self,
-        queries: DataFrame,
-        threshold: float = DEFAULT_THRESHOLD,
-        scope: tuple[str, ...] = (),
-        admit: PairFilter | None = None,
-        carry: tuple[str, ...] = (),
+        self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, pairing: Pairing = ANY_PAIR
     ) -> DataFrame:
-        """Every candidate pair with its ``votes`` and ``distance``.
-
-        Only rows equal in the ``scope`` columns pair up. ``admit`` can narrow the pairs further by
-        their ids, or by the ``carry`` columns, which both sides have.
-        """
+        """Every candidate pair with its ``votes`` and ``distance``."""
 
         def measure(asked: Block, stored: Block, candidates: np.ndarray, votes: np.ndarray) -> tuple:
             rows, cols = true_cells(candidates)
             distance = Distances(asked, stored).rounded(rows, cols)
             return asked["query_id"][rows], stored["series_id"][cols], votes[rows, cols], distance
 
-        requests = self._asking(queries, threshold, 1, *scope, *carry)
-        return self._compare(requests, measure, _PAIR_SCHEMA, scope=scope, admit=admit, carry=carry)
+        return self._compare(self._asking(queries, threshold), pairing, measure, _PAIR_SCHEMA)
 
-    def _asking(self, queries: DataFrame, threshold: float, k: int, *carried: str) -> DataFrame:
+    def _asking(self, queries: DataFrame, threshold: float, k: int = 1) -> DataFrame:
         if k < 1:
             raise ValueError(f"the number of results must be at least 1, not {k}")
-        options = F.lit(self.grid.min_votes(threshold)).alias("min_votes"), F.lit(k).alias("k")
-        return queries.select("query_id", "signature", "points", *options, *carried)
+        return queries.withColumns({"min_votes": F.lit(self.grid.min_votes(threshold)), "k": F.lit(k)})
 
-    def _ranked(self, requests: DataFrame, largest_k: int, **options) -> DataFrame:
+    def _ranked(self, requests: DataFrame, largest_k: int, pairing: Pairing) -> DataFrame:
         def best(asked: Block, stored: Block, candidates: np.ndarray, votes: np.ndarray) -> tuple:
             distances = Distances(asked, stored)
             rows, cols, distance = distances.nearest(asked["k"], stored["series_id"], candidates)
             ids = asked["query_id"][rows], stored["series_id"][cols]
             return *ids, votes[rows, cols], distance, distances.correlations(rows, cols), asked["k"][rows]
 
-        pairs = self._compare(requests, best, f"{_PAIR_SCHEMA}, correlation double, k int", copies=largest_k, **options)
+        pairs = self._compare(requests, pairing, best, f"{_PAIR_SCHEMA}, correlation double, k int", copies=largest_k)
         return top_matches(pairs, largest_k).where(F.col("rank") <= F.col("k")).drop("k")
 
     def _compare(
         self,
         requests: DataFrame,
+        pairing: Pairing,
         reduce: Callable[[Block, Block, np.ndarray, np.ndarray], tuple],
         schema: str,
         copies: int | None = None,
-        reach: int = 0,
-        scope: tuple[str, ...] = (),
-        admit: PairFilter | None = None,
-        carry: tuple[str, ...] = (),
         tile_rows: int | None = None,
     ) -> DataFrame:
-        """Bring each request together with the series in its bands, and ``reduce`` the candidates there."""
-        requests = materialize(requests)
-        rule = VoteRule.for_batch(requests, self.grid, reach, scope)
+        """Bring each request together with the series in its bands, and ``reduce`` the candidates there.
 
-        def tally(asked: Block, stored: Block, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return rule.tally(asked, stored, together & admit(asked, stored) if admit else together)
+        A ranking needs only so many ``copies`` of a series.
+        """
+        requests = materialize(requests.select("query_id", "signature", "points", "min_votes", "k", *pairing.columns))
+        rule = VoteRule.for_batch(requests, self.grid, pairing.reach, pairing.scope)
 
-        def confirm(asked: Block, stored: Block, together: np.ndarray) -> tuple:
-            is_candidate = tally(asked, stored, together)[0].any(axis=0)
-            return stored["bucket"][is_candidate], stored["series_id"][is_candidate]
+        def tally(asked: Block, stored: Block, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return rule.tally(asked, stored, together & pairing.admit(asked, stored) if pairing.admit else together)
 
         def measure(asked: Block, stored: Block, together: np.ndarray) -> tuple:
             return reduce(asked, stored, *tally(asked, stored, together))
 
         probes = rule.query_buckets(requests)
-        found = rule.series_buckets(self.members.select("series_id", "content_key", "signature", *scope, *carry))
+        found = rule.series_buckets(self.members.select("series_id", "content_key", "signature", *pairing.columns))
         if rule.has_few_probes:
             found = found.join(F.broadcast(probes.select("bucket")), "bucket", "left_semi")
-        found = materialize(rankable_copies(found, copies, "bucket", "content_key", *carry) if copies else found)
+        if copies:
+            found = rankable_copies(found, copies, "bucket", "content_key", *pairing.carry)
+        found = materialize(found)
         if not is_small(count := found.count()):
-            # So many points are worth a pass over the signatures, which drops those that only share a band.
-            confirmed = tile(probes.drop("points"), found.drop("content_key")).apply(confirm, _BUCKET_SCHEMA)
-            found = materialize(found.join(confirmed, ["bucket", "series_id"], "left_semi"))
+            found = materialize(_with_enough_votes(probes, found, tally))
             count = found.count()
 
         tiling = tile(probes, found.drop("content_key"), tile_rows)
         with_points = tiling.series.join(fetch_points(self.collection, found, count), "series_id")
         return replace(tiling, series=with_points).apply(measure, schema)
+
+
+def _with_enough_votes(probes: DataFrame, found: DataFrame, tally: Kernel) -> DataFrame:
+    """Drop the series that merely share a band. It takes a pass over signatures and saves shuffling their points."""
+
+    def confirm(asked: Block, stored: Block, together: np.ndarray) -> tuple:
+        is_candidate = tally(asked, stored, together)[0].any(axis=0)
+        return stored["bucket"][is_candidate], stored["series_id"][is_candidate]
+
+    confirmed = tile(probes.drop("points"), found.drop("content_key")).apply(confirm, "bucket bigint, series_id bigint")
+    return found.join(confirmed, ["bucket", "series_id"], "left_semi")

@@ -5,16 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.blocks import Block, Distances
-from shapegrid.functions.graphs import spanning_links
-from shapegrid.functions.points import content_key
-from shapegrid.operators.components import connected_components
 from shapegrid.operators.exact_search import ExactSearch, as_queries
-from shapegrid.operators.joins import lookup
 from shapegrid.operators.partitioning import sample_by
 from shapegrid.runtime import materialize
 
@@ -22,13 +16,6 @@ SUSPECTS_PER_OUTLIER = 10
 QUANTILE_FAILURE_CHANCE = 1e-4
 
 
-def distinct_shapes(series: DataFrame) -> DataFrame:
-    """Fold series with equal points into their ``content_key``, lowest id and number of ``copies``."""
-    return series.groupBy(content_key().alias("content_key")).agg(
-        F.min("series_id").alias("series_id"), F.count("*").alias("copies"), F.first("points").alias("points")
-    )
-
-
 def neighbour_graph(series: DataFrame, k: int = 5, recall: float = 0.9) -> DataFrame:
     """Link each series to ``k`` near others, at least ``recall`` of which are its truly nearest."""
     series = materialize(series.select("series_id", "points"))
@@ -87,48 +74,3 @@ def nearest_distance_quantiles(
     return found.select(F.posexplode("at")).select(
         F.get(F.lit(list(percents)), "pos").alias("pct"), F.col("col").alias("distance")
     )
-
-
-def density_clusters(series: DataFrame, radius: float = 0.5, min_neighbours: int = 4) -> DataFrame:
-    """DBSCAN: each series' ``kind`` (core, border or noise) and the lowest core id of its cluster."""
-
-    def count_neighbours(asked: Block, stored: Block, allowed: np.ndarray) -> tuple:
-        near = Distances(asked, stored).within(asked["radius"], allowed)
-        return asked["query_id"], np.einsum("ij,j->i", near, stored["copies"])
-
-    def connect(asked: Block, stored: Block, allowed: np.ndarray) -> tuple:
-        near = Distances(asked, stored).within(asked["radius"], allowed)
-        return spanning_links(near, asked["query_id"], stored["series_id"])
-
-    def asking(rows: DataFrame) -> DataFrame:
-        return as_queries(rows).select("query_id", "points", F.lit(radius).alias("radius"))
-
-    series = materialize(series.select("series_id", "points"))
-    shapes = materialize(distinct_shapes(series))
-    search = ExactSearch(shapes, carry=("copies",))
-    counts = search.compare(asking(shapes), count_neighbours, "series_id bigint, near bigint")
-    density = counts.groupBy("series_id").agg((F.sum("near") > min_neighbours).alias("is_core"))
-    shapes = materialize(shapes.join(density, "series_id"))
-
-    cores = shapes.where("is_core").select("series_id", "points")
-    among_cores = ExactSearch(cores)
-    components = connected_components(among_cores.compare(asking(cores), connect, "a bigint, b bigint"))
-    grouped = materialize(
-        cores.select(F.col("series_id").alias("core"))
-        .join(components.withColumnRenamed("node", "core"), "core", "left")
-        .withColumn("component", F.coalesce("component", "core"))
-    )
-    names = grouped.groupBy("component").agg(F.min("core").alias("cluster_id"))
-    clusters = lookup(grouped, names, "component").drop("component")
-
-    borders = among_cores.nearest_within(asking(shapes.where(~F.col("is_core"))), 1)
-    attached = materialize(
-        shapes.join(borders.select("query_id", "series_id").toDF("series_id", "core"), "series_id", "left").select(
-            "content_key", "is_core", F.coalesce("core", "series_id").alias("core")
-        )
-    )
-    keyed = series.select("series_id", content_key().alias("content_key"))
-    kind = F.when(F.col("is_core"), "core").when(F.col("cluster_id").isNotNull(), "border").otherwise("noise")
-    return lookup(keyed, lookup(attached, clusters, "core", "left"), "content_key").select(
-        "series_id", kind.alias("kind"), "cluster_id"
-    )

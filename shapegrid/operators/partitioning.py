@@ -41,12 +41,11 @@ class PartitionedSeries:
     def of(
         cls, series: DataFrame, radius: float | None, embed: Embedding = znormalize, scope: tuple[str, ...] = ()
     ) -> PartitionedSeries:
-        """Partition the series for queries of about this ``radius``, or for a ranking if it is None.
+        """Partition materialised series for queries of about this ``radius``, or for a ranking if it is None.
 
         A short radius suits small regions. A ranking suits large ones, since a lonely query must
         visit most of them. Only rows that are equal in the ``scope`` columns will meet.
         """
-        series = materialize(series)
         total, largest = series.groupBy(*scope).count().agg(F.sum("count"), F.max("count")).first()
         rows_per_task = (total or 0) // (2 * series.sparkSession.sparkContext.defaultParallelism)
         region_rows = max(MIN_REGION_ROWS, min(rows_per_task, MAX_REGION_ROWS)) if radius is None else MIN_REGION_ROWS

@@ -128,7 +128,7 @@ def _covariance(series: DataFrame) -> np.ndarray:
 
     def sum_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size, size))
-        for block in map(Block.of, batches):
+        for block in Block.each_of(batches):
             padded = np.column_stack([block.vectors - origin, np.ones(len(block))])
             products += padded.T @ padded
         yield to_batch([np.arange(size), np.full(size, round(products[-1, -1])), products], output)

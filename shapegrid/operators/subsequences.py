@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +35,13 @@ def find_patterns(minutes: DataFrame, patterns: DataFrame, length: int = SERIES_
         window = windows["sensor_id"][cols], windows["start"][cols]
         return asked["query_id"][rows], *window, distances.rounded(rows, cols)
 
-    def unfold(batch: pa.RecordBatch) -> Iterator[Block]:
-        return filter(len, window_blocks(Block.of(batch), length))
+    def unfold(stretch_block: Block) -> Iterator[Block]:
+        return filter(len, window_blocks(stretch_block, length))
 
     queries, history = materialize(pattern_queries(patterns, length)), _history(minutes, length)
     schema = "pattern_id bigint, sensor_id bigint, start bigint, distance double"
     if can_scan(queries):
-        hits = scan(queries, history, close_windows, schema, blocks=unfold)
+        hits = scan(queries, history, close_windows, schema, unfold=unfold)
     else:
         windows = sliding_windows(history, length).withColumn("start", F.col("start") + F.col("shift"))
         windows = windows.withColumn("series_id", F.xxhash64("sensor_id", "start"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.points import SERIES_LENGTH, points_digest, points_status
+from shapegrid.functions.points import SERIES_LENGTH, content_key, points_digest, points_status
 from shapegrid.operators.joins import broadcast_if_small
 
 
@@ -58,6 +58,13 @@ def undisputed(rows: DataFrame, key: str = "series_id") -> DataFrame:
     return without_conflicts(screen(rows, key))
 
 
+def fold_copies(series: DataFrame, key: str) -> DataFrame:
+    """Fold usable series with equal points into one row: their ``content_key``, lowest id and number of ``copies``."""
+    shared = (F.first(name).alias(name) for name in series.columns if name != key)
+    by_content = series.groupBy(content_key().alias("content_key"))
+    return by_content.agg(F.min(key).alias(key), F.count("*").alias("copies"), *shared)
+
+
 def rejected_rows(rows: DataFrame, screened: DataFrame, *keys: str) -> DataFrame:
     """The input rows of the ids that a materialised screening turned down, with the ``reason``."""
     turned_down = screened.where(F.col("status") != "ok")

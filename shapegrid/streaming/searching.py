@@ -14,7 +14,7 @@ from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
 from shapegrid.functions.points import SERIES_LENGTH, points_status
 from shapegrid.index import GridIndex
 from shapegrid.operators.exact_search import ExactSearch
-from shapegrid.operators.grid_search import MATCH_COLUMNS, GridSearch
+from shapegrid.operators.grid_search import MATCH_COLUMNS, GridSearch, Pairing
 from shapegrid.operators.joins import with_keys_of
 from shapegrid.operators.ranking import DEFAULT_K, top_matches
 from shapegrid.operators.sketching import Encoder
@@ -159,9 +159,8 @@ def match_streams(
             "period", F.explode(F.sequence(period - 1, period + 1))
         )
         stored = with_history(series, store, "series", queries).withColumn("period", period)
-        matches = GridSearch(stored, stored, encoder.grid).all_candidates(
-            asked, threshold, scope=("period",), admit=is_new_and_near, carry=("time", "is_new")
-        )
+        pairing = Pairing(scope=("period",), admit=is_new_and_near, carry=("time", "is_new"))
+        matches = GridSearch(stored, stored, encoder.grid).all_candidates(asked, threshold, pairing)
         store.commit(Write("matches", matches), Write("queries", queries), Write("series", series))
 
     query_feed = QUERIES.stream(spark, query_feed_path).withColumn("time", F.unix_micros("submitted_at"))

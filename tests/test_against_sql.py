@@ -2,22 +2,11 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
-from shapegrid import queries
+from shapegrid.queries.catalogue import analyses, stated_sql
 from tests.support import Results, assert_same_rows, run_sql
 
-MODULES = [importlib.import_module(f"shapegrid.queries.{each.name}") for each in pkgutil.iter_modules(queries.__path__)]
-SQL_OF = {
-    analysis: getattr(module, f"{name.upper()}_SQL")
-    for module in MODULES
-    for name, analysis in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
-}
-
 
 @pytest.fixture(scope="module", params=["sample", "odd", "odd as if huge", "empty"])
 def results(request, spark):
@@ -26,6 +15,6 @@ def results(request, spark):
     return Results(spark, data_dir, selected, as_if_huge=request.param.endswith("huge"))
 
 
-@pytest.mark.parametrize("analysis", SQL_OF)
+@pytest.mark.parametrize("analysis", list(filter(stated_sql, analyses().values())))
 def test_returns_the_rows_of_its_sql(analysis, results):
-    assert_same_rows(results.table(analysis), run_sql(SQL_OF[analysis], results.data_dir))
+    assert_same_rows(results.table(analysis), run_sql(stated_sql(analysis), results.data_dir))

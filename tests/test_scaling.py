@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.operators import bands, components, joins
 from shapegrid.operators.exact_search import ExactSearch
+from shapegrid.operators.ranking import rankable_over_time
 from shapegrid.operators.tiles import tile
 from shapegrid.operators.votes import candidate_pairs
 from shapegrid.queries import candidates, searching
@@ -54,6 +55,18 @@ def test_components_of_a_long_chain_and_a_large_star(spark, monkeypatch, tight_l
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force.components(links)))
 
 
+def test_copies_are_thinned_without_losing_the_best_at_any_time(spark):
+    times = np.random.default_rng(0).integers(1000, size=5000)
+    copies = pa.table({"series_id": np.arange(5000), "shape": np.arange(5000) % 2, "time": times})
+    kept = rankable_over_time(spark.createDataFrame(copies).coalesce(1), 3, "shape").toPandas()
+    assert len(kept) < 100
+    for until in (0, 1, 10, 500, 999):
+        thinned, whole = (
+            rows[rows.time <= until].groupby("shape").series_id.nsmallest(3) for rows in (kept, copies.to_pandas())
+        )
+        assert thinned.tolist() == whole.tolist()
+
+
 def test_deeper_bands_give_the_same_results(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(bands, "PAIRS_PER_SHUFFLED_ROW", 0)
     assert_same_rows(candidates.candidate_pairs(spark, odd_dir), run_sql(candidates.CANDIDATE_PAIRS_SQL, odd_dir))

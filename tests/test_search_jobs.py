@@ -12,7 +12,7 @@ from shapegrid import cli
 from shapegrid.functions.grid import Grid
 from shapegrid.index import GridIndex
 from shapegrid.plans import indexing, maintenance, relational, searching
-from shapegrid.queries import sql
+from shapegrid.queries import catalogue, sql
 from shapegrid.queries.indexing import BUILD_INDEX_SQL
 from shapegrid.queries.inputs import Inputs
 from shapegrid.queries.relational import in_memory_url
@@ -140,6 +140,12 @@ def test_the_full_cycle_from_the_command_line(spark, tmp_path, capsys, monkeypat
     assert "candidates" in run("sweep-thresholds", tmp_path / "work/index", tmp_path / "queries", "--limit", 0.5)
 
 
+def test_an_analysis_runs_by_name(spark, odd_dir, tmp_path):
+    assert catalogue.run_analysis(spark, "cell_occupancy", odd_dir, str(tmp_path)).read("result").count() == 15
+    with pytest.raises(ValueError, match="choose from"):
+        catalogue.run_analysis(spark, "cell_ocupancy", odd_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
