@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+import shutil
+import uuid
 from pathlib import Path
 
 import pytest
 
+from shapegrid.queries.inputs import Inputs
 from shapegrid.runtime import start_session
 from tests import made_up
-from tests.support import tighten_limits
+from tests.support import enable_crashes, tighten_limits
 
 QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
 
@@ -22,6 +25,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Results are defined in UTC whatever the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -48,6 +54,20 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_folder(tmp_path_factory.mktemp("empty"), {**tables, "projection_vectors": made_up.vectors()})
 
 
+@pytest.fixture(scope="session")
+def new_odd_index(spark, odd_dir):
+    """Gives the path of a fresh copy of one index of the odd collection."""
+    built = Inputs(spark, odd_dir).stored_index().store.path
+    return lambda: shutil.copytree(built, f"{built}-{uuid.uuid4().hex}")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def crashes():
+    with pytest.MonkeyPatch.context() as patch:
+        enable_crashes(patch)
+        yield
+
+
 @pytest.fixture
 def tight_limits(monkeypatch):
     tighten_limits(monkeypatch)

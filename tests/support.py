@@ -20,6 +20,8 @@ from shapegrid.sources.files import Files
 # Distances are rounded to six decimals, so two right answers agree far more closely than one step.
 TOLERANCE = 2e-9
 
+DOOMED_FOLDERS: list[str] = []
+
 
 def tighten_limits(patch: pytest.MonkeyPatch) -> None:
     """Make small tables take the routes of huge ones: salted, tiled, partitioned and never broadcast."""
@@ -59,15 +61,25 @@ class Results:
 
 
 @contextmanager
-def crash_before_publishing() -> Iterator[None]:
-    """Expect the enclosed job to die after writing its data files, just before it would publish them."""
+def crash_before_publishing(folder: str | Path) -> Iterator[None]:
+    """Expect the enclosed job to die after writing its data files, just before it publishes them in ``folder``."""
+    DOOMED_FOLDERS.append(f"{folder}/")
+    try:
+        with pytest.raises(Exception, match="the machine went down"):
+            yield
+    finally:
+        DOOMED_FOLDERS.remove(f"{folder}/")
+
+
+def enable_crashes(patch: pytest.MonkeyPatch) -> None:
+    publish_text = Files.publish_text
 
-    def crash(*_: object) -> None:
-        raise OSError("the machine went down")
+    def publish_unless_doomed(files: Files, path: str, text: str) -> None:
+        if path.startswith(tuple(DOOMED_FOLDERS)):
+            raise OSError("the machine went down")
+        publish_text(files, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="the machine went down"):
-        patch.setattr(Files, "publish_text", crash)
-        yield
+    patch.setattr(Files, "publish_text", publish_unless_doomed)
 
 
 def physical_plan(rows: DataFrame) -> str:

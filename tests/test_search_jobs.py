@@ -14,7 +14,6 @@ from shapegrid.index import GridIndex
 from shapegrid.plans import indexing, maintenance, relational, searching
 from shapegrid.queries import catalogue, sql
 from shapegrid.queries.indexing import BUILD_INDEX_SQL
-from shapegrid.queries.inputs import Inputs
 from shapegrid.queries.relational import in_memory_url
 from shapegrid.sources.relational import GridTable
 from shapegrid.sources.store import Store
@@ -26,10 +25,9 @@ GROWN_SEARCH_SQL = f"SELECT * FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.G
 
 
 @pytest.fixture
-def paths(spark, odd_dir, tmp_path):
+def paths(new_odd_index, odd_dir, tmp_path):
     """The index, collection, query and result paths of a search."""
-    index = Inputs(spark, odd_dir).stored_index()
-    return index.store.path, SERIES.path(odd_dir), QUERIES.path(odd_dir), str(tmp_path / "result")
+    return new_odd_index(), SERIES.path(odd_dir), QUERIES.path(odd_dir), str(tmp_path / "result")
 
 
 @pytest.fixture
@@ -98,7 +96,7 @@ def test_a_database_load_can_be_restarted_repeated_and_extended(spark, odd_dir,
         return relational.load_database(spark, series_path, str(tmp_path / "index"), **options)
 
     load(made_up.write(tmp_path / "none.parquet", made_up.series_table([])))
-    with crash_before_publishing():
+    with crash_before_publishing(tmp_path):
         load(SERIES.path(odd_dir))
     load(SERIES.path(odd_dir))
     load(SERIES.path(odd_dir))

@@ -100,7 +100,7 @@ def test_walks_do_not_depend_on_how_the_work_is_divided(spark):
 
 
 def test_generating_again_keeps_the_complete_folders(spark, tmp_path):
-    with crash_before_publishing():
+    with crash_before_publishing(tmp_path):
         collection.generate_walks(spark, str(tmp_path), 100, length=8)
     unfinished, *complete = sorted(tmp_path.glob("*/_SUCCESS"))
     unfinished.unlink()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +14,8 @@ from shapegrid.index import GridIndex
 from shapegrid.plans.maintenance import compact_output
 from shapegrid.queries import sql, streams
 from shapegrid.queries.indexing import INDEX_APPEND_SQL
-from shapegrid.queries.inputs import Inputs
 from shapegrid.sources.store import Store
-from shapegrid.sources.tables import PATTERNS, QUERIES, SERIES, VECTORS
+from shapegrid.sources.tables import ARRIVALS, CHANGES, PATTERNS, QUERIES, READINGS, SERIES, VECTORS, Table
 from shapegrid.streaming import indexing, monitoring, searching, sensors
 from tests import made_up
 from tests.support import assert_same_rows, crash_before_publishing, run_sql
@@ -37,24 +39,71 @@ class Feed:
         hidden.rename(hidden.with_name(hidden.name[1:]))
 
 
-def run_with_mishaps(spark, start, output_path: str, *feeds: Feed) -> Store:
-    """Run a stream over three deliveries. The second crashes before its commit, and is replayed after it."""
-    for delivery in range(DELIVERIES):
-        for feed in feeds:
-            feed.deliver()
-        if delivery == 1:
-            with crash_before_publishing():
-                start().awaitTermination()
-        start().awaitTermination()
-        if delivery == 1:
-            for acknowledgement in Path(output_path).glob("_streams/*/commits/*1*"):
-                acknowledgement.unlink()
-    return Store.open(spark, output_path)
+@dataclass(frozen=True)
+class Scenario:
+    """The tables that a job streams, its other arguments, and the SQL of the table that it should end up with."""
+
+    feeds: list[Table]
+    arguments: list[Table | str]
+    table: str
+    statement: str
+
+
+SCENARIOS = {
+    indexing.append_arrivals: Scenario(
+        [ARRIVALS], ["index"], "postings", f"SELECT * EXCLUDE (appended) FROM ({INDEX_APPEND_SQL})"
+    ),
+    indexing.follow_changes: Scenario([CHANGES], ["index"], "postings", streams.STREAM_INDEX_UPSERT_SQL),
+    searching.answer_queries: Scenario(
+        [QUERIES],
+        ["index", SERIES, "output"],
+        "matches",
+        f"SELECT *, 1 AS index_version FROM ({streams.STREAM_QUERY_SEARCH_SQL})",
+    ),
+    searching.track_best_matches: Scenario(
+        [ARRIVALS], [QUERIES, VECTORS, "output"], "matches", streams.STREAM_STANDING_TOPK_SQL
+    ),
+    searching.alert_on_patterns: Scenario(
+        [ARRIVALS], [PATTERNS, "output"], "alerts", streams.STREAM_PATTERN_ALERTS_SQL
+    ),
+    searching.match_streams: Scenario(
+        [QUERIES, ARRIVALS], [VECTORS, "output"], "matches", streams.STREAM_TWO_SIDED_MATCH_SQL
+    ),
+    monitoring.monitor_feed: Scenario([ARRIVALS], ["output"], "counts", streams.STREAM_INGEST_MONITOR_SQL),
+    sensors.sketch_windows: Scenario([READINGS], [VECTORS, "output"], "sketches", streams.STREAM_WINDOW_SKETCHES_SQL),
+    sensors.alert_on_breaks: Scenario([READINGS], ["output"], "alerts", streams.STREAM_CORRELATION_BREAKS_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def after_mishaps(spark, odd_dir, new_odd_index, tmp_path_factory):
+    """Gives a job's output after three deliveries. The second crashes before its commit and is replayed after it."""
+
+    def run(job, folder: Path) -> Store:
+        feeds = [Feed(folder, table.name) for table in SCENARIOS[job].feeds]
+        own = {"index": new_odd_index(), "output": str(folder / "output")}
+        paths = [own[each] if isinstance(each, str) else each.path(odd_dir) for each in SCENARIOS[job].arguments]
+        start = partial(job, spark, *(feed.path for feed in feeds), *paths)
+        for delivery in range(DELIVERIES):
+            for feed in feeds:
+                feed.deliver()
+            if delivery == 1:
+                with crash_before_publishing(paths[-1]):
+                    start().awaitTermination()
+            start().awaitTermination()
+            if delivery == 1:
+                for acknowledgement in Path(paths[-1]).glob("_streams/*/commits/*1*"):
+                    acknowledgement.unlink()
+        return Store.open(spark, paths[-1])
+
+    with ThreadPoolExecutor(len(SCENARIOS)) as pool:
+        outcomes = {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in SCENARIOS}
+    return lambda job: outcomes[job].result()
 
 
 @pytest.fixture
-def index_path(spark, odd_dir):
-    return Inputs(spark, odd_dir).stored_index().store.path
+def index_path(new_odd_index):
+    return new_odd_index()
 
 
 @pytest.fixture
@@ -62,18 +111,24 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def test_appending(spark, odd_dir, tmp_path, index_path):
-    feed = Feed(tmp_path, "new_series")
-    store = run_with_mishaps(spark, lambda: indexing.append_arrivals(spark, feed.path, index_path), index_path, feed)
-    assert_same_rows(store.read("postings"), run_sql(INDEX_APPEND_SQL, odd_dir).drop_columns("appended"))
-    assert store.read("quarantine", "version").where("version > 1").count() == len(made_up.unusable_points())
+@pytest.mark.parametrize("job", SCENARIOS)
+def test_a_stream_ends_with_the_rows_of_its_sql(after_mishaps, odd_dir, job):
+    expected = run_sql(SCENARIOS[job].statement, odd_dir)
+    assert len(expected) > 0
+    assert_same_rows(after_mishaps(job).read(SCENARIOS[job].table), expected)
+
+
+def test_bad_rows_are_set_aside_once(after_mishaps):
+    unusable = len(made_up.unusable_points())
+    appended = after_mishaps(indexing.append_arrivals).read("quarantine", "version").where("version > 1")
+    assert appended.count() == after_mishaps(searching.answer_queries).read("quarantine").count() == unusable
+    assert after_mishaps(indexing.follow_changes).read("ignored_changes").count() == 3
+    assert after_mishaps(sensors.sketch_windows).read("quarantine").where("reason = 'too_late'").distinct().count() == 1
 
 
-def test_following_changes(spark, odd_dir, tmp_path, index_path):
-    feed = Feed(tmp_path, "series_changes")
-    store = run_with_mishaps(spark, lambda: indexing.follow_changes(spark, feed.path, index_path), index_path, feed)
-    assert_same_rows(store.read("postings"), run_sql(streams.STREAM_INDEX_UPSERT_SQL, odd_dir))
-    assert store.read("ignored_changes").count() == 3
+def test_compacting_a_stream_output_changes_no_rows(spark, after_mishaps):
+    written = after_mishaps(monitoring.monitor_feed)
+    assert_same_rows(compact_output(spark, written.path).read("counts"), written.read("counts"))
 
 
 def test_a_late_older_put_does_not_undo_a_delete(spark, tmp_path, index_path):
@@ -83,14 +138,6 @@ def test_a_late_older_put_does_not_undo_a_delete(spark, tmp_path, index_path):
     assert GridIndex.open(spark, index_path).postings().where("series_id = 30").isEmpty()
 
 
-def test_answering_queries(spark, odd_dir, tmp_path, index_path, output):
-    feed = Feed(tmp_path, "query_series")
-    paths = feed.path, index_path, SERIES.path(odd_dir), output
-    store = run_with_mishaps(spark, lambda: searching.answer_queries(spark, *paths), output, feed)
-    assert_same_rows(store.read("matches").drop("index_version"), run_sql(streams.STREAM_QUERY_SEARCH_SQL, odd_dir))
-    assert store.read("quarantine").count() == len(made_up.unusable_points())
-
-
 def test_each_query_sees_one_whole_version_of_a_growing_index(spark, odd_dir, tmp_path, index_path, output):
     arrivals, queries = Feed(tmp_path, "new_series"), Feed(tmp_path, "query_series")
     paths = queries.path, index_path, SERIES.path(odd_dir), output
@@ -119,50 +166,6 @@ def test_each_query_sees_one_whole_version_of_a_growing_index(spark, odd_dir, tm
     assert_same_rows(answers.read("matches"), run_sql(f"SELECT * FROM {sql.ranked(visible)}", data_dir))
 
 
-def test_standing_queries(spark, odd_dir, tmp_path, output):
-    feed = Feed(tmp_path, "new_series")
-    paths = feed.path, QUERIES.path(odd_dir), VECTORS.path(odd_dir), output
-    store = run_with_mishaps(spark, lambda: searching.track_best_matches(spark, *paths), output, feed)
-    assert_same_rows(store.read("matches"), run_sql(streams.STREAM_STANDING_TOPK_SQL, odd_dir))
-
-
-def test_pattern_alerts(spark, odd_dir, tmp_path, output):
-    feed = Feed(tmp_path, "new_series")
-    paths = feed.path, PATTERNS.path(odd_dir), output
-    store = run_with_mishaps(spark, lambda: searching.alert_on_patterns(spark, *paths), output, feed)
-    assert_same_rows(store.read("alerts"), run_sql(streams.STREAM_PATTERN_ALERTS_SQL, odd_dir))
-
-
-def test_matching_two_streams(spark, odd_dir, tmp_path, output):
-    feeds = Feed(tmp_path, "query_series"), Feed(tmp_path, "new_series")
-    paths = *(feed.path for feed in feeds), VECTORS.path(odd_dir), output
-    store = run_with_mishaps(spark, lambda: searching.match_streams(spark, *paths), output, *feeds)
-    assert_same_rows(store.read("matches"), run_sql(streams.STREAM_TWO_SIDED_MATCH_SQL, odd_dir))
-
-
-def test_monitoring_a_feed(spark, odd_dir, tmp_path, output):
-    feed = Feed(tmp_path, "new_series")
-    store = run_with_mishaps(spark, lambda: monitoring.monitor_feed(spark, feed.path, output), output, feed)
-    for version in (store, compact_output(spark, output)):
-        assert_same_rows(version.read("counts"), run_sql(streams.STREAM_INGEST_MONITOR_SQL, odd_dir))
-
-
-def test_window_sketches(spark, odd_dir, tmp_path, output):
-    feed = Feed(tmp_path, "sensor_readings")
-    paths = feed.path, VECTORS.path(odd_dir), output
-    store = run_with_mishaps(spark, lambda: sensors.sketch_windows(spark, *paths), output, feed)
-    assert_same_rows(store.read("sketches"), run_sql(streams.STREAM_WINDOW_SKETCHES_SQL, odd_dir))
-    assert store.read("quarantine").where("reason = 'too_late'").distinct().count() == 1
-
-
-def test_correlation_breaks(spark, odd_dir, tmp_path, output):
-    feed = Feed(tmp_path, "sensor_readings")
-    store = run_with_mishaps(spark, lambda: sensors.alert_on_breaks(spark, feed.path, output), output, feed)
-    expected = run_sql(streams.STREAM_CORRELATION_BREAKS_SQL, odd_dir)
-    assert len(expected) > 0
-    assert_same_rows(store.read("alerts"), expected)
-
-
 def test_a_late_reading_withdraws_some_alerts_and_raises_others(spark, tmp_path, output):
     feed = tmp_path / "data" / "sensor_readings.parquet"
     late = made_up.readings_table([(-1, 4, 100 * made_up.MINUTE, 0, 900.0), (-2, 1, 100 * made_up.MINUTE, 0, -9000.0)])
