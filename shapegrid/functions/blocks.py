@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from functools import cached_property
 
 import numpy as np
@@ -80,9 +81,15 @@ class Distances:
         offsets = left.vectors - right.origin
         self._left_norms, self._right_norms = squared_norms(offsets), right.factors[:, -1]
         self._relative_error = 2 * right.factors.shape[1] * np.finfo(np.float64).eps
-        self._row_error = self._relative_error * (self._left_norms + self._right_norms.max())
         self.squared = np.column_stack([offsets, self._left_norms, np.ones(len(offsets))]) @ right.factors.T
 
+    def transposed(self) -> Distances:
+        """The same distances, from the right side to the left."""
+        other = copy(self)
+        other._left, other._right, other.squared = self._right, self._left, self.squared.T
+        other._left_norms, other._right_norms = self._right_norms, self._left_norms
+        return other
+
     def rounded(self, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
         """The rounded distances of the given pairs."""
         squared = self.squared[rows, cols]
@@ -110,11 +117,9 @@ class Distances:
         """Each left row's ``k`` nearest allowed right rows, ties going to the lower of ``ids``."""
         shortlist = allowed if radius is None else allowed & self.possibly_within(radius)
         most = int(np.max(k))
-        if np.count_nonzero(shortlist) > 2 * most * len(shortlist):
-            squared = np.where(shortlist, self.squared, np.inf)
-            if most > 1:
-                squared.partition(most - 1, axis=1)
-            last = squared[:, most - 1] if most > 1 else squared.min(axis=1)
+        if (listed := np.count_nonzero(shortlist)) > 2 * most * len(shortlist):
+            squared = self.squared if listed == shortlist.size else np.where(shortlist, self.squared, np.inf)
+            last = np.partition(squared, most - 1, axis=1)[:, most - 1] if most > 1 else squared.min(axis=1)
             shortlist = shortlist & self.possibly_within(np.sqrt(np.maximum(last, 0) + self._row_error))
         rows, cols = true_cells(shortlist)
         distance = self.rounded(rows, cols)
@@ -125,6 +130,10 @@ class Distances:
         """All the pairs within their left row's radius, and perhaps some just beyond it."""
         return self.squared <= ((radius + ROUNDING_STEP) ** 2 + self._row_error)[:, None]
 
+    @property
+    def _row_error(self) -> np.ndarray:
+        return self._relative_error * (self._left_norms + self._right_norms.max())
+
 
 def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns where a matrix is true; several times faster than ``np.nonzero``."""

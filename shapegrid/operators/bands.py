@@ -63,6 +63,11 @@ class Banding:
             for chosen in combinations(range(len(positions)), self.depth)
         }
 
+    def meetings_by_votes(self) -> list[float]:
+        """For each number of votes, in how many bands a pair with that many meets on average."""
+        sizes, grids = [len(band) // self.grid.grid_dim for band in self.bands], self.grid.count
+        return [sum(math.comb(votes, size) / math.comb(grids, size) for size in sizes) for votes in range(grids + 1)]
+
     def owning_part(self, agreed: np.ndarray) -> np.ndarray:
         """The last part of each pair's first shared band, from one agreement matrix per grid."""
         seen = np.zeros(agreed.shape[1:], np.int16)

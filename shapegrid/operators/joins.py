@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, IntegralType
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 10_000
@@ -47,8 +47,16 @@ def lookup(
 
 
 def with_keys_of(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """The history rows whose key occurs in a materialised batch. A small batch shuffles nothing."""
-    return history.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
+    """The history rows whose key occurs in a materialised batch.
+
+    A small batch shuffles nothing, and the range of its integer keys lets the scan skip files.
+    """
+    ranged = [key for key in keys if isinstance(batch.schema[key].dataType, IntegralType)]
+    count, *ranges = batch.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in ranged)).first()
+    for key, (lowest, highest) in zip(ranged, ranges, strict=True):
+        history = history.where(F.col(key).between(lowest, highest))
+    wanted = batch.select(*keys)
+    return history.join(F.broadcast(wanted) if is_small(count) else wanted, list(keys), "left_semi")
 
 
 def not_yet_in(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:

@@ -6,6 +6,7 @@ A sensor has one value per clock minute, the mean of its readings. Its history i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.blocks import Block
 from shapegrid.functions.points import SERIES_LENGTH, bind, has_shape, is_finite
+from shapegrid.operators.ranking import list_by
 
 
 def reading_status() -> Column:
@@ -32,6 +34,8 @@ def instant_of(minute: str | Column) -> Column:
 
 def covering_starts(minute: Column, step: int, span: int) -> Column:
     """The multiples of ``step`` from which a stretch of ``span`` minutes includes the given one."""
+    if not 0 < step <= span:
+        raise ValueError(f"the step must be between 1 and {span} minutes, not {step}")
     last = minute - F.pmod(minute, F.lit(step))
     return F.sequence(last - step * F.floor((span - 1 - (minute - last)) / step), last, F.lit(step))
 
@@ -49,8 +53,6 @@ def minute_values(readings: DataFrame) -> DataFrame:
 
 def stretches(minutes: DataFrame, step: int = SERIES_LENGTH, span: int = SERIES_LENGTH) -> DataFrame:
     """The ``span`` minute values from each ``start`` that is a multiple of ``step``, null where there is none."""
-    if not 0 < step <= span:
-        raise ValueError(f"the step must be between 1 and {span} minutes, not {step}")
     nothing = F.lit(None).cast("double")
 
     def laid_out(entries: Column) -> Column:
@@ -73,6 +75,28 @@ def stretches(minutes: DataFrame, step: int = SERIES_LENGTH, span: int = SERIES_
     )
 
 
+def shaped_windows(minutes: DataFrame, step: int = SERIES_LENGTH, length: int = SERIES_LENGTH) -> DataFrame:
+    """The windows from each ``start`` that is a multiple of ``step`` with a value in every minute, not all equal.
+
+    Overlapping windows are put together from the pieces that they share, so no minute is shuffled twice.
+    """
+    piece = math.gcd(step, length)
+    windows = (
+        minutes.groupBy("sensor_id", (F.col("minute") - F.pmod("minute", F.lit(piece))).alias("start"))
+        .agg(list_by("minute", F.col("value")).alias("points"))
+        .where(F.size("points") == piece)
+    )
+    if step != length:
+        starts = F.explode(covering_starts(F.col("start"), step, length))
+        windows = (
+            windows.select("sensor_id", F.col("start").alias("minute"), "points", starts.alias("start"))
+            .groupBy("sensor_id", "start")
+            .agg(F.flatten(list_by("minute", F.col("points"))).alias("points"))
+            .where(F.size("points") == length)
+        )
+    return windows.where(has_shape())
+
+
 def sliding_windows(history: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """One row for each window with a shape inside each stretch, ``shift`` minutes after its start."""
     shifted = history.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("points") - length)))

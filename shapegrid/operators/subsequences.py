@@ -16,8 +16,8 @@ from shapegrid.operators.tiles import tile
 from shapegrid.operators.validation import usable
 from shapegrid.runtime import materialize
 
-WINDOWS_PER_STRETCH = 1024
-STRETCHES_PER_TILE = 8
+WINDOWS_PER_STRETCH = 512
+STRETCHES_PER_TILE = 16
 
 
 def pattern_queries(patterns: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
@@ -61,11 +61,15 @@ def matrix_profile(minutes: DataFrame, length: int = SERIES_LENGTH) -> DataFrame
 
     def nearest_partners(asked: Block, stored: Block, same_sensor: np.ndarray) -> list[np.ndarray]:
         found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
-        others = list(window_blocks(stored, length))
-        for row, windows in enumerate(window_blocks(asked, length)):
-            for partners in filter(len, (others[col] for col in np.flatnonzero(same_sensor[row]))):
-                found += [_nearest_apart(slab, partners, length) for slab in windows.slabs_against(partners)]
-        return [np.concatenate(column) for column in zip(*found, strict=True)]
+        later = list(window_blocks(stored, length))
+        for row, earlier in enumerate(window_blocks(asked, length)):
+            for col in np.flatnonzero(same_sensor[row]):
+                found.extend(_mutual_nearest(earlier, later[col], length))
+        sensor_id, start, partner, distance = (np.concatenate(column) for column in zip(*found, strict=True))
+        order = np.lexsort((partner, distance, start, sensor_id))
+        is_best = np.ones(len(order), bool)
+        is_best[1:] = (np.diff(start[order]) != 0) | (np.diff(sensor_id[order]) != 0)
+        return [column[order[is_best]] for column in (sensor_id, start, partner, distance)]
 
     history = materialize(_history(minutes, length)).withColumn("bucket", F.col("sensor_id"))
     sides = (history.withColumn(key, F.col("start")) for key in ("query_id", "series_id"))
@@ -105,8 +109,14 @@ def _history(minutes: DataFrame, length: int) -> DataFrame:
     return history.where(F.col("filled_minutes") >= length).select("sensor_id", "start", "points")
 
 
-def _nearest_apart(windows: Block, partners: Block, length: int) -> tuple:
-    starts = windows["start"][:, None]
-    apart = (partners["start"] >= starts + length) | (partners["start"] <= starts - length)
-    rows, cols, distance = Distances(windows, partners).nearest(1, partners["start"], apart)
-    return windows["sensor_id"][rows], windows["start"][rows], partners["start"][cols], distance
+def _mutual_nearest(earlier: Block, later: Block, length: int) -> Iterator[tuple]:
+    """For the windows of each block, the nearest in the other, where the later one begins after the earlier ends."""
+    if not len(earlier) or not len(later) or later["start"][-1] < earlier["start"][0] + length:
+        return
+    apart, distances = later["start"] >= earlier["start"][:, None] + length, Distances(earlier, later)
+    for windows, partners, seen, allowed in (
+        (earlier, later, distances, apart),
+        (later, earlier, distances.transposed(), apart.T),
+    ):
+        rows, cols, distance = seen.nearest(1, partners["start"], allowed)
+        yield windows["sensor_id"][rows], windows["start"][rows], partners["start"][cols], distance

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapegrid.functions.points import has_shape
 from shapegrid.operators import correlation, sensors, subsequences
 from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
@@ -37,7 +36,7 @@ FROM w q JOIN w s USING (window_start) WHERE sensor_a < sensor_b AND correlation
 
 def window_correlated_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window by window, the sensors that move together."""
-    return correlation.correlated_sensors(sensors.stretches(Inputs(spark, data_dir).minutes()).where(has_shape()))
+    return correlation.correlated_sensors(sensors.shaped_windows(Inputs(spark, data_dir).minutes()))
 
 
 LAGGED_CORRELATION_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shapegrid.functions.points import SERIES_LENGTH, has_shape
+from shapegrid.functions.points import SERIES_LENGTH
 from shapegrid.operators import correlation, sensors
 from shapegrid.operators.joins import with_keys_of
 from shapegrid.operators.sketching import Encoder
@@ -100,9 +100,9 @@ def _revise_windows(
         first, last = (sensors.instant_of(F.lit(bound).cast("bigint")) for bound in bounds)
         earlier = store.read("readings").where(F.col("read_at").between(first, last))
         readings = arrived.unionByName(with_keys_of(earlier, touched.select("sensor_id").distinct(), "sensor_id"))
-    windows = with_keys_of(sensors.stretches(sensors.minute_values(readings), step, length), touched, *WINDOW_KEY)
+    windows = sensors.shaped_windows(sensors.minute_values(readings), step, length)
     writes = [Write("readings", arrived), Write("quarantine", judged.where(F.col("reason") != "ok"))]
-    return touched, windows.where(has_shape()).select(*WINDOW_KEY, "points"), writes
+    return touched, with_keys_of(windows, touched, *WINDOW_KEY), writes
 
 
 def _alerts_about(alerts: DataFrame, windows: DataFrame) -> DataFrame:
