@@ -24,7 +24,7 @@ from shapegrid.functions.shapes import znormalize
 from shapegrid.operators.joins import broadcast_if_small
 from shapegrid.operators.partitioning import PartitionedSeries, sample_by
 from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, top_matches
-from shapegrid.operators.tiles import Kernel
+from shapegrid.operators.tiles import SMALL_TILE_ROWS, Kernel
 from shapegrid.runtime import materialize
 
 # Comparing a series with this many queries costs about as much as shuffling it once.
@@ -64,7 +64,8 @@ def scan(
         asked, blocks = Block.of(shared.value, embed), Block.each_of(batches, embed)
         for stored in chain.from_iterable(map(unfold, blocks)) if unfold else blocks:
             for slab in asked.slabs_against(stored):
-                yield to_batch(kernel(slab, stored, np.ones((len(slab), len(stored)), bool)), output)
+                if columns := kernel(slab, stored, np.ones((len(slab), len(stored)), bool)):
+                    yield to_batch(columns, output)
 
     return series.mapInArrow(compare_partition, schema)
 
@@ -91,7 +92,8 @@ class ExactSearch:
         if can_scan(queries):
             return scan(queries, self._series, kernel, schema, self._embed)
         shortest = queries.agg(F.min("radius")).first()[0]
-        return PartitionedSeries.of(materialize(self._series), shortest, self._embed).compare(queries, kernel, schema)
+        partitioned = PartitionedSeries.of(materialize(self._series), shortest, self._embed)
+        return partitioned.compare(queries, kernel, schema, tile_rows=SMALL_TILE_ROWS)
 
     def within(self, queries: DataFrame) -> DataFrame:
         """Every pair whose ``distance`` is at most the query's ``radius``."""

@@ -17,12 +17,11 @@ from shapegrid.functions.shapes import warped_distances
 from shapegrid.operators.bands import VoteRule
 from shapegrid.operators.joins import is_small
 from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, rankable_over_time, top_matches
-from shapegrid.operators.tiles import Kernel, tile
+from shapegrid.operators.tiles import SMALL_TILE_ROWS, TILE_ROWS, Kernel, tile
 from shapegrid.operators.votes import distinct_signatures, vote_join
 from shapegrid.runtime import materialize, materialize_all
 
 MATCH_COLUMNS = ["query_id", "series_id", "distance", "rank"]
-WARPING_TILE_ROWS = 1024
 
 _PAIR_SCHEMA = "query_id bigint, series_id bigint, votes int, distance double"
 
@@ -172,7 +171,7 @@ class GridSearch:
             return asked["query_id"][rows], stored["series_id"][cols], votes[rows, cols], distance
 
         requests = self._asking(queries, threshold, k)
-        pairs = self._compare(requests, ANY_PAIR, best_warped, _PAIR_SCHEMA, copies=k, tile_rows=WARPING_TILE_ROWS)
+        pairs = self._compare(requests, ANY_PAIR, best_warped, _PAIR_SCHEMA, copies=k, tile_rows=SMALL_TILE_ROWS)
         return top_matches(pairs, k)
 
     def all_candidates(
@@ -185,7 +184,8 @@ class GridSearch:
             distance = Distances(asked, stored).rounded(rows, cols)
             return asked["query_id"][rows], stored["series_id"][cols], votes[rows, cols], distance
 
-        return self._compare(self._asking(queries, threshold), pairing, measure, _PAIR_SCHEMA)
+        requests = self._asking(queries, threshold)
+        return self._compare(requests, pairing, measure, _PAIR_SCHEMA, tile_rows=SMALL_TILE_ROWS)
 
     def _asking(self, queries: DataFrame, threshold: float, k: int = 1) -> DataFrame:
         if k < 1:
@@ -209,7 +209,7 @@ class GridSearch:
         reduce: Callable[[Block, Block, np.ndarray, np.ndarray], tuple],
         schema: str,
         copies: int | None = None,
-        tile_rows: int | None = None,
+        tile_rows: int = TILE_ROWS,
     ) -> DataFrame:
         """Bring each request together with the series in its bands, and ``reduce`` the candidates there.
 
@@ -222,7 +222,8 @@ class GridSearch:
             return rule.tally(asked, stored, together & pairing.admit(asked, stored) if pairing.admit else together)
 
         def measure(asked: Block, stored: Block, together: np.ndarray) -> tuple:
-            return reduce(asked, stored, *tally(asked, stored, together))
+            candidates, votes = tally(asked, stored, together)
+            return reduce(asked, stored, candidates, votes) if candidates.any() else ()
 
         probes = rule.query_buckets(requests)
         found = rule.series_buckets(self.members.select("series_id", "content_key", "signature", *pairing.columns))

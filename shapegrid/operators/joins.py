@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 10_000
 MAX_SALTED_KEYS = 10_000
+MAX_SALTS = 10_000
 
 
 def is_small(count: int) -> bool:
@@ -31,10 +32,11 @@ def lookup(
     reads the facts a second time, or ``counted``, a cheaper table with the same keys.
     """
     frequent = (facts if counted is None else counted).groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hot = F.broadcast(
         frequent.orderBy(F.desc("count"), key)
         .limit(MAX_SALTED_KEYS)
-        .select(F.col(key).alias("hot_key"), F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))
+        .select(F.col(key).alias("hot_key"), needed.alias("salts"))
     )
     is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
     salts = F.coalesce("salts", F.lit(1))

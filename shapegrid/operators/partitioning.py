@@ -14,7 +14,7 @@ from shapegrid.functions.arrays import matrix_udf, to_numpy
 from shapegrid.functions.blocks import Embedding
 from shapegrid.functions.regions import Regions, waves
 from shapegrid.functions.shapes import znormalize
-from shapegrid.operators.tiles import Kernel, tile
+from shapegrid.operators.tiles import TILE_ROWS, Kernel, tile
 from shapegrid.runtime import materialize
 
 MIN_REGION_ROWS = 512
@@ -88,13 +88,15 @@ class PartitionedSeries:
 
         return matrix_udf(region_gap, "double")("points", "region") if regions else F.lit(0.0)
 
-    def compare(self, queries: DataFrame, kernel: Kernel, schema: str, visit: Column | None = None) -> DataFrame:
+    def compare(
+        self, queries: DataFrame, kernel: Kernel, schema: str, visit: Column | None = None, tile_rows: int = TILE_ROWS
+    ) -> DataFrame:
         """Run ``kernel`` on each query in the regions to ``visit``, by default all within its ``radius``."""
         routed = materialize(queries.withColumn("regions", self.within(F.col("radius")) if visit is None else visit))
         probes = routed.withColumn("region", F.explode("regions")).select(
             *queries.columns, F.xxhash64("region", *self.scope).alias("bucket")
         )
-        return tile(probes, self.series).apply(kernel, schema, self.embed)
+        return tile(probes, self.series, tile_rows).apply(kernel, schema, self.embed)
 
 
 def _summaries(sample: DataFrame, embed: Embedding) -> np.ndarray:

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import to_numpy
+from shapegrid.operators.joins import MAX_SALTS
 
 DEFAULT_K = 10
+# Up to this rank, Spark also applies a window's limit before the shuffle.
+MAX_EARLY_LIMIT = 1000
 
 
 def first_rows(rows: DataFrame, k: int, group: list[str | Column], order: list[str | Column]) -> DataFrame:
@@ -32,8 +35,10 @@ def rankable_copies(series: DataFrame, k: int, *sameness: str | Column) -> DataF
     """The ``k`` lowest ids of each group of exact copies.
 
     Copies tie in every ranking and ties go to the lower id, so no other copy can reach a top ``k``.
+    For a very large ``k`` the groups are salted, which keeps more copies but no group in one task.
     """
-    return first_rows(series, k, list(sameness), ["series_id"]).drop("rank")
+    salt = [] if k <= MAX_EARLY_LIMIT else [F.pmod(F.xxhash64("series_id"), F.lit(MAX_SALTS))]
+    return first_rows(series, k, [*sameness, *salt], ["series_id"]).drop("rank")
 
 
 def rankable_over_time(series: DataFrame, k: int, *sameness: str) -> DataFrame:

@@ -21,9 +21,11 @@ from shapegrid.operators.joins import is_small, lookup
 from shapegrid.runtime import materialize
 
 TILE_ROWS = 4096
+# For kernels that spend much time or output on each pair.
+SMALL_TILE_ROWS = 1024
 FULL_TILES_PER_TASK = 16
 
-# A kernel takes queries, series and a mask of the pairs to consider; it returns the output columns.
+# A kernel takes queries, series and a mask of the pairs to consider. It returns the output columns, or none.
 Kernel = Callable[[Block, Block, np.ndarray], Sequence[np.ndarray]]
 
 
@@ -50,7 +52,7 @@ class Tiling:
             right = Block.of(series, embed)
             slabs = Block.of(queries, embed).slabs_against(right)
             results = (kernel(left, right, left["bucket"][:, None] == right["bucket"]) for left in slabs)
-            return pa.Table.from_batches([to_batch(columns, output) for columns in results])
+            return pa.Table.from_batches([to_batch(columns, output) for columns in results if columns], output)
 
         # New aliases tell the two sides apart when both come from one table.
         queries, series = (
@@ -60,13 +62,13 @@ class Tiling:
         return queries.cogroup(series).applyInArrow(compare_tile, schema)
 
 
-def tile(queries: DataFrame, series: DataFrame, tile_rows: int | None = None) -> Tiling:
+def tile(queries: DataFrame, series: DataFrame, tile_rows: int = TILE_ROWS) -> Tiling:
     """Assign rows with ``(query_id, bucket)`` and ``(series_id, bucket)`` to tiles.
 
-    A tile has about ``tile_rows`` rows of each side at most; costly comparisons want fewer than the
-    default. Buckets that only one side has are left out. Both inputs are read twice.
+    A tile has about ``tile_rows`` rows of each side at most. Buckets that only one side has are left
+    out. Both inputs are read twice.
     """
-    tile_rows = tile_rows or TILE_ROWS
+    tile_rows = min(tile_rows, TILE_ROWS)
     shared_rows = max(tile_rows // 8, 1)
     sizes = materialize(_bucket_sizes(queries, series))
     asked, stored = F.col("queries"), F.col("series")

@@ -140,10 +140,10 @@ def multi_probe_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANTICORRELATED_SEARCH_SQL = f"""
-WITH mirrored AS (SELECT query_id, list_transform(z, lambda x: -x) AS z FROM {sql.QUERY_SHAPES}),
+WITH mirrored AS (SELECT query_id, list_transform(points, lambda x: -x) AS points FROM {sql.QUERY_SHAPES}),
 pairs AS (
     SELECT query_id, series_id, {sql.DISTANCE} AS distance, -list_dot_product(q.z, s.z) / 256 AS correlation
-    FROM {sql.sketched("mirrored")} q, {sql.SERIES} s WHERE {sql.votes()} > 9
+    FROM {sql.sketched(sql.normalized("mirrored"))} q, {sql.SERIES} s WHERE {sql.votes()} > 9
 )
 SELECT * FROM {sql.ranked("pairs")}
 """

@@ -33,9 +33,11 @@ def drawn_vectors(length: str = "256") -> str:
 
 
 def sketched(rows: str) -> str:
+    """Dividing last keeps a sketch value that is exactly 0 from turning negative by rounding."""
     return f"""(
-        SELECT r.*, list_transform(matrix, lambda weights: list_dot_product(z, weights)) AS sketch
-        FROM {rows} r, (SELECT list(weights::DOUBLE[] ORDER BY vector_no) AS matrix FROM projection_vectors)
+        SELECT r.*, list_transform(matrix, lambda weights: list_dot_product(centred, weights) / deviation) AS sketch
+        FROM (SELECT *, list_transform(points, lambda x: x::DOUBLE - mean) AS centred FROM {rows}) r,
+             (SELECT list(weights::DOUBLE[] ORDER BY vector_no) AS matrix FROM projection_vectors)
     )"""
 
 

@@ -29,9 +29,10 @@ def start(
     works off what has arrived and stops.
     """
     spark, name = stream.sparkSession, hashlib.sha256(feed.encode()).hexdigest()[:16]
-    progress = f"last_batch_of_{name}"
 
     def run_batch(batch: DataFrame, batch_no: int) -> None:
+        # Batch numbers restart with a new checkpoint, so they are recorded under the checkpoint's own id.
+        progress = f"last_batch_of_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         store = Store.open(spark, path)
         if store.properties.get(progress, -1) < batch_no:
             handle(batch, replace(store, properties={**store.properties, progress: batch_no}))

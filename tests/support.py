@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from shapegrid.operators import exact_search, grid_search, joins, partitioning, subsequences, tiles, tuning
+from shapegrid.operators import exact_search, joins, partitioning, subsequences, tiles, tuning
 from shapegrid.sources.files import Files
 
 # Distances are rounded to six decimals, so two right answers agree far more closely than one step.
@@ -29,7 +29,6 @@ def tighten_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(joins, "ROWS_PER_SALT", 5)
     patch.setattr(tiles, "TILE_ROWS", 24)
     patch.setattr(tiles, "FULL_TILES_PER_TASK", 500)
-    patch.setattr(grid_search, "WARPING_TILE_ROWS", 24)
     patch.setattr(exact_search, "MAX_SCAN_QUERIES", 0)
     patch.setattr(exact_search, "CALIBRATION_QUERIES", 200)
     patch.setattr(partitioning, "MIN_REGION_ROWS", 12)

@@ -89,6 +89,12 @@ def test_offset_and_scale_do_not_change_a_signature(spark):
     assert members[0].signature == members[1].signature != members[2].signature == members[3].signature
 
 
+def test_a_sketch_value_of_exactly_zero_stays_in_cell_zero(spark):
+    halves = Encoder(np.repeat([[1.0, -1.0]], 128, axis=1), Grid(1, 1))
+    palindromes = [np.concatenate([made_up.walk(seed, 128), made_up.walk(seed, 128)[::-1]]) for seed in range(40)]
+    assert [row.signature for row in halves.members(numbered(spark, palindromes)).collect()] == [[0]] * 40
+
+
 def test_a_large_offset_does_not_spoil_the_deviation(spark):
     assert profiles.statistics(numbered(spark, [[10_001, 10_002, 10_003, 10_004]])).first().std == 1.25**0.5
 

@@ -138,6 +138,15 @@ def test_a_late_older_put_does_not_undo_a_delete(spark, tmp_path, index_path):
     assert GridIndex.open(spark, index_path).postings().where("series_id = 30").isEmpty()
 
 
+def test_losing_the_checkpoint_loses_no_rows(spark, odd_dir, tmp_path, output):
+    feed = Feed(tmp_path, "new_series")
+    for attempt in range(DELIVERIES):
+        feed.deliver()
+        searching.alert_on_patterns(spark, feed.path, PATTERNS.path(odd_dir), output).awaitTermination()
+        Path(output, "_streams").rename(tmp_path / f"earlier_checkpoint_{attempt}")
+    assert_same_rows(Store.open(spark, output).read("alerts"), run_sql(streams.STREAM_PATTERN_ALERTS_SQL, odd_dir))
+
+
 def test_each_query_sees_one_whole_version_of_a_growing_index(spark, odd_dir, tmp_path, index_path, output):
     arrivals, queries = Feed(tmp_path, "new_series"), Feed(tmp_path, "query_series")
     paths = queries.path, index_path, SERIES.path(odd_dir), output
