@@ -16,7 +16,8 @@ _ALL_FINITE = (
     f"NOT {_HOLDS_NULL_OR_NAN} AND size(points) > 0"
     " AND array_min(points) > float('-Infinity') AND array_max(points) < float('Infinity')"
 )
-_IS_CONSTANT = "array_min(points) = array_max(points)"
+# Comparing the two ends first spares most series another two passes.
+_IS_CONSTANT = "(get(points, 0) = get(points, size(points) - 1) AND array_min(points) = array_max(points))"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -232,21 +232,25 @@ class GridSearch:
         if copies:
             found = rankable_copies(found, copies, "bucket", "content_key", *pairing.carry)
         found = materialize(found)
-        if not is_small(count := found.count()):
-            found = materialize(_with_enough_votes(probes, found, tally))
-            count = found.count()
+        tiling = tile(probes, found, tile_rows)
+        if not is_small(tiling.series_rows):
+            found = materialize(found.join(_confirmed(tiling, tally), ["bucket", "series_id"], "left_semi"))
+            tiling = tile(probes, found, tile_rows)
 
-        tiling = tile(probes, found.drop("content_key"), tile_rows)
-        with_points = tiling.series.join(fetch_points(self.collection, found, count), "series_id")
+        points = fetch_points(self.collection, tiling.series, tiling.series_rows)
+        with_points = tiling.series.drop("content_key").join(points, "series_id")
         return replace(tiling, series=with_points).apply(measure, schema)
 
 
-def _with_enough_votes(probes: DataFrame, found: DataFrame, tally: Kernel) -> DataFrame:
-    """Drop the series that merely share a band. It takes a pass over signatures and saves shuffling their points."""
+def _confirmed(tiling: Tiling, tally: Kernel) -> DataFrame:
+    """The series that are some query's candidate in a bucket, and do not merely share a band with it.
+
+    This takes a pass over the signatures, and saves shuffling the points of all the others.
+    """
 
     def confirm(asked: Block, stored: Block, together: np.ndarray) -> tuple:
         is_candidate = tally(asked, stored, together)[0].any(axis=0)
         return stored["bucket"][is_candidate], stored["series_id"][is_candidate]
 
-    confirmed = tile(probes.drop("points"), found.drop("content_key")).apply(confirm, "bucket bigint, series_id bigint")
-    return found.join(confirmed, ["bucket", "series_id"], "left_semi")
+    signatures = replace(tiling, queries=tiling.queries.drop("points"), series=tiling.series.drop("content_key"))
+    return signatures.apply(confirm, "bucket bigint, series_id bigint")

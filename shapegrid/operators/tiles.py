@@ -31,10 +31,11 @@ Kernel = Callable[[Block, Block, np.ndarray], Sequence[np.ndarray]]
 
 @dataclass(frozen=True)
 class Tiling:
-    """Queries and series that carry a ``tile`` column, and the number of tasks they call for."""
+    """Queries and series that carry a ``tile`` column, the number of series rows, and the tasks they call for."""
 
     queries: DataFrame
     series: DataFrame
+    series_rows: int
     tasks: int
 
     def join(self) -> DataFrame:
@@ -77,10 +78,11 @@ def tile(queries: DataFrame, series: DataFrame, tile_rows: int = TILE_ROWS) -> T
     totals = sizes.agg(
         F.count("*"),
         F.sum(F.when(is_tiny, asked + stored)),
-        F.sum(asked.cast("double") * series_groups + stored.cast("double") * query_groups),
+        F.sum(asked.cast("double") * series_groups),
+        F.sum(stored.cast("double") * query_groups),
         F.sum(asked.cast("double") * stored),
     )
-    buckets, tiny_rows, rows, pairs = (total or 0 for total in totals.first())
+    buckets, tiny_rows, query_rows, series_rows, pairs = (int(total or 0) for total in totals.first())
     shared_tile = F.array(F.pmod(F.xxhash64("bucket"), F.lit(tiny_rows // shared_rows + 1)))
 
     def assign(side: DataFrame, copies: Column, tile_id: Callable[[Column], Column]) -> DataFrame:
@@ -90,11 +92,12 @@ def tile(queries: DataFrame, series: DataFrame, tile_rows: int = TILE_ROWS) -> T
 
     query_group = F.pmod(F.xxhash64("query_id"), query_groups)
     series_group = F.pmod(F.xxhash64("series_id"), series_groups)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
+    cores, rows = queries.sparkSession.sparkContext.defaultParallelism, query_rows + series_rows
     full_tiles = max(rows / (2 * tile_rows), pairs / tile_rows**2)
     return Tiling(
         assign(queries, series_groups, lambda group: F.xxhash64("bucket", query_group, group)),
         assign(series, query_groups, lambda group: F.xxhash64("bucket", group, series_group)),
+        series_rows,
         tasks=int(max(min(cores, rows // shared_rows + 1), full_tiles // FULL_TILES_PER_TASK)),
     )
 
