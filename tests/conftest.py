@@ -12,7 +12,7 @@ from shapegrid.runtime import start_session
 from tests import made_up
 from tests.support import enable_crashes, tighten_limits
 
-QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:MetaspaceSize=1g"
 
 
 @pytest.fixture(scope="session")

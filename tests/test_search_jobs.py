@@ -144,6 +144,13 @@ def test_an_analysis_runs_by_name(spark, odd_dir, tmp_path):
         catalogue.run_analysis(spark, "cell_ocupancy", odd_dir, str(tmp_path))
 
 
+def test_the_documents_list_every_job_and_analysis():
+    root = Path(__file__).parents[1]
+    readme, listing = ((root / name).read_text("utf-8") for name in ("README.md", "docs/analyses.md"))
+    assert [job for job in cli.JOBS if job.__name__.replace("_", "-") not in readme] == []
+    assert [name for name in catalogue.analyses() if f"`{name}`" not in listing] == []
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
