@@ -25,7 +25,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join to a table with one row per key, salted where the facts are skewed.
+    """An inner or left join to a table with one row per key, salted where the facts are skewed."""
+    spread, repeated = salted(facts, dimension, key, counted)
+    return spread.join(repeated, [key, "salt"], how).drop("salt")
+
+
+def salted(
+    facts: DataFrame, dimension: DataFrame, key: str, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key``, each with a ``salt`` column to join on as well.
 
     The most frequent keys are spread over several tasks, and only their dimension rows are
     repeated. Any other key holds at most one ``MAX_SALTED_KEYS``-th of the facts. Finding them
@@ -45,7 +53,7 @@ def lookup(
     repeated = dimension.join(hot, is_hot, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     )
-    return spread.join(repeated, [key, "salt"], how).drop("salt")
+    return spread, repeated
 
 
 def with_keys_of(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
