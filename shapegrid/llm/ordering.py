@@ -19,12 +19,11 @@ def with_sum_before(
     return _aggregate_earlier(rows, keys, order, value, F.sum).select(*rows.columns, total.alias(name))
 
 
-def with_last_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
-) -> DataFrame:
+def with_last_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the latest ``value`` that is not null among the earlier rows of the same keys."""
-    earlier = _aggregate_earlier(rows, keys, order, value, lambda values: F.last(values, ignorenulls=True))
-    return earlier.select(*rows.columns, F.coalesce("in_slice", "carried").alias(name))
+    placed = F.when(value.isNotNull(), F.struct(F.struct(*order).alias("place"), value.alias("value")))
+    earlier = _aggregate_earlier(rows, keys, order, placed, F.max)
+    return earlier.select(*rows.columns, F.coalesce("in_slice", "carried")["value"].alias(name))
 
 
 def _aggregate_earlier(
@@ -38,7 +37,7 @@ def _aggregate_earlier(
 
     Range partitioning cuts the sorted rows into even slices, straight through any large group. Only
     one group can reach into a slice from the one before, so the broadcast holds a row per slice at
-    most. The rows are read twice, once to place the cuts.
+    most. The rows are read twice, once to place the cuts. The aggregate must not depend on their order.
     """
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
     sliced = sliced.withColumn("piece", F.struct("slice", *keys))
