@@ -31,9 +31,9 @@ from shapegrid.llm.words import Words, alphanumeric, distinct_per_text, find
 from shapegrid.runtime import materialize
 
 STEM_CHARACTERS = 5
-PRIOR_OCCURRENCES = 4.0
-MIN_LOG_ODDS = 1.5
-MIN_LOG_LIKELIHOOD_RATIO = 8.0
+PRIOR_OCCURRENCES = 8.0
+MIN_LOG_ODDS = 1.0
+MAX_CHANCE_TERMS = 500
 MAX_OTHER_SCORE = -0.01
 MAX_LEXICON_TERMS = 500_000
 SIGNIFICANCE = 0.05
@@ -190,7 +190,8 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
 def _lexicon(counts: DataFrame) -> Lexicon:
     toxic, clean = F.col("toxic"), F.col("clean")
-    toxic_total, clean_total = counts.where(F.col("term") % 2 == 0).agg(F.sum(toxic), F.sum(clean)).first()
+    in_words = (F.sum(F.when(F.col("term") % 2 == 0, count)) for count in (toxic, clean))
+    toxic_total, clean_total, tested = counts.agg(*in_words, F.count("*")).first()
     if not toxic_total or not clean_total:
         return Lexicon(np.empty(0, np.int64), np.empty((3, 0)), MAX_OTHER_SCORE)
 
@@ -199,7 +200,9 @@ def _lexicon(counts: DataFrame) -> Lexicon:
         LEFT_OUT_TOXIC: (F.greatest(toxic - 1, F.lit(0)), clean),
         UNSEEN: (toxic, clean),
     }
-    scores = [_log_odds(*seen, toxic_total, clean_total).alias(f"view_{view}") for view, seen in views.items()]
+    # The more terms are tested, the surer each must be, so that only so many pass by chance.
+    level = min(SIGNIFICANCE, MAX_CHANCE_TERMS / tested)
+    scores = [_log_odds(*seen, toxic_total, clean_total, level).alias(f"view_{view}") for view, seen in views.items()]
     telling = counts.select("term", toxic, clean, *scores).where(F.col(f"view_{LEFT_OUT_CLEAN}").isNotNull())
     table = telling.orderBy(toxic.desc(), "term").limit(MAX_LEXICON_TERMS).toArrow().sort_by("term")
 
@@ -210,8 +213,8 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     return Lexicon(terms, np.nan_to_num(np.array(by_view), nan=other), other)
 
 
-def _log_odds(toxic: Column, clean: Column, toxic_total: int, clean_total: int) -> Column:
-    """A term's log-odds ratio, or null unless it is both large and significant by a likelihood-ratio test.
+def _log_odds(toxic: Column, clean: Column, toxic_total: int, clean_total: int, level: float) -> Column:
+    """A term's log-odds ratio, or null unless it is large and its likelihood ratio is significant at ``level``.
 
     The prior adds ``PRIOR_OCCURRENCES`` of every term, shared between the classes by their sizes.
     """
@@ -225,7 +228,7 @@ def _log_odds(toxic: Column, clean: Column, toxic_total: int, clean_total: int)
         return F.when(count > 0, count * F.log(count / ((toxic + clean) * class_share))).otherwise(0.0)
 
     ratio = log_odds(toxic, toxic_total, share) - log_odds(clean, clean_total, 1 - share)
-    is_significant = surprise(toxic, share) + surprise(clean, 1 - share) >= MIN_LOG_LIKELIHOOD_RATIO
+    is_significant = surprise(toxic, share) + surprise(clean, 1 - share) >= -math.log(level)
     return F.when((ratio >= MIN_LOG_ODDS) & is_significant, ratio)
 
 
