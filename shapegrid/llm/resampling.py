@@ -24,6 +24,10 @@ from shapegrid.llm.ordering import with_sum_before
 from shapegrid.llm.words import Words, alphanumeric_or_symbols
 from shapegrid.runtime import materialize
 
+HELD_OUT_ONE_IN = 4
+WORST_GOOD_SHARE = 0.01
+BEST_BAD_SHARE = 0.05
+
 WEIGHTS_SCHEMA = "row_key struct<doc_id: bigint, text_hash: bigint>, n_features bigint, log_weight double"
 
 
@@ -109,10 +113,10 @@ def select_by_quality(
 ) -> DataFrame:
     """Resample ``(doc_id, text)`` towards the documents that ``(doc_id, quality)`` marks with 1.
 
-    The target is at most ``max_labelled`` of those, chosen by hash; the raw model counts every document.
-    By default ``k`` is the number of documents above the weight that best separates the labels, so about
-    all good ones are drawn. The result has ``doc_id``, ``log_weight``, ``sample_key``, ``rank``,
-    ``selected`` and ``row_key`` for every row.
+    A quarter of those are held out, and the target is at most ``max_labelled`` of the rest, chosen by hash.
+    The raw model counts every document. By default ``k`` is the number of documents above a weight between
+    the held-out good ones and the bad ones, so that about all good ones are drawn. The result has
+    ``doc_id``, ``log_weight``, ``sample_key``, ``rank``, ``selected`` and ``row_key`` for every row.
 
     A null or blank text has log weight 0, ranks last and does not count towards the default ``k``; a long
     one is read whole. Null labels are ignored, and of conflicting ones the lowest holds. Without good or
@@ -122,26 +126,23 @@ def select_by_quality(
     """
     marks = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").cast("int").alias("good"))
     known = marks.dropna().groupBy("doc_id").agg((F.min("good") > 0).alias("good"))
-    sample = materialize(known.where("good").orderBy(F.xxhash64("doc_id")).limit(max_labelled).select("doc_id"))
+    is_target = F.col("good") & (F.xxhash64("doc_id") % HELD_OUT_ONE_IN != 0)
+    sample = materialize(known.where(is_target).orderBy(F.xxhash64("doc_id")).limit(max_labelled).select("doc_id"))
     target = texts(documents).join(F.broadcast(sample), "doc_id", "left_semi")
     weights = materialize(ImportanceModel.fit(documents, target).weigh(documents))
     if k is None:
         judged = weights.where(F.col("n_features") > 0)
-        k = judged.where(F.col("log_weight") >= _separating_weight(judged, known)).count()
+        k = judged.where(F.col("log_weight") >= _separating_weight(judged, known.where(~is_target))).count()
     drawn = gumbel_top_k(weights, k, seed)
     return drawn.select("row_key.doc_id", "log_weight", "sample_key", "rank", "selected", "row_key")
 
 
 def _separating_weight(weights: DataFrame, known: DataFrame) -> float:
-    """The middle of the widest gap in which a cut makes the fewest errors on the labelled documents.
-
-    Log weights are bounded by the passage length, so their histogram in whole steps is small.
-    """
-    labelled = weights.select("row_key.doc_id", F.floor("log_weight").alias("step")).join(known, "doc_id")
-    histogram = labelled.groupBy("step").agg(F.count_if("good"), F.count_if(~F.col("good"))).toArrow()
-    steps, good, bad = map(to_numpy, histogram.sort_by("step").columns)
-    errors = np.cumsum(good - bad)[:-1]
-    if not good.any() or not (errors < 0).any():
-        return -np.inf
-    gap = np.lexsort((-np.diff(steps), errors))[0]
-    return float(steps[gap] + 1 + steps[gap + 1]) / 2
+    """Halfway from the worst good documents down to the best bad ones. Where the two overlap, the good ones stay."""
+    labelled = weights.select("row_key.doc_id", "log_weight").join(known, "doc_id")
+    good, weight = F.col("good"), F.col("log_weight")
+    worst_good, best_bad = labelled.agg(
+        F.percentile_approx(F.when(good, weight), WORST_GOOD_SHARE),
+        F.percentile_approx(F.when(~good, weight), 1 - BEST_BAD_SHARE),
+    ).first()
+    return -np.inf if worst_good is None or best_bad is None else min(worst_good, (worst_good + best_bad) / 2)
