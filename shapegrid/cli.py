@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shapegrid.index import GridIndex
-from shapegrid.plans import collection, indexing, learning, loading, maintenance, relational, searching
+from shapegrid.plans import collection, histories, indexing, learning, loading, maintenance, relational, searching
 from shapegrid.queries import catalogue
 from shapegrid.runtime import start_session
 from shapegrid.sources.store import Store
@@ -50,6 +50,7 @@ JOBS = (
     maintenance.audit_index,
     maintenance.compact_output,
     searching.search_index,
+    searching.search_patterns,
     searching.build_and_search,
     searching.full_cycle,
     searching.refresh_results,
@@ -58,7 +59,11 @@ JOBS = (
     searching.search_exactly,
     searching.search_sketches,
     relational.load_database,
+    relational.append_to_database,
     relational.search_database,
+    relational.sweep_database,
+    histories.index_histories,
+    histories.search_histories,
     learning.learn_centroids,
     learning.learn_vectors,
     learning.train_classifier,

@@ -21,13 +21,15 @@ class Grid:
 
     A series of ``length`` points has a sketch of ``sketch_size`` values. Each value becomes an
     integer coordinate in steps of ``cell_width``, and together they are the series' *signature*.
-    Every run of ``grid_dim`` coordinates is its *cell* in one grid.
+    Every run of ``grid_dim`` coordinates is its *cell* in one grid. With ``sketch_decimals``, sketch
+    values are rounded first.
     """
 
     sketch_size: int = 30
     grid_dim: int = 2
     cell_width: float = 2.0
     length: int = SERIES_LENGTH
+    sketch_decimals: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.sketch_size, self.grid_dim) < 1 or self.sketch_size % self.grid_dim:

@@ -60,8 +60,9 @@ def has_shape() -> Column:
 
 
 def content_key() -> Column:
-    """A 128-bit digest that stands in for finite points in joins and groupings."""
-    return F.expr("struct(xxhash64(points) AS high, xxhash64(1, points) AS low)")
+    """A 128-bit digest that stands in for finite points in joins and groupings, whatever their precision."""
+    values = "CAST(points AS array<double>)"
+    return F.expr(f"struct(xxhash64({values}) AS high, xxhash64(1, {values}) AS low)")
 
 
 def points_digest() -> Column:

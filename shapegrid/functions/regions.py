@@ -69,10 +69,6 @@ class Regions:
             boxes[rows] = lower + (places[rows] >= self.high[lower]).any(axis=1)
         return boxes
 
-    def gap(self, vectors: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        """A lower bound on the distance from each vector to the series of the region beside it."""
-        return self._gap(self._places(vectors), regions.astype(int))
-
     def within(self, vectors: np.ndarray, radius: np.ndarray) -> pa.ListArray:
         """For each vector, the regions that may hold a series within its radius."""
         places, found_rows, found_boxes = self._places(vectors), [], []

@@ -44,26 +44,3 @@ def shape_distance(left: Column, right: Column) -> Column:
 def correlation_radius(correlation: float, length: int) -> float:
     """A distance that no two shapes exceed if their rounded correlation is at least this."""
     return float(np.sqrt(2 * length * (1 - correlation + 10.0**-CORRELATION_DECIMALS)))
-
-
-def warped_distances(left: np.ndarray, right: np.ndarray, max_shift: int) -> np.ndarray:
-    """Dynamic time warping between each left row and the right row beside it.
-
-    The cost table is filled one anti-diagonal at a time, for all pairs at once. Its cells are kept
-    by shift (left position minus right position): a diagonal step keeps the shift, and the other
-    two steps come from the shifts next to it.
-    """
-    length = left.shape[1]
-    forward, backward = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T[::-1])
-    no_shift = max_shift + 1
-    cost = np.full((2 * no_shift + 1, len(left)), np.inf)
-    cost[no_shift] = 0.0
-    for diagonal in range(2 * length - 1):
-        first = max(0, diagonal - length + 1, (diagonal - max_shift + 1) // 2)
-        stop = min(length - 1, diagonal, (diagonal + max_shift) // 2) + 1
-        mirror = length - 1 - diagonal
-        gaps = forward[first:stop] - backward[first + mirror : stop + mirror]
-        low, high = no_shift + 2 * first - diagonal, no_shift + 2 * stop - diagonal - 1
-        sideways = np.minimum(cost[low - 1 : high - 1 : 2], cost[low + 1 : high + 1 : 2])
-        cost[low:high:2] = np.minimum(cost[low:high:2], sideways) + gaps * gaps
-    return np.sqrt(cost[no_shift]).round(DISTANCE_DECIMALS)

@@ -5,6 +5,7 @@ An index is a versioned folder (see ``shapegrid.sources.store``) with these tabl
 ``vectors``     the projection vectors
 ``members``     one row per series: its signature, a digest of its points and where it came from
 ``postings``    one row per series and grid, split by grid, for looking up cells
+``bands``       the members again, once per band of grids and sorted by its cells, for looking up candidates
 ``quarantine``  the input rows that were turned down, with the reason
 
 The points themselves stay in the collection.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
+from shapegrid.operators.bands import Banding, StoredBands
 from shapegrid.operators.grid_search import GridSearch
 from shapegrid.operators.joins import not_yet_in, with_keys_of
 from shapegrid.operators.sketching import Encoder, to_postings
@@ -46,12 +48,14 @@ class GridIndex:
         store = Store.open(spark, path, version)
         if "members" not in store:
             raise FileNotFoundError(f"{path} holds no complete index")
+        if "bands" not in store:
+            raise ValueError(f"{path} was built by an earlier release; build it again")
         return cls(store, saved_encoder(store, **expected))
 
     @classmethod
-    def new(cls, spark: SparkSession, path: str, encoder: Encoder) -> GridIndex:
+    def new(cls, spark: SparkSession, path: str, encoder: Encoder, threshold: float = DEFAULT_THRESHOLD) -> GridIndex:
         """An index without series. Its first commit takes the place of whatever ``path`` holds."""
-        return cls(Store.open(spark, path).emptied(), encoder)
+        return cls(replace(Store.open(spark, path).emptied(), properties={"threshold": threshold}), encoder)
 
     @property
     def grid(self) -> Grid:
@@ -72,8 +76,12 @@ class GridIndex:
 
     @property
     def threshold(self) -> float:
-        """The threshold that searches use unless they name another."""
-        return self.store.properties.get("threshold", DEFAULT_THRESHOLD)
+        """The threshold that searches use unless they name another. A lower one must scan all members."""
+        return self.store.properties["threshold"]
+
+    @property
+    def banding(self) -> Banding:
+        return Banding(self.grid, min(self.grid.min_votes(self.threshold), self.grid.count))
 
     def members(self) -> DataFrame:
         """The indexed series; ``added_in`` is the version that brought each."""
@@ -82,8 +90,12 @@ class GridIndex:
     def postings(self) -> DataFrame:
         return self.store.read("postings")
 
-    def search(self, collection: DataFrame) -> GridSearch:
-        return GridSearch(self.members(), collection, self.grid)
+    def search(self, collection: DataFrame, added_after: int = 0) -> GridSearch:
+        """Searches of the series added after a version, by default all, whose points are in ``collection``."""
+        members, bands = self.members(), self.store.read("bands")
+        if added_after:
+            members, bands = (rows.where(F.col("added_in") > added_after) for rows in (members, bands))
+        return GridSearch(members, collection, self.grid, StoredBands(bands, self.banding))
 
     def only_grew_since(self, version: int) -> bool:
         """Whether every series of that version is still indexed unchanged."""
@@ -109,12 +121,15 @@ class GridIndex:
         return self.commit(*self.member_writes(added), Write("quarantine", rejected))
 
     def member_writes(self, members: DataFrame, **mode: Any) -> list[Write]:
-        """The writes that store ``members`` and their postings; ``mode`` is passed to ``Write``."""
+        """The writes that store ``members``, their postings and their bands; ``mode`` is passed to ``Write``."""
         added_in = F.col("added_in") if "added_in" in members.columns else F.lit(self.version + 1)
-        postings = to_postings(members, self.grid, "series_id").hint("rebalance", "grid_id")
+        members = members.select(*MEMBER_COLUMNS, added_in.alias("added_in"))
+        postings = to_postings(members, self.grid, "series_id")
+        bands = StoredBands.of(members.drop("dataset", "recorded_at"), self.banding)
         return [
-            Write("members", members.select(*MEMBER_COLUMNS, added_in.alias("added_in")), **mode),
+            Write("members", members, **mode),
             Write("postings", postings, partition_by=["grid_id"], **mode),
+            Write("bands", bands.rows, sort_by=["bucket", "series_id"], **mode),
         ]
 
     def commit(self, *writes: Write, removes_series: bool = False, **properties: Any) -> GridIndex:
@@ -135,4 +150,4 @@ def saved_encoder(store: Store, **expected: float | None) -> Encoder:
     for name, value in expected.items():
         if value is not None and value != saved[name]:
             raise ValueError(f"{store.path} was built with {name}={saved[name]}, not {value}")
-    return Encoder.from_table(vectors, saved["sketch_size"], saved["grid_dim"], saved["cell_width"])
+    return replace(Encoder.from_table(vectors, saved["sketch_size"], saved["grid_dim"]), grid=Grid(**saved))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -21,20 +21,23 @@ from pyspark.sql import functions as F
 from shapegrid.functions.blocks import Block
 from shapegrid.functions.grid import Grid
 from shapegrid.operators.joins import is_small
+from shapegrid.operators.lookups import can_look_up, can_skip_pages, few_keys, is_among
 
 MAX_DEPTH = 3
 MAX_BANDS = 512
 MAX_PROBED_COORDINATES = 5
 PAIRS_PER_SHUFFLED_ROW = 100
+ZONE_SHIFT = 40
 
 
 @dataclass(frozen=True)
 class Banding:
-    """The bands for one number of votes, each made of ``depth`` parts."""
+    """The bands for one number of votes, each made of ``depth`` parts. They would do for ``spare`` fewer too."""
 
     grid: Grid
     min_votes: int
     depth: int = 1
+    spare: int = 0
 
     @classmethod
     def cheapest(cls, grid: Grid, min_votes: int, queries: int) -> Banding:
@@ -51,7 +54,7 @@ class Banding:
     @property
     def parts(self) -> list[list[int]]:
         """The grid ids in each part."""
-        count = self.grid.count - self.min_votes + self.depth
+        count = self.grid.count - self.min_votes + self.spare + self.depth
         return [part.tolist() for part in np.array_split(np.arange(self.grid.count), count)]
 
     @property
@@ -63,11 +66,6 @@ class Banding:
             for chosen in combinations(range(len(positions)), self.depth)
         }
 
-    def meetings_by_votes(self) -> list[float]:
-        """For each number of votes, in how many bands a pair with that many meets on average."""
-        sizes, grids = [len(band) // self.grid.grid_dim for band in self.bands], self.grid.count
-        return [sum(math.comb(votes, size) / math.comb(grids, size) for size in sizes) for votes in range(grids + 1)]
-
     def owning_part(self, agreed: np.ndarray) -> np.ndarray:
         """The last part of each pair's first shared band, from one agreement matrix per grid."""
         seen = np.zeros(agreed.shape[1:], np.int16)
@@ -88,6 +86,7 @@ class VoteRule:
 
     grid: Grid
     bandings: tuple[Banding, ...]
+    queries: int
     max_probes: int
     reach: int = 0
     scope: tuple[str, ...] = ()
@@ -95,13 +94,15 @@ class VoteRule:
     @classmethod
     def for_batch(cls, queries: DataFrame, grid: Grid, reach: int = 0, scope: tuple[str, ...] = ()) -> VoteRule:
         """The rule for materialised queries. Those that need more votes than there are grids get no bands."""
-        counts = queries.where(F.col("min_votes") <= grid.count).groupBy("min_votes").count()
+        counts = dict(queries.groupBy(F.least("min_votes", F.lit(grid.count + 1))).count().collect())
         bandings = {
             Banding(grid, needed) if reach else Banding.cheapest(grid, needed, count): count
-            for needed, count in sorted(counts.take(grid.count))
+            for needed, count in sorted(counts.items())
+            if needed <= grid.count
         }
         bands = sum(count * len(banding.bands) for banding, count in bandings.items())
-        return cls(grid, tuple(bandings), bands * (2**MAX_PROBED_COORDINATES if reach else 1), reach, scope)
+        probes = bands * (2**MAX_PROBED_COORDINATES if reach else 1)
+        return cls(grid, tuple(bandings), sum(counts.values()), probes, reach, scope)
 
     @property
     def has_few_probes(self) -> bool:
@@ -135,6 +136,24 @@ class VoteRule:
         buckets = F.transform(cells, lambda cell: F.xxhash64("positions", cell, *self.scope))
         return banded.select(*queries.columns, "last_part", F.explode(buckets).alias("bucket"))
 
+    def with_enough_votes(self, series: DataFrame, probes: DataFrame) -> DataFrame:
+        """Those ``series_buckets`` that are a candidate of some query there. The probes must be few."""
+
+        def agrees(at: int) -> str:
+            mine, theirs = f"get(signature, {at})", f"get(asked, {at})"
+            return f"abs({mine} - {theirs}) <= {self.reach:d}" if self.reach else f"{mine} = {theirs}"
+
+        shared = [" AND ".join(map(agrees, self.grid.positions(grid_id))) for grid_id in range(self.grid.count)]
+        asked = probes.selectExpr("bucket AS probed", "signature AS asked", "min_votes")
+        return series.join(F.broadcast(asked), F.expr(f"bucket = probed AND {count_true(shared)} >= min_votes"), "semi")
+
+    def tally_all(self, queries: Block, series: Block, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are candidates, and the votes of all pairs, where each pair meets once regardless of bands."""
+        votes = self.grid.agreement(queries["signature"], series["signature"], self.reach).sum(axis=0, dtype=np.int16)
+        for name in self.scope:
+            allowed = allowed & (queries[name][:, None] == series[name])
+        return allowed & (votes >= queries["min_votes"][:, None]), votes
+
     def tally(self, queries: Block, series: Block, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which pairs of a tile are candidates that belong to this band, and the votes of all pairs."""
         agreed = self.grid.agreement(queries["signature"], series["signature"], self.reach)
@@ -153,5 +172,48 @@ class VoteRule:
         return F.floor(coordinate / (2 * self.reach + 1))
 
 
+@dataclass(frozen=True)
+class StoredBands:
+    """Members stored once per band of one banding, in the order of ``bucket``, so that a batch can look its own up.
+
+    ``zone`` is the start of the bucket. A row group has only a few, so its dictionary tells at once whether
+    any of thousands of buckets can lie in it.
+    """
+
+    rows: DataFrame
+    banding: Banding
+
+    @classmethod
+    def of(cls, members: DataFrame, banding: Banding) -> StoredBands:
+        rows = VoteRule(banding.grid, (banding,), queries=0, max_probes=0).series_buckets(members)
+        return cls(rows.withColumn("zone", F.shiftright("bucket", ZONE_SHIFT)), banding)
+
+    def can_serve(self, rule: VoteRule) -> bool:
+        """Whether these bands find all of a batch's candidates, and looking them up beats a scan of the members."""
+        is_strict_enough = all(banding.min_votes >= self.banding.min_votes for banding in rule.bandings)
+        is_plain = not rule.reach and not rule.scope
+        return is_plain and is_strict_enough and can_look_up(rule.queries * len(self.banding.bands))
+
+    def adapt(self, rule: VoteRule) -> VoteRule:
+        """The rule with these bands in place of its own."""
+        needs = (banding.min_votes for banding in rule.bandings)
+        bandings = tuple(replace(self.banding, min_votes=need, spare=need - self.banding.min_votes) for need in needs)
+        return replace(rule, bandings=bandings, max_probes=rule.queries * len(self.banding.bands))
+
+    def probed_by(self, probes: DataFrame) -> DataFrame:
+        """At least the rows in the buckets of an adapted rule's probes."""
+        buckets = few_keys(probes, "bucket")
+        if can_skip_pages(len(buckets)):
+            return self.rows.where(is_among("bucket", buckets))
+        return self.rows.where(is_among("zone", sorted({bucket >> ZONE_SHIFT for bucket in buckets})))
+
+
+def count_true(conditions: list[str]) -> str:
+    """Counted as bits of a word, because in ANSI mode every addition pays for an overflow check."""
+    words = (conditions[start : start + 63] for start in range(0, len(conditions), 63))
+    masks = (" | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(word)) for word in words)
+    return " + ".join(f"bit_count({mask})" for mask in masks)
+
+
 def _literal(value: list, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)

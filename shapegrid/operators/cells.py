@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,24 +12,32 @@ from pyspark.sql import functions as F
 from shapegrid.functions.grid import Grid
 from shapegrid.operators.averages import mean_shapes
 from shapegrid.operators.joins import is_small, lookup
+from shapegrid.operators.lookups import can_skip_pages
 from shapegrid.operators.ranking import first_rows
 from shapegrid.operators.sketching import to_postings
 from shapegrid.operators.tiles import tile
 from shapegrid.runtime import materialize
 
 
-def series_in_cell(postings: DataFrame, grid: Grid, grid_id: int, cell: Sequence[int]) -> DataFrame:
-    """The ids in one cell. The filter reaches the scan, which skips most of a clustered index."""
-    for name, value in zip(grid.cell_columns, [grid_id, *cell], strict=True):
-        postings = postings.where(F.col(name) == value)
-    return postings.select("series_id")
+def postings_in(postings: DataFrame, grid: Grid, cells: Iterable[Sequence[int]]) -> DataFrame:
+    """The postings in a few ``(grid_id, dim_1, ...)`` cells.
+
+    Each grid is read with a filter of its own, which skips most pages of a clustered index.
+    """
+    asked = defaultdict(set)
+    for grid_id, *cell in cells:
+        asked[grid_id].add(" AND ".join(f"{name} = {value:d}" for name, value in zip(grid.dims, cell, strict=True)))
+    scans = [postings.where(f"grid_id = {grid_id:d}").where(" OR ".join(sorted(own))) for grid_id, own in asked.items()]
+    return reduce(DataFrame.unionAll, scans, postings.limit(0))
 
 
 def cell_mates(queries: DataFrame, postings: DataFrame, grid: Grid) -> DataFrame:
     """One row per query, grid and series that shares the query's cell there."""
     queries = materialize(queries.select("query_id", "signature"))
-    cells = to_postings(queries, grid, "query_id")
-    if is_small(queries.count() * grid.count):
+    cells, count = to_postings(queries, grid, "query_id"), queries.count() * grid.count
+    if can_skip_pages(count):
+        postings = postings_in(postings, grid, cells.select(*grid.cell_columns).collect())
+    if is_small(count):
         return postings.join(F.broadcast(cells), grid.cell_columns)
     bucket = F.xxhash64(*grid.cell_columns).alias("bucket")
     return tile(cells.select("*", bucket), postings.select("series_id", bucket)).join()

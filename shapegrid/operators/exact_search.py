@@ -3,7 +3,7 @@
 A small batch of queries is broadcast, and the collection is scanned where it lies. For a large
 batch the collection is partitioned into regions of shape space, and a query is sent only to the
 regions that its radius reaches. A nearest-neighbour query first learns that radius in its own
-region.
+region. Both routes give the same rows.
 """
 
 from __future__ import annotations
@@ -21,15 +21,13 @@ from shapegrid.functions.arrays import arrow_schema, local_table, to_batch
 from shapegrid.functions.blocks import Block, Distances, Embedding, true_cells
 from shapegrid.functions.points import content_key
 from shapegrid.functions.shapes import znormalize
-from shapegrid.operators.joins import broadcast_if_small
-from shapegrid.operators.partitioning import PartitionedSeries, sample_by
+from shapegrid.operators.partitioning import PartitionedSeries
 from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, top_matches
 from shapegrid.operators.tiles import SMALL_TILE_ROWS, Kernel
 from shapegrid.runtime import materialize
 
 # Comparing a series with this many queries costs about as much as shuffling it once.
 MAX_SCAN_QUERIES = 2048
-CALIBRATION_QUERIES = 1000
 
 PAIR_SCHEMA = "query_id bigint, series_id bigint, distance double"
 
@@ -38,9 +36,14 @@ def as_queries(series: DataFrame) -> DataFrame:
     return series.withColumnRenamed("series_id", "query_id")
 
 
+def is_small_batch(count: int) -> bool:
+    """Whether this many queries may be broadcast with their points."""
+    return count <= MAX_SCAN_QUERIES
+
+
 def can_scan(queries: DataFrame) -> bool:
-    """Whether materialised queries are few enough to broadcast."""
-    return queries.count() <= MAX_SCAN_QUERIES
+    """Whether materialised queries are a small batch."""
+    return is_small_batch(queries.count())
 
 
 def scan(
@@ -51,7 +54,7 @@ def scan(
     embed: Embedding = znormalize,
     unfold: Callable[[Block], Iterable[Block]] | None = None,
 ) -> DataFrame:
-    """Broadcast queries that passed ``can_scan`` and run ``kernel`` on each block of the series.
+    """Broadcast a small batch of queries and run ``kernel`` on each block of the series.
 
     ``unfold`` turns a block of rows into the blocks to compare, where one row stands for many series.
     """
@@ -112,23 +115,13 @@ class ExactSearch:
             return self._scan_nearest(queries, k)
         return top_matches(self._partitioned_for(k).compare(queries, self._closest(k), PAIR_SCHEMA), k)
 
-    def nearest(self, queries: DataFrame, k: int = DEFAULT_K, recall: float = 1.0) -> DataFrame:
-        """Each query's ``k`` nearest series, with ``distance`` and ``rank``.
-
-        A ``recall`` below 1 lets a large batch skip the farther regions, while still finding at
-        least that share of the true neighbours overall.
-        """
+    def nearest(self, queries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+        """Each query's ``k`` nearest series, with ``distance`` and ``rank``."""
         queries = materialize(queries.select("query_id", "points", F.lit(math.inf).alias("radius")))
         if can_scan(queries):
             return self._scan_nearest(queries, k)
         found, bounded = self.search_home(queries, k)
-        partitioned, reach = self._partitioned_for(k), F.col("radius")
-        if recall < 1:
-            bounded = materialize(bounded)
-            reach = F.when(reach < math.inf, reach * self._sufficient_reach(bounded, k, recall)).otherwise(reach)
-        others = F.array_except(partitioned.within(reach), partitioned.home())
-        elsewhere = partitioned.compare(bounded, self._closest(k), PAIR_SCHEMA, others)
-        return top_matches(found.unionByName(elsewhere), k)
+        return top_matches(found.unionByName(self.search_elsewhere(bounded, k)), k)
 
     def search_home(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
         """Each query's nearest in its own region, and the queries with a ``radius`` that holds their true ``k``."""
@@ -139,6 +132,12 @@ class ExactSearch:
         last = found.where(F.col("rank") == k).select("query_id", F.col("distance").alias("radius"))
         return found.drop("rank"), queries.join(last, "query_id", "left").fillna({"radius": math.inf})
 
+    def search_elsewhere(self, queries: DataFrame, k: int) -> DataFrame:
+        """Pairs that include each query's ``k`` nearest within its ``radius``, outside its own region."""
+        partitioned = self._partitioned_for(k)
+        others = F.array_except(partitioned.within(F.col("radius")), partitioned.home())
+        return partitioned.compare(queries, self._closest(k), PAIR_SCHEMA, others)
+
     def _partitioned_for(self, k: int) -> PartitionedSeries:
         """The partitioned collection, without the copies that cannot be among anyone's ``k`` nearest."""
         if k not in self._rankable:
@@ -163,16 +162,3 @@ class ExactSearch:
     def _scan_nearest(self, queries: DataFrame, k: int) -> DataFrame:
         series = (self._rankable[k].series if k in self._rankable else self._series).select("series_id", "points")
         return top_matches(scan(queries, series, self._closest(k), PAIR_SCHEMA, self._embed), k)
-
-    def _sufficient_reach(self, bounded: DataFrame, k: int, recall: float) -> float:
-        """The share of its radius that a query must cover, measured by an exact search for a sample.
-
-        It aims at half the allowed misses, which leaves room for the sampling error.
-        """
-        partitioned = self._partitioned_for(k)
-        sample = sample_by(bounded, ["query_id"], CALIBRATION_QUERIES / bounded.count())
-        truth = materialize(self.nearest_within(sample, k).select("query_id", "series_id"))
-        neighbours = partitioned.series.select("series_id", "region").join(broadcast_if_small(truth), "series_id")
-        needed = F.coalesce(F.try_divide(partitioned.gap(), "radius"), F.lit(0.0))
-        share = neighbours.join(sample, "query_id").agg(F.percentile_approx(needed, (1 + recall) / 2)).first()[0]
-        return 1.0 if share is None else share

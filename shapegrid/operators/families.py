@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.blocks import Block
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
+from shapegrid.operators.candidates import Pairing
 from shapegrid.operators.components import connected_components
 from shapegrid.operators.exact_search import as_queries
-from shapegrid.operators.grid_search import GridSearch, Pairing
+from shapegrid.operators.grid_search import GridSearch
 from shapegrid.operators.joins import lookup
 from shapegrid.operators.sketching import Encoder
 from shapegrid.operators.validation import accepted

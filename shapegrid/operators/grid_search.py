@@ -2,78 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.blocks import Block, Distances, lowest_per_row, score_pairs, true_cells
+from shapegrid.functions.blocks import Block, Distances, true_cells
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid, widened
-from shapegrid.functions.points import content_key
-from shapegrid.functions.shapes import warped_distances
-from shapegrid.operators.bands import VoteRule
-from shapegrid.operators.joins import is_small
-from shapegrid.operators.ranking import DEFAULT_K, rankable_copies, rankable_over_time, top_matches
-from shapegrid.operators.tiles import SMALL_TILE_ROWS, TILE_ROWS, Kernel, tile
+from shapegrid.functions.warping import least_warped
+from shapegrid.operators.bands import StoredBands
+from shapegrid.operators.candidates import ANY_PAIR, PAIR_SCHEMA, Candidates, Pairing, gather
+from shapegrid.operators.ranking import DEFAULT_K, rankable_over_time, top_matches
+from shapegrid.operators.tiles import SMALL_TILE_ROWS, TILE_ROWS
 from shapegrid.operators.votes import distinct_signatures, vote_join
 from shapegrid.runtime import materialize, materialize_all
 
 MATCH_COLUMNS = ["query_id", "series_id", "distance", "rank"]
 
-_PAIR_SCHEMA = "query_id bigint, series_id bigint, votes int, distance double"
-
-
-@dataclass(frozen=True)
-class Pairing:
-    """Which queries and series may match, apart from their number of votes.
-
-    Coordinates that differ by up to ``reach`` still agree. Only rows equal in the ``scope`` columns
-    meet. ``admit`` tells which pairs of a tile are allowed, from their ids and the ``carry`` columns.
-    """
-
-    reach: int = 0
-    scope: tuple[str, ...] = ()
-    admit: Callable[[Block, Block], np.ndarray] | None = None
-    carry: tuple[str, ...] = ()
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return *self.scope, *self.carry
-
-
-ANY_PAIR = Pairing()
-
-
-def fetch_points(collection: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
-    """``(series_id, points)`` for each ``(series_id, content_key)`` among ``count`` wanted rows.
-
-    The content key picks the very row that was indexed; a series that has since changed or left the
-    collection drops out. If few are wanted, the collection is filtered where it is read.
-    """
-    keys = ["series_id", "content_key"]
-    rows = collection.select("series_id", content_key().alias("content_key"), "points")
-    if is_small(count):
-        rows = rows.join(F.broadcast(wanted.select(*keys)), keys, "left_semi").dropDuplicates(["series_id"])
-    else:
-        rows = rows.dropDuplicates(keys).join(wanted, keys, "left_semi")
-    return rows.drop("content_key")
-
 
 @dataclass(frozen=True)
 class GridSearch:
     """Searches of one encoded collection.
 
-    ``members`` has a row per series with its ``signature`` and ``content_key``. ``collection`` holds
-    the raw rows, which are read only for series that share a band with a query. Every method takes
-    usable queries with their ``signature`` and ``points``.
+    ``members`` has a row per series with its ``signature`` and ``content_key``; ``bands`` may hold them
+    again, laid out for lookups. ``collection`` holds the raw rows, which are read only for candidates.
+    Every method takes usable queries with their ``signature`` and ``points``.
     """
 
     members: DataFrame
     collection: DataFrame
     grid: Grid
+    bands: StoredBands | None = None
+
+    def candidates(self, queries: DataFrame, threshold: float, k: int, reach: int = 0) -> Candidates:
+        """What it takes to rank the ``k`` nearest of each materialised query."""
+        return self._gather(self._asking(queries, threshold, k), Pairing(reach), k)
 
     def nearest(
         self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K, reach: int = 0
@@ -82,7 +47,7 @@ class GridSearch:
 
         A ``reach`` of 1 also counts the cells next to the query's, which raises recall.
         """
-        return self._ranked(self._asking(queries, threshold, k), k, Pairing(reach))
+        return self.candidates(materialize(queries), threshold, k, reach).nearest(k)
 
     def nearest_per_request(
         self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K
@@ -92,7 +57,8 @@ class GridSearch:
         min_votes = F.greatest(F.coalesce(own_votes, F.lit(self.grid.min_votes(threshold))), F.lit(1))
         options = {"min_votes": min_votes, "k": F.coalesce("top_k", F.lit(k))}
         requests = materialize(queries.withColumns(options).where(F.col("k") > 0))
-        return self._ranked(requests, requests.agg(F.max("k")).first()[0] or 1, ANY_PAIR)
+        largest_k = requests.agg(F.max("k")).first()[0] or 1
+        return self._gather(requests, ANY_PAIR, largest_k).nearest(largest_k)
 
     def nearest_in_scope(
         self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, k: int = DEFAULT_K
@@ -113,9 +79,9 @@ class GridSearch:
             F.explode(F.array_distinct(F.array(own_dataset, any_dataset))).alias("scope"),
             F.unix_micros("recorded_at").alias("time"),
         )
-        pairing = Pairing(scope=("scope",), admit=already_recorded, carry=("time",))
-        search = replace(self, members=rankable_over_time(members, k, "scope", "content_key"))
-        return search._ranked(self._asking(timed, threshold, k), k, pairing)
+        pairing = Pairing(scope=("scope",), admit=already_recorded, carry=("time",), rankable=rankable_over_time)
+        requests = materialize(self._asking(timed, threshold, k))
+        return replace(self, members=members)._gather(requests, pairing, k).nearest(k)
 
     def nearest_widening(
         self,
@@ -156,23 +122,19 @@ class GridSearch:
         widest_grid = replace(self.grid, cell_width=self.grid.cell_width * widest)
         search = GridSearch(at_each(members, factors), self.collection, widest_grid)
         widths = requests.select("query_id", (F.col("factor") * self.grid.cell_width).alias("cell_width"))
-        return search._ranked(requests, k, Pairing(scope=("factor",))).join(widths, "query_id")
+        return search._gather(requests, Pairing(scope=("factor",)), k).nearest(k).join(widths, "query_id")
 
     def nearest_warped(
         self, queries: DataFrame, threshold: float = 0.2, k: int = DEFAULT_K, max_shift: int = 8
     ) -> DataFrame:
         """Each query's ``k`` best candidates by time-warped ``distance``, with their ``rank``."""
-        warp = partial(warped_distances, max_shift=max_shift)
 
         def best_warped(asked: Block, stored: Block, candidates: np.ndarray, votes: np.ndarray) -> tuple:
-            rows, cols = true_cells(candidates)
-            distance = score_pairs(warp, asked.vectors, stored.vectors, rows, cols)
-            rows, cols, distance = lowest_per_row(rows, cols, distance, stored["series_id"], k)
+            rows, cols, distance = least_warped(asked, stored, candidates, k, max_shift)
             return asked["query_id"][rows], stored["series_id"][cols], votes[rows, cols], distance
 
-        requests = self._asking(queries, threshold, k)
-        pairs = self._compare(requests, ANY_PAIR, best_warped, _PAIR_SCHEMA, copies=k, tile_rows=SMALL_TILE_ROWS)
-        return top_matches(pairs, k)
+        found = self._gather(materialize(self._asking(queries, threshold, k)), ANY_PAIR, k, SMALL_TILE_ROWS)
+        return top_matches(found.reduce(best_warped, PAIR_SCHEMA), k)
 
     def all_candidates(
         self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, pairing: Pairing = ANY_PAIR
@@ -184,73 +146,15 @@ class GridSearch:
             distance = Distances(asked, stored).rounded(rows, cols)
             return asked["query_id"][rows], stored["series_id"][cols], votes[rows, cols], distance
 
-        requests = self._asking(queries, threshold)
-        return self._compare(requests, pairing, measure, _PAIR_SCHEMA, tile_rows=SMALL_TILE_ROWS)
+        requests = materialize(self._asking(queries, threshold))
+        return self._gather(requests, pairing, None, SMALL_TILE_ROWS).reduce(measure, PAIR_SCHEMA)
 
     def _asking(self, queries: DataFrame, threshold: float, k: int = 1) -> DataFrame:
         if k < 1:
             raise ValueError(f"the number of results must be at least 1, not {k}")
         return queries.withColumns({"min_votes": F.lit(self.grid.min_votes(threshold)), "k": F.lit(k)})
 
-    def _ranked(self, requests: DataFrame, largest_k: int, pairing: Pairing) -> DataFrame:
-        def best(asked: Block, stored: Block, candidates: np.ndarray, votes: np.ndarray) -> tuple:
-            distances = Distances(asked, stored)
-            rows, cols, distance = distances.nearest(asked["k"], stored["series_id"], candidates)
-            ids = asked["query_id"][rows], stored["series_id"][cols]
-            return *ids, votes[rows, cols], distance, distances.correlations(rows, cols), asked["k"][rows]
-
-        pairs = self._compare(requests, pairing, best, f"{_PAIR_SCHEMA}, correlation double, k int", copies=largest_k)
-        return top_matches(pairs, largest_k).where(F.col("rank") <= F.col("k")).drop("k")
-
-    def _compare(
-        self,
-        requests: DataFrame,
-        pairing: Pairing,
-        reduce: Callable[[Block, Block, np.ndarray, np.ndarray], tuple],
-        schema: str,
-        copies: int | None = None,
-        tile_rows: int = TILE_ROWS,
-    ) -> DataFrame:
-        """Bring each request together with the series in its bands, and ``reduce`` the candidates there.
-
-        A ranking needs only so many ``copies`` of a series.
-        """
-        requests = materialize(requests.select("query_id", "signature", "points", "min_votes", "k", *pairing.columns))
-        rule = VoteRule.for_batch(requests, self.grid, pairing.reach, pairing.scope)
-
-        def tally(asked: Block, stored: Block, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return rule.tally(asked, stored, together & pairing.admit(asked, stored) if pairing.admit else together)
-
-        def measure(asked: Block, stored: Block, together: np.ndarray) -> tuple:
-            candidates, votes = tally(asked, stored, together)
-            return reduce(asked, stored, candidates, votes) if candidates.any() else ()
-
-        probes = rule.query_buckets(requests)
-        found = rule.series_buckets(self.members.select("series_id", "content_key", "signature", *pairing.columns))
-        if rule.has_few_probes:
-            found = found.join(F.broadcast(probes.select("bucket")), "bucket", "left_semi")
-        if copies:
-            found = rankable_copies(found, copies, "bucket", "content_key", *pairing.carry)
-        found = materialize(found)
-        tiling = tile(probes, found, tile_rows)
-        if not is_small(tiling.series_rows):
-            found = materialize(found.join(_confirmed(tiling, tally), ["bucket", "series_id"], "left_semi"))
-            tiling = tile(probes, found, tile_rows)
-
-        points = fetch_points(self.collection, tiling.series, tiling.series_rows)
-        with_points = tiling.series.drop("content_key").join(points, "series_id")
-        return replace(tiling, series=with_points).apply(measure, schema)
-
-
-def _confirmed(tiling: Tiling, tally: Kernel) -> DataFrame:
-    """The series that are some query's candidate in a bucket, and do not merely share a band with it.
-
-    This takes a pass over the signatures, and saves shuffling the points of all the others.
-    """
-
-    def confirm(asked: Block, stored: Block, together: np.ndarray) -> tuple:
-        is_candidate = tally(asked, stored, together)[0].any(axis=0)
-        return stored["bucket"][is_candidate], stored["series_id"][is_candidate]
-
-    signatures = replace(tiling, queries=tiling.queries.drop("points"), series=tiling.series.drop("content_key"))
-    return signatures.apply(confirm, "bucket bigint, series_id bigint")
+    def _gather(
+        self, requests: DataFrame, pairing: Pairing, copies: int | None, tile_rows: int = TILE_ROWS
+    ) -> Candidates:
+        return gather(requests, self.members, self.bands, self.collection, self.grid, pairing, copies, tile_rows)

@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.operators.exact_search import ExactSearch, as_queries
-from shapegrid.operators.partitioning import sample_by
 from shapegrid.runtime import materialize
 
 SUSPECTS_PER_OUTLIER = 10
-QUANTILE_FAILURE_CHANCE = 1e-4
 
 
-def neighbour_graph(series: DataFrame, k: int = 5, recall: float = 0.9) -> DataFrame:
-    """Link each series to ``k`` near others, at least ``recall`` of which are its truly nearest."""
+def neighbour_graph(series: DataFrame, k: int = 5) -> DataFrame:
+    """Link each series to its ``k`` nearest others."""
     series = materialize(series.select("series_id", "points"))
-    matches = ExactSearch(series, others_only=True).nearest(as_queries(series), k, recall)
+    matches = ExactSearch(series, others_only=True).nearest(as_queries(series), k)
     return matches.toDF("series_id", "neighbour_id", "distance", "rank")
 
 
@@ -58,19 +56,19 @@ def novel(arrivals: DataFrame, series: DataFrame, radius: float = 2.0) -> DataFr
     return arrivals.join(known.select(F.col("query_id").alias("series_id")), "series_id", "left_anti")
 
 
-def nearest_distance_quantiles(
-    series: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90), rank_error: float = 0.018
-) -> DataFrame:
-    """Percentiles of the distance to the nearest other series, to within ``rank_error`` of the ranks.
+def nearest_distance_quantiles(series: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+    """Percentiles of every series' distance to its nearest other, to within 0.01% of the ranks.
 
-    A random sample, sized by the Dvoretzky-Kiefer-Wolfowitz bound, is searched for in the whole
-    collection, so the work grows linearly.
+    A search of its own region bounds each distance from above, and so bounds the highest percentile.
+    No series is followed farther than that, which spares the lonely ones a search of everything.
     """
     series = materialize(series.select("series_id", "points"))
-    needed = math.ceil(math.log(2 / QUANTILE_FAILURE_CHANCE) / (2 * rank_error**2))
-    sample = sample_by(as_queries(series), ["query_id"], needed / max(series.count(), 1))
-    nearest = ExactSearch(series, others_only=True).nearest(sample, 1)
+    search = ExactSearch(series, others_only=True)
+    bounded = materialize(search.search_home(as_queries(series), 1)[1])
+    farthest = bounded.agg(F.percentile_approx("radius", min(max(percents) + 1, 100) / 100)).first()[0]
+    nearer = search.search_elsewhere(bounded.withColumn("radius", F.least("radius", F.lit(farthest))), 1)
+    known = nearer.select("query_id", "distance").unionAll(bounded.select("query_id", "radius"))
+    nearest = known.groupBy("query_id").agg(F.min("distance").alias("distance"))
     found = nearest.agg(F.percentile_approx("distance", [percent / 100 for percent in percents]).alias("at"))
-    return found.select(F.posexplode("at")).select(
-        F.get(F.lit(list(percents)), "pos").alias("pct"), F.col("col").alias("distance")
-    )
+    listed = found.select(F.posexplode("at").alias("pos", "distance")).where(F.col("distance") < math.inf)
+    return listed.select(F.get(F.lit(list(percents)), "pos").alias("pct"), "distance")

@@ -79,15 +79,6 @@ class PartitionedSeries:
 
         return matrix_udf(regions_in_reach, "array<int>")("points", reach) if regions else F.lit([0])
 
-    def gap(self) -> Column:
-        """The reach that a query needs to visit a given ``region``."""
-        regions, embed = self.regions, self.embed
-
-        def region_gap(points: np.ndarray, region: np.ndarray) -> np.ndarray:
-            return regions.gap(embed(points), region)
-
-        return matrix_udf(region_gap, "double")("points", "region") if regions else F.lit(0.0)
-
     def compare(
         self, queries: DataFrame, kernel: Kernel, schema: str, visit: Column | None = None, tile_rows: int = TILE_ROWS
     ) -> DataFrame:

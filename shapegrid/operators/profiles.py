@@ -15,7 +15,12 @@ from shapegrid.runtime import materialize
 
 def standard_length(series: DataFrame) -> int | None:
     """The commonest positive number of points, the smaller on a tie."""
-    return _commonest_length(series.groupBy(_point_count()).agg(F.count("*").alias("row_count")))
+    return commonest_length(series).first().length
+
+
+def commonest_length(series: DataFrame) -> DataFrame:
+    """``standard_length`` as the ``length`` in a table of one row."""
+    return _commonest(series.select(_point_count(), F.lit(1).alias("row_count")))
 
 
 def length_profile(series: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def length_profile(series: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"), F.count_distinct("series_id").alias("id_count")
         )
     )
-    return counts.withColumn("is_standard", F.col("n_points").eqNullSafe(_commonest_length(counts)))
+    return counts.withColumn("is_standard", F.col("n_points").eqNullSafe(_commonest(counts).first().length))
 
 
 def statistics(series: DataFrame) -> DataFrame:
@@ -67,9 +72,12 @@ def fill_gaps(series: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
 
 def _interpolate(points: np.ndarray) -> pa.Array:
     known, position = np.isfinite(points), np.arange(points.shape[1])
-    filled = [np.interp(position, position[have], row[have]) for row, have in zip(points, known, strict=True)]
-    since_known = position - np.maximum.accumulate(np.where(known, position, -1), axis=1)
-    columns = [to_arrow(np.array(filled)), (~known).sum(axis=1), since_known.max(axis=1)]
+    before = np.maximum.accumulate(np.where(known, position, -1), axis=1)
+    after = np.minimum.accumulate(np.where(known, position, len(position))[:, ::-1], axis=1)[:, ::-1]
+    left, right = np.where(before < 0, after, before), np.where(after == len(position), before, after)
+    low, high = (np.take_along_axis(points, side, axis=1) for side in (left, right))
+    filled = low + (high - low) / np.maximum(right - left, 1) * (position - left)
+    columns = [to_arrow(filled), (~known).sum(axis=1), (position - before).max(axis=1)]
     return pa.StructArray.from_arrays(columns, ["points", "gaps", "longest_gap"])
 
 
@@ -77,7 +85,6 @@ def _point_count() -> Column:
     return F.coalesce(F.array_size("points"), F.lit(-1)).alias("n_points")
 
 
-def _commonest_length(counts: DataFrame) -> int | None:
+def _commonest(counts: DataFrame) -> DataFrame:
     totals = counts.where(F.col("n_points") > 0).groupBy("n_points").agg(F.sum("row_count").alias("total"))
-    commonest = totals.orderBy(F.desc("total"), "n_points").first()
-    return commonest.n_points if commonest else None
+    return totals.agg(F.min_by("n_points", F.struct(-F.col("total"), "n_points")).alias("length"))

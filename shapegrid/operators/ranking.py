@@ -49,16 +49,15 @@ def rankable_over_time(series: DataFrame, k: int, *sameness: str) -> DataFrame:
     """
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             keys = np.column_stack([to_numpy(key) for key in pa.table(batch.select(sameness)).flatten().columns])
-            starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
-            ids, kept = batch["series_id"].to_pylist(), np.ones(len(batch), bool)
-            for group in np.flatnonzero(np.diff(starts) > k):
-                lowest: list[int] = []
-                for row in range(starts[group], starts[group + 1]):
-                    lowest = sorted([*lowest, ids[row]])[:k]
-                    kept[row] = ids[row] <= lowest[-1]
-            yield batch.filter(kept)
+            groups = np.append(0, (keys[1:] != keys[:-1]).any(axis=1).cumsum())
+            # Each group's ids are renumbered below all earlier ones, so a running minimum starts afresh in it.
+            ids = np.unique(to_numpy(batch["series_id"]), return_inverse=True)[1] - groups * len(batch)
+            kth_lowest = np.minimum.accumulate(ids)
+            for _ in range(min(k, np.bincount(groups).max()) - 1):
+                kth_lowest = np.minimum.accumulate(np.maximum(ids, np.append(len(batch), kth_lowest[:-1])))
+            yield batch.filter(ids <= kth_lowest)
 
     return series.sortWithinPartitions(*sameness, "time", "series_id").mapInArrow(thin, series.schema.toNullable())
 

@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import local_table, matrix_udf
 from shapegrid.functions.grid import Grid
-from shapegrid.functions.points import content_key
+from shapegrid.functions.points import bind, content_key
 from shapegrid.functions.shapes import centre
-from shapegrid.operators.ranking import list_by
 from shapegrid.operators.validation import accepted, inspect_rows, settle_ids
 
 DEFAULT_SEED = 42
 MAX_VECTORS = 1024
+NO_COORDINATE = -(2**31)
 
 
-def random_vectors(spark: SparkSession, count: int, length: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A table of vectors whose weights are +1 or -1 with equal chance.
+def random_vectors(length: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Vectors for the one row of ``length``, whose weights are +1 or -1 with equal chance.
 
     Each weight is a hash of the seed and its place, so a shorter table is the start of a longer one.
     """
 
     def weight(position: Column) -> Column:
-        return F.when(F.md5(F.concat_ws(":", F.lit(seed), "id", position)) < "8", 1.0).otherwise(-1.0)
+        return F.when(F.md5(F.concat_ws(":", F.lit(seed), "vector_no", position)) < "8", 1.0).otherwise(-1.0)
 
-    weights = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), weight)
-    return spark.range(count, numPartitions=1).select(F.col("id").alias("vector_no"), weights.alias("weights"))
+    numbered = length.withColumn("vector_no", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))))
+    return numbered.select("vector_no", F.transform(F.sequence(F.lit(0), F.col("length") - 1), weight).alias("weights"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,7 +66,7 @@ class Encoder:
 
     @classmethod
     def draw(cls, spark: SparkSession, grid: Grid, seed: int = DEFAULT_SEED) -> Encoder:
-        vectors = random_vectors(spark, grid.sketch_size, grid.length, seed)
+        vectors = random_vectors(local_table(spark, "length int", [(grid.length,)]), grid.sketch_size, seed)
         return cls.from_table(vectors, grid.sketch_size, grid.grid_dim, grid.cell_width)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -74,12 +74,13 @@ class Encoder:
 
     def sketch(self, points: Column) -> Column:
         """The dot products of a usable series' z-normalised points with the vectors."""
-        transposed = self.vectors.T
+        transposed, decimals = self.vectors.T, self.grid.sketch_decimals
 
         def project(rows: np.ndarray) -> np.ndarray:
             # Dividing last keeps the sums of 32-bit points exact, so copies get the same cells.
             centred, deviation = centre(rows)
-            return centred @ transposed / deviation
+            sketches = centred @ transposed / deviation
+            return sketches if decimals is None else sketches.round(decimals)
 
         return matrix_udf(project, "array<double>")(points)
 
@@ -118,9 +119,18 @@ def to_postings(rows: DataFrame, grid: Grid, *carried: str) -> DataFrame:
     return per_grid.select(*carried, "grid_id", *cell)
 
 
-def to_signatures(postings: DataFrame, grid: Grid) -> DataFrame:
-    """The inverse of ``to_postings``: each series with its ``signature``."""
-    signature = F.flatten(list_by("grid_id", F.array(*grid.dims)))
-    complete = F.when(F.count("*") == grid.count, signature)
-    damaged = F.raise_error(F.format_string("series %s does not have one posting per grid", "series_id"))
-    return postings.groupBy("series_id").agg(complete.otherwise(damaged).alias("signature"))
+def partial_signatures(postings: DataFrame, grid: Grid, min_votes: int) -> DataFrame:
+    """``(series_id, signature)`` of the series with at least ``min_votes`` of the postings in some asked cells.
+
+    A grid without such a posting gets a cell that nothing has, so the queries that asked count the same
+    votes as with the whole signature. Repeated postings count once.
+    """
+    nowhere = F.array_repeat(F.lit(NO_COORDINATE), grid.grid_dim)
+
+    def laid_out(cells: Column) -> Column:
+        grids = F.sequence(F.lit(0), F.lit(grid.count - 1))
+        return F.flatten(F.transform(grids, lambda grid_id: F.coalesce(F.try_element_at(cells, grid_id), nowhere)))
+
+    found = postings.groupBy("series_id").agg(F.collect_set(F.struct("grid_id", F.array(*grid.dims))).alias("cells"))
+    enough = found.where(F.size("cells") >= min_votes)
+    return enough.select("series_id", bind(F.map_from_entries("cells"), laid_out).alias("signature"))

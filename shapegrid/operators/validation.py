@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.points import SERIES_LENGTH, content_key, points_digest, points_status
-from shapegrid.operators.joins import broadcast_if_small
+from shapegrid.operators.joins import broadcast_if_small, is_small
+from shapegrid.runtime import materialize
 
 
 def inspect_rows(rows: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
@@ -20,6 +21,12 @@ def inspect_rows(rows: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     return rows.withColumns({"fingerprint": fingerprint, "status": points_status(length)})
 
 
+def digest(rows: DataFrame) -> str:
+    """A digest of a whole table of series, whatever the order of its rows."""
+    count, total = inspect_rows(rows).agg(F.count("*"), F.sum(F.col("fingerprint").cast("decimal(38)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def settle_ids(inspected: DataFrame, *keys: str) -> DataFrame:
     """One row per id of inspected rows, with its number of ``copies``.
 
@@ -53,6 +60,18 @@ def usable(rows: DataFrame, key: str = "series_id", length: int = SERIES_LENGTH)
     return accepted(screen(rows, key, length))
 
 
+def usable_in_place(rows: DataFrame, key: str = "series_id", length: int = SERIES_LENGTH) -> DataFrame:
+    """Like ``usable``, for a stored table that is then scanned where it lies.
+
+    A pass over the ids alone finds the repeated ones. If those can be broadcast, only their rows are shuffled.
+    """
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("repeated")))
+    if not is_small(repeated.count()):
+        return usable(rows, key, length)
+    single, several = (rows.join(F.broadcast(repeated), F.expr(f"{key} <=> repeated"), how) for how in ("anti", "semi"))
+    return single.where(points_status(length) == "ok").unionByName(usable(several, key, length))
+
+
 def undisputed(rows: DataFrame, key: str = "series_id") -> DataFrame:
     """One row per id whose rows are identical, whatever its points hold."""
     return without_conflicts(screen(rows, key))

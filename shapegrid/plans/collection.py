@@ -90,15 +90,17 @@ def cut_readings(spark: SparkSession, readings_path: str, output_path: str, *, l
 
 
 def store_collection(spark: SparkSession, series_path: str, collection_path: str) -> Store:
-    """Store a collection with one row per id, ready for changes. Ids whose rows differ are quarantined."""
+    """Store a collection with one row per id, in id order, ready for changes and for searches that read little.
+
+    Ids whose rows differ are quarantined.
+    """
     rows = SERIES.read(spark, series_path)
     screened = materialize(validation.screen(rows))
     in_conflict = F.col("status") == "conflict"
-    tables = {
-        "series": screened.where(~in_conflict).select(*rows.columns, F.lit(None).cast("bigint").alias("change_id")),
-        "quarantine": validation.rejected_rows(rows, screened.where(in_conflict), "series_id"),
-    }
-    return publish(spark, collection_path, tables)
+    series = screened.where(~in_conflict).select(*rows.columns, F.lit(None).cast("bigint").alias("change_id"))
+    rejected = validation.rejected_rows(rows, screened.where(in_conflict), "series_id")
+    writes = Write("series", series, sort_by=["series_id"]).laid_out(), Write("quarantine", rejected)
+    return Store.open(spark, collection_path).emptied().commit(*writes)
 
 
 def merge_changes(spark: SparkSession, collection_path: str, changes_path: str) -> Store:
@@ -109,7 +111,8 @@ def merge_changes(spark: SparkSession, collection_path: str, changes_path: str)
     if not bookkeeping:
         return store
     puts = changes.put_series(winners, "change_id").withColumn("points", points)
-    return store.commit(Write("series", puts, supersedes=winners.select("series_id")), *bookkeeping)
+    revision = Write("series", puts, supersedes=winners.select("series_id"), sort_by=["series_id"])
+    return store.commit(revision, *bookkeeping)
 
 
 def pending_changes(store: Store, log: DataFrame) -> tuple[DataFrame, list[Write]]:

@@ -8,7 +8,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapegrid.functions.grid import Grid
+from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
 from shapegrid.functions.points import SERIES_LENGTH
 from shapegrid.index import GridIndex, saved_encoder
 from shapegrid.operators import profiles, tuning, validation
@@ -34,6 +34,7 @@ def build_index(
     sketch_size: int = Grid.sketch_size,
     grid_dim: int = Grid.grid_dim,
     cell_width: float = Grid.cell_width,
+    threshold: float = DEFAULT_THRESHOLD,
     vectors_path: str | None = None,
     length: int | None = None,
     seed: int = DEFAULT_SEED,
@@ -41,11 +42,13 @@ def build_index(
     """Build an index of a collection.
 
     The vectors come from ``vectors_path``, or are drawn from ``seed`` for series of ``length``
-    points, by default the collection's commonest length.
+    points, by default the collection's commonest length. Searches at ``threshold`` or above can look
+    their candidates up, while looser ones scan all the signatures.
     """
     grid = Grid(sketch_size, grid_dim, cell_width)
     series = SERIES.read(spark, series_path)
-    return GridIndex.new(spark, index_path, choose_encoder(series, grid, vectors_path, length, seed)).append(series)
+    encoder = choose_encoder(series, grid, vectors_path, length, seed)
+    return GridIndex.new(spark, index_path, encoder, threshold).append(series)
 
 
 def append_to_index(
@@ -122,10 +125,10 @@ def tune_index(
         for dim in TUNED_GRID_DIMS
         for width in TUNED_CELL_WIDTHS
     ]
-    rated = materialize(tuning.rate_parameters(queries, series, grids, TUNED_THRESHOLD_PERCENTS, k))
+    rated = materialize(tuning.rate_parameters(queries, series, grids, TUNED_THRESHOLD_PERCENTS, recall, k))
 
     setting = ["sketch_size", "grid_dim", "cell_width", "threshold_pct"]
-    best = rated.orderBy(F.least("recall", F.lit(recall)).desc(), "cost", F.desc("recall"), *setting).first()
+    best = rated.orderBy(F.asc_nulls_last("cost"), F.desc("recall"), *setting).first()
     if (best.recall or 0) < recall:
         log.warning("no setting reaches a recall of %s; the best has %s", recall, best.recall)
     is_chosen = F.array(*setting) == F.lit([float(best[name]) for name in setting])
@@ -143,17 +146,16 @@ def tune_index(
 def choose_encoder(
     series: DataFrame, grid: Grid, vectors_path: str | None, length: int | None = None, seed: int = DEFAULT_SEED
 ) -> Encoder:
-    """Load the given vectors, or check the collection's length and draw vectors for it."""
+    """Load the given vectors, or draw vectors for the given length, or else for the collection's commonest."""
     spark = series.sparkSession
     if vectors_path:
         return Encoder.from_table(VECTORS.read(spark, vectors_path), grid.sketch_size, grid.grid_dim, grid.cell_width)
-    standard = profiles.standard_length(series)
-    if length and standard and length != standard:
-        log.warning("most series have %d points, but those with %d will be indexed", standard, length)
-    return Encoder.draw(spark, replace(grid, length=length or standard or SERIES_LENGTH), seed)
+    return Encoder.draw(spark, replace(grid, length=length or profiles.standard_length(series) or SERIES_LENGTH), seed)
 
 
-def _index_of_sketches(sketches: DataFrame, path: str, encoder: Encoder, *writes: Write, **properties) -> GridIndex:
-    index = GridIndex.new(sketches.sparkSession, path, encoder)
+def _index_of_sketches(
+    sketches: DataFrame, path: str, encoder: Encoder, *writes: Write, threshold: float = DEFAULT_THRESHOLD
+) -> GridIndex:
+    index = GridIndex.new(sketches.sparkSession, path, encoder, threshold)
     members = sketches.withColumn("signature", encoder.grid.signature())
-    return index.commit(*index.member_writes(members), *writes, **properties)
+    return index.commit(*index.member_writes(members), *writes)

@@ -19,14 +19,18 @@ DEFAULT_RETENTION_HOURS = 21 * 24
 
 
 def cluster_index(spark: SparkSession, index_path: str) -> GridIndex:
-    """Rewrite the postings in grid, cell and id order, so that a cell is found without reading them all."""
-    index = GridIndex.open(spark, index_path)
+    """Rewrite the postings in grid, cell and id order, and the bands in theirs, so that a lookup opens few files."""
+    return clustered(GridIndex.open(spark, index_path))
+
+
+def clustered(index: GridIndex) -> GridIndex:
     if index.is_clustered:
         return index
-    order = [*index.grid.cell_columns, "series_id"]
-    ordered = index.postings().repartitionByRange(*order).sortWithinPartitions(*order)
-    rewrite = Write("postings", ordered, replace=True, partition_by=["grid_id"])
-    return index.commit(rewrite, *index.store.compaction("postings"), clustered=True)
+    order = [*index.grid.dims, "series_id"]
+    postings = Write("postings", index.postings(), replace=True, partition_by=["grid_id"], sort_by=order)
+    bands = Write("bands", index.store.read("bands"), replace=True, sort_by=["bucket", "series_id"])
+    others = index.store.compaction("postings", "bands")
+    return index.commit(postings.laid_out(), bands.laid_out(), *others, clustered=True)
 
 
 def stored_positions(index: GridIndex) -> DataFrame:
@@ -99,6 +103,6 @@ def find_faults(index: GridIndex, series: DataFrame) -> DataFrame:
 
 
 def compact_output(spark: SparkSession, output_path: str) -> Store:
-    """Fold the many small parts that a stream leaves in its output folder into one per table."""
+    """Fold all the parts of an output folder into one per table, and forget the rows that were superseded."""
     store = Store.open(spark, output_path)
     return store.commit(*writes) if (writes := store.compaction()) else store

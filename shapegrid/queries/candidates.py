@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.operators import cells, votes
-from shapegrid.plans import searching
+from shapegrid.plans import maintenance, searching
 from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
 from shapegrid.sources.tables import PATTERNS, QUERIES
@@ -22,7 +22,7 @@ JOIN {sql.postings(sql.SERIES)} USING (grid_id, dim_1, dim_2)
 def cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings in the cells that the watched patterns fall in."""
     data = Inputs(spark, data_dir)
-    index = data.stored_index()
+    index = maintenance.clustered(data.stored_index())
     patterns = index.encoder.probes(data.load(PATTERNS).withColumnRenamed("pattern_id", "query_id"))
     mates = cells.cell_mates(patterns, index.postings(), index.grid).withColumnRenamed("query_id", "pattern_id")
     return mates.select("pattern_id", *index.grid.cell_columns, "series_id")
@@ -47,13 +47,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes.candidate_pairs(data.probes(), data.members(), data.grid)
 
 
-THRESHOLD_SWEEP_SQL = f"""
-WITH counts AS (
-    SELECT tenth / 10 AS threshold, (15 * tenth // 10)::INT AS cutoff, count(votes) AS candidates
-    FROM range(1, 10) t(tenth) LEFT JOIN {sql.ALL_VOTES} ON votes > 15 * tenth // 10 GROUP BY tenth
-)
-SELECT * FROM counts QUALIFY lag(candidates, 1, 1) OVER (ORDER BY threshold) > 0
-"""
+THRESHOLD_SWEEP_SQL = sql.sweep(sql.SERIES)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.functions.grid import Grid
+from shapegrid.functions.points import SERIES_LENGTH
 from shapegrid.index import GridIndex
-from shapegrid.operators import cells, changes, validation
-from shapegrid.operators.sketching import to_postings
+from shapegrid.operators import cells, changes, profiles, validation
+from shapegrid.operators.sketching import random_vectors, to_postings
 from shapegrid.plans import indexing, loading, maintenance
 from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
@@ -19,7 +20,8 @@ PROJECTION_MATRIX_SQL = f"SELECT * FROM {sql.drawn_vectors(f'coalesce({sql.STAND
 
 def projection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random vectors that a first run draws, after finding the collection's series length."""
-    return indexing.choose_encoder(SERIES.load(spark, data_dir), Grid(), None).to_table(spark)
+    length = profiles.commonest_length(SERIES.load(spark, data_dir)).fillna(SERIES_LENGTH)
+    return random_vectors(length, Grid.sketch_size)
 
 
 SKETCH_TABLE_SQL = f"SELECT series_id, sketch FROM {sql.SERIES}"

@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.functions.grid import Grid
-from shapegrid.plans.relational import load_database, search_database
+from shapegrid.plans.relational import append_to_database, load_database, search_database, sweep_database
 from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
 from shapegrid.sources.relational import TABLE_COLUMNS, GridTable
 from shapegrid.sources.store import Store
-from shapegrid.sources.tables import QUERIES, SERIES, VECTORS
+from shapegrid.sources.tables import ARRIVALS, QUERIES, SERIES, VECTORS
 
 SETTINGS_PREFIX = "spark.shapegrid.jdbc."
 
@@ -41,6 +41,18 @@ def jdbc_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_database(spark, *paths, user=database.user, password=database.password).read("matches")
 
 
+JDBC_THRESHOLD_SWEEP_SQL = sql.sweep(sql.GROWN)
+
+
+def jdbc_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of candidate pairs at each threshold, in a grid table that a later run added the new series to."""
+    data, database = Inputs(spark, data_dir), _new_grid_table(spark)
+    index_path = _load(data, database, create_index=True).path
+    access = {"user": database.user, "password": database.password}
+    append_to_database(spark, data.path(ARRIVALS), index_path, **access)
+    return sweep_database(spark, index_path, data.path(QUERIES), **access)
+
+
 def _load(data: Inputs, database: GridTable, create_index: bool) -> Store:
     paths, vectors = (data.path(SERIES), data.scratch("index")), data.path(VECTORS)
     return load_database(data.spark, *paths, vectors_path=vectors, create_index=create_index, **vars(database))

@@ -10,12 +10,12 @@ from shapegrid.functions.text import parse_result
 from shapegrid.operators.grid_search import MATCH_COLUMNS
 from shapegrid.operators.joins import lookup
 from shapegrid.operators.ranking import list_by
-from shapegrid.plans import indexing, searching
+from shapegrid.plans import collection, indexing, maintenance, searching
 from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
 from shapegrid.sources.manifest import export_datasets
 from shapegrid.sources.store import Store
-from shapegrid.sources.tables import ARRIVALS, MANIFEST_LINES, QUERIES, SERIES, VECTORS
+from shapegrid.sources.tables import ARRIVALS, MANIFEST_LINES, PATTERNS, QUERIES, SERIES, VECTORS
 
 SIMILARITY_SEARCH_SQL = f"SELECT * FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.SERIES))}"
 
@@ -25,6 +25,26 @@ def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search_stored_index(Inputs(spark, data_dir)).read("matches")
 
 
+_PATTERNS = sql.sketched(sql.shapes("(SELECT pattern_id AS query_id, radius, points FROM watch_patterns)", "query_id"))
+SELECTIVE_INDEX_SEARCH_SQL = f"""
+WITH pairs AS (
+    SELECT query_id, series_id, {sql.votes()} AS votes, {sql.DISTANCE} AS distance
+    FROM {_PATTERNS} q, {sql.SERIES} s WHERE votes > 9
+)
+SELECT * RENAME (query_id AS pattern_id) FROM {sql.ranked("pairs")}
+"""
+
+
+def selective_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series most like each watched pattern, reading only their parts of an ordered index and collection."""
+    data = Inputs(spark, data_dir)
+    series_path = collection.store_collection(spark, data.path(SERIES), data.scratch("collection")).path
+    built = indexing.build_index(spark, series_path, data.scratch("index"), vectors_path=data.path(VECTORS))
+    paths = maintenance.clustered(built).store.path, series_path, data.path(PATTERNS), data.scratch("result")
+    matches = searching.search_patterns(spark, *paths).read("matches")
+    return matches.select(F.col("query_id").alias("pattern_id"), "series_id", "votes", "distance", "rank")
+
+
 BUILD_AND_SEARCH_SQL = f"WITH projection_vectors AS {sql.drawn_vectors()} {SIMILARITY_SEARCH_SQL}"
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shapegrid.operators import correlation, sensors, subsequences
+from shapegrid.plans import histories
 from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
-from shapegrid.sources.tables import PATTERNS
+from shapegrid.sources.tables import PATTERNS, READINGS, VECTORS
 
 SUBSEQUENCE_SEARCH_SQL = f"""
 WITH w AS MATERIALIZED {sql.windows(1)}
@@ -27,6 +28,27 @@ def subsequence_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return subsequences.find_patterns(data.minutes(), data.load(PATTERNS))
 
 
+SENSOR_HISTORY_SEARCH_SQL = f"""
+WITH w AS MATERIALIZED (
+    SELECT * REPLACE (list_transform(sketch, lambda v: round(v, 6)) AS sketch) FROM {sql.sketched(sql.windows(64))}
+),
+latest AS (SELECT * FROM w QUALIFY start = max(start) OVER (PARTITION BY sensor_id))
+SELECT q.sensor_id, q.window_start AS query_start, s.sensor_id AS match_sensor_id, s.window_start AS match_start,
+       {sql.DISTANCE} AS distance,
+       row_number() OVER (PARTITION BY q.sensor_id ORDER BY distance, s.sensor_id, s.start)::INT AS rank
+FROM latest q, w s WHERE {sql.votes("16")} > 9 AND (q.sensor_id <> s.sensor_id OR q.start - s.start >= 256)
+QUALIFY rank <= 10
+"""
+
+
+def sensor_history_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when else each sensor's latest behaviour occurred, through an index of all their histories."""
+    data = Inputs(spark, data_dir)
+    paths = data.scratch("windows"), data.scratch("index")
+    histories.index_histories(spark, data.path(READINGS), *paths, vectors_path=data.path(VECTORS))
+    return histories.search_histories(spark, *paths, data.scratch("result")).read("matches")
+
+
 WINDOW_CORRELATED_SENSORS_SQL = f"""
 WITH w AS MATERIALIZED {sql.windows(256)}
 SELECT window_start, q.sensor_id AS sensor_a, s.sensor_id AS sensor_b, {sql.CORRELATION} AS correlation

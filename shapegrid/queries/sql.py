@@ -78,6 +78,19 @@ def candidates(queries: str, series: str, condition: str = "true") -> str:
     )"""
 
 
+def sweep(series: str) -> str:
+    """The candidates of all queries at each tenth, up to the first that has none."""
+    return f"""(
+        SELECT * FROM (
+            SELECT tenth / 10 AS threshold, (15 * tenth // 10)::INT AS cutoff, count(votes) AS candidates
+            FROM range(1, 10) t(tenth)
+            LEFT JOIN (SELECT {votes()} AS votes FROM {QUERIES} q, {series} s) ON votes > 15 * tenth // 10
+            GROUP BY tenth
+        )
+        QUALIFY lag(candidates, 1, 1) OVER (ORDER BY threshold) > 0
+    )"""
+
+
 def minutes(condition: str = "true") -> str:
     return f"""(
         SELECT sensor_id, floor(epoch_us(read_at) / 60000000)::BIGINT AS minute,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from shapegrid.queries.searching import SIMILARITY_SEARCH_SQL
 from shapegrid.sources.store import Store
 from shapegrid.sources.tables import ARRIVALS, CHANGES, PATTERNS, QUERIES, READINGS, SERIES, VECTORS
 from shapegrid.streaming import indexing, monitoring, searching, sensors
+from shapegrid.streaming.replay import Replay
+
+REPLAYED_PERIODS = 3
 
 STREAM_INDEX_APPEND_SQL = f"SELECT series_id, grid_id, dim_1, dim_2 FROM {sql.postings(sql.APPENDED)}"
 
@@ -52,18 +56,23 @@ def stream_query_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers from an index that another stream keeps appending to, each with the version that gave it.
 
-    As in a service that starts up, queries are let in once the appending stream has worked off its
-    backlog. That stream then stays live beside them.
+    Both tables are replayed in time order while the two streams run. In each period the new series arrive
+    first and then the queries, so later queries see later versions.
     """
     data = Inputs(spark, data_dir)
-    index_path, feed = data.stored_index().store.path, data.path(ARRIVALS)
-    appending = indexing.append_arrivals(spark, feed, index_path, every_seconds=0.1)
-    try:
-        appending.processAllAvailable()
-        paths = data.path(QUERIES), index_path, data.path(SERIES)
-        return _run(data, searching.answer_queries, *paths, arrivals_path=feed).read("matches")
-    finally:
-        appending.stop()
+    index_path, result_path = data.stored_index().store.path, data.scratch("answers")
+    arrivals = Replay.of(data.load(ARRIVALS), "recorded_at", REPLAYED_PERIODS, data.scratch("arrivals"))
+    queries = Replay.of(data.queries, "submitted_at", REPLAYED_PERIODS, data.scratch("queries"))
+    paths = queries.feed_path, index_path, data.path(SERIES), result_path
+    with ExitStack() as running:
+        appending = indexing.append_arrivals(spark, arrivals.feed_path, index_path, every_seconds=0.1)
+        running.callback(appending.stop)
+        answering = searching.answer_queries(spark, *paths, arrivals_path=arrivals.feed_path, every_seconds=0.1)
+        running.callback(answering.stop)
+        for period in range(REPLAYED_PERIODS):
+            for feed, stream in ((arrivals, appending), (queries, answering)):
+                feed.deliver(period, stream)
+    return Store.open(spark, result_path).read("matches")
 
 
 STREAM_STANDING_TOPK_SQL = f"SELECT * FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.ARRIVALS))}"
@@ -151,8 +160,8 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(data, monitoring.monitor_feed, data.path(ARRIVALS)).read("counts")
 
 
-def _run(data: Inputs, job: Callable[..., StreamingQuery], *input_paths: str, **options: str) -> Store:
+def _run(data: Inputs, job: Callable[..., StreamingQuery], *input_paths: str) -> Store:
     """Run a job until it has caught up, and open the folder that it wrote."""
     output_path = data.scratch(job.__name__)
-    job(data.spark, *input_paths, output_path, **options).awaitTermination()
+    job(data.spark, *input_paths, output_path).awaitTermination()
     return Store.open(data.spark, output_path)

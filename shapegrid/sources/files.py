@@ -47,6 +47,12 @@ class Files:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new, unused name."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be moved to {target}")
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")

@@ -36,10 +36,12 @@ def write_walks(
 ) -> str:
     """Write a walk for each ``series_id`` into dataset folders, and return the manifest that lists them.
 
-    A rerun keeps every folder that is complete. An unfinished one is left aside and written anew.
+    A rerun with the same ids keeps every folder that is complete. An unfinished one is left aside and
+    written anew. Other ids get folders and a manifest of their own.
     """
-    files, files_each = Files(ids.sparkSession, path), ids.count() // (folders * WALKS_PER_FILE) + 1
-    recipe = f"walks-seed{seed}-length{length}"
+    count, digest = ids.agg(F.count("*"), F.bit_xor(F.xxhash64("series_id"))).first()
+    files, files_each = Files(ids.sparkSession, path), count // (folders * WALKS_PER_FILE) + 1
+    recipe = f"walks{count}-ids{(digest or 0) % 2**32:08x}-seed{seed}-length{length}"
 
     def complete_folder(number: int) -> str:
         dataset = f"{recipe}-{number + 1}of{folders}"

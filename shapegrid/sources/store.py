@@ -22,18 +22,33 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shapegrid.runtime import run_together
 from shapegrid.sources.files import WRITE_OPTIONS, Files, literal_path
 
+PARTS_PER_FOLD = 8
+
+# A page is the least that a lookup in a sorted table reads.
+ROWS_PER_PAGE = 1024
+SERIES_PER_PAGE = 128
+
+# Lets a long list of ids skip the row groups of a collection; the filter takes about 1% of one.
+ID_FILTER_OPTIONS = {
+    "parquet.bloom.filter.enabled#series_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.fpp#series_id": "0.000001",
+}
+
 
 @dataclass(frozen=True)
 class Write:
     """Rows for one table of a store.
 
-    They are appended, unless ``replace`` makes them the whole table. ``supersedes`` holds key
-    columns: earlier rows with those keys are no longer read.
+    They are appended, unless ``replace`` makes them the whole table, or they take the place of the
+    parts written ``after`` some version. ``supersedes`` holds key columns: earlier rows with those keys
+    are no longer read. ``sort_by`` orders each file, in small pages, so that filters can skip most of it.
     """
 
     table: str
@@ -41,7 +56,15 @@ class Write:
     replace: bool = False
     supersedes: DataFrame | None = None
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     format: str = "parquet"
+    after: int | None = None
+
+    def laid_out(self) -> Write:
+        """The same rows in evenly sized files, which hold separate ranges if they are sorted."""
+        if self.sort_by:
+            return replace(self, rows=self.rows.repartitionByRange(*self.partition_by, *self.sort_by))
+        return replace(self, rows=self.rows.hint("rebalance", *self.partition_by))
 
 
 @dataclass(frozen=True)
@@ -90,7 +113,7 @@ class Store:
         version = self.version + 1
         part = f"version={version}/attempt={uuid.uuid4().hex}"
         revisions = [write for write in writes if write.supersedes is not None and write.table in self]
-        writes += tuple(Write(_superseded(write.table), write.supersedes) for write in revisions)
+        writes += tuple(Write(_superseded(write.table), write.supersedes, after=write.after) for write in revisions)
         run_together(self.spark, *(partial(self._save, write, part) for write in writes))
 
         tables = dict(self.tables)
@@ -98,11 +121,13 @@ class Store:
             if write.replace:
                 tables.pop(write.table, None)
                 tables.pop(_superseded(write.table), None)
+            parts = tables.get(write.table, {}).get("parts", [])
             tables[write.table] = {
                 "format": write.format,
                 "schema": write.rows.schema.jsonValue(),
                 "partition_by": list(write.partition_by),
-                "parts": [*tables.get(write.table, {}).get("parts", []), part],
+                "sort_by": list(write.sort_by),
+                "parts": [*(kept for kept in parts if write.after is None or _version_of(kept) <= write.after), part],
             }
         content = {"tables": tables, "properties": {**self.properties, **properties}}
         Files(self.spark, self.path).publish_text(_version_file(self.path, version), json.dumps(content))
@@ -119,20 +144,60 @@ class Store:
     def compaction(self, *skipped: str) -> list[Write]:
         """Writes that fold each table of several parts into one, leaving out superseded rows."""
         return [
-            Write(
-                name,
-                self.read(name).hint("rebalance", *entry["partition_by"]),
-                replace=True,
-                partition_by=entry["partition_by"],
-                format=entry["format"],
-            )
-            for name, entry in self.tables.items()
-            if len(entry["parts"]) > 1 and name not in skipped and not name.endswith(_superseded(""))
+            self._rewrite(name, self.read(name), replace=True)
+            for name, entry in self._data_tables().items()
+            if len(entry["parts"]) > 1 and name not in skipped
         ]
 
+    def fold_recent(self) -> Store:
+        """If it is time, commit a version that folds each table's latest parts into one.
+
+        Every 8th version folds the parts since the last such, every 64th those since the last of its kind,
+        and so on. A table thus keeps a logarithmic number of parts, and each row is rewritten only that often.
+        Its first part, which may be a whole collection, is left alone.
+        """
+        span = 1
+        while (self.version + 1) % (span * PARTS_PER_FOLD) == 0:
+            span *= PARTS_PER_FOLD
+        writes = []
+        for name, entry in self._data_tables().items():
+            first, *later = map(_version_of, entry["parts"])
+            after = max(first, self.version + 1 - span)
+            if sum(version > after for version in later) > 1:
+                keys = self._read_after(_superseded(name), after).distinct() if _superseded(name) in self else None
+                writes.append(self._rewrite(name, self._read_after(name, after), supersedes=keys, after=after))
+        return self.commit(*writes) if writes else self
+
+    def set_aside_unlisted(self, table: str) -> None:
+        """Move the parts of a table that earlier runs wrote and this version does not list to ``_earlier``.
+
+        Tools that know nothing of versions then find only the current rows in the table's folder.
+        """
+        files, listed = Files(self.spark, self.path), self.tables.get(table, {}).get("parts", [])
+        for folder in files.glob(f"{literal_path(self.path)}/{table}/version=*/attempt=*"):
+            part = "/".join(folder.split("/")[-2:])
+            if part not in listed and _version_of(part) <= self.version:
+                files.move(folder, f"{self.path}/_earlier/{table}/{part}")
+
+    def _data_tables(self) -> dict[str, dict[str, Any]]:
+        return {name: entry for name, entry in self.tables.items() if not name.endswith(_superseded(""))}
+
+    def _read_after(self, table: str, version: int) -> DataFrame:
+        return self.read(table, "version").where(F.col("version") > version).drop("version")
+
+    def _rewrite(self, table: str, rows: DataFrame, **mode: Any) -> Write:
+        entry = self.tables[table]
+        layout = {name: entry[name] for name in ("partition_by", "sort_by", "format") if name in entry}
+        return Write(table, rows, **layout, **mode).laid_out()
+
     def _save(self, write: Write, part: str) -> None:
+        rows, options = write.rows, dict(WRITE_OPTIONS)
+        if write.sort_by:
+            rows, has_points = rows.sortWithinPartitions(*write.partition_by, *write.sort_by), "points" in rows.columns
+            options["parquet.page.row.count.limit"] = SERIES_PER_PAGE if has_points else ROWS_PER_PAGE
+            options.update(ID_FILTER_OPTIONS if has_points and "series_id" in write.sort_by else {})
         folder = f"{self.path}/{write.table}/{part}"
-        write.rows.write.save(folder, write.format, partitionBy=list(write.partition_by), **WRITE_OPTIONS)
+        rows.write.save(folder, write.format, partitionBy=list(write.partition_by), **options)
 
 
 def publish(spark: SparkSession, path: str, tables: dict[str, DataFrame], **properties: Any) -> Store:
@@ -145,6 +210,10 @@ def _superseded(table: str) -> str:
     return f"{table}.superseded"
 
 
+def _version_of(part: str) -> int:
+    return int(part.removeprefix("version=").partition("/")[0])
+
+
 def _with_folder_columns(schema: StructType) -> StructType:
     return StructType(list(schema.fields)).add("version", "integer").add("attempt", "string")
 

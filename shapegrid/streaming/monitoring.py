@@ -46,7 +46,8 @@ def monitor_feed(
             so_far, keys = (rows.withColumn("key", F.struct(*GROUP)) for rows in (store.read("counts"), touched))
             summands = summands.unionByName(with_keys_of(so_far, keys, "key").drop("key"))
         counts = summands.fillna(0).groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in COUNTS))
-        store.commit(Write("counts", counts, supersedes=touched), Write("seen", fresh.select("series_id")))
+        seen = Write("seen", fresh.select("series_id"), sort_by=["series_id"])
+        store.commit(Write("counts", counts, supersedes=touched), seen)
 
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("recorded_at") / 3600) * 3600)
     deliveries = ARRIVALS.stream(spark, feed_path).select(

@@ -3,7 +3,8 @@
 Rows may come arbitrarily late and must still count, so no watermark could ever release state.
 History is therefore kept in the tables of a versioned folder rather than in executor memory. Each
 micro-batch publishes its output and its batch number in one commit, and a batch that Spark replays
-after a stop is recognised and skipped.
+after a stop is recognised and skipped. Between batches the latest parts are folded together, so the
+number of folders that a batch opens grows only with the logarithm of the stream's age.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def start(
         progress = f"last_batch_of_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         store = Store.open(spark, path)
         if store.properties.get(progress, -1) < batch_no:
+            store = store.fold_recent()
             handle(batch, replace(store, properties={**store.properties, progress: batch_no}))
 
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{path}/_streams/{name}")

@@ -13,14 +13,15 @@ from shapegrid.functions.blocks import Block
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
 from shapegrid.functions.points import SERIES_LENGTH, points_status
 from shapegrid.index import GridIndex
+from shapegrid.operators.candidates import Pairing
 from shapegrid.operators.exact_search import ExactSearch
-from shapegrid.operators.grid_search import MATCH_COLUMNS, GridSearch, Pairing
+from shapegrid.operators.grid_search import MATCH_COLUMNS, GridSearch
 from shapegrid.operators.joins import with_keys_of
 from shapegrid.operators.ranking import DEFAULT_K, top_matches
 from shapegrid.operators.sketching import Encoder
 from shapegrid.operators.subsequences import pattern_queries
 from shapegrid.operators.validation import accepted
-from shapegrid.plans.searching import read_collection
+from shapegrid.plans.searching import read_collection, report_missing_points
 from shapegrid.runtime import materialize
 from shapegrid.sources.store import Store, Write
 from shapegrid.sources.tables import ARRIVALS, PATTERNS, QUERIES, VECTORS
@@ -51,15 +52,15 @@ def answer_queries(
         if arrivals_path:
             collection = collection.unionByName(ARRIVALS.so_far(spark, arrivals_path))
         fresh = runner.first_deliveries(batch, store, "query_id")
-        matches = index.search(collection).nearest(
-            index.encoder.probes(fresh), index.threshold if threshold is None else threshold, k
-        )
+        queries = materialize(index.encoder.probes(fresh))
+        found = index.search(collection).candidates(queries, index.threshold if threshold is None else threshold, k)
         version = F.lit(index.version).alias("index_version")
         judged = fresh.withColumn("reason", points_status(index.grid.length))
         store.commit(
-            Write("matches", matches.select(*MATCH_COLUMNS, version)),
+            Write("matches", found.nearest(k).select(*MATCH_COLUMNS, version)),
             Write("quarantine", judged.where(F.col("reason") != "ok")),
-            Write("seen", fresh.select("query_id", version)),
+            Write("seen", fresh.select("query_id", version), sort_by=["query_id"]),
+            *report_missing_points(found, result_path),
         )
 
     return runner.start(QUERIES.stream(spark, feed_path), result_path, feed_path, answer, every_seconds)
@@ -161,7 +162,8 @@ def match_streams(
         stored = with_history(series, store, "series", queries).withColumn("period", period)
         pairing = Pairing(scope=("period",), admit=is_new_and_near, carry=("time", "is_new"))
         matches = GridSearch(stored, stored, encoder.grid).all_candidates(asked, threshold, pairing)
-        store.commit(Write("matches", matches), Write("queries", queries), Write("series", series))
+        history = Write("queries", queries, sort_by=["time"]), Write("series", series, sort_by=["time"])
+        store.commit(Write("matches", matches), *history)
 
     query_feed = QUERIES.stream(spark, query_feed_path).withColumn("time", F.unix_micros("submitted_at"))
     series_feed = ARRIVALS.stream(spark, series_feed_path).withColumn("time", F.unix_micros("recorded_at"))

@@ -78,7 +78,8 @@ def alert_on_breaks(
         spans = correlation.consecutive_windows(windows, length)
         flagged = spans.join(changed.withColumn("changed", F.lit(True)), WINDOW_KEY, "left").fillna({"changed": False})
         alerts = correlation.correlation_breaks(flagged, together, apart, length)
-        store.commit(Write("alerts", alerts, supersedes=stale), Write("windows", revised, supersedes=touched), *writes)
+        history = Write("windows", revised, supersedes=touched, sort_by=["start"])
+        store.commit(Write("alerts", alerts, supersedes=stale), history, *writes)
 
     return runner.start(READINGS.stream(spark, feed_path), alerts_path, feed_path, update, every_seconds)
 
@@ -95,13 +96,13 @@ def _revise_windows(
     starts = F.explode(sensors.covering_starts(F.col("minute"), step, length))
     touched = materialize(earliest.select("sensor_id", starts.alias("start")).distinct())
     if "readings" in store:
-        # The time range reaches the scan, which skips the files of other times.
-        bounds = touched.agg(F.min("start"), F.max("start") + length).first()
-        first, last = (sensors.instant_of(F.lit(bound).cast("bigint")) for bound in bounds)
-        earlier = store.read("readings").where(F.col("read_at").between(first, last))
+        # History is ordered by an integer minute, since Parquet cannot skip by Spark's default kind of timestamp.
+        first, last = touched.agg(F.min("start"), F.max("start") + length).first()
+        earlier = store.read("readings").where(F.col("minute").between(first, last)).drop("minute")
         readings = arrived.unionByName(with_keys_of(earlier, touched.select("sensor_id").distinct(), "sensor_id"))
     windows = sensors.shaped_windows(sensors.minute_values(readings), step, length)
-    writes = [Write("readings", arrived), Write("quarantine", judged.where(F.col("reason") != "ok"))]
+    history = Write("readings", arrived.withColumn("minute", minute), sort_by=["minute", "reading_id"])
+    writes = [history, Write("quarantine", judged.where(F.col("reason") != "ok"))]
     return touched, with_keys_of(windows, touched, *WINDOW_KEY), writes
 
 

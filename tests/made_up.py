@@ -31,6 +31,10 @@ def changes_table(rows: list[tuple]) -> pa.Table:
     return table(rows, change_id=_ID, series_id=_ID, op=_TEXT, changed_at=_TIME, points=_POINTS)
 
 
+def patterns_table(rows: list[tuple]) -> pa.Table:
+    return table(rows, pattern_id=_ID, radius=pa.float64(), points=_POINTS)
+
+
 def readings_table(rows: list[tuple]) -> pa.Table:
     return table(rows, reading_id=_ID, sensor_id=_ID, read_at=_TIME, received_at=_TIME, reading=pa.float32())
 
@@ -95,6 +99,11 @@ def odd_tables() -> dict[str, pa.Table]:
     }
 
 
+def in_double_precision(name: str) -> pa.Table:
+    rows = odd_tables()[name]
+    return rows.drop_columns("points").append_column("points", rows["points"].cast(pa.list_(pa.float64())))
+
+
 def _collection() -> pa.Table:
     """A third of the ids are copies of one walk, and one id has a quarter of the rows."""
     flat_head = np.concatenate([np.zeros(224), walk(904, 32)])
@@ -183,8 +192,7 @@ def _patterns() -> pa.Table:
     signal = walk(500, 1500)
     watched = [(0.0, walk(0)), (1.0, walk(3)), (2.0, signal[300:556]), (9.0, signal[900:1156]), (-1.0, walk(0))]
     watched += [(None, walk(1)), (np.nan, walk(1)), (np.inf, walk(1)), (1.0, None), (1.0, walk(1, 128))]
-    rows = [(number, *pattern) for number, pattern in enumerate(watched)]
-    return table(rows, pattern_id=_ID, radius=pa.float64(), points=_POINTS)
+    return patterns_table([(number, *pattern) for number, pattern in enumerate(watched)])
 
 
 def _lines() -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -12,9 +13,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from shapegrid.operators import exact_search, joins, partitioning, subsequences, tiles, tuning
+from shapegrid.operators import exact_search, joins, lookups, partitioning, subsequences, tiles
 from shapegrid.sources.files import Files
 
 # Distances are rounded to six decimals, so two right answers agree far more closely than one step.
@@ -30,10 +33,9 @@ def tighten_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(tiles, "TILE_ROWS", 24)
     patch.setattr(tiles, "FULL_TILES_PER_TASK", 500)
     patch.setattr(exact_search, "MAX_SCAN_QUERIES", 0)
-    patch.setattr(exact_search, "CALIBRATION_QUERIES", 200)
+    patch.setattr(lookups, "MAX_LOOKUP_KEYS", 0)
     patch.setattr(partitioning, "MIN_REGION_ROWS", 12)
     patch.setattr(partitioning, "MAX_REGION_ROWS", 24)
-    patch.setattr(tuning, "SAMPLED_PAIRS", 5000)
     patch.setattr(subsequences, "WINDOWS_PER_STRETCH", 200)
     patch.setattr(subsequences, "STRETCHES_PER_TILE", 2)
 
@@ -87,6 +89,37 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def rows_scanned() -> Iterator[Callable[[str], int]]:
+    """Tells how many rows the enclosed checkpoints got from the files of a table, named by the end of its path."""
+    counts, checkpoint = Counter(), ClassicDataFrame.checkpoint
+
+    def measured(rows: DataFrame) -> DataFrame:
+        result = checkpoint(rows)
+        for scan in plan_steps(rows, "FileSourceScanExec"):
+            table = scan.relation().location().rootPaths().head().toString().split("/version=")[0]
+            counts[table] += scan.metrics().apply("numOutputRows").value()
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", measured)
+        yield lambda ending: sum(count for table, count in counts.items() if table.endswith(ending))
+
+
+def plan_steps(rows: DataFrame, wanted: str) -> Iterator[JavaObject]:
+    """The steps of one class in the plan that ``rows`` last ran with."""
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if (kind := step.getClass().getSimpleName()) == wanted:
+            yield step
+        elif kind == "AdaptiveSparkPlanExec":
+            waiting.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(step.plan())
+        waiting += map(step.children().apply, range(step.children().size()))
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect(config={"threads": 2, "memory_limit": "3GB", "temp_directory": ""}) as connection:
         for table in Path(data_dir).glob("*.parquet"):

@@ -7,8 +7,11 @@ import ast
 import numpy as np
 import pytest
 
+from shapegrid.functions.grid import Grid
 from shapegrid.operators import neighbourhoods
+from shapegrid.operators.sketching import Encoder
 from shapegrid.queries import collection, distances, grouping, prediction, searching, sql, streams, tuning
+from shapegrid.sources.random_walks import random_walks
 from tests import brute_force, made_up
 from tests.brute_force import query_shapes
 from tests.support import Results, assert_same_rows, run_sql
@@ -44,6 +47,11 @@ def odd(spark, odd_dir):
     return Results(spark, odd_dir, ANALYSES, as_if_huge=True)
 
 
+@pytest.fixture(scope="module")
+def larger(spark, larger_sample_dir):
+    return Results(spark, larger_sample_dir, [tuning.search_volume_estimate, grouping.shape_centroids])
+
+
 @pytest.fixture(params=["sample", "odd"])
 def results(request):
     return request.getfixturevalue(request.param)
@@ -100,13 +108,13 @@ def test_representative_series(results, data_dir):
 def test_target_recall_search(results, data_dir):
     (query_ids, asked), (ids, stored) = query_shapes(data_dir), brute_force.shapes(data_dir)
     found = results.rows(distances.target_recall_search)
-    assert share_beyond_true_neighbours(found, query_ids, ids, brute_force.distances(asked, stored), 10) <= 0.1
+    assert share_beyond_true_neighbours(found, query_ids, ids, brute_force.distances(asked, stored), 10) == 0
 
 
-def test_knn_graph_keeps_its_recall_beyond_the_calibration_sample(results, data_dir):
+def test_knn_graph(results, data_dir):
     ids, z = brute_force.shapes(data_dir)
     truth = brute_force.distances(z, z) + np.diag(np.full(len(z), np.inf))
-    assert share_beyond_true_neighbours(results.rows(distances.knn_graph), ids, ids, truth, 5) <= 0.1
+    assert share_beyond_true_neighbours(results.rows(distances.knn_graph), ids, ids, truth, 5) == 0
 
 
 def test_nearest_distance_quantiles(results, data_dir):
@@ -115,18 +123,34 @@ def test_nearest_distance_quantiles(results, data_dir):
     found = sorted(results.rows(distances.nearest_distance_quantiles))
     assert [row.pct for row in found] == [10, 25, 50, 75, 90]
     for pct, distance in found:
-        assert 100 * np.mean(nearest < distance - 1e-5) <= pct + 2
-        assert 100 * np.mean(nearest <= distance + 1e-5) >= pct - 2
+        assert 100 * np.mean(nearest < distance - 1e-5) <= pct + 0.01
+        assert 100 * np.mean(nearest <= distance + 1e-5) >= pct - 0.01
+
+
+def test_distance_quantiles_rest_on_every_series_of_a_large_collection(spark):
+    series = random_walks(spark.range(20_000).toDF("series_id"), length=8).checkpoint()
+    z = brute_force.normalized(np.array(series.toArrow()["points"].to_pylist()))
+    closeness = np.concatenate([np.partition(some @ z.T, -2)[:, -2] for some in np.split(z, 100)])
+    nearest = np.sqrt(np.maximum(16 - 2 * closeness, 0))
+    for pct, distance in neighbourhoods.nearest_distance_quantiles(series).collect():
+        assert 100 * np.mean(nearest <= distance) == pytest.approx(pct, abs=0.03)
 
 
 def test_search_volume_estimate(results, data_dir):
-    found = sorted(results.rows(tuning.search_volume_estimate))
+    assert_volumes_are_close(sorted(results.rows(tuning.search_volume_estimate)), data_dir)
+
+
+def test_search_volume_estimate_over_millions_of_pairs(larger):
+    assert_volumes_are_close(sorted(larger.rows(tuning.search_volume_estimate)), larger.data_dir)
+
+
+def assert_volumes_are_close(found, data_dir):
     assert [row.cell_width for row in found] == [1, 2, 4, 8, 16]
     shapes = query_shapes(data_dir)[1], brute_force.shapes(data_dir)[1]
     for width, cells, pairs in found:
         asked, stored = (brute_force.cells(data_dir, z, width) for z in shapes)
         assert cells == sum(len(np.unique(stored[:, grid_id], axis=0)) for grid_id in range(15))
-        assert pairs == pytest.approx(np.count_nonzero(brute_force.votes(asked, stored)), rel=0.1)
+        assert pairs == pytest.approx(np.count_nonzero(brute_force.votes(asked, stored)), rel=0.03)
 
 
 def test_balanced_cell_edges(results, data_dir):
@@ -163,6 +187,13 @@ def test_shape_centroids(results, data_dir):
     assert (distance**2).sum() <= 2 * brute_force.best_k_means_cost(z, 16)
 
 
+def test_centroids_of_thousands_of_series_come_close_to_the_best(larger):
+    _, z = brute_force.shapes(larger.data_dir)
+    assert len(z) >= 5000
+    cost = sum(row.distance**2 for row in larger.rows(grouping.shape_centroids))
+    assert cost <= 1.2 * brute_force.best_k_means_cost(z, 16)
+
+
 def test_shape_classifier_is_about_as_good_as_the_nearest_neighbour(sample, sample_dir):
     (ids, z), labels = brute_force.shapes(sample_dir), brute_force.labels(sample_dir)
     found = sorted(sample.rows(prediction.shape_classifier))
@@ -180,16 +211,40 @@ def test_shape_classifier_gives_copies_one_class(odd, odd_dir):
     assert len({predicted[series_id] for series_id in range(24, 84)}) == 1
 
 
-def test_index_auto_tune_builds_the_cheapest_setting_that_reaches_the_recall(results):
-    settings = results.rows(tuning.index_auto_tune)
-    (chosen,) = (row for row in settings if row.chosen)
-    assert chosen.cost == min(row.cost for row in settings if row.recall >= 0.9)
-    assert chosen.recall >= 0.9
+def test_index_auto_tune_builds_the_cheapest_setting_that_reaches_the_recall(spark, results, data_dir):
+    vectors = Encoder.draw(spark, Grid(sketch_size=60)).vectors
+    points = brute_force.usable(data_dir, "query_series", "query_id")[1], brute_force.usable(data_dir)[1]
+    sketches = [(p - p.mean(axis=1, keepdims=True)) @ vectors.T / p.std(axis=1, keepdims=True) for p in points]
 
+    def true_price(setting):
+        asked, stored = ((np.trunc(v / setting.cell_width) - (v < 0))[:, : setting.sketch_size] for v in sketches)
+        same = (asked[:, None] == stored).reshape(-1, setting.sketch_size // setting.grid_dim, setting.grid_dim).all(2)
+        cutoff = same.shape[1] * setting.threshold_pct // 100
+        meetings = sum(band.all(axis=1).sum() for band in np.array_split(same, same.shape[1] - cutoff, axis=1))
+        candidates = (same.sum(axis=1) > cutoff).sum()
+        return meetings, candidates, (len(asked) + len(stored) + meetings) * setting.sketch_size + 256 * candidates
 
-def test_live_search_sees_the_appended_series(results, data_dir):
-    statement = f"SELECT *, 2 AS index_version FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.GROWN))}"
-    assert_same_rows(results.table(streams.stream_live_index_search), run_sql(statement, data_dir))
+    settings = results.rows(tuning.index_auto_tune)
+    (chosen,) = (row for row in settings if row.chosen)
+    prices = {row: true_price(row) for row in settings if row.recall >= 0.9}
+    assert (chosen.meetings, chosen.candidates, chosen.cost) == prices[chosen]
+    assert chosen.cost == min(cost for _, _, cost in prices.values())
+    assert all(row.meetings in (None, price[0]) and row.candidates in (None, price[1]) for row, price in prices.items())
+
+
+def test_live_search_answers_each_period_from_a_later_version(results, data_dir):
+    def with_period(rows: str, table: str, time: str) -> str:
+        return f"""(
+            SELECT r.*, coalesce((floor(epoch({time})) - first)::BIGINT * 3 // (last - first + 1)::BIGINT, 0) AS period
+            FROM {rows} r, (SELECT floor(epoch(min({time}))) AS first, floor(epoch(max({time}))) AS last FROM {table})
+        )"""
+
+    arrived = with_period(sql.APPENDED, "new_series", "recorded_at")
+    series = f"(SELECT *, 0 AS period FROM {sql.SERIES} UNION ALL SELECT * FROM {arrived})"
+    visible = sql.candidates(with_period(sql.QUERIES, "query_series", "submitted_at"), series, "s.period <= q.period")
+    found = results.table(streams.stream_live_index_search)
+    assert len(found["index_version"].unique()) > 1
+    assert_same_rows(found.drop_columns("index_version"), run_sql(f"SELECT * FROM {sql.ranked(visible)}", data_dir))
 
 
 def test_outliers_beyond_the_first_suspects_are_found(spark, sample_dir, tight_limits, monkeypatch):

@@ -16,5 +16,7 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("analysis", list(filter(stated_sql, analyses().values())))
-def test_returns_the_rows_of_its_sql(analysis, results):
-    assert_same_rows(results.table(analysis), run_sql(stated_sql(analysis), results.data_dir))
+def test_returns_the_rows_of_its_sql(analysis, results, empty_dir):
+    expected = run_sql(stated_sql(analysis), results.data_dir)
+    assert len(expected) > 0 or results.data_dir == empty_dir
+    assert_same_rows(results.table(analysis), expected)

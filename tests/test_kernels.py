@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shapegrid.functions.blocks import Block, Distances
+from shapegrid.functions.blocks import Block, Distances, lowest_per_row
 from shapegrid.functions.graphs import spanning_links
 from shapegrid.functions.grid import Grid
 from shapegrid.functions.regions import Regions, waves
-from shapegrid.functions.shapes import warped_distances
+from shapegrid.functions.warping import least_warped, warped_distances
 from shapegrid.operators.bands import Banding
 from tests import brute_force
 
@@ -96,3 +97,16 @@ def test_spanning_links_connect_what_the_matrix_connects(seed, density):
     assert len(a) < 55
     all_links = [(row_ids[row], col_ids[col]) for row, col in np.argwhere(linked) if row_ids[row] != col_ids[col]]
     assert brute_force.components(zip(a, b, strict=True)) == brute_force.components(all_links)
+
+
+@pytest.mark.parametrize("k", [1, 3, 500])
+def test_pruned_warping_keeps_the_best_of_a_crowd(k):
+    random = np.random.default_rng(k)
+    shapes = random.normal(size=(3, 96)).cumsum(axis=1)
+    points = shapes[np.arange(150) % 3] + random.normal(size=(150, 96)) * random.choice([0, 0.1, 0.5, 2], (150, 1))
+    asked, stored = Block({"points": points[:12]}), Block({"points": points, "series_id": -np.arange(150)})
+    candidates = random.random((12, 150)) < np.linspace(0, 1, 12)[:, None]
+    rows, cols = np.nonzero(candidates)
+    all_warped = warped_distances(asked.vectors[rows], stored.vectors[cols], 8)
+    expected = lowest_per_row(rows, cols, all_warped, stored["series_id"], k)
+    np.testing.assert_array_equal(least_warped(asked, stored, candidates, k, 8), expected)

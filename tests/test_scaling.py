@@ -15,11 +15,11 @@ from shapegrid.operators.exact_search import ExactSearch
 from shapegrid.operators.ranking import rankable_over_time
 from shapegrid.operators.tiles import tile
 from shapegrid.operators.votes import candidate_pairs
-from shapegrid.queries import candidates, searching
+from shapegrid.queries import candidates, distances, searching
 from shapegrid.queries.inputs import Inputs
 from shapegrid.runtime import scratch_path, shared_folder
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, plan_steps, run_sql
 
 
 def skewed(spark, count, key):
@@ -88,6 +88,24 @@ def test_searches_have_no_cross_join_and_limit_before_they_shuffle(spark, sample
         assert "row_number(), 10, Partial" in plan
 
 
+def test_an_exact_search_shuffles_the_points_of_repeated_ids_only(spark, sample_dir):
+    matches = distances.exact_knn_search(spark, sample_dir)
+    matches.collect()
+    shuffles = (step for step in plan_steps(matches, "ShuffleExchangeExec") if "ARRAY<FLOAT>" in step.schema().sql())
+    shuffled = sum(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles)
+    assert shuffled == Inputs(spark, sample_dir).series.groupBy("series_id").count().where("count > 1").count() > 0
+
+
+def test_a_first_search_takes_a_bounded_number_of_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "first search")
+    try:
+        searching.build_and_search(spark, sample_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("first search")) <= 33
+
+
 def test_votes_are_counted_without_shuffling_the_pairs(spark, sample_dir):
     data = Inputs(spark, sample_dir)
     above_join, _ = physical_plan(candidate_pairs(data.probes(), data.members(), data.grid)).split("Join", 1)

@@ -15,6 +15,7 @@ from shapegrid.plans import indexing, maintenance, relational, searching
 from shapegrid.queries import catalogue, sql
 from shapegrid.queries.indexing import BUILD_INDEX_SQL
 from shapegrid.queries.relational import in_memory_url
+from shapegrid.queries.searching import SIMILARITY_SEARCH_SQL
 from shapegrid.sources.relational import GridTable
 from shapegrid.sources.store import Store
 from shapegrid.sources.tables import ARRIVALS, CHANGES, QUERIES, SERIES, VECTORS
@@ -43,6 +44,10 @@ def test_a_rerun_replaces_the_result_and_reports_no_candidates(spark, paths, cap
     assert first.read("quarantine").select("query_id").distinct().count() == len(made_up.unusable_points())
     assert list(Path(first.folders("lines")[0]).glob("*.txt"))
 
+    second = searching.search_index(spark, *paths, k=1, as_text=True)
+    assert_same_rows(spark.read.text(f"{paths[-1]}/lines").select("value"), second.read("lines"))
+    assert list(Path(paths[-1], "_earlier/lines/version=1").rglob("*.txt"))
+
     searching.search_index(spark, *paths, threshold=1, as_text=True)
     latest = Store.open(spark, paths[-1])
     assert latest.read("matches").isEmpty() and latest.read("lines").isEmpty()
@@ -50,12 +55,55 @@ def test_a_rerun_replaces_the_result_and_reports_no_candidates(spark, paths, cap
     assert "has a candidate" in caplog.text
 
 
-def test_series_that_changed_since_indexing_drop_out(spark, paths, tmp_path):
+def test_series_that_changed_since_indexing_drop_out_and_are_reported(spark, paths, tmp_path, caplog):
     index_path, _, query_path, result_path = paths
     rows = made_up.series_table([(24, None, None, made_up.walk(0)), (25, None, None, made_up.walk(555))])
     series_path = made_up.write(tmp_path / "now.parquet", rows)
     result = searching.search_index(spark, index_path, series_path, query_path, result_path)
     assert {row.series_id for row in result.read("matches").collect()} == {24}
+    missing = [row.series_id for row in result.read("missing_points").collect()]
+    assert 25 in missing and 24 not in missing
+    assert f"lacks the points of {len(missing)} candidates" in caplog.text
+
+
+def test_an_index_of_floats_finds_the_same_values_stored_as_doubles(spark, odd_dir, paths, tmp_path):
+    index_path, _, query_path, result_path = paths
+    doubles = made_up.write(tmp_path / "doubles.parquet", made_up.in_double_precision("time_series"))
+    result = searching.search_index(spark, index_path, doubles, query_path, result_path)
+    assert_same_rows(result.read("matches"), run_sql(SIMILARITY_SEARCH_SQL, odd_dir))
+    assert "missing_points" not in result
+
+
+@pytest.mark.parametrize("options", [{}, {"datasets_per_commit": 1}])
+def test_a_cycle_that_fails_in_a_late_dataset_keeps_the_earlier_ones(spark, tmp_path, options):
+    def write_dataset(number: int) -> None:
+        made_up.write(tmp_path / f"{number}.parquet", made_up.series_table([(number, None, None, made_up.walk(0))]))
+
+    def write_query(number: int) -> None:
+        rows = made_up.odd_tables()["query_series"].slice(number, 1)
+        made_up.write(tmp_path / "queries" / f"{number}.parquet", rows)
+
+    def cycle() -> Store:
+        paths = (str(tmp_path / name) for name in ("all.txt", "queries", "work"))
+        return searching.full_cycle(spark, *paths, **options)
+
+    (tmp_path / "all.txt").write_text("1.parquet\n2.parquet\n3.parquet\n")
+    (tmp_path / "3.parquet").write_text("a file that is damaged on purpose")
+    write_dataset(1)
+    write_dataset(2)
+    write_query(0)
+    with pytest.raises(Exception, match="3.parquet"):
+        cycle()
+    kept = GridIndex.open(spark, str(tmp_path / "work/index")).members().select("series_id", "added_in").collect()
+    assert sorted(row.series_id for row in kept) == [1, 2]
+
+    write_dataset(3)
+    assert cycle().read("matches").count() == 3
+    members = GridIndex.open(spark, str(tmp_path / "work/index")).members()
+    assert set(kept) < set(members.select("series_id", "added_in").collect())
+    assert cycle().version == 1
+    write_query(1)
+    assert cycle().read("matches").count() == 6
 
 
 def test_a_second_run_reuses_the_index(spark, odd_dir, tmp_path):
@@ -112,6 +160,27 @@ def test_a_database_load_can_be_restarted_repeated_and_extended(spark, odd_dir,
     assert_same_rows(result.read("matches"), run_sql(GROWN_SEARCH_SQL, odd_dir))
 
 
+def test_only_the_asked_cells_leave_the_database(spark, odd_dir, tmp_path, database, monkeypatch):
+    fetched, scan = [], GridTable._scan
+
+    def recorded_scan(*arguments):
+        fetched.append(scan(*arguments).toArrow())
+        return scan(*arguments)
+
+    monkeypatch.setattr(GridTable, "_scan", recorded_scan)
+    index_path, access = str(tmp_path / "index"), {"user": database.user, "password": database.password}
+    options = {"vectors_path": VECTORS.path(odd_dir), **vars(database)}
+    relational.load_database(spark, SERIES.path(odd_dir), index_path, **options)
+    relational.append_to_database(spark, ARRIVALS.path(odd_dir), index_path, **access)
+    assert fetched == []
+
+    relational.sweep_database(spark, index_path, QUERIES.path(odd_dir), limit=0.5, **access).collect()
+    in_asked_cells = f"""
+        SELECT series_id, grid_id, dim_1, dim_2
+        FROM {sql.postings(sql.GROWN)} SEMI JOIN {sql.postings(sql.QUERIES)} USING (grid_id, dim_1, dim_2)"""
+    assert_same_rows(*fetched, run_sql(in_asked_cells, odd_dir))
+
+
 def test_database_failures_fail_the_job(spark, odd_dir, tmp_path, database):
     with pytest.raises(Exception, match="not found"):
         relational.load_database(spark, SERIES.path(odd_dir), str(tmp_path / "unreachable"), "jdbc:derby:memory:absent")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shapegrid.functions.arrays import local_table
 from shapegrid.plans import collection, maintenance
 from shapegrid.sources.manifest import Manifest, read_entries
 from shapegrid.sources.random_walks import random_walks
@@ -17,7 +18,7 @@ from tests.support import crash_before_publishing
 
 
 def pairs(spark, *rows):
-    return spark.createDataFrame(list(rows), "key string, value int")
+    return local_table(spark, "key string, value int", rows)
 
 
 def test_a_reader_keeps_its_version(spark, tmp_path):
@@ -39,6 +40,22 @@ def test_superseded_rows_stay_gone_after_compaction(spark, tmp_path):
         assert sorted(version.read("rows").collect()) == [("a", 5), ("b", 6), ("c", 4)]
 
 
+def test_folding_keeps_few_parts_and_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shapegrid.sources.store.PARTS_PER_FOLD", 3)
+    current = {key: 0 for key in "abcdefg"}
+    store = publish(spark, str(tmp_path), {"rows": pairs(spark, *current.items())})
+    (first,) = store.folders("rows")
+    for step in range(1, 20):
+        put, dropped = "abcde"[step % 5], "cdf"[step % 3]
+        keys = pairs(spark, (put, 0), (dropped, 0)).select("key")
+        store = store.fold_recent().commit(Write("rows", pairs(spark, (put, step)), supersedes=keys))
+        current = {key: value for key, value in current.items() if key != dropped} | {put: step}
+        assert sorted(store.read("rows").collect()) == sorted(current.items())
+        assert store.folders("rows")[0] == first
+        assert max(len(store.folders(table)) for table in store.tables) <= 7
+    assert len(store.folders("rows")) <= 4
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     failing = spark.range(1).select(F.raise_error("disk full").cast("int").alias("value"))
     with pytest.raises(Exception, match="disk full"):
@@ -108,3 +125,9 @@ def test_generating_again_keeps_the_complete_folders(spark, tmp_path):
     folders = [Path(entry.folder) for entry in manifest.present]
     assert folders[0] != unfinished.parent and folders[1:] == [marker.parent for marker in complete]
     assert sorted(row.series_id for row in read_entries(spark, manifest.present).collect()) == list(range(100))
+
+
+def test_another_count_of_walks_is_another_collection(spark, tmp_path):
+    for count in (10, 30):
+        manifest = Manifest.read(spark, collection.generate_walks(spark, str(tmp_path), count, folders=2, length=8))
+        assert read_entries(spark, manifest.present).count() == count

@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 
 from shapegrid.index import GridIndex
+from shapegrid.plans.indexing import build_index
 from shapegrid.plans.maintenance import compact_output
 from shapegrid.queries import sql, streams
 from shapegrid.queries.indexing import INDEX_APPEND_SQL
 from shapegrid.sources.store import Store
 from shapegrid.sources.tables import ARRIVALS, CHANGES, PATTERNS, QUERIES, READINGS, SERIES, VECTORS, Table
 from shapegrid.streaming import indexing, monitoring, searching, sensors
+from shapegrid.streaming.replay import Replay
 from tests import made_up
 from tests.support import assert_same_rows, crash_before_publishing, run_sql
 
@@ -131,6 +133,31 @@ def test_compacting_a_stream_output_changes_no_rows(spark, after_mishaps):
     assert_same_rows(compact_output(spark, written.path).read("counts"), written.read("counts"))
 
 
+def test_a_running_stream_folds_its_own_parts(spark, odd_dir, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("shapegrid.sources.store.PARTS_PER_FOLD", 3)
+    feed = Replay.of(ARRIVALS.load(spark, odd_dir), "recorded_at", 9, str(tmp_path / "feed"))
+    stream = monitoring.monitor_feed(spark, feed.feed_path, output, every_seconds=0.1)
+    try:
+        for period in range(9):
+            feed.deliver(period, stream)
+    finally:
+        stream.stop()
+    written = Store.open(spark, output)
+    assert max(len(written.folders(table)) for table in written.tables) <= 4
+    assert_same_rows(written.read("counts"), run_sql(streams.STREAM_INGEST_MONITOR_SQL, odd_dir))
+
+
+def test_a_feed_of_floats_is_found_beside_a_collection_of_doubles(spark, odd_dir, tmp_path, output):
+    doubles = made_up.write(tmp_path / "doubles.parquet", made_up.in_double_precision("time_series"))
+    feed = ARRIVALS.path(odd_dir)
+    index_path = build_index(spark, doubles, str(tmp_path / "index"), vectors_path=VECTORS.path(odd_dir)).store.path
+    indexing.append_arrivals(spark, feed, index_path).awaitTermination()
+    paths = QUERIES.path(odd_dir), index_path, doubles, output
+    searching.answer_queries(spark, *paths, arrivals_path=feed).awaitTermination()
+    expected = run_sql(f"SELECT * FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.GROWN))}", odd_dir)
+    assert_same_rows(Store.open(spark, output).read("matches").drop("index_version"), expected)
+
+
 def test_a_late_older_put_does_not_undo_a_delete(spark, tmp_path, index_path):
     for number, change in enumerate([("delete", 9, None), ("put", 8, made_up.walk(1))]):
         made_up.write(tmp_path / f"{number}.parquet", made_up.changes_table([(number, 30, *change)]))
