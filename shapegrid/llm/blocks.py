@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from shapegrid.functions.arrays import arrow_schema, to_batch
+from shapegrid.functions.arrays import arrow_schema, to_batch, to_numpy
 
 BLOCK_BYTES = 1 << 19
-CACHED_BLOCK_BYTES = 1 << 23
-MAX_CACHED_WORDS = 1_500_000
-MAX_CACHED_BYTES = 1 << 27
+CACHED_BLOCK_BYTES = 1 << 21
+MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_BYTES = 1 << 26
 
 T = TypeVar("T")
 Columns = Sequence[np.ndarray | pa.Array]
@@ -84,24 +84,44 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 class WordCache:
-    """A costly function of words that runs once per distinct word, within bounded memory."""
+    """A costly function of words that runs once per distinct word, within bounded memory.
 
-    def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType, words_per_call: int = 4096):
+    Words and values lie in Arrow arrays and are found through sorted hashes, which takes a quarter of the
+    memory of a dictionary. Every hit is compared with the word itself.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType, words_per_call: int = 2048):
         self._compute, self._words_per_call = compute, words_per_call
-        self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
+        self._words, self._values = pa.array([""]), pa.array(compute([""]), value_type)
+        self._hashes, self._slots = np.array([hash("")]), np.zeros(1, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        distinct = numbered.dictionary
-        computed = [
-            pa.array(self._compute(distinct.slice(start, self._words_per_call).to_pylist()), self._values.type)
-            for start in range(known, len(distinct), self._words_per_call)
-        ]
-        values = pa.concat_arrays([self._values, *computed])
-        # Frequent words are met first, so a full cache keeps its older half.
-        kept = len(distinct)
-        while kept > MAX_CACHED_WORDS or distinct[:kept].nbytes + values[:kept].nbytes > MAX_CACHED_BYTES:
-            kept //= 2
-        self._words, self._values = distinct[:kept], values[:kept]
-        return values.take(numbered.indices[known:])
+        numbered = words.cast(pa.string()).dictionary_encode()
+        strings = to_numpy(numbered.dictionary)
+        hashes = np.fromiter(map(hash, strings), np.int64, len(strings))
+        slots = self._slots[np.searchsorted(self._hashes, hashes) % len(self._slots)]
+        missing = np.flatnonzero(to_numpy(pc.not_equal(self._words.take(slots), numbered.dictionary)))
+        missing = missing[np.argsort(hashes[missing])]
+        slots[missing] = self._add(strings[missing].tolist(), hashes[missing])
+        values = self._values.take(slots).take(numbered.indices)
+        self._shrink()
+        return values
+
+    def _add(self, words: list[str], sorted_hashes: np.ndarray) -> np.ndarray:
+        runs = (words[start : start + self._words_per_call] for start in range(0, len(words), self._words_per_call))
+        computed = [pa.array(self._compute(run), self._values.type) for run in runs]
+        slots, places = len(self._words) + np.arange(len(words)), np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes, self._slots, self._words, self._values = (
+            np.insert(self._hashes, places, sorted_hashes),
+            np.insert(self._slots, places, slots),
+            pa.concat_arrays([self._words, pa.array(words, pa.string())]),
+            pa.concat_arrays([self._values, *computed]),
+        )
+        return slots
+
+    def _shrink(self) -> None:
+        """Frequent words are met first, so a full cache keeps its older half."""
+        while len(self._words) > MAX_CACHED_WORDS or self._words.nbytes + self._values.nbytes > MAX_CACHED_BYTES:
+            kept = len(self._words) // 2
+            self._hashes, self._slots = self._hashes[self._slots < kept], self._slots[self._slots < kept]
+            self._words, self._values = self._words[:kept], self._values[:kept]

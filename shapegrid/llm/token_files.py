@@ -18,23 +18,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shapegrid.functions.arrays import arrow_schema, to_batch
-from shapegrid.llm.blocks import CACHED_BLOCK_BYTES, WordCache, per_worker, text_blocks, to_lists
+from shapegrid.llm.blocks import CACHED_BLOCK_BYTES, per_worker, text_blocks, to_lists
 from shapegrid.llm.corpus import texts
 from shapegrid.llm.ordering import with_sum_before
+from shapegrid.llm.text_encoder import TextEncoder
 from shapegrid.operators.joins import broadcast_if_small
 from shapegrid.sources.files import literal_path
 
 TOKENS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
-TEXTS_PER_CALL = 64
-
-# A text whose ids change unless the tokenizer treats all white space as nothing but a word break.
-SPACING_PROBE = " A  word,\n\nit's\tsplit .\r\n12 3\x0b\x0cé "
 
 
 @dataclass(frozen=True)
@@ -64,34 +59,6 @@ class Layout:
         }
 
 
-class TextEncoder:
-    """A ``tokenizers`` tokenizer that sees each distinct word once, if white space only separates words for it."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_ids = WordCache(self._encode, pa.list_(pa.int32())) if self._goes_word_by_word() else None
-
-    def __call__(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after the other, and where each text's ids end."""
-        if self._word_ids is None:
-            runs = (block.slice(start, TEXTS_PER_CALL).to_pylist() for start in range(0, len(block), TEXTS_PER_CALL))
-            ids = pa.concat_arrays([pa.array(self._encode(run), pa.list_(pa.int32())) for run in runs])
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:]
-        words = pc.ascii_split_whitespace(block)
-        ids = self._word_ids(words.flatten())
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
-
-    def _encode(self, strings: list[str]) -> list[list[int]]:
-        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-    def _goes_word_by_word(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        whole, *words = self._encode([SPACING_PROBE, *SPACING_PROBE.split()])
-        return all(token.split() == [token] for token in added) and whole == [id_ for word in words for id_ in word]
-
-
 @dataclass(frozen=True)
 class TokenFiles:
     """A folder of token files."""
