@@ -86,18 +86,16 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
     def name_of(field: Column) -> Column:
         return F.lower(field["name"])
 
-    def permitted(connection_options: Column) -> Column:
-        return F.filter(
-            fresh,
-            lambda field: ~name_of(field).isin(*PROTECTED_FIELDS) & ~F.array_contains(connection_options, name_of(field)),
-        )
+    def permitted(protected: Column) -> Column:
+        return F.filter(fresh, lambda field: ~F.array_contains(protected, name_of(field)))
 
     def merged(updates: Column) -> Column:
         kept = F.filter(stored, lambda field: ~F.exists(updates, lambda update: name_of(update) == name_of(field)))
         return F.concat(kept, updates)
 
     connection = F.array_join(F.filter(fresh, lambda field: name_of(field) == "connection")["value"], ",")
-    return bound(bound(F.split(F.lower(connection), r"\s*,\s*"), permitted), merged)
+    hop_by_hop = F.split(F.lower(connection), r"\s*,\s*")
+    return bound(bound(F.concat(F.lit(list(PROTECTED_FIELDS)), hop_by_hop), permitted), merged)
 
 
 def _record_key() -> Column:
