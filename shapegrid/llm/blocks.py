@@ -101,19 +101,19 @@ class WordCache:
         hashes = np.fromiter(map(hash, strings), np.int64, len(strings))
         slots = self._slots[np.searchsorted(self._hashes, hashes) % len(self._slots)]
         missing = np.flatnonzero(to_numpy(pc.not_equal(self._words.take(slots), numbered.dictionary)))
-        missing = missing[np.argsort(hashes[missing])]
         slots[missing] = self._add(strings[missing].tolist(), hashes[missing])
         values = self._values.take(slots).take(numbered.indices)
         self._shrink()
         return values
 
-    def _add(self, words: list[str], sorted_hashes: np.ndarray) -> np.ndarray:
+    def _add(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
         runs = (words[start : start + self._words_per_call] for start in range(0, len(words), self._words_per_call))
         computed = [pa.array(self._compute(run), self._values.type) for run in runs]
-        slots, places = len(self._words) + np.arange(len(words)), np.searchsorted(self._hashes, sorted_hashes)
+        slots, order = len(self._words) + np.arange(len(words)), np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
         self._hashes, self._slots, self._words, self._values = (
-            np.insert(self._hashes, places, sorted_hashes),
-            np.insert(self._slots, places, slots),
+            np.insert(self._hashes, places, hashes[order]),
+            np.insert(self._slots, places, slots[order]),
             pa.concat_arrays([self._words, pa.array(words, pa.string())]),
             pa.concat_arrays([self._values, *computed]),
         )

@@ -59,8 +59,9 @@ def test_odd_rows_are_clean_and_scores_depend_on_the_text_alone(spark, model):
     rows = [*made_up.odd_rows(), (1, example(1000)), (2, example(1000))]
     scored = model.score(made_up.documents(spark, rows)).collect()
     assert made_up.in_any_order([row.doc_id] for row in scored) == made_up.in_any_order(row[:1] for row in rows)
-    (low,), (high,) = ({row.score for row in scored if (row.doc_id in (1, 2)) == toxic} for toxic in (False, True))
-    assert 0 < low < 0.5 < high <= 1
+    clean, (toxic,) = ({row.score for row in scored if (row.doc_id in (1, 2)) == wanted} for wanted in (False, True))
+    assert 0 < min(clean) and max(clean) < 0.5 < toxic <= 1
+    assert {row.score for row in scored if not row.n_words} == {min(clean)}
     assert model.score(made_up.documents(spark, [])).isEmpty()
 
 
