@@ -9,12 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.blocks import Block
 from shapegrid.functions.points import SERIES_LENGTH, bind, has_shape, is_finite
+from shapegrid.functions.sliding import Windows
 from shapegrid.operators.ranking import list_by
 
 
@@ -103,11 +103,7 @@ def sliding_windows(history: DataFrame, length: int = SERIES_LENGTH) -> DataFram
     return shifted.withColumn("points", F.slice("points", F.col("shift") + 1, length)).where(has_shape())
 
 
-def window_blocks(history: Block, length: int) -> Iterator[Block]:
+def window_blocks(history: Block, length: int) -> Iterator[Windows]:
     """The same windows as one block per stretch, made inside the task, so that they never become rows."""
     for sensor_id, start, values in zip(history["sensor_id"], history["start"], history["points"], strict=True):
-        holes = np.concatenate([[0], np.isnan(values).cumsum()])
-        moves = np.concatenate([[0], (np.diff(values) != 0).cumsum()])
-        shifts = np.flatnonzero((holes[length:] == holes[:-length]) & (moves[length - 1 :] != moves[: 1 - length]))
-        windows = np.lib.stride_tricks.sliding_window_view(values, length)
-        yield Block({"sensor_id": np.full(len(shifts), sensor_id), "start": start + shifts, "points": windows[shifts]})
+        yield Windows(sensor_id, start, values, length)

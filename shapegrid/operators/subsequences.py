@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.blocks import Block, Distances, true_cells
 from shapegrid.functions.points import SERIES_LENGTH, is_finite
+from shapegrid.functions.sliding import SlidingDistances, Windows
 from shapegrid.operators.exact_search import ExactSearch, can_scan, scan
 from shapegrid.operators.sensors import instant_of, sliding_windows, stretches, window_blocks
 from shapegrid.operators.tiles import tile
@@ -109,11 +110,11 @@ def _history(minutes: DataFrame, length: int) -> DataFrame:
     return history.where(F.col("filled_minutes") >= length).select("sensor_id", "start", "points")
 
 
-def _mutual_nearest(earlier: Block, later: Block, length: int) -> Iterator[tuple]:
+def _mutual_nearest(earlier: Windows, later: Windows, length: int) -> Iterator[tuple]:
     """For the windows of each block, the nearest in the other, where the later one begins after the earlier ends."""
     if not len(earlier) or not len(later) or later["start"][-1] < earlier["start"][0] + length:
         return
-    apart, distances = later["start"] >= earlier["start"][:, None] + length, Distances(earlier, later)
+    apart, distances = later["start"] >= earlier["start"][:, None] + length, SlidingDistances(earlier, later)
     for windows, partners, seen, allowed in (
         (earlier, later, distances, apart),
         (later, earlier, distances.transposed(), apart.T),

@@ -11,6 +11,7 @@ from shapegrid.functions.blocks import Block, Distances, lowest_per_row
 from shapegrid.functions.graphs import spanning_links
 from shapegrid.functions.grid import Grid
 from shapegrid.functions.regions import Regions, waves
+from shapegrid.functions.sliding import SlidingDistances, Windows
 from shapegrid.functions.warping import least_warped, warped_distances
 from shapegrid.operators.bands import Banding
 from tests import brute_force
@@ -110,3 +111,13 @@ def test_pruned_warping_keeps_the_best_of_a_crowd(k):
     all_warped = warped_distances(asked.vectors[rows], stored.vectors[cols], 8)
     expected = lowest_per_row(rows, cols, all_warped, stored["series_id"], k)
     np.testing.assert_array_equal(least_warped(asked, stored, candidates, k, 8), expected)
+
+
+@pytest.mark.parametrize(("offset", "spike"), [(0, 0), (1e7, 0), (0, 1e9), (0, np.nan)])
+def test_sliding_distances_round_like_plain_ones(offset, spike):
+    values = np.tile(np.random.default_rng(0).normal(size=70).cumsum(), 3) + offset
+    values[100] += spike
+    left, right = Windows(1, 0, values, 24), Windows(1, 0, values[60:130], 24)
+    rows, cols = np.indices((len(left), len(right))).reshape(2, -1)
+    expected = brute_force.distances(left.vectors, right.vectors).ravel()
+    np.testing.assert_array_equal(SlidingDistances(left, right).rounded(rows, cols), expected)
