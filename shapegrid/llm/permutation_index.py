@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import arrow_schema, to_batch, to_numpy
 from shapegrid.llm.blocks import flattened, ranges
+from shapegrid.operators.partitioning import sample_by
 from shapegrid.runtime import materialize
 
 VECTORS_PER_SHARD = 8192
@@ -40,7 +41,7 @@ MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``pivots`` are unit rows. ``shards`` has a row per shard, with its vectors and its inverted files in a row."""
+    """``pivots`` are unit rows. ``shards`` has a row per shard, with its vectors and its inverted files."""
 
     pivots: np.ndarray
     depth: int
@@ -60,7 +61,9 @@ class PermutationIndex:
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = usable.where(F.size("vector") == length)
-        sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_PIVOT * n_pivots).toArrow()
+        sampled = SAMPLE_PER_PIVOT * n_pivots
+        thinned = sample_by(rows, ["vec_id"], 2 * sampled / max(count, 1))
+        sample = thinned.orderBy(F.xxhash64("vec_id")).limit(sampled).toArrow()
         pivots = _spread_out(_unit(flattened(sample["vector"]).reshape(-1, length)), n_pivots)
         depth = min(depth, len(pivots))
         schema = arrow_schema(SHARD_SCHEMA)
@@ -133,7 +136,7 @@ class _Shard:
         self._depth = depth
 
     def nearest_by_footrule(self, order: np.ndarray, count: int) -> np.ndarray:
-        """The slots of the ``count`` nearest vectors; ties go to the lower slot.
+        """The slots of the ``count`` nearest vectors, and of all that share a pivot and tie with the last of them.
 
         A pivot missing from an order stands at position ``depth``. Orders with nothing in common are then
         ``depth * (depth + 1)`` apart, and a pivot shared at i and j takes ``2 * (depth - max(i, j))`` off.
@@ -143,7 +146,8 @@ class _Shard:
         later = np.maximum(self._positions[postings], np.repeat(np.arange(self._depth, dtype=np.int16), sizes))
         shared = np.bincount(self._slots[postings], self._depth - later, minlength=size)
         footrule = self._depth * (self._depth + 1) - 2 * shared
-        return np.argpartition(footrule * size + np.arange(size), min(count, size) - 1)[:count]
+        nearest = np.argpartition(footrule * size + np.arange(size), min(count, size) - 1)[:count]
+        return np.union1d(nearest, np.flatnonzero((footrule == footrule[nearest].max()) & (shared > 0)))
 
     def rerank(self, slots: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         slots = slots[self.vec_ids[slots] != query_id]
@@ -162,7 +166,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _in_parts(rows: DataFrame, parts: int):
+def _in_parts(rows: DataFrame, parts: int) -> GroupedData:
     return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).groupBy("part")
 
 
