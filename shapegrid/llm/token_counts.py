@@ -15,9 +15,11 @@ As in SentencePiece, special pieces such as ``<s>`` are ordinary characters wher
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -80,14 +82,14 @@ class PieceCounter:
                     ends_unknown.add(end)
         return pieces[-1]
 
-    def _matches(self, word: str):
+    def _matches(self, word: str) -> Iterable[tuple[int, tuple[int, float, bool]]]:
         """Pieces and unknown characters by their end, the longest first, which is the order that settles ties."""
         matches = self._automaton.iter(word) if len(self._automaton) else ()
         if self._characters.issuperset(word):
             return matches
         step = (1, self._unknown_score, False)
-        unknown = [(at, step) for at, character in enumerate(word) if character not in self._characters]
-        return sorted([*matches, *unknown], key=lambda match: match[0])
+        unknown = ((at, step) for at, character in enumerate(word) if character not in self._characters)
+        return heapq.merge(matches, unknown, key=itemgetter(0))
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
