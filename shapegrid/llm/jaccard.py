@@ -3,52 +3,44 @@
 1. Documents with equal sets are folded into one member.
 2. All shingles are counted (``shingles``). Each member orders its own, rarest first, and chooses its
    prefix by cost (``prefixes``). Most share too little with the whole corpus to go further.
-3. Members are packed into bounded blocks, likely partners together. Blocks meet only if their
-   prefixes share enough, so the join never lists the pairs of documents in a group.
-4. Where two blocks meet, pairs with enough prefix matches are verified. Only link counts and a
-   spanning set of links leave the task.
-
-Counting the links among n different near copies takes n² comparisons, in tiles spread over all tasks.
+3. The rest are compared in bounded tiles (``links``), where pairs with enough prefix matches are verified.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import arrow_schema, to_batch, to_numpy
-from shapegrid.functions.blocks import true_cells
-from shapegrid.functions.graphs import lowest_connected
+from shapegrid.llm import links
 from shapegrid.llm.blocks import flattened, run_starts, to_lists
-from shapegrid.llm.prefixes import Block, choose_prefixes, linked_pairs
+from shapegrid.llm.prefixes import choose_prefixes
 from shapegrid.llm.shingles import ShingleCounter, document_bucket, profile_documents
 from shapegrid.llm.words import find
-from shapegrid.operators.components import connected_components
 from shapegrid.operators.joins import lookup
 from shapegrid.runtime import materialize, materialize_as_table
 
 SHINGLES_PER_BUCKET = 1_000_000
-MEMBERS_PER_BLOCK = 512
-TOKENS_PER_BLOCK = 100_000
 
 MEMBER_SCHEMA = (
     "doc_id bigint, n_shingles bigint, copies bigint, neighbour bigint, prefix int, matches bigint,"
     " tokens array<bigint>, weights array<int>"
 )
-LINKS_SCHEMA = "doc_id bigint, leader bigint, n_links bigint"
 
 
-def jaccard_join(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_join(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links, row_key)`` for every row of ``(doc_id, text)``.
 
     Words lie between ASCII white space, with A-Z in lower case. A document's set is its distinct runs
     of ``shingle_words`` words, or all its words as one shingle if it has fewer. Two documents link
     if their intersection is at least ``percent`` of their union; exactly that much counts.
     ``component_id`` is the lowest id reachable by links, and ``n_links`` counts the linked documents.
+    Counting compares all pairs in a crowd of near copies. Without ``count_links``, that column is left out
+    and documents that are already connected are not compared again.
 
     A null, empty or blank text has an empty set and no link; a long one is used whole. Repeated rows
     are one document, and each gets its result. A row cannot be named in a link, and so has none, if its
@@ -64,23 +56,15 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, percent: int = 80
     )
     buckets = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET + 1
     shared = ShingleCounter(shingle_words, buckets).shared_tokens(documents, profiles)
-    blocks = materialize_as_table(_blocks(materialize_as_table(_members(sets, shared, buckets, percent))))
-    linked = _components(materialize(_verify(_tiles(blocks), percent)))
+    members = materialize_as_table(_members(sets, shared, buckets, percent))
+    linked = links.count_all_links(members, percent) if count_links else links.connect(members, percent)
 
-    classes = sets.join(linked, "doc_id", "left").select(
-        "digest",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    placed = lookup(named.select("doc_id", "digest"), classes, "digest").drop("digest")
+    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+    classes = sets.join(linked, "doc_id", "left").withColumn("component_id", component_id).drop("doc_id", "n_shingles")
+    placed = lookup(named.select("doc_id", "digest"), classes, "digest")
     rows = profiles.select("row_key.doc_id", "n_shingles", "row_key").join(placed, "doc_id", "left")
-    return rows.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        "row_key",
-    )
+    n_links = [(F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links")] if count_links else []
+    return rows.select("doc_id", "n_shingles", component_id, *n_links, "row_key")
 
 
 def _named_sets(profiles: DataFrame) -> DataFrame:
@@ -96,7 +80,7 @@ def _members(sets: DataFrame, shared: DataFrame, buckets: int, percent: int) ->
     """The sets that can have a link, with their tokens in order and the prefix that they chose.
 
     ``matches`` is the least that a partner must share of the prefix. ``neighbour`` is the lowest id that
-    holds any of it, which near copies tend to have in common.
+    holds its most frequent token, so however many sets have one token in their prefix, they have few neighbours.
     """
     schema = arrow_schema(MEMBER_SCHEMA)
 
@@ -119,7 +103,7 @@ def _members(sets: DataFrame, shared: DataFrame, buckets: int, percent: int) ->
         doc_ids, sizes, copies = (to_numpy(own[name])[rows[firsts]] for name in ("doc_id", "n_shingles", "copies"))
         prefixes = choose_prefixes(firsts, sizes, weights, frequencies, percent)
         in_prefix = np.arange(len(rows)) < np.repeat(firsts + prefixes, lengths)
-        neighbours = np.minimum.reduceat(np.where(in_prefix, holders, np.iinfo(np.int64).max), firsts)
+        neighbours = holders[firsts + prefixes - 1]
         matches = -(-sizes * percent // 100) - np.add.reduceat(weights * ~in_prefix, firsts)
         lists = to_lists(tokens, lengths), to_lists(weights, lengths)
         members = to_batch([doc_ids, sizes, copies, neighbours, prefixes, matches, *lists], schema)
@@ -127,68 +111,3 @@ def _members(sets: DataFrame, shared: DataFrame, buckets: int, percent: int) ->
 
     own = sets.select(document_bucket(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "n_shingles", "copies")
     return own.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(order_tokens, MEMBER_SCHEMA)
-
-
-def _blocks(members: DataFrame) -> DataFrame:
-    """``(block, matches, members)``: the members of one neighbour, split until each part is of bounded size."""
-    load = F.greatest(F.count("*") / MEMBERS_PER_BLOCK, F.sum(F.size("tokens")) / TOKENS_PER_BLOCK)
-    parts = members.groupBy("neighbour").agg(F.ceil(load).alias("parts"))
-    block = F.struct("neighbour", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"))
-    member = F.struct("doc_id", "n_shingles", "copies", "prefix", "tokens", "weights")
-    grouped = lookup(members, parts, "neighbour").groupBy(block.alias("block"))
-    return grouped.agg(F.min("matches").alias("matches"), F.collect_list(member).alias("members"))
-
-
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """``(left, right)`` members of the blocks that meet; ``right`` is null where a block meets itself."""
-    entries = blocks.select("block", "matches", F.inline("members")).select(
-        "block", "matches", F.inline(F.slice(F.arrays_zip("tokens", "weights"), 1, F.col("prefix")))
-    )
-    postings = entries.distinct()
-    others = postings.toDF("other", "other_matches", "tokens", "other_weights")
-    meetings = postings.join(others, "tokens").where(F.col("block") < F.col("other"))
-    enough = F.sum("weights") >= F.min(F.least("matches", "other_matches"))
-    pairs = materialize(meetings.groupBy("block", "other").agg(enough.alias("enough")).where("enough"))
-    numbered = pairs.select("block", "other", F.xxhash64("block", "other").alias("tile"))
-
-    contents = blocks.select("block", "members")
-    half = lookup(numbered, contents.toDF("block", "left"), "block")
-    across = lookup(half, contents.toDF("other", "right"), "other", counted=pairs).select("left", "right")
-    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"))
-    return across.unionByName(within, allowMissingColumns=True)
-
-
-def _verify(tiles: DataFrame, percent: int) -> DataFrame:
-    """For each member with a link in a tile: the lowest id that it reaches there, and its links there."""
-    schema = arrow_schema(LINKS_SCHEMA)
-
-    def verify_tile(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        linked = linked_pairs(left, right, percent)
-        doc_ids, numbers = np.unique(np.append(left.doc_ids, right.doc_ids), return_inverse=True)
-        left_numbers, right_numbers = np.split(numbers, [len(left.doc_ids)])
-        counts = np.zeros(len(doc_ids), np.int64)
-        counts[left_numbers], counts[right_numbers] = linked @ right.copies, left.copies @ linked
-        rows, cols = true_cells(linked)
-        leaders = doc_ids[lowest_connected(np.arange(len(doc_ids)), left_numbers[rows], right_numbers[cols])]
-        return doc_ids[counts > 0], leaders[counts > 0], counts[counts > 0]
-
-    def verify_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                block = Block(left.values)
-                found.append(verify_tile(block, Block(right.values) if right.is_valid else block))
-            yield to_batch([np.concatenate(column) for column in zip(*found, strict=True)], schema)
-
-    return tiles.mapInArrow(verify_tiles, LINKS_SCHEMA)
-
-
-def _components(stars: DataFrame) -> DataFrame:
-    """``(doc_id, component_id, n_links)`` of the linked members. A member of several stars joins their leaders."""
-    members = stars.groupBy("doc_id").agg(F.min("leader").alias("node"), F.sum("n_links").alias("n_links"))
-    members = materialize(members)
-    bridges = stars.join(members, "doc_id").where(F.col("leader") != F.col("node"))
-    joined = materialize(connected_components(bridges.select(F.col("node").alias("a"), F.col("leader").alias("b"))))
-    lowest = joined.groupBy("component").agg(F.min("node").alias("lowest"))
-    renamed = lookup(members, lookup(joined, lowest, "component"), "node", "left")
-    return renamed.select("doc_id", F.coalesce("lowest", "node").alias("component_id"), "n_links")

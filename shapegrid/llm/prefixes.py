@@ -33,15 +33,15 @@ def choose_prefixes(
         sums = np.cumsum(values, dtype=np.int64)
         return sums - np.repeat(sums[firsts] - values[firsts], lengths)
 
-    suffixes = np.repeat(np.add.reduceat(weights, firsts), lengths) - running(weights)
-    matches = np.repeat(-(-sizes * percent // 100), lengths) - suffixes
+    shared, needed = np.add.reduceat(weights, firsts), -(-sizes * percent // 100)
+    matches = running(weights) - np.repeat(shared - needed, lengths)
     postings = running(frequencies - 1)
     # Each candidate uses up that many of the matches that the posting lists hold in all.
     candidates = np.minimum(postings, running((frequencies - 1) * weights) / np.maximum(matches, 1))
     costs = np.where(matches >= 1, postings + candidates * np.repeat(lengths, lengths), np.inf)
     least = np.minimum.reduceat(costs, firsts)
     cheapest = np.flatnonzero(costs == np.repeat(least, lengths))
-    return np.where(np.isfinite(least), cheapest[np.searchsorted(cheapest, firsts)] - firsts + 1, 0)
+    return np.where(shared >= needed, cheapest[np.searchsorted(cheapest, firsts)] - firsts + 1, 0)
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Entries:
 
 
 class Block:
-    """A bounded number of documents with their tokens, from a list of ``jaccard`` members."""
+    """A bounded number of documents with their tokens, from a list of members."""
 
     def __init__(self, members: pa.StructArray):
         self.doc_ids, self.sizes, self.copies, prefixes = (
