@@ -1,10 +1,14 @@
-"""The corpus operators applied to the tables of a data folder. Each takes ``(spark, data_dir)``."""
+"""The corpus operators applied to the tables of a data folder. Each takes ``(spark, data_dir)``.
+
+A constant ending in ``_SQL`` states the result of the function beside it by brute force, in DuckDB's dialect.
+"""
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import cycle, islice, pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 5
 QUERY_STRIDE = 50
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has under a unigram vocabulary."""
@@ -37,6 +43,28 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(load(spark, data_dir, "documents"), vocabulary)
 
 
+JACCARD_COMPONENTS_SQL = rf"""
+WITH RECURSIVE words AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([w[i : i + 4] FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    FROM words WHERE len(w) > 0
+),
+sized AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON r.other = l.doc_id
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
+       (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+FROM documents d
+"""
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles at a similarity of 0.8, and its links."""
     return jaccard_join(load(spark, data_dir, "documents")).drop("row_key")
@@ -67,6 +95,25 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_checksums(write_training_tokens(load(spark, data_dir, "documents")))
 
 
+_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS MATERIALIZED (SELECT doc_id, {_WORDS} AS w FROM documents),
+windows AS MATERIALIZED (
+    SELECT item_id::VARCHAR AS item, unnest([w[i : i + 9] FOR i IN range(1, greatest(len(w) - 8, 2))]) AS phrase
+    FROM (SELECT item_id, {_WORDS} AS w FROM benchmark) WHERE len(w) > 0
+),
+phrases AS (
+    SELECT doc_id, unnest(range(1, len(w) - n + 2)) AS first,
+           unnest([w[i : i + n - 1] FOR i IN range(1, len(w) - n + 2)]) AS phrase
+    FROM texts, (SELECT DISTINCT len(phrase) AS n FROM windows)
+),
+hits AS (SELECT doc_id, item, unnest(range(first, first + len(phrase))) AS word FROM phrases NATURAL JOIN windows)
+SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document occurs in the benchmark, and a digest of the items concerned."""
     found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), window=10)

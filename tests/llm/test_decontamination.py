@@ -14,6 +14,7 @@ from shapegrid.llm.decontamination import find_contamination, winnow
 from shapegrid.llm.expressions import bound
 from tests.brute_force import rows as stored_rows
 from tests.llm import brute_force, made_up
+from tests.support import assert_same_rows, run_sql
 
 
 def search(spark, rows, items, **options):
@@ -70,5 +71,7 @@ def test_the_sample_corpus(spark, sample_dir):
         (row["doc_id"], words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for row, (words, hit, ids) in zip(rows, results, strict=True)
     ]
-    assert sorted(queries.benchmark_contamination(spark, sample_dir).collect()) == sorted(expected)
+    found = queries.benchmark_contamination(spark, sample_dir)
+    assert sorted(found.collect()) == sorted(expected)
+    assert_same_rows(found, run_sql(queries.BENCHMARK_CONTAMINATION_SQL, sample_dir))
     assert any(row[-1] for row in expected)
