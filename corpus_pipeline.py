@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are nobody's copy and stay, and so do rows with a null id.
     """
-    firsts = jaccard_join(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    firsts = jaccard_join(docs, count_links=False).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     return repeat_rows(docs, firsts.select("row_key", F.lit(1).alias("copies")).distinct())
 
 
