@@ -28,7 +28,8 @@ from shapegrid.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
-MIN_BLOCKS = 16_384
+MIN_BLOCKS_PER_SOURCE = 512
+MAX_SMALL_BLOCKS = 1 << 22
 SEATS_PER_RUN = 4096
 MAX_STRIDE = 1 << 20
 
@@ -76,7 +77,8 @@ class Mix:
         touched = passes.withColumn("block", F.explode(F.sequence(_divided(first, size), _divided(end - 1, size))))
         low, high = F.greatest(first, F.col("block") * size), F.least(end, (F.col("block") + 1) * size)
         cut = touched.withColumns({"place": low - F.col("block") * size, "start": low - first, "length": high - low})
-        return cut.join(self.seats, ["source_no", "block"])
+        # The seats grow from a small table, whose size estimate would get them broadcast.
+        return cut.join(self.seats.hint("merge"), ["source_no", "block"])
 
 
 def mix_sources(
@@ -93,8 +95,9 @@ def mix_sources(
 
     ``weights`` maps sources to weights, others weighing 0, or is a function of all sources in code point
     order, null last. No source gives more than ``max_epochs`` times its size, and what it falls short is
-    shared between the others. Each ends within about one block of its target. Blocks are made smaller
-    where the mix would have fewer than ``MIN_BLOCKS``. ``size`` gives a row's tokens, by default its words.
+    shared between the others. Such a source gives its whole stream, with a short last block, and the others
+    end within about one block of their targets. In a small mix, blocks are made smaller until each of those
+    has ``MIN_BLOCKS_PER_SOURCE``. ``size`` gives a row's tokens, by default its words.
 
     A null or blank text has size 0 and is never taken; a long one spans many blocks. A null source is a
     source, and more than ``MAX_SOURCES`` are an error. Null ids and repeated rows count as documents of their
@@ -113,8 +116,7 @@ def mix_sources(
         raise ValueError("weights must not be negative")
     caps = [max_epochs * source_size for source_size in sizes]
     targets = capped_shares(Fraction(str(budget_share)) * sum(sizes), [Fraction(share) for share in shares], caps)
-    block_size = max(1, min(block_size, sum(targets) // MIN_BLOCKS))
-    blocks = sainte_lague(round(sum(targets) / block_size), targets, [-(-cap // block_size) for cap in caps])
+    block_size, blocks = _apportion(targets, caps, block_size)
 
     plans = [
         (name, number, sizes[number], float(targets[number]), blocks[number], *_permutation(blocks[number], seed, name))
@@ -132,6 +134,16 @@ def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
     return [row.source for row in sources], [row.size for row in sources]
 
 
+def _apportion(targets: Sequence[Fraction], caps: Sequence[int], largest_block: int) -> tuple[int, list[int]]:
+    """The size of a block, and how many each source gives."""
+    votes = [target if target < cap else Fraction(0) for target, cap in zip(targets, caps, strict=True)]
+    fine = min((vote // MIN_BLOCKS_PER_SOURCE for vote in votes if vote), default=largest_block)
+    size = min(largest_block, max(fine, sum(targets) // MAX_SMALL_BLOCKS, 1))
+    streams = [-(-cap // size) for cap in caps]
+    won = sainte_lague(round(sum(votes) / size), votes, streams)
+    return size, [won[source] if target < caps[source] else streams[source] for source, target in enumerate(targets)]
+
+
 def _permutation(blocks: int, seed: int, source: str | None) -> tuple[int, int]:
     """A stride and a shift such that ``(stride * seat + shift) % blocks`` visits every block once."""
     generator = random.Random(repr((seed, source)))

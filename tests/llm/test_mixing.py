@@ -73,8 +73,9 @@ def test_odd_rows_and_a_source_with_a_third_of_them(scattered):
     names = ["hot", "Z", "é", "hot", None, "\U0001f600", "hot", "￮", ""]
     rows = [(number, made_up.prose(number, number % 50), names[number % 9]) for number in range(300)]
     rows += [(*row, "odd") for row in made_up.odd_rows(long_words=2000)] + [(999, None, "silent")]
-    found = queries.training_mix(sourced(scattered, rows)).documents().collect()
-    assert_meets_training_targets(found, rows, tolerance=1)
+    mix = queries.training_mix(sourced(scattered, rows))
+    found = mix.documents().collect()
+    assert_meets_training_targets(found, rows, tolerance=mix.block_size)
     again = queries.training_mix(sourced(scattered, rows[::-1])).documents().collect()
     assert made_up.in_any_order(again) == made_up.in_any_order(found)
 
@@ -90,6 +91,12 @@ def test_every_shard_has_its_quota_and_every_block_is_full(scattered):
     assert set(pieces[pieces.epoch == 1].source) == {"a"}
 
 
+def test_a_source_smaller_than_a_block_is_still_taken(spark):
+    rows = [(1, "word " * 50_000, "large"), (2, "three small words", "tiny")]
+    mix = queries.training_mix(sourced(spark, rows))
+    assert mix.block_size > 100 and mix.documents().where("doc_id = 2").first().taken == 6
+
+
 def test_empty_tables_and_bad_weights(spark):
     assert queries.training_mix(sourced(spark, [])).documents().isEmpty()
     with pytest.raises(ValueError, match="negative"):
