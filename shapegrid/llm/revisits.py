@@ -59,7 +59,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     response = F.struct("record_key", "record_id", "fetched_at", "http_header")
     order = ["fetched_at", "is_response", "record_id", "record_key"]
     joined = with_last_before(captures, ["url"], order, F.when(F.col("is_response"), response), "response")
-    revisits = materialize(_judge(joined.where(~F.col("is_response"))))
+    revisits = materialize(_decide(joined.where(~F.col("is_response"))))
 
     full = records.where(http_status(F.col("http_header")) == 200)
     bodies = full.select(_record_key().alias("body_key"), F.col("payload").cast("binary").alias("payload"))
@@ -123,10 +123,10 @@ def _captures(records: DataFrame) -> DataFrame:
     return captures.where(~F.col("is_response") | (F.col("url").isNotNull() & F.col("fetched_at").isNotNull()))
 
 
-def _judge(revisits: DataFrame) -> DataFrame:
+def _decide(revisits: DataFrame) -> DataFrame:
     """The result but for the payload. ``body_key`` names it."""
 
-    def verdict(stored: Column, fresh: Column) -> Column:
+    def decision(stored: Column, fresh: Column) -> Column:
         def given(agree: Column) -> Column:
             is_resolved = F.col("response").isNotNull() & F.coalesce(agree, F.lit(True))
             outcome = F.when(F.col("response").isNull(), "no_response").when(agree.isNull(), "assumed")
@@ -138,9 +138,9 @@ def _judge(revisits: DataFrame) -> DataFrame:
 
         return F.array(bound(validators_agree(stored, fresh), given))
 
-    judged = bound(
+    decided = bound(
         header_fields(F.col("response.http_header")),
-        lambda stored: bound(header_fields(F.col("http_header")), lambda fresh: verdict(stored, fresh)),
+        lambda stored: bound(header_fields(F.col("http_header")), lambda fresh: decision(stored, fresh)),
     )
     return revisits.select(
         "record_id",
@@ -148,7 +148,7 @@ def _judge(revisits: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("response.record_id").alias("response_id"),
         F.col("response.fetched_at").alias("response_at"),
-        F.inline(judged),
+        F.inline(decided),
     )
 
 

@@ -107,7 +107,7 @@ def _repeat(least: int, most: int, body: Iterable[tuple]) -> Spellings | Query:
     if least == 0:
         once = _sequence(body)
         return {"", *once} if most == 1 and isinstance(once, set) else ANYTHING
-    # Three rounds show every trigram that more of them would.
+    # Three repeats show every trigram that more of them would.
     known = _sequence(list(body) * min(least, 3))
     return known if least == most <= 3 else _required(known)
 

@@ -49,7 +49,7 @@ def listed(found):
     return made_up.in_any_order((row.doc_id, list(map(tuple, row.secrets))) for row in found.collect())
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(pattern=PATTERNS, data=st.data())
 def test_a_query_admits_every_match(pattern, data):
     assert admits(trigram_query(pattern), data.draw(st.from_regex(pattern, fullmatch=True, alphabet="aAbBcé1 ")))

@@ -34,7 +34,7 @@ def model(spark):
     return ToxicityModel.fit(documents, labels(spark, marks))
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.integers(-4, 4), max_size=18))
 def test_the_linear_scan_finds_all_maximal_segments(scores):
     totals, positive = [0, *accumulate(scores)], [at for at, score in enumerate(scores) if score > 0]
