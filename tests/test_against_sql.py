@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shapegrid.queries.catalogue import analyses, stated_sql
@@ -9,14 +11,18 @@ from tests.support import Results, assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "odd as if huge", "empty"])
-def results(request, spark):
+def outcomes(request, spark):
+    """What the analyses return, and what their statements do. Both engines work at the same time."""
     data_dir = request.getfixturevalue(f"{request.param.split()[0]}_dir")
-    selected = {item.callspec.params["analysis"] for item in request.session.items if item.module is request.module}
-    return Results(spark, data_dir, selected, as_if_huge=request.param.endswith("huge"))
+    own = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = {params["analysis"] for params in own if params["outcomes"] == request.param}
+    with ThreadPoolExecutor(1) as pool:
+        expected = {analysis: pool.submit(run_sql, stated_sql(analysis), data_dir) for analysis in selected}
+        return Results(spark, data_dir, selected, as_if_huge=request.param.endswith("huge")), expected
 
 
 @pytest.mark.parametrize("analysis", list(filter(stated_sql, analyses().values())))
-def test_returns_the_rows_of_its_sql(analysis, results, empty_dir):
-    expected = run_sql(stated_sql(analysis), results.data_dir)
-    assert len(expected) > 0 or results.data_dir == empty_dir
-    assert_same_rows(results.table(analysis), expected)
+def test_returns_the_rows_of_its_sql(analysis, outcomes, empty_dir):
+    results, expected = outcomes
+    assert len(expected[analysis].result()) > 0 or results.data_dir == empty_dir
+    assert_same_rows(results.table(analysis), expected[analysis].result())
