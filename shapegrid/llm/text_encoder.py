@@ -31,7 +31,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._word_ids = WordCache(self._encode, IDS_TYPE) if self._goes_word_by_word() else None
-        self._closing_marks = "".join(filter(self._splits_from_letters, punctuation))
+        self._closing_marks = "".join(mark for mark in punctuation if self._splits("word", mark))
+        self._splits_after: dict[str, bool] = {}
         self._ignores_case = self._lowers_letters()
 
     def __call__(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,13 +50,21 @@ class TextEncoder:
     def _halves(self, words: pa.Array) -> pa.Array:
         """Two strings per word that together have its ids, so that ``Word,`` needs only ``word`` and ``,``."""
         stems = pc.ascii_rtrim(words, self._closing_marks)
-        is_plain = pc.utf8_is_alpha(stems)
+        is_plain = pc.and_(pc.utf8_is_alpha(stems), self._ends_cleanly(stems))
         spelled = pc.if_else(is_plain, pc.ascii_lower(words), words) if self._ignores_case else words
         firsts = to_numpy(pc.binary_length(pc.if_else(is_plain, stems, words)))
         lengths = np.column_stack([firsts, to_numpy(pc.binary_length(words)) - firsts])
         offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
         return pa.StringArray.from_buffers(lengths.size, pa.py_buffer(offsets), spelled.buffers()[2])
 
+    def _ends_cleanly(self, stems: pa.Array) -> pa.Array:
+        """A few letters, such as ``İ``, are normalised to end in an accent, which clings to punctuation."""
+        lasts = pc.utf8_slice_codeunits(stems, -1).dictionary_encode()
+        letters = lasts.dictionary.to_pylist()
+        for letter in set(letters) - self._splits_after.keys():
+            self._splits_after[letter] = self._splits(letter, self._closing_marks[:1])
+        return pa.array([self._splits_after[letter] for letter in letters], pa.bool_()).take(lasts.indices)
+
     def _encode(self, strings: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
@@ -64,12 +73,13 @@ class TextEncoder:
         has_spaced_token = any(token.split() != [token] for token in self._added)
         return not has_spaced_token and whole == [token_id for word in words for token_id in word]
 
-    def _splits_from_letters(self, mark: str) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+    def _splits(self, word: str, mark: str) -> bool:
+        """Whether the tokenizer cuts between a word and a punctuation mark before it looks anything up."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         if splitter is None or mark in "".join(self._added):
             return False
-        whole, word, closing = self._encode([f"word{mark}", "word", mark])
-        return whole == word + closing and len(splitter.pre_tokenize_str(f"word{mark}")) == 2
+        pieces = splitter.pre_tokenize_str(word + mark if normalizer is None else normalizer.normalize_str(word + mark))
+        return len(pieces) > 1 and [piece for piece, _ in splitter.pre_tokenize_str(mark)] == [pieces[-1][0]]
 
     def _lowers_letters(self) -> bool:
         normalizer = self._tokenizer.normalizer

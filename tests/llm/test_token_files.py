@@ -7,18 +7,23 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shapegrid.llm import queries
 from shapegrid.llm.corpus import tokenizer_file
+from shapegrid.llm.text_encoder import TextEncoder
 from shapegrid.llm.token_files import Layout, TokenFiles
 from tests.brute_force import rows as stored_rows
 from tests.llm import made_up
 from tests.support import physical_plan, rows_scanned
 
 WORD_TOKENIZER, BYTE_TOKENIZER = queries.TRAINING_TOKENIZER, "byte_bpe_50k.json"
+FRAGMENTS = st.sampled_from([*" \n.,'=sS7İΣ\u0301\u0338\u3000", "Word", "'ll", "<|endoftext|>"]) | st.text(max_size=2)
 
 
 def encoded(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -33,6 +38,22 @@ def files(scattered, tmp_path_factory):
     return TokenFiles.write(documents, path, tokenizer_file(WORD_TOKENIZER), 2, layout)
 
 
+@pytest.fixture(scope="module")
+def word_encoders():
+    path = tokenizer_file(WORD_TOKENIZER)
+    return TextEncoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
+
+
+@settings(max_examples=500)
+@example(texts=["İ: \u0958. Word's."])
+@given(texts=st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_no_id(word_encoders, texts):
+    encoder, tokenizer = word_encoders
+    ids, ends = encoder(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
+
+
 @pytest.mark.parametrize(
     ("name", "encoding", "stored_as"),
     [(WORD_TOKENIZER, "dictionary", "RLE_DICTIONARY"), (BYTE_TOKENIZER, "delta", "DELTA_BINARY_PACKED")],
