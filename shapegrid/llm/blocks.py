@@ -17,6 +17,7 @@ BLOCK_BYTES = 1 << 19
 CACHED_BLOCK_BYTES = 1 << 21
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_BYTES = 1 << 26
+WORDS_PER_CALL = 512
 
 T = TypeVar("T")
 Columns = Sequence[np.ndarray | pa.Array]
@@ -90,8 +91,8 @@ class WordCache:
     memory of a dictionary. Every hit is compared with the word itself.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType, words_per_call: int = 2048):
-        self._compute, self._words_per_call = compute, words_per_call
+    def __init__(self, compute: Callable[[list[str]], list | pa.Array], value_type: pa.DataType):
+        self._compute = compute
         self._words, self._values = pa.array([""]), pa.array(compute([""]), value_type)
         self._hashes, self._slots = np.array([hash("")]), np.zeros(1, np.int32)
 
@@ -107,7 +108,7 @@ class WordCache:
         return values
 
     def _add(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
-        runs = (words[start : start + self._words_per_call] for start in range(0, len(words), self._words_per_call))
+        runs = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
         computed = [pa.array(self._compute(run), self._values.type) for run in runs]
         slots, order = len(self._words) + np.arange(len(words)), np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order])

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from itertools import compress
 from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shapegrid.functions.arrays import to_numpy
 from shapegrid.llm.blocks import WordCache
@@ -30,7 +32,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._word_ids = WordCache(self._encode, IDS_TYPE) if self._goes_word_by_word() else None
+        self._ends_word = self._word_end_ids()
+        encode_words = self._encode_together if self._ends_word.any() else self._encode
+        self._word_ids = WordCache(encode_words, IDS_TYPE) if self._goes_word_by_word() else None
         self._closing_marks = "".join(mark for mark in punctuation if self._splits("word", mark))
         self._splits_after: dict[str, bool] = {}
         self._ignores_case = self._lowers_letters()
@@ -68,6 +72,25 @@ class TextEncoder:
     def _encode(self, strings: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Words of letters are cheaper as one text. Their ids are cut at the marked ends, unless a word has two."""
+        is_plain = np.array([word.isalpha() for word in words])
+        ids = np.array(self._encode([" ".join(compress(words, is_plain))])[0], np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != is_plain.sum():
+            return pa.array(self._encode(words), IDS_TYPE)
+        others = pa.array(self._encode(list(compress(words, ~is_plain))), IDS_TYPE)
+        plain_last = pa.concat_arrays([others, pa.ListArray.from_arrays(np.append(0, ends), ids)])
+        return plain_last.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _word_end_ids(self) -> np.ndarray:
+        """Which ids end a word; none, unless the model marks the end after every possible byte."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+            ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
+
     def _goes_word_by_word(self) -> bool:
         whole, *words = self._encode([SPACING_PROBE, *SPACING_PROBE.split()])
         has_spaced_token = any(token.split() != [token] for token in self._added)
