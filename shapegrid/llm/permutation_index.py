@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrays import arrow_schema, to_batch, to_numpy
+from shapegrid.functions.arrays import arrow_schema, local_table, to_batch, to_numpy
 from shapegrid.llm.blocks import flattened, ranges
 from shapegrid.operators.partitioning import sample_by
 from shapegrid.runtime import materialize
+from shapegrid.sources.store import Store, publish
 
 VECTORS_PER_SHARD = 8192
 QUERIES_PER_BLOCK = 2048
@@ -80,6 +81,19 @@ class PermutationIndex:
         shards = _in_parts(rows, n_shards).applyInArrow(invert_shard, SHARD_SCHEMA)
         return cls(pivots, depth, materialize(shards), n_shards)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> PermutationIndex:
+        store = Store.open(spark, path)
+        shards, saved = store.read("shards"), store.properties
+        pivots = flattened(store.read("pivots").toArrow()["values"]).reshape(-1, saved["dimensions"])
+        return cls(pivots, saved["depth"], shards, saved["n_shards"])
+
+    def save(self, path: str) -> None:
+        """Publish the index as the next version of an output folder."""
+        spark = self.shards.sparkSession
+        tables = {"shards": self.shards, "pivots": local_table(spark, "values array<double>", [(self.pivots.ravel(),)])}
+        publish(spark, path, tables, depth=self.depth, n_shards=self.n_shards, dimensions=self.pivots.shape[1])
+
     def search(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.08) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each row of ``(vec_id, embedding)``.
 

@@ -39,11 +39,13 @@ def test_recall_on_unstructured_vectors_with_a_third_in_one_crowd(scattered, mon
     assert recall >= 0.9
 
 
-def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1, 0]), (9, [1e300, 1e300]), (3, [1e-300, 0]), (2, [4, 0]), (2, [4, 0]), (2, [0, 1]), (-1, [-1, 0])]
     odd = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1], [1, 0, 0]]
     rows = embeddings(spark, [*usable, *enumerate(odd, 20), (None, [1, 0])])
-    found = sorted(PermutationIndex.build(rows).search(rows.where("vec_id = 0 OR vec_id >= 20")).collect())
+    PermutationIndex.build(rows).save(str(tmp_path))
+    index = PermutationIndex.open(spark, str(tmp_path))
+    found = sorted(index.search(rows.where("vec_id = 0 OR vec_id >= 20")).collect())
     assert found == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 9, pytest.approx(0.5**0.5)), (0, 4, -1, -1.0)]
 
 
