@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrays import arrow_schema, to_batch, to_numpy
 from shapegrid.llm import links
 from shapegrid.llm.blocks import flattened, run_starts, to_lists
+from shapegrid.llm.corpus import texts
 from shapegrid.llm.prefixes import choose_prefixes
 from shapegrid.llm.shingles import ShingleCounter, document_bucket, profile_documents
 from shapegrid.llm.words import find
@@ -23,6 +24,7 @@ from shapegrid.operators.joins import lookup
 from shapegrid.runtime import materialize, materialize_as_table
 
 SHINGLES_PER_BUCKET = 1_000_000
+MAX_FOLDED_TEXTS = 100_000
 
 MEMBER_SCHEMA = (
     "doc_id bigint, n_shingles bigint, copies bigint, neighbour bigint, prefix int, matches bigint,"
@@ -55,7 +57,7 @@ def jaccard_join(
         named.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     buckets = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET + 1
-    shared = ShingleCounter(shingle_words, buckets).shared_tokens(documents, profiles)
+    shared = ShingleCounter(shingle_words, buckets).shared_tokens(_without_most_copies(documents, named), profiles)
     members = materialize_as_table(_members(sets, shared, buckets, percent))
     linked = links.count_all_links(members, percent) if count_links else links.connect(members, percent)
 
@@ -68,14 +70,25 @@ def jaccard_join(
 
 
 def _named_sets(profiles: DataFrame) -> DataFrame:
-    """``(doc_id, digest, n_shingles)`` of the ids that stand for exactly one set, which is not empty."""
+    """``(doc_id, digest, n_shingles, text_hash)`` of the ids that stand for exactly one set, which is not empty."""
     by_id = profiles.groupBy("row_key.doc_id").agg(
-        F.min("digest").alias("digest"), F.max("digest").alias("other"), F.max("n_shingles").alias("n_shingles")
+        F.min("digest").alias("digest"),
+        F.max("digest").alias("other"),
+        F.max("n_shingles").alias("n_shingles"),
+        F.min("row_key.text_hash").alias("text_hash"),
     )
     usable = F.col("doc_id").isNotNull() & (F.col("digest") == F.col("other")) & (F.col("n_shingles") > 0)
     return by_id.where(usable).drop("other")
 
 
+def _without_most_copies(documents: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows whose shingles are counted. Of the most copied texts, the lowest id stands for all."""
+    by_text = named.groupBy("text_hash").agg(F.min("doc_id").alias("kept"), F.count("*").alias("copies"))
+    most_copied = by_text.where(F.col("copies") > 1).orderBy(F.desc("copies"), "kept").limit(MAX_FOLDED_TEXTS)
+    is_copy = (F.xxhash64("text") == F.col("text_hash")) & (F.col("doc_id") != F.col("kept"))
+    return texts(documents).join(F.broadcast(most_copied), is_copy, "left_anti")
+
+
 def _members(sets: DataFrame, shared: DataFrame, buckets: int, percent: int) -> DataFrame:
     """The sets that can have a link, with their tokens in order and the prefix that they chose.
 
