@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shapegrid.sources.files import literal_path
 
+ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir.rstrip('/')}/{table}.parquet"))
@@ -58,5 +60,8 @@ def repeat_rows(documents: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _packed(documents: DataFrame) -> DataFrame:
-    """The caller's columns inside one struct, where no name of theirs can clash."""
-    return documents.select(row_key().alias("row_key"), F.struct("*").alias("document"))
+    """The caller's columns inside one struct, where no name of theirs can clash.
+
+    The key gets the type that it has when read from a table. A join would otherwise cast it, and shuffle again.
+    """
+    return documents.select(row_key().cast(ROW_KEY_TYPE).alias("row_key"), F.struct("*").alias("document"))

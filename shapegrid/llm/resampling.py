@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrays import to_numpy
 from shapegrid.functions.hashing import scramble
 from shapegrid.llm.blocks import BLOCK_BYTES, Columns, map_texts, text_blocks
-from shapegrid.llm.corpus import keyed_texts, texts, whole_text
+from shapegrid.llm.corpus import ROW_KEY_TYPE, keyed_texts, texts, whole_text
 from shapegrid.llm.ordering import with_sum_before
 from shapegrid.llm.words import Words, alphanumeric_or_symbols
 from shapegrid.runtime import materialize
@@ -28,7 +28,7 @@ HELD_OUT_ONE_IN = 4
 WORST_GOOD_SHARE = 0.01
 BEST_BAD_SHARE = 0.05
 
-WEIGHTS_SCHEMA = "row_key struct<doc_id: bigint, text_hash: bigint>, n_features bigint, log_weight double"
+WEIGHTS_SCHEMA = f"row_key {ROW_KEY_TYPE}, n_features bigint, log_weight double"
 
 
 def hashed_features(block: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shapegrid.functions.arrays import arrow_schema, to_batch, to_numpy
 from shapegrid.functions.hashing import scramble
 from shapegrid.llm.blocks import Columns, flattened, map_texts, run_starts, to_lists
-from shapegrid.llm.corpus import keyed_texts, texts
+from shapegrid.llm.corpus import ROW_KEY_TYPE, keyed_texts, texts
 from shapegrid.llm.words import Words, between_spaces, distinct_per_text, find
 
 SHINGLE_BLOCK_BYTES = 1 << 21
@@ -28,8 +28,7 @@ MIN_COMMON_COUNT = 100
 MAX_COMMON_SHINGLES = 200_000
 
 PROFILE_SCHEMA = (
-    "row_key struct<doc_id: bigint, text_hash: bigint>, n_shingles bigint, digest array<bigint>,"
-    " repeated array<bigint>, repeats array<bigint>"
+    f"row_key {ROW_KEY_TYPE}, n_shingles bigint, digest array<bigint>, repeated array<bigint>, repeats array<bigint>"
 )
 POSTINGS_SCHEMA = "bucket bigint, doc_ids array<bigint>, shingles array<bigint>"
 SHARED_SCHEMA = (

@@ -7,11 +7,14 @@ from statistics import mean
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shapegrid.llm.corpus import keyed_texts, load, repeat_rows
 from shapegrid.runtime import materialize_as_table
 from tests.llm import made_up
 from tests.made_up import table, write_folder
+from tests.support import physical_plan
 
 ITEM = made_up.prose(700, 25)
 CLEAN, JUNK, COPIES, LEAKS = range(100), range(200, 215), range(300, 306), range(400, 403)
@@ -86,3 +89,12 @@ def test_later_filters_keep_texts_without_words(spark, data_dir, stage):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path, []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
+
+
+def test_applying_stored_decisions_shuffles_the_texts_once(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = load(session, data_dir, "documents")
+    decisions = materialize_as_table(keyed_texts(docs, F.lit(2).alias("copies")).drop("text"))
+    steps = physical_plan(repeat_rows(docs, decisions)).split("\n\n")[1:]
+    assert sum(") Exchange" in step for step in steps) == 2
