@@ -100,7 +100,9 @@ class WordCache:
         numbered = words.cast(pa.string()).dictionary_encode()
         strings = to_numpy(numbered.dictionary)
         hashes = np.fromiter(map(hash, strings), np.int64, len(strings))
-        slots = self._slots[np.searchsorted(self._hashes, hashes) % len(self._slots)]
+        # A search for ascending values stays in the processor's cache.
+        order, slots = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        slots[order] = self._slots[np.searchsorted(self._hashes, hashes[order]) % len(self._slots)]
         missing = np.flatnonzero(to_numpy(pc.not_equal(self._words.take(slots), numbered.dictionary)))
         slots[missing] = self._add(strings[missing].tolist(), hashes[missing])
         values = self._values.take(slots).take(numbered.indices)

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import os
-from itertools import compress
 from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from shapegrid.functions.arrays import to_numpy
 from shapegrid.llm.blocks import WordCache
@@ -18,6 +16,9 @@ from shapegrid.llm.blocks import WordCache
 TEXTS_PER_CALL = 64
 IDS_TYPE = pa.list_(pa.int32())
 
+# The Latin and Cyrillic letters. No Unicode normal form joins two of them, or spells one by its neighbours.
+SEPARATE_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x250), *range(0x400, 0x500)))))
+
 # A text whose ids change unless the tokenizer treats all white space as nothing but a word break.
 SPACING_PROBE = " A  word,\n\nit's\tsplit .\r\n12 3\x0b4\x0cé "
 
@@ -32,9 +33,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._ends_word = self._word_end_ids()
-        encode_words = self._encode_together if self._ends_word.any() else self._encode
-        self._word_ids = WordCache(encode_words, IDS_TYPE) if self._goes_word_by_word() else None
+        spellings = self._letter_spellings()
+        self._letters, self._spellings = frozenset(spellings), str.maketrans(spellings)
+        self._word_ids = WordCache(self._encode_words, IDS_TYPE) if self._goes_word_by_word() else None
         self._closing_marks = "".join(mark for mark in punctuation if self._splits("word", mark))
         self._splits_after: dict[str, bool] = {}
         self._ignores_case = self._lowers_letters()
@@ -72,24 +73,29 @@ class TextEncoder:
     def _encode(self, strings: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    def _encode_together(self, words: list[str]) -> pa.Array:
-        """Words of letters are cheaper as one text. Their ids are cut at the marked ends, unless a word has two."""
-        is_plain = np.array([word.isalpha() for word in words])
-        ids = np.array(self._encode([" ".join(compress(words, is_plain))])[0], np.int32)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != is_plain.sum():
-            return pa.array(self._encode(words), IDS_TYPE)
-        others = pa.array(self._encode(list(compress(words, ~is_plain))), IDS_TYPE)
-        plain_last = pa.concat_arrays([others, pa.ListArray.from_arrays(np.append(0, ends), ids)])
-        return plain_last.take(np.argsort(np.argsort(is_plain, kind="stable")))
-
-    def _word_end_ids(self) -> np.ndarray:
-        """Which ids end a word; none, unless the model marks the end after every possible byte."""
-        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
-            ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
-        return ends_word
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """A word of known letters goes straight to the model, which saves more than half of its cost."""
+        is_known = [word != "" and self._letters.issuperset(word) for word in words]
+        others = iter(self._encode([word for word, known in zip(words, is_known, strict=True) if not known]))
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        return [
+            [token.id for token in tokenize(word.translate(spellings))] if known else next(others)
+            for word, known in zip(words, is_known, strict=True)
+        ]
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the model is given for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+    def _letter_spellings(self) -> dict[str, str]:
+        """How the model sees each letter that never cuts a word, and looks the same anywhere in one."""
+        if any(token.isalpha() for token in self._added):
+            return {}
+        alone = {letter: "".join(self._pieces(letter)) for letter in SEPARATE_LETTERS}
+        probe = "{0}a{0}{0}a{0}".format
+        return {letter: seen for letter, seen in alone.items() if seen and self._pieces(probe(letter)) == [probe(seen)]}
 
     def _goes_word_by_word(self) -> bool:
         whole, *words = self._encode([SPACING_PROBE, *SPACING_PROBE.split()])
@@ -98,11 +104,8 @@ class TextEncoder:
 
     def _splits(self, word: str, mark: str) -> bool:
         """Whether the tokenizer cuts between a word and a punctuation mark before it looks anything up."""
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        if splitter is None or mark in "".join(self._added):
-            return False
-        pieces = splitter.pre_tokenize_str(word + mark if normalizer is None else normalizer.normalize_str(word + mark))
-        return len(pieces) > 1 and [piece for piece, _ in splitter.pre_tokenize_str(mark)] == [pieces[-1][0]]
+        pieces = self._pieces(word + mark)
+        return mark not in "".join(self._added) and len(pieces) > 1 and self._pieces(mark) == pieces[-1:]
 
     def _lowers_letters(self) -> bool:
         normalizer = self._tokenizer.normalizer

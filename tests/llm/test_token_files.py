@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from shapegrid.llm import queries
 from shapegrid.llm.corpus import tokenizer_file
-from shapegrid.llm.text_encoder import TextEncoder
+from shapegrid.llm.text_encoder import SEPARATE_LETTERS, TextEncoder
 from shapegrid.llm.token_files import Layout, TokenFiles
 from tests.brute_force import rows as stored_rows
 from tests.llm import made_up
@@ -54,6 +54,14 @@ def test_encoding_word_by_word_changes_no_id(word_encoders, texts):
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
 
 
+def test_no_two_letters_change_each_other_on_their_way_to_the_model(word_encoders):
+    encoder, tokenizer = word_encoders
+    runs = [SEPARATE_LETTERS[start : start + 16] for start in range(0, len(SEPARATE_LETTERS), 16)]
+    texts = [" ".join(letter + letter.join(run) for run in runs) for letter in SEPARATE_LETTERS]
+    expected = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert np.array_equal(encoder(pa.array(texts))[0], np.concatenate([encoding.ids for encoding in expected]))
+
+
 @pytest.mark.parametrize(
     ("name", "encoding", "stored_as"),
     [(WORD_TOKENIZER, "dictionary", "RLE_DICTIONARY"), (BYTE_TOKENIZER, "delta", "DELTA_BINARY_PACKED")],
