@@ -31,7 +31,8 @@ class Pairing:
 
     Coordinates that differ by up to ``reach`` still agree. Only rows equal in the ``scope`` columns
     meet. ``admit`` tells which pairs of a tile are allowed, from their ids and the ``carry`` columns.
-    ``rankable`` drops the copies of a series that no query could rank under that rule.
+    ``rankable`` drops the copies of a series that no query could rank under that rule. With ``one_way``,
+    the queries are the series themselves, and two different ones meet in only one direction.
     """
 
     reach: int = 0
@@ -39,6 +40,7 @@ class Pairing:
     admit: Callable[[Block, Block], np.ndarray] | None = None
     carry: tuple[str, ...] = ()
     rankable: Callable[..., DataFrame] = rankable_copies
+    one_way: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -108,18 +110,22 @@ def gather(
         found = bands.probed_by(rule.query_buckets(requests)).select(*columns, "bucket")
     else:
         found = rule.series_buckets(members.select(*columns))
-    probes, admit = rule.query_buckets(requests), pairing.admit
+    probes, admit, one_way = rule.query_buckets(requests), pairing.admit, pairing.one_way
     is_broadcast = rule.has_few_probes and is_small_batch(rule.queries)
 
     def tally(asked: Block, stored: Block, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         allowed = together & admit(asked, stored) if admit else together
+        if one_way:
+            # Tiles have chosen each pair's direction already.
+            is_kept = np.less if is_broadcast else np.not_equal
+            allowed = allowed & is_kept(asked["query_id"][:, None], stored["series_id"])
         return rule.tally_all(asked, stored, allowed) if is_broadcast else rule.tally(asked, stored, allowed)
 
     if rule.has_few_probes:
         found = rule.with_enough_votes(found, probes)
     found = materialize(pairing.rankable(found, copies, "bucket", "content_key") if copies else found)
     if not rule.has_few_probes:
-        confirmed = _confirmed(tile(probes, found, tile_rows), tally)
+        confirmed = _confirmed(tile(probes, found, tile_rows, one_way), tally)
         found = materialize(found.join(confirmed, ["bucket", "series_id"], "left_semi"))
     series = fetch_points(collection, found.select(*columns if is_broadcast else columns[:2]))
 
@@ -131,7 +137,7 @@ def gather(
         present = series.where(F.col("points").isNotNull())
         if is_broadcast:
             return scan(requests, present, measure, schema)
-        tiling = tile(probes, found.drop("content_key"), tile_rows)
+        tiling = tile(probes, found.drop("content_key"), tile_rows, one_way)
         return replace(tiling, series=tiling.series.join(present, "series_id")).apply(measure, schema)
 
     return Candidates(series, reduce)

@@ -9,11 +9,9 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapegrid.functions.blocks import Block
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
 from shapegrid.operators.candidates import Pairing
 from shapegrid.operators.components import connected_components
@@ -28,14 +26,11 @@ from shapegrid.runtime import materialize, materialize_as_table
 
 def similar_pairs(series: DataFrame, encoder: Encoder, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every link ``series_a < series_b`` of a collection, with its ``votes`` and ``distance``."""
-
-    def in_order(lower: Block, higher: Block) -> np.ndarray:
-        return lower["query_id"][:, None] < higher["series_id"]
-
     encoded = materialize(accepted(encoder.screen(series, "series_id", keep=("points", "content_key", "signature"))))
     search = GridSearch(encoded, encoded, encoder.grid)
-    pairs = search.all_candidates(as_queries(encoded), threshold, Pairing(admit=in_order))
-    return pairs.withColumnsRenamed({"query_id": "series_a", "series_id": "series_b"})
+    pairs = search.all_candidates(as_queries(encoded), threshold, Pairing(one_way=True))
+    ids = "query_id", "series_id"
+    return pairs.select(F.least(*ids).alias("series_a"), F.greatest(*ids).alias("series_b"), "votes", "distance")
 
 
 def families(members: DataFrame, grid: Grid, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

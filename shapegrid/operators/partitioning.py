@@ -80,14 +80,20 @@ class PartitionedSeries:
         return matrix_udf(regions_in_reach, "array<int>")("points", reach) if regions else F.lit([0])
 
     def compare(
-        self, queries: DataFrame, kernel: Kernel, schema: str, visit: Column | None = None, tile_rows: int = TILE_ROWS
+        self,
+        queries: DataFrame,
+        kernel: Kernel,
+        schema: str,
+        visit: Column | None = None,
+        tile_rows: int = TILE_ROWS,
+        one_way: bool = False,
     ) -> DataFrame:
         """Run ``kernel`` on each query in the regions to ``visit``, by default all within its ``radius``."""
         routed = materialize(queries.withColumn("regions", self.within(F.col("radius")) if visit is None else visit))
         probes = routed.withColumn("region", F.explode("regions")).select(
             *queries.columns, F.xxhash64("region", *self.scope).alias("bucket")
         )
-        return tile(probes, self.series, tile_rows).apply(kernel, schema, self.embed)
+        return tile(probes, self.series, tile_rows, one_way).apply(kernel, schema, self.embed)
 
 
 def _summaries(sample: DataFrame, embed: Embedding) -> np.ndarray:

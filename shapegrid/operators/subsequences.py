@@ -60,12 +60,13 @@ def matrix_profile(minutes: DataFrame, length: int = SERIES_LENGTH) -> DataFrame
     Stretches are shuffled rather than windows, and a long history is spread over many tiles.
     """
 
-    def nearest_partners(asked: Block, stored: Block, same_sensor: np.ndarray) -> list[np.ndarray]:
+    def nearest_partners(asked: Block, stored: Block, meeting: np.ndarray) -> list[np.ndarray]:
         found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
-        later = list(window_blocks(stored, length))
-        for row, earlier in enumerate(window_blocks(asked, length)):
-            for col in np.flatnonzero(same_sensor[row]):
-                found.extend(_mutual_nearest(earlier, later[col], length))
+        others = list(window_blocks(stored, length))
+        for row, own in enumerate(window_blocks(asked, length)):
+            for col in np.flatnonzero(meeting[row]):
+                in_time_order = (own, others[col]) if asked["start"][row] < stored["start"][col] else (others[col], own)
+                found.extend(_mutual_nearest(*in_time_order, length))
         sensor_id, start, partner, distance = (np.concatenate(column) for column in zip(*found, strict=True))
         order = np.lexsort((partner, distance, start, sensor_id))
         is_best = np.ones(len(order), bool)
@@ -76,7 +77,7 @@ def matrix_profile(minutes: DataFrame, length: int = SERIES_LENGTH) -> DataFrame
     sides = (history.withColumn(key, F.col("start")) for key in ("query_id", "series_id"))
     schema = "sensor_id bigint, start bigint, partner bigint, distance double"
     return (
-        tile(*sides, STRETCHES_PER_TILE)
+        tile(*sides, STRETCHES_PER_TILE, one_way=True)
         .apply(nearest_partners, schema)
         .groupBy("sensor_id", "start")
         .agg(F.min(F.struct("distance", "partner")).alias("best"))

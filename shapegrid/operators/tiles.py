@@ -4,6 +4,9 @@ A crowded bucket is salted on both sides: its queries are hashed into m groups a
 n, and each of the m x n combinations is one *tile*. Every pair meets in exactly one tile, and no
 tile holds more than a few thousand rows, however skewed the buckets are. Tiny buckets share a tile
 to save calls into Python.
+
+A self-join needs each pair in one direction only. The groups are ranges of the ids' hashes, so the
+row with the lower hash can always be the query, and the mirrored half of the tiles is never built.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import arrow_schema, to_batch
@@ -31,43 +34,50 @@ Kernel = Callable[[Block, Block, np.ndarray], Sequence[np.ndarray]]
 
 @dataclass(frozen=True)
 class Tiling:
-    """Queries and series that carry a ``tile`` column, the number of series rows, and the tasks they call for."""
+    """Queries and series that carry a ``tile`` column, and the tasks that they call for."""
 
     queries: DataFrame
     series: DataFrame
-    series_rows: int
     tasks: int
+    one_way: bool
 
     def join(self) -> DataFrame:
         """The equi-join on ``bucket``, for work that filters or aggregates it in the same stage."""
         queries, series = (side.repartition(self.tasks, "tile", "bucket") for side in (self.queries, self.series))
-        return queries.hint("merge").join(series, ["tile", "bucket"]).drop("tile", "bucket")
+        pairs = queries.hint("merge").join(series, ["tile", "bucket"]).drop("tile", "bucket")
+        return pairs.where(F.xxhash64("query_id") <= F.xxhash64("series_id")) if self.one_way else pairs
 
     def apply(self, kernel: Kernel, schema: str, embed: Embedding = znormalize) -> DataFrame:
         """Reduce each tile with ``kernel``, so that pairs become rows only if it keeps them."""
-        output = arrow_schema(schema)
+        output, one_way = arrow_schema(schema), self.one_way
+
+        def meeting(left: Block, right: Block) -> np.ndarray:
+            together = left["bucket"][:, None] == right["bucket"]
+            return together & (left["id_hash"][:, None] <= right["id_hash"]) if one_way else together
 
         def compare_tile(queries: pa.Table, series: pa.Table) -> pa.Table:
             if not queries.num_rows or not series.num_rows:
                 return output.empty_table()
             right = Block.of(series, embed)
             slabs = Block.of(queries, embed).slabs_against(right)
-            results = (kernel(left, right, left["bucket"][:, None] == right["bucket"]) for left in slabs)
+            results = (kernel(left, right, meeting(left, right)) for left in slabs)
             return pa.Table.from_batches([to_batch(columns, output) for columns in results if columns], output)
 
-        # New aliases tell the two sides apart when both come from one table.
-        queries, series = (
-            side.toDF(*side.columns).repartition(self.tasks, "tile").groupBy("tile")
-            for side in (self.queries, self.series)
-        )
+        def by_tile(side: DataFrame, key: str) -> GroupedData:
+            rows = side.withColumn("id_hash", F.xxhash64(key)) if one_way else side
+            # New aliases tell the two sides apart when both come from one table.
+            return rows.toDF(*rows.columns).repartition(self.tasks, "tile").groupBy("tile")
+
+        queries, series = by_tile(self.queries, "query_id"), by_tile(self.series, "series_id")
         return queries.cogroup(series).applyInArrow(compare_tile, schema)
 
 
-def tile(queries: DataFrame, series: DataFrame, tile_rows: int = TILE_ROWS) -> Tiling:
+def tile(queries: DataFrame, series: DataFrame, tile_rows: int = TILE_ROWS, one_way: bool = False) -> Tiling:
     """Assign rows with ``(query_id, bucket)`` and ``(series_id, bucket)`` to tiles.
 
     A tile has about ``tile_rows`` rows of each side at most. Buckets that only one side has are left
-    out. Both inputs are read twice.
+    out. Both inputs are read twice. With ``one_way``, the sides share their ids: two ids meet in only one
+    direction, which is the same in every bucket, and an id also meets itself.
     """
     tile_rows = min(tile_rows, TILE_ROWS)
     shared_rows = max(tile_rows // 8, 1)
@@ -85,23 +95,29 @@ def tile(queries: DataFrame, series: DataFrame, tile_rows: int = TILE_ROWS) -> T
     buckets, tiny_rows, query_rows, series_rows, pairs = (int(total or 0) for total in totals.first())
     shared_tile = F.array(F.pmod(F.xxhash64("bucket"), F.lit(tiny_rows // shared_rows + 1)))
 
-    def assign(side: DataFrame, copies: Column, tile_id: Callable[[Column], Column]) -> DataFrame:
+    def assign(side: DataFrame, first: Column, last: Column, tile_id: Callable[[Column], Column]) -> DataFrame:
         sized = side.join(F.broadcast(sizes), "bucket") if is_small(buckets) else lookup(side, sizes, "bucket")
-        tiles = F.when(is_tiny, shared_tile).otherwise(F.transform(F.sequence(F.lit(0), copies - 1), tile_id))
+        tiles = F.when(is_tiny, shared_tile).otherwise(F.transform(F.sequence(first, last), tile_id))
         return sized.select(*side.columns, F.explode(tiles).alias("tile"))
 
-    query_group = F.pmod(F.xxhash64("query_id"), query_groups)
-    series_group = F.pmod(F.xxhash64("series_id"), series_groups)
+    query_group, series_group = _group("query_id", query_groups), _group("series_id", series_groups)
+    first_series = _group("query_id", series_groups) if one_way else F.lit(0)
+    last_queries = _group("series_id", query_groups) if one_way else query_groups - 1
     cores, rows = queries.sparkSession.sparkContext.defaultParallelism, query_rows + series_rows
     full_tiles = max(rows / (2 * tile_rows), pairs / tile_rows**2)
     return Tiling(
-        assign(queries, series_groups, lambda group: F.xxhash64("bucket", query_group, group)),
-        assign(series, query_groups, lambda group: F.xxhash64("bucket", group, series_group)),
-        series_rows,
+        assign(queries, first_series, series_groups - 1, lambda group: F.xxhash64("bucket", query_group, group)),
+        assign(series, F.lit(0), last_queries, lambda group: F.xxhash64("bucket", group, series_group)),
         tasks=int(max(min(cores, rows // shared_rows + 1), full_tiles // FULL_TILES_PER_TASK)),
+        one_way=one_way,
     )
 
 
+def _group(key: str, groups: Column) -> Column:
+    """Which of so many equal ranges holds the id's hash. No two 64-bit ids have the same hash."""
+    return F.shiftright((F.shiftright(F.xxhash64(key), 33) + 2**30) * groups, 31)
+
+
 def _bucket_sizes(queries: DataFrame, series: DataFrame) -> DataFrame:
     return (
         queries.select("bucket", F.lit(True).alias("is_query"))

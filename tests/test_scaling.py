@@ -35,6 +35,23 @@ def test_tiles_are_bounded_and_hold_each_pair_once(spark):
     assert_same_rows(tiling.join(), queries.join(series, "bucket").drop("bucket"))
 
 
+@pytest.mark.parametrize("stored_count", [1500, 900])
+def test_a_self_join_meets_each_pair_once_and_shuffles_no_mirrored_tiles(spark, stored_count):
+    def list_pairs(asked, stored, meeting):
+        rows, cols = np.nonzero(meeting)
+        return asked["query_id"][rows], stored["series_id"][cols]
+
+    queries, series = skewed(spark, 1500, "query_id"), skewed(spark, stored_count, "series_id")
+    tilings = one_way, _ = [tile(queries, series, 32, one_way) for one_way in (True, False)]
+    pairs = one_way.apply(list_pairs, "query_id bigint, series_id bigint").checkpoint()
+    assert_same_rows(pairs, one_way.join())
+    ordered = pairs.selectExpr("least(query_id, series_id) AS query_id", "greatest(query_id, series_id) AS series_id")
+    expected = queries.join(series, "bucket").where("query_id <= series_id").drop("bucket")
+    assert_same_rows(ordered.where(F.col("series_id") < stored_count), expected)
+    half, whole = (each.queries.unionAll(each.series).where("bucket = 0").count() for each in tilings)
+    assert half < 0.6 * whole
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_the_plain_join(spark, tight_limits, how):
     facts = skewed(spark, 900, "fact").withColumn("bucket", F.nullif("bucket", F.lit(2)))
