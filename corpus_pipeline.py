@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapegrid.llm.corpus import keep_rows, load, repeat_rows
+from shapegrid.llm.corpus import drop_rows, load, repeat_rows
 from shapegrid.llm.decontamination import find_contamination
 from shapegrid.llm.jaccard import jaccard_join
 from shapegrid.llm.queries import token_checksums, training_mix, write_training_tokens
@@ -25,7 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and blank texts go. Rows with null ids are judged by their text, and repeated rows stay or go together.
     """
-    return keep_rows(docs, select_by_quality(docs, load(spark, sf_dir, "labels")).where("selected"))
+    return drop_rows(docs, select_by_quality(docs, load(spark, sf_dir, "labels")).where(~F.col("selected")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay. Rows with null ids and repeated rows are each judged by their text.
     """
-    return keep_rows(docs, find_contamination(docs, load(spark, sf_dir, "benchmark")).where(~F.col("contaminated")))
+    return drop_rows(docs, find_contamination(docs, load(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

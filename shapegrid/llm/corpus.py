@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapegrid.operators.joins import broadcast_if_small
+from shapegrid.runtime import materialize
 from shapegrid.sources.files import literal_path
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -46,6 +48,12 @@ def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return _packed(documents).join(chosen.select("row_key"), "row_key", "left_semi").select("document.*")
 
 
+def drop_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not in ``rejected``. If those are few, no text is shuffled."""
+    keys = broadcast_if_small(materialize(rejected.select("row_key")))
+    return _packed(documents).join(keys, "row_key", "left_anti").select("document.*")
+
+
 def repeat_rows(documents: DataFrame, counts: DataFrame) -> DataFrame:
     """Each distinct document as often as ``counts``, a table of ``(row_key, copies)``, says in all.
 

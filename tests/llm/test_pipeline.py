@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shapegrid.llm.corpus import keyed_texts, load, repeat_rows
+from shapegrid.llm.corpus import drop_rows, keep_rows, keyed_texts, load, repeat_rows
+from shapegrid.operators import joins
 from shapegrid.runtime import materialize_as_table
 from tests.llm import made_up
 from tests.made_up import table, write_folder
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 ITEM = made_up.prose(700, 25)
 CLEAN, JUNK, COPIES, LEAKS = range(100), range(200, 215), range(300, 306), range(400, 403)
@@ -91,6 +92,20 @@ def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
 
 
+@pytest.mark.parametrize("are_few", [True, False])
+def test_dropping_a_few_rows_shuffles_no_text(spark, data_dir, monkeypatch, are_few):
+    if not are_few:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = load(session, data_dir, "documents")
+    goes = F.col("doc_id").isNull() | (F.col("doc_id") % 7 == 0)
+    kept = drop_rows(docs, keyed_texts(docs.where(goes)))
+    assert (") Exchange" not in physical_plan(kept)) == are_few
+    assert_same_rows(kept, docs.where(~goes))
+    assert_same_rows(kept, keep_rows(docs, keyed_texts(docs.where(~goes))))
+
+
 def test_applying_stored_decisions_shuffles_the_texts_once(spark, data_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
