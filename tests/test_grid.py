@@ -12,7 +12,7 @@ from shapegrid.functions.grid import Grid, widened
 from shapegrid.functions.points import znormalized
 from shapegrid.operators import profiles, votes
 from shapegrid.operators.grid_search import GridSearch
-from shapegrid.operators.sketching import Encoder, to_postings, to_signatures
+from shapegrid.operators.sketching import NO_COORDINATE, Encoder, partial_signatures, to_postings
 from shapegrid.sources.tables import QUERIES, SERIES
 from tests import brute_force, made_up
 from tests.support import assert_same_rows
@@ -109,9 +109,11 @@ def test_normalising_takes_linear_time(spark):
 def test_postings_turn_back_into_signatures(spark):
     members = ENCODER.members(numbered(spark, POINTS)).select("series_id", "signature")
     postings = to_postings(members, ENCODER.grid, "series_id")
-    assert_same_rows(to_signatures(postings, ENCODER.grid), members)
-    with pytest.raises(Exception, match="one posting per grid"):
-        to_signatures(postings.where("grid_id = 0"), ENCODER.grid).collect()
+    assert_same_rows(partial_signatures(postings, ENCODER.grid, 2), members)
+    first_grid_twice = postings.unionAll(postings).where("grid_id = 0")
+    assert partial_signatures(first_grid_twice, ENCODER.grid, 2).isEmpty()
+    half_known = F.concat(F.slice("signature", 1, 2), F.lit([NO_COORDINATE] * 2))
+    assert_same_rows(partial_signatures(first_grid_twice, ENCODER.grid, 1), members.withColumn("signature", half_known))
 
 
 def test_the_sweep_stops_below_its_limit_and_after_the_first_zero(spark):
