@@ -2,7 +2,8 @@
 
 A vector is represented by its nearest pivots, in order, and is posted with that position in the
 inverted file of each. A query reads the files of its own nearest pivots, which gives Spearman's
-footrule distance between the two orders. The vectors nearest by footrule are reranked exactly.
+footrule distance between the two orders. The vectors nearest by footrule are reranked exactly, and
+ever more of them as long as the latest still score about as high as the best.
 
 The index is split by vector into shards of bounded size, each with its own inverted files. A popular
 pivot or a crowd of copies is thereby spread over all tasks. Queries visit the shards in blocks, and
@@ -32,6 +33,9 @@ VECTORS_PER_PRODUCT = 1024
 SAMPLE_PER_PIVOT = 4
 MIN_RERANKED = 256
 
+# Footrule is not trusted to order vectors whose cosines to a query are closer than this.
+COSINE_MARGIN = 0.05
+
 SHARD_SCHEMA = (
     "shard bigint, vec_ids array<bigint>, vectors array<double>,"
     " file_sizes array<int>, slots array<int>, positions array<smallint>"
@@ -97,7 +101,8 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.08) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each row of ``(vec_id, embedding)``.
 
-        Each shard reranks ``rerank_share`` of its vectors, and at least ``MIN_RERANKED``; a share of 1 is
+        Each shard first reranks ``rerank_share`` of its vectors, and at least ``MIN_RERANKED``. Where a query
+        meets a crowd of near copies, it goes on past the crowd, if need be to its last vector. A share of 1 is
         an exact search. ``score`` is the cosine in double precision, and ties go to the smaller id. A
         query never finds its own id. Unusable queries, by the rules of ``build``, have no rows.
         """
@@ -117,7 +122,7 @@ class PermutationIndex:
                 query_ids = flattened(visit["query_ids"])
                 vectors, orders = (flattened(visit[name]).reshape(len(query_ids), -1) for name in ("queries", "orders"))
                 found = [
-                    shard.rerank(shard.nearest_by_footrule(order, reranked), query_id, vector, k)
+                    shard.search(query_id, vector, order, reranked, k)
                     for query_id, vector, order in zip(query_ids, vectors, orders, strict=True)
                 ]
                 yield to_batch([np.concatenate(column) for column in zip(*found, strict=True)], match_schema)
@@ -149,8 +154,29 @@ class _Shard:
         self._file_starts = np.cumsum(self._file_sizes) - self._file_sizes
         self._depth = depth
 
-    def nearest_by_footrule(self, order: np.ndarray, count: int) -> np.ndarray:
-        """The slots of the ``count`` nearest vectors, and of all that share a pivot and tie with the last of them.
+    def search(self, query_id: int, query: np.ndarray, order: np.ndarray, count: int, k: int) -> tuple[np.ndarray, ...]:
+        """The ``k`` best matches, from reranking at least ``count`` vectors in footrule order; ``count`` exceeds ``k``.
+
+        Near copies stand in that order almost at random, so a cut through them would lose true neighbours.
+        The count is therefore doubled until its later half holds nothing within ``COSINE_MARGIN`` of the
+        k-th best score. Vectors that share a pivot with the query and tie by footrule are never parted.
+        """
+        footrule, unrelated = self._footrule(order), self._depth * (self._depth + 1)
+        slots = np.argsort(footrule * len(footrule) + np.arange(len(footrule)))
+        slots = slots[self.vec_ids[slots] != query_id]
+        footrule, scores = footrule[slots], self._cosines(slots[: count // 2], query)
+        while len(scores) < len(slots):
+            if count < len(slots) and footrule[count - 1] < unrelated:
+                count = np.searchsorted(footrule, footrule[count - 1], side="right")
+            latest = self._cosines(slots[len(scores) : count], query)
+            scores, count = np.concatenate([scores, latest]), 2 * count
+            if np.count_nonzero(scores > latest.max() + COSINE_MARGIN) >= k:
+                break
+        best = np.lexsort((slots[: len(scores)], -scores))[:k]
+        return np.full(len(best), query_id), self.vec_ids[slots[best]], scores[best]
+
+    def _footrule(self, order: np.ndarray) -> np.ndarray:
+        """Each slot's distance from a query's order of pivots.
 
         A pivot missing from an order stands at position ``depth``. Orders with nothing in common are then
         ``depth * (depth + 1)`` apart, and a pivot shared at i and j takes ``2 * (depth - max(i, j))`` off.
@@ -159,16 +185,11 @@ class _Shard:
         postings = ranges(self._file_starts[order], sizes)
         later = np.maximum(self._positions[postings], np.repeat(np.arange(self._depth, dtype=np.int16), sizes))
         shared = np.bincount(self._slots[postings], self._depth - later, minlength=size)
-        footrule = self._depth * (self._depth + 1) - 2 * shared
-        nearest = np.argpartition(footrule * size + np.arange(size), min(count, size) - 1)[:count]
-        return np.union1d(nearest, np.flatnonzero((footrule == footrule[nearest].max()) & (shared > 0)))
+        return self._depth * (self._depth + 1) - 2 * shared
 
-    def rerank(self, slots: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        slots = slots[self.vec_ids[slots] != query_id]
+    def _cosines(self, slots: np.ndarray, query: np.ndarray) -> np.ndarray:
         # Summed row by row, so that equal vectors get equal scores wherever they lie.
-        scores = (self._vectors[slots] * query).sum(axis=1) / (self._norms[slots] * np.linalg.norm(query))
-        best = np.lexsort((slots, -scores))[:k]
-        return np.full(len(best), query_id), self.vec_ids[slots[best]], scores[best]
+        return (self._vectors[slots] * query).sum(axis=1) / (self._norms[slots] * np.linalg.norm(query))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

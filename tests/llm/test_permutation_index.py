@@ -39,6 +39,27 @@ def test_recall_on_unstructured_vectors_with_a_third_in_one_crowd(scattered, mon
     assert recall >= 0.9
 
 
+@pytest.mark.parametrize(("size", "noise"), [(8_000, 0.001), (24_000, 0.0003), (8_000, 0.02)])
+def test_recall_inside_a_crowd_of_near_copies(spark, size, noise):
+    ids, vectors = np.arange(size), np.random.default_rng(0).normal(size=(size, 64))
+    vectors[1::3] = vectors[1] + noise * vectors[1::3]
+    rows = embeddings(spark, zip(ids, vectors, strict=True)).select("vec_id", "embedding").checkpoint()
+    found = PermutationIndex.build(rows).search(rows.where("vec_id % 50 = 0")).collect()
+    truth = brute_force.nearest(ids, vectors, ids[(ids % 50 == 0) & (ids % 3 == 1)])
+    in_crowd = np.mean([row.vec_id in dict(truth[row.query_id]) for row in found if row.query_id in truth])
+    overall = checked_recall(found, ids, vectors)
+    assert in_crowd == 1 and overall >= 0.9, f"recall is {in_crowd:.3f} in the crowd and {overall:.3f} overall"
+
+
+def test_queries_beside_a_crowd_find_its_nearest_members(spark):
+    ids, vectors = np.arange(8_000), np.random.default_rng(1).normal(size=(8_000, 64))
+    spread = np.where(ids % 50 == 0, 1.0, 0.001)[:, None]
+    vectors = np.where(((ids % 50 == 0) | (ids % 3 == 1))[:, None], vectors[1] + spread * vectors, vectors)
+    rows = embeddings(spark, zip(ids, vectors, strict=True)).select("vec_id", "embedding").checkpoint()
+    found = PermutationIndex.build(rows).search(rows.where("vec_id % 50 = 0")).collect()
+    assert checked_recall(found, ids, vectors) == 1
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1, 0]), (9, [1e300, 1e300]), (3, [1e-300, 0]), (2, [4, 0]), (2, [4, 0]), (2, [0, 1]), (-1, [-1, 0])]
     odd = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1], [1, 0, 0]]
