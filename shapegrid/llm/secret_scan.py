@@ -56,7 +56,7 @@ DEFAULT_RULES = (
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,64}@"),
+    Rule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@"),
 )
 
 

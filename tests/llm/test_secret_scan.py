@@ -85,6 +85,20 @@ def test_the_added_rules(spark):
     assert listed(found) == [(at, [(kind, 4, 4 + len(text))]) for at, (kind, text) in enumerate(examples.items())]
 
 
+def test_a_url_password_is_found_whatever_its_length(spark):
+    # Made-up users and passwords.
+    lengths = [(64, 64), (7, 65), (7, 200), (200, 7), (100_000, 100_000)]
+    logins = [f"://{'u' * user}:{'Z' * password}@" for user, password in lengths]
+    found = scan_secrets(made_up.documents(spark, enumerate(f"https{login}example.org" for login in logins)))
+    assert listed(found) == [(at, [("url_password", 5, 5 + len(login))]) for at, login in enumerate(logins)]
+
+
+def test_long_urls_without_a_login_have_no_span(spark):
+    # Made-up near misses, on which a pattern that is not linear would stall.
+    misses = [f"https://{'u' * 500_000}:{'Z' * 500_000}/@", "://u:ZZZ" * 100_000]
+    assert listed(scan_secrets(made_up.documents(spark, enumerate(misses)))) == [(0, []), (1, [])]
+
+
 def test_a_stored_index_narrows_a_new_rule_to_its_candidates(spark, tmp_path):
     documents = made_up.documents(spark, [(1, "pin: 1234"), (2, "spin in: 12"), (3, "nothing"), (70, "PIN: 9")])
     trigram_index(documents).orderBy("trigram").write.parquet(str(tmp_path / "index"))
