@@ -35,7 +35,6 @@ PRIOR_OCCURRENCES = 8.0
 MIN_LOG_ODDS = 1.0
 MAX_CHANCE_TERMS = 500
 MAX_OTHER_SCORE = -0.01
-MAX_LEXICON_TERMS = 500_000
 SIGNIFICANCE = 0.05
 COUNT_BLOCK_BYTES = 1 << 21
 
@@ -52,7 +51,7 @@ SEGMENTS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Sorted hashes of the words and stems that point to toxicity, with a row of scores per view."""
+    """Sorted hashes of all the words and stems that point to toxicity, with a row of scores per view."""
 
     terms: np.ndarray
     scores: np.ndarray
@@ -204,7 +203,7 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     level = min(SIGNIFICANCE, MAX_CHANCE_TERMS / tested)
     scores = [_log_odds(*seen, toxic_total, clean_total, level).alias(f"view_{view}") for view, seen in views.items()]
     telling = counts.select("term", toxic, clean, *scores).where(F.col(f"view_{LEFT_OUT_CLEAN}").isNotNull())
-    table = telling.orderBy(toxic.desc(), "term").limit(MAX_LEXICON_TERMS).toArrow().sort_by("term")
+    table = telling.toArrow().sort_by("term")
 
     terms, in_toxic, in_clean, *by_view = map(to_numpy, table.columns)
     listed = (terms % 2 == 0) & ~np.isnan(by_view[UNSEEN])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shapegrid.llm import queries
 from shapegrid.llm.corpus import load
 from shapegrid.llm.segments import maximal_segments
-from shapegrid.llm.toxicity import ToxicityModel
+from shapegrid.llm.toxicity import UNSEEN, ToxicityModel, _lexicon
 from tests.llm import brute_force, made_up
 
 
@@ -72,6 +72,16 @@ def test_without_both_classes_all_texts_score_alike(spark, marks):
     assert score < 0.5
 
 
+def test_a_large_lexicon_keeps_its_rarest_terms(spark):
+    size, number = 600_000, F.col("id")
+    toxic = F.when(number < size, 20 + number % 50).otherwise(0).alias("toxic")
+    clean = F.when(number < size, 0).otherwise(200).alias("clean")
+    lexicon = _lexicon(spark.range(2 * size).select((2 * number).alias("term"), toxic, clean))
+    assert len(lexicon.terms) == size
+    assert lexicon.terms.tolist() == list(range(0, 2 * size, 2))
+    assert lexicon.scores[UNSEEN].min() > 0 > lexicon.other_score
+
+
 def test_held_out_accuracy_on_the_larger_sample(spark, larger_sample_dir):
     scored = queries.toxic_passages(spark, larger_sample_dir).join(load(spark, larger_sample_dir, "labels"), "doc_id")
     rows = scored.where(F.col("held_out")).collect()
