@@ -84,6 +84,13 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
+def utf8_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some strings, one after the other, and the offsets at which they start and the last ends."""
+    _, offsets, data = strings.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
 class WordCache:
     """A costly function of words that runs once per distinct word, within bounded memory.
 

@@ -43,6 +43,11 @@ def keyed_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(row_key().alias("row_key"), whole_text().alias("text"), *more)
 
 
+def placed_texts(documents: DataFrame) -> DataFrame:
+    """``(doc_id, text, place)``. No two rows share a place, and a retried task gives the same places again."""
+    return texts(documents).sortWithinPartitions("doc_id", "text").withColumn("place", F.monotonically_increasing_id())
+
+
 def keep_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is in ``chosen``."""
     return _packed(documents).join(chosen.select("row_key"), "row_key", "left_semi").select("document.*")

@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 
 from shapegrid.llm.corpus import load, tokenizer_file
 from shapegrid.llm.decontamination import find_contamination
+from shapegrid.llm.infilling import DEFAULT_SENTINELS, fill_in_middle
 from shapegrid.llm.jaccard import jaccard_join
+from shapegrid.llm.lexical_search import LexicalIndex
 from shapegrid.llm.mixing import Mix, mix_sources
 from shapegrid.llm.permutation_index import PermutationIndex
 from shapegrid.llm.resampling import select_by_quality
 from shapegrid.llm.secret_scan import BASE_RULES, scan_secrets
+from shapegrid.llm.sentence_pieces import SentencePieces
 from shapegrid.llm.token_counts import Vocabulary, count_tokens
 from shapegrid.llm.token_files import TokenFiles
 from shapegrid.llm.toxicity import ToxicityModel
 from shapegrid.runtime import scratch_path
 
-COUNTING_VOCABULARY = "piece_bpe_32k.model"
+PIECE_MODEL = "piece_bpe_32k.model"
+COUNTING_VOCABULARY = PIECE_MODEL
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -38,7 +42,10 @@ _LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lower
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tokens each document has under a unigram vocabulary."""
+    """How many tokens each document has under a unigram vocabulary.
+
+    The pieces and scores come from a BPE file, so these are not the counts that the file's own tokenizer gives.
+    """
     vocabulary = Vocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
     return count_tokens(load(spark, data_dir, "documents"), vocabulary)
 
@@ -150,6 +157,79 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with SentencePiece and an end id, decode it again, and give digests of both."""
+    pieces = SentencePieces.load(spark, tokenizer_file(PIECE_MODEL))
+    return pieces.encode(load(spark, data_dir, "documents"), add_end=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS t,
+           regexp_extract_all(t, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+           [('0x' || sha256(concat('42:', doc_id))[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           coalesce(array_to_string(units[1 : a], ''), '') AS p,
+           coalesce(array_to_string(units[a + 1 : b], ''), '') AS m,
+           coalesce(array_to_string(units[b + 1 : n], ''), '') AS s,
+           CASE WHEN t = '' OR regexp_matches(t, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(p)) AS prefix_chars, if(form = 'plain', NULL, length(m)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || p || '<S>' || s || '<M>' || m
+                        WHEN 'spm' THEN '<S>' || s || '<P>' || p || '<M>' || m ELSE t END) AS output_sha256,
+       sha256(t) AS restored_sha256
+FROM cut
+"""
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents to teach filling in the middle, with digests of each and of its restoration."""
+    return fill_in_middle(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(DEFAULT_SENTINELS.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+BENCHMARK_RETRIEVAL_SQL = f"""
+WITH texts AS MATERIALIZED (SELECT doc_id, {_WORDS} AS terms, len(terms) AS n FROM documents WHERE n > 0),
+totals AS (SELECT count(*) AS n_documents, sum(n)::BIGINT AS n_terms FROM texts),
+postings AS (
+    SELECT doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, n, unnest(terms) AS term FROM texts) GROUP BY doc_id, n, term
+),
+scored AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_WORDS}) AS term FROM benchmark) JOIN postings USING (term), totals
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def benchmark_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by BM25."""
+    return LexicalIndex.build(load(spark, data_dir, "documents")).search(load(spark, data_dir, "benchmark"), k=50)
+
+
 def training_mix(documents: DataFrame) -> Mix:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn and none used more than twice."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -101,3 +103,41 @@ def maximal_segments(scores: list[float], start: int = 0) -> list[tuple[int, int
         return []
     a, b = max(spans, key=lambda span: (sum(scores[span[0] : span[1]]), span[0] - span[1]))
     return [*maximal_segments(scores[:a], start), (start + a, start + b), *maximal_segments(scores[b:], start + b)]
+
+
+def infilled(doc_id: int | None, text: str | None, unit: str, percent: int, marks: tuple[str, str, str]) -> tuple:
+    """A text's number of units, form, output, and the lengths of its prefix and middle."""
+    text, digest = text or "", hashlib.sha256(f"42:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    units, draws = re.findall(unit, text), [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+    if not text or any(mark in text for mark in marks) or draws[2] % 100 >= percent:
+        return len(units), "plain", text, None, None
+    first, second = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (units[:first], units[first:second], units[second:]))
+    p, s, m = (mark + part for mark, part in zip(marks, (prefix, suffix, middle), strict=True))
+    form, output = ("spm", s + p + m) if draws[3] % 100 < 80 else ("psm", p + s + m)
+    return len(units), form, output, len(prefix), len(middle)
+
+
+def ranked(documents: list[tuple], items: list[tuple], k: int, k1_tenths: int = 20, b_percent: int = 50) -> list[tuple]:
+    """``(item_id, rank, doc_id, score)`` from scoring every document for every item."""
+
+    def terms_of(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+
+    counted = [(doc_id, counts) for doc_id, text in documents if (counts := Counter(terms_of(text)))]
+    size, total = len(counted), sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+    weights = {term: math.floor(1000 * math.log((2 * size + 2) / (2 * df + 1))) for term, df in holders.items()}
+
+    def score(terms: set[str], counts: Counter) -> int:
+        m = 100 - b_percent + b_percent * counts.total() * size // total
+        shared = terms & counts.keys()
+        return sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + k1_tenths * m)) for term in shared)
+
+    asked, found = defaultdict(set), []
+    for item_id, text in items:
+        asked[item_id].update(terms_of(text))
+    for item_id, terms in asked.items():
+        scored = sorted((-score(terms, counts), doc_id is None, doc_id) for doc_id, counts in counted)[:k]
+        found += [(item_id, rank, doc_id, -lost) for rank, (lost, _, doc_id) in enumerate(scored, 1) if lost]
+    return found
