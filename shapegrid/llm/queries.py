@@ -160,11 +160,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with SentencePiece and an end id, decode it again, and give digests of both."""
     pieces = SentencePieces.load(spark, tokenizer_file(PIECE_MODEL))
-    return pieces.encode(load(spark, data_dir, "documents"), add_end=True).select(
+    return pieces.encode(load(spark, data_dir, "documents"), add_end=True, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

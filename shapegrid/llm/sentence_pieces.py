@@ -43,7 +43,6 @@ VERBATIM = bytes.fromhex("1a06 1200 1800 2000")
 
 PARCEL_SCHEMA = "parcel bigint, layout binary, chunks binary"
 BUNDLE_SCHEMA = "parcel bigint, part int, bundle binary"
-IDS_SCHEMA = "doc_id bigint, ids array<int>"
 
 
 class Segmenter:
@@ -72,6 +71,13 @@ class Segmenter:
     def segment(self, chunks: list[str]) -> list[list[int]]:
         return self._verbatim.encode(chunks, num_threads=1)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self.processor.vocab_size()), ids, self.processor.unk_id())
+        bounds = pairwise([0, *np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+        decoded = [self.processor.decode(ids[start:end].tolist()) for start, end in bounds]
+        return pa.array(decoded, pa.string(), mask=to_numpy(lists.is_null()))
+
 
 @dataclass(frozen=True)
 class SentencePieces:
@@ -87,11 +93,14 @@ class SentencePieces:
         processor = SentencePieceProcessor(model_proto=model)
         return cls(per_worker(spark, model, Segmenter), processor.bos_id(), processor.eos_id())
 
-    def encode(self, documents: DataFrame, add_start: bool = False, add_end: bool = False) -> DataFrame:
+    def encode(
+        self, documents: DataFrame, add_start: bool = False, add_end: bool = False, round_trip: bool = False
+    ) -> DataFrame:
         """``(doc_id, ids)`` for every row of ``(doc_id, text)``, without sampling.
 
         With a BPE model the ids are exactly the library's. A unigram model adds its scores up chunk by chunk
-        here, so paths that tie to within rounding may fall the other way.
+        here, so paths that tie to within rounding may fall the other way. ``round_trip`` adds the ``decoded``
+        text of the ids, which takes less memory here than a call of ``decode`` on the result.
 
         A null text is empty, and has only the start and end ids asked for; a long one is encoded whole. Null ids
         and repeated rows each get their own result. An empty table gives an empty result; other columns are ignored.
@@ -99,8 +108,9 @@ class SentencePieces:
         if (add_start and self.start_id < 0) or (add_end and self.end_id < 0):
             raise ValueError("the model has no such start or end id")
         segmenter, tasks = self.segmenter, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = min(tasks, MAX_PARTS)
-        parcel_schema, bundle_schema, ids_schema = map(arrow_schema, (PARCEL_SCHEMA, BUNDLE_SCHEMA, IDS_SCHEMA))
+        parts, ends = min(tasks, MAX_PARTS), ([self.start_id] * add_start, [self.end_id] * add_end)
+        result = "doc_id bigint, ids array<int>" + ", decoded string" * round_trip
+        parcel_schema, bundle_schema, result_schema = map(arrow_schema, (PARCEL_SCHEMA, BUNDLE_SCHEMA, result))
 
         def make_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parcel, blocks in _in_parcels(batches):
@@ -122,19 +132,19 @@ class SentencePieces:
 
         def join_by_position(parcel: pa.Table, answers: pa.Table) -> pa.Table:
             bundles = (_unpacked(bundle)["ids"].combine_chunks() for bundle in answers.sort_by("part")["bundle"])
-            answered = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *bundles])
-            table = answered.take(np.argsort(np.concatenate(_by_part(parcel["chunks"][0], parts)[1])))
-            layouts = _unpacked(parcel["layout"][0]).to_batches(TEXTS_PER_SLICE)
-            joined = (to_batch([some["doc_id"], _in_place(table, some["slots"])], ids_schema) for some in layouts)
-            return pa.Table.from_batches(joined, ids_schema)
+            table = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *bundles])
+            table, joined = table.take(np.argsort(np.concatenate(_by_part(parcel["chunks"][0], parts)[1]))), []
+            for layout in _unpacked(parcel["layout"][0]).to_batches(TEXTS_PER_SLICE):
+                ids = _in_place(table, layout["slots"], *ends)
+                decoded = [segmenter().decode(ids)] if round_trip else []
+                joined.append(to_batch([layout["doc_id"], ids, *decoded], result_schema))
+            return pa.Table.from_batches(joined, result_schema)
 
         # Both sides of the join read the one shuffle of the parcels, so the texts are split only once.
         parcels = placed_texts(documents).mapInArrow(make_parcels, PARCEL_SCHEMA).repartition(tasks, "parcel")
         requests = parcels.mapInArrow(ask_for_chunks, BUNDLE_SCHEMA).repartitionById(parts, "part")
         answers = requests.mapInArrow(segment_chunks, BUNDLE_SCHEMA).repartition(tasks, "parcel")
-        met = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
-        ids = F.concat(*[F.lit([self.start_id])] * add_start, "ids", *[F.lit([self.end_id])] * add_end)
-        return met.applyInArrow(join_by_position, IDS_SCHEMA).select("doc_id", ids.alias("ids"))
+        return parcels.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(join_by_position, result)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, as the library decodes it.
@@ -144,14 +154,9 @@ class SentencePieces:
         segmenter = self.segmenter
 
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = segmenter().processor
             for batch in batches:
-                for lists in (batch.slice(at, TEXTS_PER_SLICE) for at in range(0, len(batch), TEXTS_PER_SLICE)):
-                    flat = lists.flatten().fill_null(-1).to_numpy()
-                    flat = np.where((flat >= 0) & (flat < processor.vocab_size()), flat, processor.unk_id())
-                    bounds = pairwise([0, *np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
-                    decoded = [processor.decode(flat[start:end].tolist()) for start, end in bounds]
-                    yield pa.array(decoded, pa.string(), mask=to_numpy(lists.is_null()))
+                for start in range(0, len(batch), TEXTS_PER_SLICE):
+                    yield segmenter().decode(batch.slice(start, TEXTS_PER_SLICE))
 
         return F.arrow_udf(decode_ids, "string")(ids)
 
@@ -197,11 +202,12 @@ def _by_part(packed_chunks: pa.BinaryScalar, parts: int) -> tuple[pa.Array, list
     return chunks, np.split(np.argsort(part.astype(np.uint16), kind="stable"), ends[:-1])
 
 
-def _in_place(table: pa.ListArray, slots: pa.ListArray) -> pa.ListArray:
-    """For each list of slots, the table's ids at those slots, one after the other."""
+def _in_place(table: pa.ListArray, slots: pa.ListArray, opening: list[int], closing: list[int]) -> pa.ListArray:
+    """For each list of slots, the table's ids at those slots, between the opening and closing ids."""
     found = table.take(slots.flatten())
-    edges = np.append(0, np.cumsum(slots.value_lengths().to_numpy()))
-    return pa.ListArray.from_arrays(found.offsets.take(edges), found.values)
+    ids, edges = found.values.to_numpy(), found.offsets.to_numpy()[np.append(0, np.cumsum(slots.value_lengths()))]
+    before, after = np.array(opening, np.int32), np.array(closing, np.int32)
+    return pa.array([np.concatenate([before, ids[start:end], after]) for start, end in pairwise(edges)])
 
 
 def _packed(**columns: pa.Array) -> bytes:
