@@ -9,7 +9,7 @@ A self-join needs each pair in one direction only. The groups are ranges of the
 row with the lower hash can always be the query, and the mirrored half of the tiles is never built.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,8 @@ FULL_TILES_PER_TASK = 16
 
 # A kernel takes queries, series and a mask of the pairs to consider. It returns the output columns, or none.
 Kernel = Callable[[Block, Block, np.ndarray], Sequence[np.ndarray]]
+# Takes all the queries and series of a tile, and returns the output columns in any number of pieces.
+TileKernel = Callable[[Block, Block], Iterable[Sequence[np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,25 @@ class Tiling:
 
     def apply(self, kernel: Kernel, schema: str, embed: Embedding = znormalize) -> DataFrame:
         """Reduce each tile with ``kernel``, so that pairs become rows only if it keeps them."""
-        output, one_way = arrow_schema(schema), self.one_way
+        one_way = self.one_way
 
         def meeting(left: Block, right: Block) -> np.ndarray:
             together = left["bucket"][:, None] == right["bucket"]
             return together & (left["id_hash"][:, None] <= right["id_hash"]) if one_way else together
 
+        def in_slabs(left: Block, right: Block) -> Iterable[Sequence[np.ndarray]]:
+            return (kernel(slab, right, meeting(slab, right)) for slab in left.slabs_against(right))
+
+        return self.reduce(in_slabs, schema, embed)
+
+    def reduce(self, kernel: TileKernel, schema: str, embed: Embedding = znormalize) -> DataFrame:
+        """Like ``apply``, for a kernel that tells by itself which rows of a tile share a ``bucket``."""
+        output, one_way = arrow_schema(schema), self.one_way
+
         def compare_tile(queries: pa.Table, series: pa.Table) -> pa.Table:
             if not queries.num_rows or not series.num_rows:
                 return output.empty_table()
-            right = Block.of(series, embed)
-            slabs = Block.of(queries, embed).slabs_against(right)
-            results = (kernel(left, right, meeting(left, right)) for left in slabs)
+            results = kernel(Block.of(queries, embed), Block.of(series, embed))
             return pa.Table.from_batches([to_batch(columns, output) for columns in results if columns], output)
 
         def by_tile(side: DataFrame, key: str) -> GroupedData:

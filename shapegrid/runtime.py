@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -62,6 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``materialize``, followed by the number of rows and the number that meet each condition, at no further cost."""
+    counts, seen = [F.count("*"), *map(F.count_if, conditions)], Observation()
+    kept = materialize(rows.observe(seen, *(count.alias(str(at)) for at, count in enumerate(counts))))
+    return kept, *(seen.get[str(at)] for at in range(len(counts)))
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """``materialize`` for a loop of self-joins.
 
