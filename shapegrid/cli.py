@@ -45,6 +45,7 @@ JOBS = (
     loading.load_datasets,
     loading.load_manifest,
     maintenance.cluster_index,
+    maintenance.relocate_series,
     maintenance.update_index,
     maintenance.expire_index,
     maintenance.audit_index,
@@ -60,8 +61,10 @@ JOBS = (
     searching.search_sketches,
     relational.load_database,
     relational.append_to_database,
+    relational.index_database,
     relational.search_database,
     relational.sweep_database,
+    relational.full_database_cycle,
     histories.index_histories,
     histories.search_histories,
     learning.learn_centroids,

@@ -68,6 +68,23 @@ class Grid:
         """Each value of the ``sketch`` column over the cell width, truncated toward zero, and one lower if negative."""
         return F.expr(f"transform(sketch, value -> int(value / {float(self.cell_width)!r}D) - int(value < 0))")
 
+    def cell_key(self) -> Column:
+        """A posting's ``cell_key``: 64 bits that rise with grid and cell, and spread the postings about evenly.
+
+        Each coordinate narrows an interval down to its share under a bell curve as wide as the sketch values.
+        The curve is Student's with two degrees of freedom, which every machine works out to the same last bit.
+        Cells far out in many dimensions may share a key.
+        """
+
+        def below(edge: str) -> str:
+            return f"(0.5D + {edge} / (2 * sqrt({edge} * {edge} + {2 * self.length / self.cell_width**2!r}D)))"
+
+        place = "0D"
+        for dim in reversed(self.dims):
+            low, high = below(f"double({dim})"), below(f"({dim} + 1D)")
+            place = f"({low} + ({high} - {low}) * {place})"
+        return F.expr(f"bigint(((grid_id + {place}) / {self.count} - 0.5D) * {2**64 - 2**16}D)").alias("cell_key")
+
     def split(self, values: Column) -> Column:
         """A sketch or signature as one array per grid."""
         grids = F.sequence(F.lit(0), F.lit(self.count - 1))

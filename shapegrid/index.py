@@ -3,12 +3,13 @@
 An index is a versioned folder (see ``shapegrid.sources.store``) with these tables:
 
 ``vectors``     the projection vectors
-``members``     one row per series: its signature, a digest of its points and where it came from
+``members``     one row per series: its signature, a digest of its points and the file that holds them
 ``postings``    one row per series and grid, split by grid, for looking up cells
-``bands``       the members again, once per band of grids and sorted by its cells, for looking up candidates
+``bands``       one row per series and band of grids, for looking up candidates
 ``quarantine``  the input rows that were turned down, with the reason
 
-The points themselves stay in the collection.
+The points themselves stay in the collection. Members, postings and bands are split into zones (see
+``shapegrid.operators.zones``) by id, cell and bucket, and every file is sorted, from the first write on.
 """
 
 from __future__ import annotations
@@ -16,19 +17,22 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
-from shapegrid.operators.bands import Banding, StoredBands
+from shapegrid.operators.bands import Banding, VoteRule
+from shapegrid.operators.cells import postings_in
 from shapegrid.operators.grid_search import GridSearch
 from shapegrid.operators.joins import not_yet_in, with_keys_of
 from shapegrid.operators.sketching import Encoder, to_postings
-from shapegrid.operators.validation import accepted, rejected_rows
-from shapegrid.runtime import materialize
+from shapegrid.operators.validation import accepted, is_turned_down, rejected_rows
+from shapegrid.operators.zones import BY_BUCKET, BY_CELL, BY_ID, ROWS_PER_ZONE, id_key
+from shapegrid.runtime import materialize_counting
 from shapegrid.sources.store import Store, Write
 
-MEMBER_COLUMNS = ["series_id", "dataset", "recorded_at", "content_key", "signature"]
+MEMBER_COLUMNS = ["series_id", "dataset", "recorded_at", "content_key", "signature", "file_key", "added_in"]
+ZONINGS = {"members": BY_ID, "postings": BY_CELL, "bands": BY_BUCKET}
 
 
 @dataclass(frozen=True)
@@ -48,14 +52,24 @@ class GridIndex:
         store = Store.open(spark, path, version)
         if "members" not in store:
             raise FileNotFoundError(f"{path} holds no complete index")
-        if "bands" not in store:
+        if "rows_per_zone" not in store.properties:
             raise ValueError(f"{path} was built by an earlier release; build it again")
         return cls(store, saved_encoder(store, **expected))
 
     @classmethod
-    def new(cls, spark: SparkSession, path: str, encoder: Encoder, threshold: float = DEFAULT_THRESHOLD) -> GridIndex:
+    def new(
+        cls,
+        spark: SparkSession,
+        path: str,
+        encoder: Encoder,
+        threshold: float = DEFAULT_THRESHOLD,
+        rows_per_zone: int = ROWS_PER_ZONE,
+    ) -> GridIndex:
         """An index without series. Its first commit takes the place of whatever ``path`` holds."""
-        return cls(replace(Store.open(spark, path).emptied(), properties={"threshold": threshold}), encoder)
+        if rows_per_zone < 1:
+            raise ValueError(f"a zone must hold at least one row, not {rows_per_zone}")
+        properties = {"threshold": threshold, "rows_per_zone": rows_per_zone, "clustered_in": 0}
+        return cls(replace(Store.open(spark, path).emptied(), properties=properties), encoder)
 
     @property
     def grid(self) -> Grid:
@@ -76,62 +90,95 @@ class GridIndex:
 
     @property
     def threshold(self) -> float:
-        """The threshold that searches use unless they name another. A lower one must scan all members."""
+        """The threshold that searches use unless they name another. A lower one looks up cells, not bands."""
         return self.store.properties["threshold"]
 
     @property
     def banding(self) -> Banding:
         return Banding(self.grid, min(self.grid.min_votes(self.threshold), self.grid.count))
 
+    def stored(self, table: str, after: int = 0) -> DataFrame:
+        """The members, postings or bands with their zones, from the parts written ``after`` a version."""
+        return self.store.read(table, "version").where(F.col("version") > after).drop("version")
+
     def members(self) -> DataFrame:
         """The indexed series; ``added_in`` is the version that brought each."""
-        return self.store.read("members")
+        return self.store.read("members").drop("zone", "id_key")
 
-    def postings(self) -> DataFrame:
-        return self.store.read("postings")
+    def postings(self, *extra: str | Column) -> DataFrame:
+        """``(series_id, grid_id, dim_1, ...)``, and any ``extra`` columns of ``Store.read``."""
+        return self.store.read("postings", *extra).drop("zone", "cell_key")
 
     def search(self, collection: DataFrame, added_after: int = 0) -> GridSearch:
         """Searches of the series added after a version, by default all, whose points are in ``collection``."""
-        members, bands = self.members(), self.store.read("bands")
-        if added_after:
-            members, bands = (rows.where(F.col("added_in") > added_after) for rows in (members, bands))
-        return GridSearch(members, collection, self.grid, StoredBands(bands, self.banding))
+        members = self.stored("members", added_after).where(F.col("added_in") > added_after)
+
+        def shortlist(requests: DataFrame, rule: VoteRule) -> DataFrame:
+            ids, count = materialize_counting(self._ids_near(requests, rule, added_after).select(id_key()))
+            return BY_ID.matching(members, ids, count)
+
+        return GridSearch(members.select(*MEMBER_COLUMNS), collection, self.grid, shortlist)
 
     def only_grew_since(self, version: int) -> bool:
         """Whether every series of that version is still indexed unchanged."""
         return self.store.properties["last_removal"] <= version <= self.version
 
-    def unknown(self, members: DataFrame) -> DataFrame:
-        """Those of some materialised members whose id is not indexed yet."""
-        return materialize(not_yet_in(members, self.members(), "series_id")) if "members" in self.store else members
+    def unknown(self, members: DataFrame, count: int) -> tuple[DataFrame, int]:
+        """Those of at most ``count`` materialised members whose id is not indexed yet, and at most how many they are.
+
+        Only the zones of their ids are read, so the cost follows the batch and not the index.
+        """
+        if "members" not in self.store:
+            return members, count
+        indexed = BY_ID.near(self.stored("members"), members.select(id_key()), count)
+        return materialize_counting(not_yet_in(members, indexed, "series_id"))
 
     def append(self, rows: DataFrame) -> GridIndex:
         """Add the usable series among ``rows`` and quarantine the rest.
 
         An id that is already indexed keeps its postings, so repeating an append changes nothing.
         """
-        screened = materialize(self.encoder.screen(rows, "series_id"))
-        added = self.unknown(accepted(screened))
-        rejected = rejected_rows(rows, screened, "series_id")
+        screened, count, refused = materialize_counting(self.encoder.screen(rows, "series_id"), is_turned_down())
+        added, count = self.unknown(accepted(screened), count)
+        rejected = rejected_rows(rows, screened, "series_id", count=refused)
         if "quarantine" in self.store:
-            rejected_before = with_keys_of(self.store.read("quarantine"), screened, "series_id")
-            rejected = materialize(rejected.subtract(rejected_before))
-            if added.isEmpty() and rejected.isEmpty():
+            if refused:
+                rejected_before = with_keys_of(self.store.read("quarantine"), screened, "series_id")
+                rejected, refused = materialize_counting(rejected.subtract(rejected_before))
+            if not count and not refused:
                 return self
-        return self.commit(*self.member_writes(added), Write("quarantine", rejected))
-
-    def member_writes(self, members: DataFrame, **mode: Any) -> list[Write]:
-        """The writes that store ``members``, their postings and their bands; ``mode`` is passed to ``Write``."""
-        added_in = F.col("added_in") if "added_in" in members.columns else F.lit(self.version + 1)
-        members = members.select(*MEMBER_COLUMNS, added_in.alias("added_in"))
-        postings = to_postings(members, self.grid, "series_id")
-        bands = StoredBands.of(members.drop("dataset", "recorded_at"), self.banding)
+        return self.add(added, count, Write("quarantine", rejected))
+
+    def add(self, members: DataFrame, count: int, *writes: Write) -> GridIndex:
+        """Publish at most ``count`` members that are not indexed yet, together with further writes."""
+        return self.commit(*self.member_writes(members, count), *writes)
+
+    def member_writes(self, members: DataFrame, count: int, **mode: Any) -> list[Write]:
+        """The writes that store at most ``count`` members, their postings and bands. ``mode`` goes to ``Write``."""
+        defaults = {"added_in": F.lit(self.version + 1), "file_key": F.lit(None).cast("bigint")}
+        members = members.withColumns({name: value for name, value in defaults.items() if name not in members.columns})
+        postings = to_postings(members, self.grid, "series_id").select("*", self.grid.cell_key())
+        bands = VoteRule.of(self.banding).series_buckets(members).select("bucket", "series_id")
         return [
-            Write("members", members, **mode),
-            Write("postings", postings, partition_by=["grid_id"], **mode),
-            Write("bands", bands.rows, sort_by=["bucket", "series_id"], **mode),
+            self.zoned_write("members", members.select(*MEMBER_COLUMNS, id_key()), count, **mode),
+            self.zoned_write("postings", postings, count * self.grid.count, **mode),
+            self.zoned_write("bands", bands, count * len(self.banding.bands), **mode),
         ]
 
+    def zoned_write(self, table: str, rows: DataFrame, count: int, ordered: bool = False, **mode: Any) -> Write:
+        """The write of at most ``count`` members, postings or bands, as a sorted file per zone.
+
+        A crowded zone is split into several files, which follow one another only if the write is ``ordered``.
+        """
+        zoning, rows_per_zone = ZONINGS[table], self.store.properties["rows_per_zone"]
+        rows = rows.withColumn("zone", zoning.zone(count, rows_per_zone))
+        folders, order = (["grid_id", "zone"], self.grid.dims) if table == "postings" else (["zone"], [zoning.key])
+        if ordered:
+            order = list(dict.fromkeys([*order, "series_id"]))
+            return Write(table, rows, partition_by=folders, sort_by=order, **mode).laid_out()
+        rows = rows.coalesce(1) if count <= rows_per_zone else rows.hint("rebalance", *folders)
+        return Write(table, rows, partition_by=folders, sort_by=order, **mode)
+
     def commit(self, *writes: Write, removes_series: bool = False, **properties: Any) -> GridIndex:
         """Publish the next version. The first one also saves the vectors and parameters."""
         properties.setdefault("clustered", False)
@@ -142,6 +189,19 @@ class GridIndex:
             properties.update(last_removal=self.version + 1)
         return replace(self, store=self.store.commit(*writes, **properties))
 
+    def _ids_near(self, requests: DataFrame, rule: VoteRule, added_after: int) -> DataFrame:
+        """The ids that lie in enough of a batch's bands, or else of its cells, to be a candidate."""
+        asked, own = requests.select("signature"), VoteRule.of(self.banding, rule.queries)
+        needed = min((banding.min_votes for banding in rule.bandings), default=self.grid.count + 1)
+        if needed >= self.banding.min_votes and not rule.reach:
+            hits = BY_BUCKET.matching(self.stored("bands", added_after), own.series_buckets(asked), own.max_probes)
+            # Each vote beyond those that the bands were made for leaves one more of them whole.
+            needed -= self.banding.min_votes - 1
+        else:
+            cells = to_postings(asked, self.grid)
+            hits = postings_in(self.stored("postings", added_after), cells, self.grid, rule.reach)
+        return hits.groupBy("series_id").count().where(F.col("count") >= needed).select("series_id")
+
 
 def saved_encoder(store: Store, **expected: float | None) -> Encoder:
     """The vectors and grid saved in a store. ``expected`` parameters that are not None must match them."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -21,23 +21,20 @@ from pyspark.sql import functions as F
 from shapegrid.functions.blocks import Block
 from shapegrid.functions.grid import Grid
 from shapegrid.operators.joins import is_small
-from shapegrid.operators.lookups import can_look_up, can_skip_pages, few_keys, is_among
 
 MAX_DEPTH = 3
 MAX_BANDS = 512
 MAX_PROBED_COORDINATES = 5
 PAIRS_PER_SHUFFLED_ROW = 100
-ZONE_SHIFT = 40
 
 
 @dataclass(frozen=True)
 class Banding:
-    """The bands for one number of votes, each made of ``depth`` parts. They would do for ``spare`` fewer too."""
+    """The bands for one number of votes, each made of ``depth`` parts."""
 
     grid: Grid
     min_votes: int
     depth: int = 1
-    spare: int = 0
 
     @classmethod
     def cheapest(cls, grid: Grid, min_votes: int, queries: int) -> Banding:
@@ -54,7 +51,7 @@ class Banding:
     @property
     def parts(self) -> list[list[int]]:
         """The grid ids in each part."""
-        count = self.grid.count - self.min_votes + self.spare + self.depth
+        count = self.grid.count - self.min_votes + self.depth
         return [part.tolist() for part in np.array_split(np.arange(self.grid.count), count)]
 
     @property
@@ -91,6 +88,11 @@ class VoteRule:
     reach: int = 0
     scope: tuple[str, ...] = ()
 
+    @classmethod
+    def of(cls, banding: Banding, queries: int = 0) -> VoteRule:
+        """The rule for so many queries that all need the votes of one banding."""
+        return cls(banding.grid, (banding,), queries, queries * len(banding.bands))
+
     @classmethod
     def for_batch(cls, queries: DataFrame, grid: Grid, reach: int = 0, scope: tuple[str, ...] = ()) -> VoteRule:
         """The rule for materialised queries. Those that need more votes than there are grids get no bands."""
@@ -172,42 +174,6 @@ class VoteRule:
         return F.floor(coordinate / (2 * self.reach + 1))
 
 
-@dataclass(frozen=True)
-class StoredBands:
-    """Members stored once per band of one banding, in the order of ``bucket``, so that a batch can look its own up.
-
-    ``zone`` is the start of the bucket. A row group has only a few, so its dictionary tells at once whether
-    any of thousands of buckets can lie in it.
-    """
-
-    rows: DataFrame
-    banding: Banding
-
-    @classmethod
-    def of(cls, members: DataFrame, banding: Banding) -> StoredBands:
-        rows = VoteRule(banding.grid, (banding,), queries=0, max_probes=0).series_buckets(members)
-        return cls(rows.withColumn("zone", F.shiftright("bucket", ZONE_SHIFT)), banding)
-
-    def can_serve(self, rule: VoteRule) -> bool:
-        """Whether these bands find all of a batch's candidates, and looking them up beats a scan of the members."""
-        is_strict_enough = all(banding.min_votes >= self.banding.min_votes for banding in rule.bandings)
-        is_plain = not rule.reach and not rule.scope
-        return is_plain and is_strict_enough and can_look_up(rule.queries * len(self.banding.bands))
-
-    def adapt(self, rule: VoteRule) -> VoteRule:
-        """The rule with these bands in place of its own."""
-        needs = (banding.min_votes for banding in rule.bandings)
-        bandings = tuple(replace(self.banding, min_votes=need, spare=need - self.banding.min_votes) for need in needs)
-        return replace(rule, bandings=bandings, max_probes=rule.queries * len(self.banding.bands))
-
-    def probed_by(self, probes: DataFrame) -> DataFrame:
-        """At least the rows in the buckets of an adapted rule's probes."""
-        buckets = few_keys(probes, "bucket")
-        if can_skip_pages(len(buckets)):
-            return self.rows.where(is_among("bucket", buckets))
-        return self.rows.where(is_among("zone", sorted({bucket >> ZONE_SHIFT for bucket in buckets})))
-
-
 def count_true(conditions: list[str]) -> str:
     """Counted as bits of a word, because in ANSI mode every addition pays for an overflow check."""
     words = (conditions[start : start + 63] for start in range(0, len(conditions), 63))

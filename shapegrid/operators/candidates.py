@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.blocks import Block, Distances
 from shapegrid.functions.grid import Grid
-from shapegrid.functions.points import content_key
-from shapegrid.operators.bands import StoredBands, VoteRule
+from shapegrid.operators.bands import VoteRule
 from shapegrid.operators.exact_search import is_small_batch, scan
-from shapegrid.operators.lookups import rows_with_keys
+from shapegrid.operators.locating import fetch_points
 from shapegrid.operators.ranking import rankable_copies, top_matches
 from shapegrid.operators.tiles import TILE_ROWS, Kernel, Tiling, tile
 from shapegrid.runtime import materialize
 
 PAIR_SCHEMA = "query_id bigint, series_id bigint, votes int, distance double"
+# What a member needs only to find its points.
+LOCATORS = ("content_key", "file_key")
 
 # Takes queries, series, which pairs are candidates and the votes of all pairs. Returns the output columns.
 Reducer = Callable[[Block, Block, np.ndarray, np.ndarray], tuple]
+# Takes a batch and its rule. Returns members among which are all the batch's candidates.
+Shortlist = Callable[[DataFrame, VoteRule], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,11 @@ ANY_PAIR = Pairing()
 
 @dataclass(frozen=True)
 class Candidates:
-    """The candidates of a batch. ``series`` has their ids and points, null where the collection lacks them."""
+    """The ``total`` candidates of a batch. ``series`` has their ids and points, which are null for the ``lacking``."""
 
     series: DataFrame
+    total: int
+    lacking: int
     reduce: Callable[[Reducer, str], DataFrame]
 
     def without_points(self) -> DataFrame:
@@ -74,24 +79,9 @@ class Candidates:
         return top_matches(pairs, largest_k).where(F.col("rank") <= F.col("k")).drop("k")
 
 
-def fetch_points(collection: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct rows of the materialised ``wanted``, each with the ``points`` of its id and content key.
-
-    The content key picks the very row that was indexed; the points are null if there is none. Only rows
-    with a wanted id are hashed, and a collection in id order is read only where those lie.
-    """
-    rows = rows_with_keys(collection.select("series_id", "points"), wanted, "series_id")
-    offered = rows.select(F.struct("series_id", content_key().alias("content_key")).alias("key"), "points")
-    asked = wanted.select(F.struct("series_id", "content_key").alias("key"), F.struct("*").alias("row"))
-    met = asked.unionByName(offered, allowMissingColumns=True).groupBy("key")
-    merged = met.agg(F.collect_set("row").alias("rows"), F.first("points", ignorenulls=True).alias("points"))
-    return materialize(merged.select(F.inline("rows"), "points").drop("content_key"))
-
-
 def gather(
     requests: DataFrame,
-    members: DataFrame,
-    bands: StoredBands | None,
+    shortlist: Shortlist,
     collection: DataFrame,
     grid: Grid,
     pairing: Pairing,
@@ -104,12 +94,9 @@ def gather(
     """
     requests = requests.select("query_id", "signature", "points", "min_votes", "k", *pairing.columns)
     rule = VoteRule.for_batch(requests, grid, pairing.reach, pairing.scope)
-    columns = ["series_id", "content_key", "signature", *pairing.columns]
-    if bands and bands.can_serve(rule):
-        rule = bands.adapt(rule)
-        found = bands.probed_by(rule.query_buckets(requests)).select(*columns, "bucket")
-    else:
-        found = rule.series_buckets(members.select(*columns))
+    members = shortlist(requests, rule)
+    locators, compared = [name for name in LOCATORS if name in members.columns], ["signature", *pairing.columns]
+    found = rule.series_buckets(members.select("series_id", *locators, *compared))
     probes, admit, one_way = rule.query_buckets(requests), pairing.admit, pairing.one_way
     is_broadcast = rule.has_few_probes and is_small_batch(rule.queries)
 
@@ -127,20 +114,20 @@ def gather(
     if not rule.has_few_probes:
         confirmed = _confirmed(tile(probes, found, tile_rows, one_way), tally)
         found = materialize(found.join(confirmed, ["bucket", "series_id"], "left_semi"))
-    series = fetch_points(collection, found.select(*columns if is_broadcast else columns[:2]))
+    fetched = fetch_points(collection, found.select("series_id", *locators, *compared if is_broadcast else ()))
 
     def reduce(reducer: Reducer, schema: str) -> DataFrame:
         def measure(asked: Block, stored: Block, together: np.ndarray) -> tuple:
             candidates, votes = tally(asked, stored, together)
             return reducer(asked, stored, candidates, votes) if candidates.any() else ()
 
-        present = series.where(F.col("points").isNotNull())
+        present = fetched.series.where(F.col("points").isNotNull())
         if is_broadcast:
             return scan(requests, present, measure, schema)
-        tiling = tile(probes, found.drop("content_key"), tile_rows, one_way)
+        tiling = tile(probes, found.drop(*LOCATORS), tile_rows, one_way)
         return replace(tiling, series=tiling.series.join(present, "series_id")).apply(measure, schema)
 
-    return Candidates(series, reduce)
+    return Candidates(*fetched, reduce)
 
 
 def _confirmed(tiling: Tiling, tally: Kernel) -> DataFrame:
@@ -153,5 +140,5 @@ def _confirmed(tiling: Tiling, tally: Kernel) -> DataFrame:
         is_candidate = tally(asked, stored, together)[0].any(axis=0)
         return stored["bucket"][is_candidate], stored["series_id"][is_candidate]
 
-    signatures = replace(tiling, queries=tiling.queries.drop("points"), series=tiling.series.drop("content_key"))
+    signatures = replace(tiling, queries=tiling.queries.drop("points"), series=tiling.series.drop(*LOCATORS))
     return signatures.apply(confirm, "bucket bigint, series_id bigint")

@@ -2,42 +2,35 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapegrid.functions.grid import Grid
 from shapegrid.operators.averages import mean_shapes
 from shapegrid.operators.joins import is_small, lookup
-from shapegrid.operators.lookups import can_skip_pages
 from shapegrid.operators.ranking import first_rows
 from shapegrid.operators.sketching import to_postings
 from shapegrid.operators.tiles import tile
-from shapegrid.runtime import materialize
+from shapegrid.operators.zones import BY_CELL
+from shapegrid.runtime import materialize, materialize_counting
 
 
-def postings_in(postings: DataFrame, grid: Grid, cells: Iterable[Sequence[int]]) -> DataFrame:
-    """The postings in a few ``(grid_id, dim_1, ...)`` cells.
+def postings_in(stored: DataFrame, cells: DataFrame, grid: Grid, reach: int = 0) -> DataFrame:
+    """The stored postings with the key of one of the ``(grid_id, dim_1, ...)`` cells, or of one within ``reach``.
 
-    Each grid is read with a filter of its own, which skips most pages of a clustered index.
+    However many the cells are, only their zones are opened.
     """
-    asked = defaultdict(set)
-    for grid_id, *cell in cells:
-        asked[grid_id].add(" AND ".join(f"{name} = {value:d}" for name, value in zip(grid.dims, cell, strict=True)))
-    scans = [postings.where(f"grid_id = {grid_id:d}").where(" OR ".join(sorted(own))) for grid_id, own in asked.items()]
-    return reduce(DataFrame.unionAll, scans, postings.limit(0))
-
-
-def cell_mates(queries: DataFrame, postings: DataFrame, grid: Grid) -> DataFrame:
-    """One row per query, grid and series that shares the query's cell there."""
-    queries = materialize(queries.select("query_id", "signature"))
-    cells, count = to_postings(queries, grid, "query_id"), queries.count() * grid.count
-    if can_skip_pages(count):
-        postings = postings_in(postings, grid, cells.select(*grid.cell_columns).collect())
-    if is_small(count):
+    for name in grid.dims if reach else ():
+        cells = cells.distinct().withColumn(name, F.explode(F.sequence(F.col(name) - reach, F.col(name) + reach)))
+    return BY_CELL.matching(stored, *materialize_counting(cells.select(grid.cell_key()).distinct())).drop("cell_key")
+
+
+def cell_mates(queries: DataFrame, stored: DataFrame, grid: Grid) -> DataFrame:
+    """One row per query, grid and series that shares the query's cell there, from the stored postings."""
+    queries, count = materialize_counting(queries.select("query_id", "signature"))
+    cells = to_postings(queries, grid, "query_id")
+    postings = postings_in(stored, cells, grid)
+    if is_small(count * grid.count):
         return postings.join(F.broadcast(cells), grid.cell_columns)
     bucket = F.xxhash64(*grid.cell_columns).alias("bucket")
     return tile(cells.select("*", bucket), postings.select("series_id", bucket)).join()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shapegrid.functions.blocks import Block, Distances, true_cells
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid, widened
 from shapegrid.functions.warping import least_warped
-from shapegrid.operators.bands import StoredBands
-from shapegrid.operators.candidates import ANY_PAIR, PAIR_SCHEMA, Candidates, Pairing, gather
+from shapegrid.operators.bands import VoteRule
+from shapegrid.operators.candidates import ANY_PAIR, PAIR_SCHEMA, Candidates, Pairing, Shortlist, gather
 from shapegrid.operators.ranking import DEFAULT_K, rankable_over_time, top_matches
 from shapegrid.operators.tiles import SMALL_TILE_ROWS, TILE_ROWS
 from shapegrid.operators.votes import distinct_signatures, vote_join
@@ -26,15 +26,15 @@ MATCH_COLUMNS = ["query_id", "series_id", "distance", "rank"]
 class GridSearch:
     """Searches of one encoded collection.
 
-    ``members`` has a row per series with its ``signature`` and ``content_key``; ``bands`` may hold them
-    again, laid out for lookups. ``collection`` holds the raw rows, which are read only for candidates.
-    Every method takes usable queries with their ``signature`` and ``points``.
+    ``members`` has a row per series with its ``signature`` and ``content_key``. A stored index also
+    has a ``shortlist``, which spares reading them all. ``collection`` holds the raw rows, which are read only
+    for candidates. Every method takes usable queries with their ``signature`` and ``points``.
     """
 
     members: DataFrame
     collection: DataFrame
     grid: Grid
-    bands: StoredBands | None = None
+    shortlist: Shortlist | None = None
 
     def candidates(self, queries: DataFrame, threshold: float, k: int, reach: int = 0) -> Candidates:
         """What it takes to rank the ``k`` nearest of each materialised query."""
@@ -72,16 +72,15 @@ class GridSearch:
         timed = queries.where(F.col("submitted_at").isNotNull()).withColumns(
             {"scope": own_dataset, "time": F.unix_micros("submitted_at")}
         )
-        members = self.members.where(F.col("recorded_at").isNotNull()).select(
-            "series_id",
-            "content_key",
-            "signature",
-            F.explode(F.array_distinct(F.array(own_dataset, any_dataset))).alias("scope"),
-            F.unix_micros("recorded_at").alias("time"),
-        )
+
+        def in_their_scopes(requests: DataFrame, rule: VoteRule) -> DataFrame:
+            members = self._near(requests, rule).where(F.col("recorded_at").isNotNull())
+            scoped = members.withColumn("scope", F.explode(F.array_distinct(F.array(own_dataset, any_dataset))))
+            return scoped.withColumn("time", F.unix_micros("recorded_at"))
+
         pairing = Pairing(scope=("scope",), admit=already_recorded, carry=("time",), rankable=rankable_over_time)
         requests = materialize(self._asking(timed, threshold, k))
-        return replace(self, members=members)._gather(requests, pairing, k).nearest(k)
+        return replace(self, shortlist=in_their_scopes)._gather(requests, pairing, k).nearest(k)
 
     def nearest_widening(
         self,
@@ -157,4 +156,7 @@ class GridSearch:
     def _gather(
         self, requests: DataFrame, pairing: Pairing, copies: int | None, tile_rows: int = TILE_ROWS
     ) -> Candidates:
-        return gather(requests, self.members, self.bands, self.collection, self.grid, pairing, copies, tile_rows)
+        return gather(requests, self._near, self.collection, self.grid, pairing, copies, tile_rows)
+
+    def _near(self, requests: DataFrame, rule: VoteRule) -> DataFrame:
+        return self.shortlist(requests, rule) if self.shortlist else self.members

@@ -19,20 +19,21 @@ MAX_PAGE_KEYS = 512
 KEYS_PER_LIST = 10
 
 
-def can_look_up(count: int) -> bool:
-    """Whether this many keys may become a filter."""
-    return count <= MAX_LOOKUP_KEYS
-
-
 def can_skip_pages(count: int) -> bool:
     """Whether this many keys are worth comparing with every page."""
     return count <= min(MAX_PAGE_KEYS, MAX_LOOKUP_KEYS)
 
 
-def few_keys(rows: DataFrame, key: str) -> list[int] | None:
+def few_keys(rows: DataFrame, key: str, max_rows: int | None = None) -> list[int] | None:
     """The sorted values of an integer column, or None if there are too many rows to look up."""
-    found = rows.select(key).limit(MAX_LOOKUP_KEYS + 1).toArrow()[key]
-    return sorted(found.drop_null().unique().to_pylist()) if can_look_up(len(found)) else None
+    max_rows = MAX_LOOKUP_KEYS if max_rows is None else max_rows
+    found = rows.select(key).limit(max_rows + 1).toArrow()[key]
+    return sorted(found.drop_null().unique().to_pylist()) if len(found) <= max_rows else None
+
+
+def is_listed(key: str, values: Sequence[int]) -> Column:
+    """``isin`` for integers, without a call into the JVM for each."""
+    return F.expr(_listed(key, values))
 
 
 def is_among(key: str, values: Sequence[int]) -> Column:
@@ -42,16 +43,13 @@ def is_among(key: str, values: Sequence[int]) -> Column:
     one list, which skips row groups by their dictionary or Bloom filter.
     """
 
-    def listed(some: Sequence[int]) -> str:
-        return f"{key} IN ({', '.join(f'{value:d}L' for value in some)})" if some else "false"
-
     def tree(some: Sequence[int]) -> str:
         if len(some) <= KEYS_PER_LIST:
-            return listed(some)
+            return _listed(key, some)
         lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
         return f"({key} < {upper[0]:d}L AND {tree(lower)} OR {key} >= {upper[0]:d}L AND {tree(upper)})"
 
-    return F.expr(tree(values) if can_skip_pages(len(values)) else listed(values))
+    return F.expr(tree(values)) if can_skip_pages(len(values)) else is_listed(key, values)
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -59,3 +57,7 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if (values := few_keys(wanted, key)) is not None:
         return table.where(is_among(key, values))
     return table.join(broadcast_if_small(wanted.select(key)), key, "left_semi")
+
+
+def _listed(key: str, values: Sequence[int]) -> str:
+    return f"{key} IN ({', '.join(f'{value:d}L' for value in values)})" if values else "false"

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.points import SERIES_LENGTH, content_key, points_digest, points_status
-from shapegrid.operators.joins import broadcast_if_small, is_small
+from shapegrid.operators.joins import is_small
 from shapegrid.runtime import materialize
 
 
 def inspect_rows(rows: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
-    """Add each row's ``status`` and a ``fingerprint`` of all its columns, without a shuffle."""
-    values = [points_digest() if name == "points" else name for name in rows.columns]
-    fingerprint = F.xxhash64(*values, *map(F.isnull, rows.columns))
+    """Add each row's ``status`` and a ``fingerprint`` of its content, in whichever file, without a shuffle."""
+    content = [name for name in rows.columns if name != "file_key"]
+    values = [points_digest() if name == "points" else name for name in content]
+    fingerprint = F.xxhash64(*values, *map(F.isnull, content))
     return rows.withColumns({"fingerprint": fingerprint, "status": points_status(length)})
 
 
@@ -47,6 +48,10 @@ def screen(rows: DataFrame, key: str = "series_id", length: int = SERIES_LENGTH)
     return settle_ids(inspect_rows(rows, length), key)
 
 
+def is_turned_down() -> Column:
+    return F.col("status") != "ok"
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     return _with_status(screened, F.col("status") == "ok")
 
@@ -84,11 +89,15 @@ def fold_copies(series: DataFrame, key: str) -> DataFrame:
     return by_content.agg(F.min(key).alias(key), F.count("*").alias("copies"), *shared)
 
 
-def rejected_rows(rows: DataFrame, screened: DataFrame, *keys: str) -> DataFrame:
-    """The input rows of the ids that a materialised screening turned down, with the ``reason``."""
-    turned_down = screened.where(F.col("status") != "ok")
-    reasons = turned_down.select(F.struct(*keys).alias("id"), F.col("status").alias("reason"))
-    rejected = rows.join(broadcast_if_small(reasons), F.struct(*keys) == F.col("id")).drop("id")
+def rejected_rows(rows: DataFrame, screened: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
+    """The input rows of the ids that a materialised screening turned down, with the ``reason``.
+
+    ``count`` is the number of those ids, if it is known.
+    """
+    reasons = screened.where(is_turned_down()).select(F.struct(*keys).alias("id"), F.col("status").alias("reason"))
+    if is_small(reasons.count() if count is None else count):
+        reasons = F.broadcast(reasons)
+    rejected = rows.join(reasons, F.struct(*keys) == F.col("id")).drop("id", "file_key")
     # Inputs of either precision can then share one quarantine table.
     return rejected.withColumn("points", F.col("points").cast("array<double>"))
 

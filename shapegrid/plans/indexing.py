@@ -14,9 +14,10 @@ from shapegrid.index import GridIndex, saved_encoder
 from shapegrid.operators import profiles, tuning, validation
 from shapegrid.operators.ranking import DEFAULT_K
 from shapegrid.operators.sketching import DEFAULT_SEED, Encoder
+from shapegrid.operators.zones import ROWS_PER_ZONE
 from shapegrid.runtime import materialize
 from shapegrid.sources.store import Store, Write, publish
-from shapegrid.sources.tables import QUERIES, SERIES, VECTORS
+from shapegrid.sources.tables import LOCATED_SERIES, QUERIES, VECTORS
 
 log = logging.getLogger(__name__)
 
@@ -38,17 +39,19 @@ def build_index(
     vectors_path: str | None = None,
     length: int | None = None,
     seed: int = DEFAULT_SEED,
+    rows_per_zone: int = ROWS_PER_ZONE,
 ) -> GridIndex:
     """Build an index of a collection.
 
     The vectors come from ``vectors_path``, or are drawn from ``seed`` for series of ``length``
-    points, by default the collection's commonest length. Searches at ``threshold`` or above can look
-    their candidates up, while looser ones scan all the signatures.
+    points, by default the collection's commonest length. Searches at ``threshold`` or above look up
+    bands of grids, and looser ones single cells, which hold more series. A smaller ``rows_per_zone`` makes
+    lookups read less, at the price of more folders.
     """
     grid = Grid(sketch_size, grid_dim, cell_width)
-    series = SERIES.read(spark, series_path)
+    series = LOCATED_SERIES.read(spark, series_path)
     encoder = choose_encoder(series, grid, vectors_path, length, seed)
-    return GridIndex.new(spark, index_path, encoder, threshold).append(series)
+    return GridIndex.new(spark, index_path, encoder, threshold, rows_per_zone).append(series)
 
 
 def append_to_index(
@@ -62,7 +65,7 @@ def append_to_index(
 ) -> GridIndex:
     """Add a dataset to an index, with its saved vectors. Parameters that differ from the saved ones are refused."""
     index = GridIndex.open(spark, index_path, sketch_size=sketch_size, grid_dim=grid_dim, cell_width=cell_width)
-    return index.append(SERIES.read(spark, series_path))
+    return index.append(LOCATED_SERIES.read(spark, series_path))
 
 
 def store_sketches(
@@ -76,7 +79,7 @@ def store_sketches(
     seed: int = DEFAULT_SEED,
 ) -> Store:
     """Store each series' sketch, with the vectors that made it."""
-    series = SERIES.read(spark, series_path)
+    series = LOCATED_SERIES.read(spark, series_path)
     encoder = choose_encoder(series, Grid(sketch_size, grid_dim=1), vectors_path, length, seed)
     sketches = validation.accepted(encoder.screen(series, "series_id", keep=("content_key", "sketch")))
     tables = {"sketches": sketches, "vectors": encoder.to_table(spark)}
@@ -114,7 +117,7 @@ def tune_index(
     If no setting does, the one with the best recall is built. The index keeps the chosen threshold
     as its default, and every setting that was tried in its ``settings`` table.
     """
-    rows, query_rows = SERIES.read(spark, series_path), QUERIES.read(spark, query_path)
+    rows, query_rows = LOCATED_SERIES.read(spark, series_path), QUERIES.read(spark, query_path)
     longest = choose_encoder(rows, Grid(max(TUNED_SKETCH_SIZES)), None, length, seed)
     screened = materialize(longest.screen(rows, "series_id", keep=("points", "content_key", "sketch")))
     series = validation.accepted(screened)
@@ -157,5 +160,4 @@ def _index_of_sketches(
     sketches: DataFrame, path: str, encoder: Encoder, *writes: Write, threshold: float = DEFAULT_THRESHOLD
 ) -> GridIndex:
     index = GridIndex.new(sketches.sparkSession, path, encoder, threshold)
-    members = sketches.withColumn("signature", encoder.grid.signature())
-    return index.commit(*index.member_writes(members), *writes)
+    return index.add(sketches.withColumn("signature", encoder.grid.signature()), sketches.count(), *writes)

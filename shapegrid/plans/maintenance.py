@@ -7,30 +7,60 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shapegrid.index import GridIndex
-from shapegrid.operators import cells, changes, validation
+from shapegrid.index import ZONINGS, GridIndex
+from shapegrid.operators import cells, changes, locating, validation
 from shapegrid.operators.sketching import to_postings
 from shapegrid.plans.collection import pending_changes
-from shapegrid.runtime import materialize
+from shapegrid.runtime import materialize_counting
+from shapegrid.sources.manifest import read_collection
 from shapegrid.sources.store import Store, Write, publish
 from shapegrid.sources.tables import CHANGES, SERIES
 
 DEFAULT_RETENTION_HOURS = 21 * 24
+RUN_GROWTH = 4
 
 
-def cluster_index(spark: SparkSession, index_path: str) -> GridIndex:
-    """Rewrite the postings in grid, cell and id order, and the bands in theirs, so that a lookup opens few files."""
-    return clustered(GridIndex.open(spark, index_path))
+def cluster_index(spark: SparkSession, index_path: str, *, whole: bool = False) -> GridIndex:
+    """Rewrite the postings in grid, cell and id order, and the bands in theirs, so that a lookup opens few files.
+
+    What was added since the last time becomes one ordered run. An earlier run is merged into it only if it is
+    not several times as large, so the cost follows the appends and the runs stay few. ``whole`` merges them all.
+    """
+    return clustered(GridIndex.open(spark, index_path), whole)
 
 
-def clustered(index: GridIndex) -> GridIndex:
-    if index.is_clustered:
+def clustered(index: GridIndex, whole: bool = False) -> GridIndex:
+    if index.is_clustered and (not whole or len(index.store.folders("postings")) == 1):
         return index
-    order = [*index.grid.dims, "series_id"]
-    postings = Write("postings", index.postings(), replace=True, partition_by=["grid_id"], sort_by=order)
-    bands = Write("bands", index.store.read("bands"), replace=True, sort_by=["bucket", "series_id"])
-    others = index.store.compaction("postings", "bands")
-    return index.commit(postings.laid_out(), bands.laid_out(), *others, clustered=True)
+    after = 0 if whole else _last_kept_run(index)
+    mode, writes = ({"after": after}, []) if after else ({"replace": True}, index.store.compaction(*ZONINGS))
+    # The members and bands of a single load are in their order already.
+    for table in ["postings"] if index.version == index.built_in else ZONINGS:
+        rows = index.stored(table, after)
+        writes.append(index.zoned_write(table, rows, rows.count(), ordered=True, **mode))
+    return index.commit(*writes, clustered=True, clustered_in=index.version + 1)
+
+
+def _last_kept_run(index: GridIndex) -> int:
+    """The version that wrote the last ordered run which need not be merged; 0 if there is none."""
+    if not (latest := index.store.properties["clustered_in"]):
+        return 0
+    sizes = dict(index.postings("version").where("grid_id = 0").groupBy("version").count().collect())
+    kept = sorted(version for version in sizes if version <= latest)
+    merged = sum(size for version, size in sizes.items() if version > latest)
+    while kept and sizes[kept[-1]] < RUN_GROWTH * merged:
+        merged += sizes[kept.pop()]
+    return max(kept, default=0)
+
+
+def relocate_series(spark: SparkSession, index_path: str, series_path: str) -> GridIndex:
+    """Record which file holds each series now, after the collection has moved or was written anew.
+
+    Searches are right without this, but must look through every file for the series that have moved.
+    """
+    index, collection = GridIndex.open(spark, index_path), read_collection(spark, series_path)
+    members, count = materialize_counting(locating.relocated(index.stored("members"), collection))
+    return index.commit(index.zoned_write("members", members, count, replace=True), clustered=index.is_clustered)
 
 
 def stored_positions(index: GridIndex) -> DataFrame:
@@ -38,10 +68,10 @@ def stored_positions(index: GridIndex) -> DataFrame:
 
     It is the row's place in its file plus the rows of the files before, so no task sees a whole grid.
     """
-    if not index.is_clustered:
-        raise ValueError(f"{index.store.path} has changed since it was last clustered")
+    if not index.is_clustered or len(index.store.folders("postings")) > 1:
+        raise ValueError(f"{index.store.path} has changed since it was last clustered as a whole")
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    postings = index.store.read("postings", *place)
+    postings = index.postings(*place)
     earlier_files = Window.partitionBy("grid_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         postings.groupBy("grid_id", "file")
@@ -63,9 +93,9 @@ def apply_changes(index: GridIndex, log: DataFrame) -> GridIndex:
     if not bookkeeping:
         return index
     puts = changes.put_series(winners)
-    screened = materialize(index.encoder.screen(puts, "series_id"))
+    screened, count = materialize_counting(index.encoder.screen(puts, "series_id"))
     return index.commit(
-        *index.member_writes(validation.accepted(screened), supersedes=winners.select("series_id")),
+        *index.member_writes(validation.accepted(screened), count, supersedes=winners.select("series_id")),
         Write("quarantine", validation.rejected_rows(puts, screened, "series_id")),
         *bookkeeping,
         removes_series=True,
@@ -81,13 +111,13 @@ def expire_index(spark: SparkSession, index_path: str, *, hours: int = DEFAULT_R
         raise ValueError(f"the retention must not be negative, but is {hours} hours")
     index = GridIndex.open(spark, index_path)
     members, recorded = index.members(), F.unix_micros("recorded_at")
-    latest = members.agg(F.max(recorded)).first()[0]
+    latest, count = members.agg(F.max(recorded), F.count("*")).first()
     age_limit = timedelta(hours=hours) // timedelta(microseconds=1)
     is_expired = F.coalesce(F.lit(latest) - recorded > age_limit, F.lit(False))
     expired = members.where(is_expired).select("series_id", "recorded_at")
     if expired.isEmpty():
         return index
-    kept = index.member_writes(members.where(~is_expired), replace=True)
+    kept = index.member_writes(members.where(~is_expired), count, replace=True)
     return index.commit(*kept, Write("expired", expired), removes_series=True)
 
 

@@ -24,8 +24,8 @@ def cell_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     index = maintenance.clustered(data.stored_index())
     patterns = index.encoder.probes(data.load(PATTERNS).withColumnRenamed("pattern_id", "query_id"))
-    mates = cells.cell_mates(patterns, index.postings(), index.grid).withColumnRenamed("query_id", "pattern_id")
-    return mates.select("pattern_id", *index.grid.cell_columns, "series_id")
+    mates = cells.cell_mates(patterns, index.stored("postings"), index.grid)
+    return mates.selectExpr("query_id AS pattern_id", *index.grid.cell_columns, "series_id")
 
 
 COLLISION_VOTES_SQL = f"SELECT pattern_id, series_id, count(*)::INT AS votes FROM ({CELL_LOOKUP_SQL}) GROUP BY ALL"

@@ -82,7 +82,7 @@ def index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings after a later run has appended the new series, and which of them it added."""
     data = Inputs(spark, data_dir)
     index = indexing.append_to_index(spark, data.path(ARRIVALS), data.stored_index().store.path)
-    return index.store.read("postings", (F.col("version") > index.built_in).alias("appended"))
+    return index.postings((F.col("version") > index.built_in).alias("appended"))
 
 
 INDEX_CLUSTER_SQL = f"""

@@ -16,7 +16,7 @@ from shapegrid.operators.validation import usable
 from shapegrid.plans.indexing import build_index, store_sketches
 from shapegrid.runtime import scratch_path
 from shapegrid.sources.store import Store
-from shapegrid.sources.tables import QUERIES, READINGS, SERIES, VECTORS, Table
+from shapegrid.sources.tables import LOCATED_SERIES, QUERIES, READINGS, SERIES, VECTORS, Table
 
 
 @dataclass
@@ -66,7 +66,8 @@ class Inputs:
 
     def search(self) -> GridSearch:
         """A grid search of the collection that stores no index."""
-        return GridSearch(self.members(), self.series, self.grid)
+        series = self.load(LOCATED_SERIES)
+        return GridSearch(self.encoder.members(series), series, self.grid)
 
     def minutes(self) -> DataFrame:
         return minute_values(self.load(READINGS))

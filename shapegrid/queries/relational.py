@@ -1,7 +1,8 @@
 """Building and searching an index whose postings live in a relational database.
 
 The database is the one in the session's ``spark.shapegrid.jdbc.url``, with ``.driver``, ``.user``
-and ``.password`` beside it. A local session that names none uses an in-memory one.
+and ``.password`` beside it. ``.grid_urls`` names one database per grid, with ``{grid}`` for its number or as a
+text file of addresses. A local session that names none uses in-memory ones.
 """
 
 from __future__ import annotations
@@ -10,14 +11,23 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shapegrid.functions.grid import Grid
-from shapegrid.plans.relational import append_to_database, load_database, search_database, sweep_database
+from shapegrid.functions.text import parse_result
+from shapegrid.plans.relational import (
+    append_to_database,
+    full_database_cycle,
+    load_database,
+    search_database,
+    sweep_database,
+)
 from shapegrid.queries import sql
 from shapegrid.queries.inputs import Inputs
+from shapegrid.sources.manifest import export_datasets
 from shapegrid.sources.relational import TABLE_COLUMNS, GridTable
 from shapegrid.sources.store import Store
-from shapegrid.sources.tables import ARRIVALS, QUERIES, SERIES, VECTORS
+from shapegrid.sources.tables import ARRIVALS, MANIFEST_LINES, QUERIES, SERIES, VECTORS
 
 SETTINGS_PREFIX = "spark.shapegrid.jdbc."
 
@@ -53,19 +63,34 @@ def jdbc_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_database(spark, index_path, data.path(QUERIES), **access)
 
 
+JDBC_FULL_CYCLE_SQL = f"SELECT * FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.SUPPLIED, cutoff=4))}"
+
+
+def jdbc_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches at threshold 0.3 among the manifest's datasets, with a database per grid, read back from text."""
+    data, database = Inputs(spark, data_dir), _new_grid_table(spark, "grid_urls", "shapegrid_{grid}")
+    manifest_path, _ = export_datasets(data.series, data.load(MANIFEST_LINES), data.scratch("datasets"))
+    folders = {"index_path": data.scratch("index"), "result_path": data.scratch("result")}
+    options = {"threshold": 0.3, "vectors_path": data.path(VECTORS), **folders, **vars(database)}
+    lines = full_database_cycle(spark, manifest_path, data.path(QUERIES), **options).read("lines")
+    answers = lines.select(*parse_result(F.col("value")))
+    matches = answers.selectExpr("query_id", "distances", "posexplode(series_ids) AS (at, series_id)")
+    return matches.selectExpr("query_id", "series_id", "distances[at] AS distance", "at + 1 AS rank")
+
+
 def _load(data: Inputs, database: GridTable, create_index: bool) -> Store:
     paths, vectors = (data.path(SERIES), data.scratch("index")), data.path(VECTORS)
     return load_database(data.spark, *paths, vectors_path=vectors, create_index=create_index, **vars(database))
 
 
-def _new_grid_table(spark: SparkSession) -> GridTable:
-    url, *access = (spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "driver", "user", "password"))
-    return GridTable(url or in_memory_url(spark), f"postings_{uuid.uuid4().hex}", *access)
+def _new_grid_table(spark: SparkSession, setting: str = "url", embedded: str = "shapegrid") -> GridTable:
+    url, *access = (spark.conf.get(SETTINGS_PREFIX + name, None) for name in (setting, "driver", "user", "password"))
+    return GridTable(url or in_memory_url(spark, embedded, setting), f"postings_{uuid.uuid4().hex}", *access)
 
 
-def in_memory_url(spark: SparkSession) -> str:
+def in_memory_url(spark: SparkSession, name: str = "shapegrid", setting: str = "url") -> str:
     """An embedded database, which only a session whose tasks run in its own process can use."""
     if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        raise RuntimeError(f"set {SETTINGS_PREFIX}{setting} to a database that all executors can reach")
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
-    return "jdbc:derby:memory:shapegrid;create=true"
+    return f"jdbc:derby:memory:{name};create=true"

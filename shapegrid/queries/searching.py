@@ -56,11 +56,7 @@ def build_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MULTI_INPUT_SEARCH_SQL = f"""
-WITH supplied AS (
-    SELECT s.* FROM {sql.sketched(sql.shapes("time_series", "dataset, series_id"))} s
-    JOIN manifest_lines m ON s.dataset = nullif(trim(m.dataset, ' '), '')
-    QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY line_no) = 1
-)
+WITH supplied AS {sql.SUPPLIED}
 SELECT r.*, dataset FROM {sql.ranked(sql.candidates(sql.QUERIES, "supplied"))} r JOIN supplied USING (series_id)
 """
 

@@ -71,10 +71,10 @@ def ranked(rows: str, k: str = "10", score: str = "distance") -> str:
     )"""
 
 
-def candidates(queries: str, series: str, condition: str = "true") -> str:
+def candidates(queries: str, series: str, condition: str = "true", cutoff: int = 9) -> str:
     return f"""(
         SELECT q.query_id, s.series_id, {DISTANCE} AS distance
-        FROM {queries} q, {series} s WHERE {votes()} > 9 AND {condition}
+        FROM {queries} q, {series} s WHERE {votes()} > {cutoff} AND {condition}
     )"""
 
 
@@ -119,6 +119,11 @@ QUERIES = sketched(QUERY_SHAPES)
 ARRIVALS = sketched(shapes("new_series"))
 APPENDED = f"(SELECT * FROM {ARRIVALS} ANTI JOIN {SERIES_SHAPES} USING (series_id))"
 GROWN = f"(SELECT * FROM {SERIES} UNION ALL SELECT * FROM {APPENDED})"
+SUPPLIED = f"""(
+    SELECT s.* FROM {sketched(shapes("time_series", "dataset, series_id"))} s
+    JOIN manifest_lines m ON s.dataset = nullif(trim(m.dataset, ' '), '')
+    QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY line_no) = 1
+)"""
 ALL_DISTANCES = f"(SELECT query_id, series_id, {DISTANCE} AS distance FROM {QUERY_SHAPES} q, {SERIES_SHAPES} s)"
 ALL_VOTES = f"(SELECT query_id, series_id, {votes()} AS votes FROM {QUERIES} q, {SERIES} s)"
 STANDARD_LENGTH = """(

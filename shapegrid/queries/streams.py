@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shapegrid.index import GridIndex
 from shapegrid.queries import sql
 from shapegrid.queries.indexing import INDEX_UPSERT_SQL
 from shapegrid.queries.inputs import Inputs
@@ -28,7 +29,7 @@ def stream_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     built = data.stored_index()
     indexing.append_arrivals(spark, data.path(ARRIVALS), built.store.path).awaitTermination()
-    postings = Store.open(spark, built.store.path).read("postings", "version")
+    postings = GridIndex.open(spark, built.store.path).postings("version")
     return postings.where(F.col("version") > built.version).drop("version")
 
 
@@ -40,7 +41,7 @@ def stream_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     index_path = data.stored_index().store.path
     indexing.follow_changes(spark, data.path(CHANGES), index_path).awaitTermination()
-    return Store.open(spark, index_path).read("postings")
+    return GridIndex.open(spark, index_path).postings()
 
 
 STREAM_QUERY_SEARCH_SQL = SIMILARITY_SEARCH_SQL

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 MAX_TEXT_BYTES = 64 * 1024 * 1024
 
@@ -18,6 +19,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def file_key() -> Column:
+    """A 64-bit name for the file that a row is read from. A filter on it keeps Spark from opening the others."""
+    return F.expr("xxhash64(replace(_metadata.file_path, ':///', ':/')) AS file_key")
+
+
 class Files:
     """The Hadoop file system that holds ``path``."""
 

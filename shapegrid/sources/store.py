@@ -31,7 +31,7 @@ from shapegrid.sources.files import WRITE_OPTIONS, Files, literal_path
 PARTS_PER_FOLD = 8
 
 # A page is the least that a lookup in a sorted table reads.
-ROWS_PER_PAGE = 1024
+ROWS_PER_PAGE = 256
 SERIES_PER_PAGE = 128
 
 # Lets a long list of ids skip the row groups of a collection; the filter takes about 1% of one.

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapegrid.sources.files import Files
+from shapegrid.sources.files import Files, file_key
 from shapegrid.sources.store import Store
 
 FORMAT_BY_SUFFIX = {".orc": "orc", ".json": "json", ".jsonl": "json"}
@@ -20,13 +20,15 @@ class Table:
     """A kind of input.
 
     ``name`` is its file name in a data folder, and ``stored_as`` its table name in the output
-    folder of another job. Files may lack the ``optional`` columns, which then read as null.
+    folder of another job. Files may lack the ``optional`` columns, which then read as null. The rows
+    of a ``located`` table also have the ``file_key`` of the file that they are in.
     """
 
     name: str
     stored_as: str
     columns: dict[str, str]
     optional: tuple[str, ...] = ()
+    located: bool = False
 
     @property
     def schema(self) -> str:
@@ -47,8 +49,8 @@ class Table:
         store = Store.open(spark, path)
         if not store.version:
             return self.read_files(spark, [path], strict)
-        rows = store.read(self.stored_as)
-        types = self._checked_types(rows, path, strict)
+        rows = store.read(self.stored_as, *self._locator())
+        types = self._checked_types(rows, path, strict) | ({"file_key": "bigint"} if self.located else {})
         complete = rows.withColumns({name: F.lit(None) for name in types if name not in rows.columns})
         return complete.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
@@ -56,7 +58,7 @@ class Table:
         """Read Parquet files as one table; ORC or JSON lines if the path's suffix says so."""
         file_format = _format_of(paths[0])
         types = self._checked_types(spark.read.load(paths[0], file_format), paths[0], strict)
-        return spark.read.load(paths, file_format, _ddl(types), mode="FAILFAST")
+        return spark.read.load(paths, file_format, _ddl(types), mode="FAILFAST").select("*", *self._locator())
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the files that arrive in a folder, or one file, as a stream."""
@@ -64,11 +66,14 @@ class Table:
         if Files(spark, path).is_file(path):
             # A file source accepts only a folder or a glob.
             path = posixpath.join(posixpath.dirname(path), f"{{{posixpath.basename(path)}}}")
-        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).load(path)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).load(path).select("*", *self._locator())
 
     def so_far(self, spark: SparkSession, path: str) -> DataFrame:
         """What has arrived in a stream's folder up to now, which may be nothing."""
-        return spark.read.load(path, _format_of(path), self.schema)
+        return spark.read.load(path, _format_of(path), self.schema).select("*", *self._locator())
+
+    def _locator(self) -> list[Column]:
+        return [file_key()] if self.located else []
 
     def _checked_types(self, found: DataFrame, path: str, strict: bool) -> dict[str, str]:
         """The declared types, except that arrays stored in double precision keep it."""
@@ -91,6 +96,8 @@ _SERIES_COLUMNS = {"series_id": "bigint", "dataset": "string", "recorded_at": "t
 
 SERIES = Table("time_series", "series", _SERIES_COLUMNS, optional=("dataset", "recorded_at"))
 ARRIVALS = Table("new_series", "series", _SERIES_COLUMNS, optional=("dataset", "recorded_at"))
+LOCATED_SERIES = replace(SERIES, located=True)
+LOCATED_ARRIVALS = replace(ARRIVALS, located=True)
 QUERIES = Table(
     "query_series",
     "queries",

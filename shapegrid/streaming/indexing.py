@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shapegrid.index import GridIndex
 from shapegrid.plans.maintenance import apply_changes
 from shapegrid.sources.store import Store
-from shapegrid.sources.tables import ARRIVALS, CHANGES, Table
+from shapegrid.sources.tables import CHANGES, LOCATED_ARRIVALS, Table
 from shapegrid.streaming import runner
 
 
@@ -18,7 +18,7 @@ def append_arrivals(
     spark: SparkSession, feed_path: str, index_path: str, *, every_seconds: float | None = None
 ) -> StreamingQuery:
     """Add series to an index as they arrive."""
-    return _feed_index(spark, ARRIVALS, feed_path, index_path, GridIndex.append, every_seconds)
+    return _feed_index(spark, LOCATED_ARRIVALS, feed_path, index_path, GridIndex.append, every_seconds)
 
 
 def follow_changes(

@@ -21,10 +21,11 @@ from shapegrid.operators.ranking import DEFAULT_K, top_matches
 from shapegrid.operators.sketching import Encoder
 from shapegrid.operators.subsequences import pattern_queries
 from shapegrid.operators.validation import accepted
-from shapegrid.plans.searching import read_collection, report_missing_points
+from shapegrid.plans.searching import report_missing_points
 from shapegrid.runtime import materialize
+from shapegrid.sources.manifest import read_collection
 from shapegrid.sources.store import Store, Write
-from shapegrid.sources.tables import ARRIVALS, PATTERNS, QUERIES, VECTORS
+from shapegrid.sources.tables import ARRIVALS, LOCATED_ARRIVALS, PATTERNS, QUERIES, VECTORS
 from shapegrid.streaming import runner
 
 
@@ -50,7 +51,7 @@ def answer_queries(
         # The collection is listed after the index is opened, so it has the points of every member.
         index, collection = GridIndex.open(spark, index_path), read_collection(spark, series_path)
         if arrivals_path:
-            collection = collection.unionByName(ARRIVALS.so_far(spark, arrivals_path))
+            collection = collection.unionByName(LOCATED_ARRIVALS.so_far(spark, arrivals_path))
         fresh = runner.first_deliveries(batch, store, "query_id")
         queries = materialize(index.encoder.probes(fresh))
         found = index.search(collection).candidates(queries, index.threshold if threshold is None else threshold, k)

@@ -90,20 +90,27 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def rows_scanned() -> Iterator[Callable[[str], int]]:
-    """Tells how many rows the enclosed checkpoints got from the files of a table, named by the end of its path."""
+def rows_scanned() -> Iterator[Callable[..., int]]:
+    """Tells how many rows the enclosed checkpoints got from a table, named by the end of its path.
+
+    With the metric ``numFiles``, it tells how many of its files they opened.
+    """
     counts, checkpoint = Counter(), ClassicDataFrame.checkpoint
 
     def measured(rows: DataFrame) -> DataFrame:
         result = checkpoint(rows)
         for scan in plan_steps(rows, "FileSourceScanExec"):
             table = scan.relation().location().rootPaths().head().toString().split("/version=")[0]
-            counts[table] += scan.metrics().apply("numOutputRows").value()
+            for metric in ("numOutputRows", "numFiles"):
+                counts[table, metric] += scan.metrics().apply(metric).value()
         return result
 
+    def total(ending: str | tuple[str, ...], metric: str = "numOutputRows") -> int:
+        return sum(count for (table, name), count in counts.items() if table.endswith(ending) and name == metric)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ClassicDataFrame, "checkpoint", measured)
-        yield lambda ending: sum(count for table, count in counts.items() if table.endswith(ending))
+        yield total
 
 
 def plan_steps(rows: DataFrame, wanted: str) -> Iterator[JavaObject]:

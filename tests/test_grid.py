@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.grid import Grid, widened
 from shapegrid.functions.points import znormalized
-from shapegrid.operators import profiles, votes
+from shapegrid.operators import profiles, tallies, votes
 from shapegrid.operators.grid_search import GridSearch
 from shapegrid.operators.sketching import NO_COORDINATE, Encoder, partial_signatures, to_postings
 from shapegrid.sources.tables import QUERIES, SERIES
@@ -119,8 +119,8 @@ def test_postings_turn_back_into_signatures(spark):
 def test_the_sweep_stops_below_its_limit_and_after_the_first_zero(spark):
     queries = spark.createDataFrame([(1, [0] * 30)], "query_id long, signature array<int>")
     members = spark.createDataFrame([(1, [0] * 8 + [1] * 22)], "series_id long, signature array<int>")
-    assert votes.threshold_sweep(queries, members, Grid()).collect() == [(0.1, 1, 1), (0.2, 3, 1), (0.3, 4, 0)]
-    assert votes.threshold_sweep(queries, members, Grid(), limit=0.2).collect() == [(0.1, 1, 1)]
+    assert tallies.threshold_sweep(queries, members, Grid()).collect() == [(0.1, 1, 1), (0.2, 3, 1), (0.3, 4, 0)]
+    assert tallies.threshold_sweep(queries, members, Grid(), limit=0.2).collect() == [(0.1, 1, 1)]
 
 
 @pytest.mark.parametrize(("grid", "threshold"), [(Grid(12, 3, 8), 0.25), (Grid(140, 2, 4.5), 0.1), (Grid(5, 1, 4), 0)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -109,7 +110,8 @@ def test_a_cycle_that_fails_in_a_late_dataset_keeps_the_earlier_ones(spark, tmp_
 def test_a_second_run_reuses_the_index(spark, odd_dir, tmp_path):
     paths = str(tmp_path / "index"), SERIES.path(odd_dir), QUERIES.path(odd_dir), str(tmp_path / "result")
     first = searching.build_and_search(spark, *paths, seed=1)
-    second = searching.build_and_search(spark, *paths, seed=2)
+    second = searching.build_and_search(spark, *paths, seed=2, as_text=True)
+    assert second.read("lines").count() == first.read("matches").where("rank = 1").count()
     assert GridIndex.open(spark, paths[0]).version == 1
     assert_same_rows(second.read("matches"), first.read("matches"))
 
@@ -181,6 +183,55 @@ def test_only_the_asked_cells_leave_the_database(spark, odd_dir, tmp_path, datab
     assert_same_rows(*fetched, run_sql(in_asked_cells, odd_dir))
 
 
+def stored_postings(spark, url: str, table: str):
+    rows = spark.read.jdbc(url, table)
+    return rows.withColumnsRenamed({"id_gr": "grid_id", "id_ts": "series_id"})
+
+
+def test_each_grid_gets_a_database_and_an_index_of_its_own(spark, odd_dir, tmp_path):
+    url, table = in_memory_url(spark, "own_{grid}"), f"grid_{uuid.uuid4().hex}"
+    options = {"table": table, "sketch_size": 6, "vectors_path": VECTORS.path(odd_dir)}
+    store = relational.load_database(spark, SERIES.path(odd_dir), str(tmp_path), url, **options)
+    assert store.properties["urls"] == [url.format(grid=grid_id) for grid_id in range(3)]
+    for grid_id, own in enumerate(store.properties["urls"]):
+        expected = run_sql(f"{BUILD_INDEX_SQL} WHERE grid_id = {grid_id}", odd_dir)
+        assert_same_rows(stored_postings(spark, own, table), expected)
+        with (database := GridTable(own, table))._connect(spark) as connection:
+            assert database._index_names(connection) == {f"{table}_by_cell"}
+
+
+def test_a_database_cycle_that_loses_a_database_fails_and_then_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    def insert_unless_down(database, rows, *arguments):
+        if database.url == urls[1]:
+            database = replace(database, url="jdbc:derby:memory:absent")
+        insert(database, rows, *arguments)
+
+    def cycle() -> Store:
+        paths = (str(tmp_path / name) for name in ("databases.txt", "index", "result"))
+        options = {"table": table, "vectors_path": VECTORS.path(odd_dir), "threshold": 0.3}
+        return relational.full_database_cycle(spark, manifest, QUERIES.path(odd_dir), *paths, **options)
+
+    urls, table = [in_memory_url(spark, f"own_{number}") for number in range(2)], f"grid_{uuid.uuid4().hex}"
+    manifest, insert = str(tmp_path / "all.txt"), GridTable._insert
+    Path(manifest).write_text(f"{SERIES.path(odd_dir)}\nabsent\n\n{ARRIVALS.path(odd_dir)}\n{SERIES.path(odd_dir)}\n")
+    (tmp_path / "databases.txt").write_text("\n\n".join(urls))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="not found"):
+        patch.setattr(GridTable, "_insert", insert_unless_down)
+        cycle()
+    assert not stored_postings(spark, urls[0], table).isEmpty()
+
+    lines, loaded = cycle().read("lines").toArrow(), Store.open(spark, str(tmp_path / "index"))
+    again = cycle()
+    assert_same_rows(again.read("lines"), lines)
+    assert Store.open(spark, loaded.path).version == loaded.version
+    for number, url in enumerate(urls):
+        own = f"SELECT series_id, grid_id, dim_1, dim_2 FROM {sql.postings(sql.GROWN)} WHERE grid_id % 2 = {number}"
+        assert_same_rows(stored_postings(spark, url, table), run_sql(own, odd_dir))
+    expected = run_sql(f"SELECT * FROM {sql.ranked(sql.candidates(sql.QUERIES, sql.GROWN, cutoff=4))}", odd_dir)
+    assert_same_rows(again.read("matches"), expected)
+    assert len(lines) == len(expected["query_id"].unique())
+
+
 def test_database_failures_fail_the_job(spark, odd_dir, tmp_path, database):
     with pytest.raises(Exception, match="not found"):
         relational.load_database(spark, SERIES.path(odd_dir), str(tmp_path / "unreachable"), "jdbc:derby:memory:absent")
@@ -204,6 +255,7 @@ def test_the_full_cycle_from_the_command_line(spark, tmp_path, capsys, monkeypat
     assert GridIndex.open(spark, str(tmp_path / "work/index")).is_clustered
     matches = Store.open(spark, str(tmp_path / "work/result")).read("matches")
     assert sorted(matches.collect()) == [(number, number, 0.0, 1) for number in range(5)]
+    assert spark.read.text(json.loads(run(*cycle, "--as-text"))["tables"]["lines"]).count() == 5
     assert "candidates" in run("sweep-thresholds", tmp_path / "work/index", tmp_path / "queries", "--limit", 0.5)
 
 

@@ -1,23 +1,35 @@
-"""A handful of queries must cost a small part of an ordered index and collection, and find the same rows."""
+"""Searches, appends and clustering must cost a small part of an index and a collection, and give the same rows."""
 
 from __future__ import annotations
 
+import shutil
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shapegrid.operators import cells, lookups
-from shapegrid.plans import collection, indexing, maintenance, searching
+from shapegrid.index import ZONINGS, GridIndex
+from shapegrid.operators import cells, joins, lookups, votes
+from shapegrid.operators.grid_search import GridSearch
+from shapegrid.operators.sketching import to_postings
+from shapegrid.operators.zones import BY_BUCKET
+from shapegrid.plans import collection, indexing, loading, maintenance, searching
+from shapegrid.queries.inputs import Inputs
 from shapegrid.sources.random_walks import random_walks
-from shapegrid.sources.store import Store
-from shapegrid.sources.tables import QUERIES
+from shapegrid.sources.store import ROWS_PER_PAGE, Store
+from shapegrid.sources.tables import LOCATED_SERIES, QUERIES, SERIES, VECTORS
+from shapegrid.streaming.indexing import append_arrivals
 from shapegrid.streaming.searching import answer_queries
-from tests.support import assert_same_rows, rows_scanned, tighten_limits
+from tests import made_up
+from tests.support import assert_same_rows, plan_steps, rows_scanned
 
-SERIES_COUNT, LENGTH, FILES = 40_000, 64, 24
+SERIES_COUNT, LENGTH, FILES, RAW_FILES = 40_000, 64, 24, 200
 ASKED_IDS = [7, 9_000, 17_500, 31_000, 39_999]
+INDEX_TABLES = ("/members", "/bands", "/postings")
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +45,39 @@ def stored(spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         # An index this small has enough pages to skip only if they are small too.
         patch.setattr("shapegrid.sources.store.ROWS_PER_PAGE", 128)
-        index = maintenance.clustered(indexing.build_index(session, series.path, str(folder / "index"), cell_width=1))
+        built = indexing.build_index(session, series.path, str(folder / "index"), cell_width=1, rows_per_zone=4096)
+        index = maintenance.clustered(built)
     for store, table in ((series, "series"), (index.store, "bands"), (index.store, "postings")):
         assert len(list(Path(store.folders(table)[0]).rglob("*.parquet"))) >= FILES
-    return SimpleNamespace(index=index, paths=(index.store.path, series.path), queries=str(folder / "queries"))
+    paths = index.store.path, series.path
+    return SimpleNamespace(built=built, index=index, paths=paths, queries=str(folder / "queries"))
+
+
+@pytest.fixture(scope="module")
+def raw(spark, stored, tmp_path_factory):
+    """The same walks in no order over many files, and an index of them with default sizes that was never clustered."""
+    folder = tmp_path_factory.mktemp("raw")
+    series_path = str(folder / "a name with spaces and 100%" / "series")
+    SERIES.read(spark, stored.paths[1]).repartition(RAW_FILES).write.parquet(series_path)
+    index = indexing.build_index(spark, series_path, str(folder / "index"), cell_width=1)
+    return SimpleNamespace(index=index, paths=(index.store.path, series_path))
+
+
+def copy_of(spark, index: GridIndex, folder: Path) -> GridIndex:
+    return GridIndex.open(spark, shutil.copytree(index.store.path, str(folder / "index")))
+
+
+def write_walks(spark, ids, path: Path) -> str:
+    walks = random_walks(spark.createDataFrame(pa.table({"series_id": list(ids)})), LENGTH)
+    walks.repartition(3).write.parquet(str(path))
+    return str(path)
+
+
+def variations(spark, stored, count: int, distance: float):
+    """Encoded queries that all lie about so far from the first of the five."""
+    points = np.array(QUERIES.read(spark, stored.queries).orderBy("query_id").first().points)
+    rows = pa.table({"query_id": range(count), "points": [made_up.near(points, at, distance) for at in range(count)]})
+    return stored.index.encoder.probes(spark.createDataFrame(rows)).checkpoint()
 
 
 def assert_found_themselves(result: Store) -> None:
@@ -45,9 +86,16 @@ def assert_found_themselves(result: Store) -> None:
 
 
 def assert_read_little(scanned) -> None:
-    assert 0 < scanned("/bands") < 0.03 * 6 * SERIES_COUNT
+    assert 0 < scanned("/bands") < scanned(INDEX_TABLES) < 0.03 * 6 * SERIES_COUNT
     assert 0 < scanned("/series") < 0.03 * SERIES_COUNT
-    assert scanned("/members") == scanned("/postings") == 0
+    assert scanned("/postings") == 0
+
+
+def assert_read_under_a_twentieth(scanned, threshold: float = 0.6) -> None:
+    """Of the points, and of those tables of the index that a search at this threshold needs at all."""
+    rows_per_series = 1 + (6 if threshold >= 0.6 else 15)
+    assert 0 < scanned(INDEX_TABLES) < 0.05 * rows_per_series * SERIES_COUNT
+    assert 0 < scanned("/series") < 0.05 * SERIES_COUNT
 
 
 def test_a_search_reads_only_some_pages(spark, stored, tmp_path):
@@ -70,24 +118,123 @@ def test_longer_lists_of_keys_still_skip_row_groups(spark, stored, tmp_path, mon
     session.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", 1)
     with rows_scanned() as scanned:
         assert_found_themselves(searching.search_index(session, *stored.paths, stored.queries, str(tmp_path)))
-    assert scanned("/series") < 0.3 * SERIES_COUNT and scanned("/members") == 0
+    assert scanned("/series") < 0.3 * SERIES_COUNT
+    bands, members = stored.index.stored("bands"), stored.index.stored("members")
+    mates = bands.join(bands.where(F.col("series_id").isin(ASKED_IDS)), "bucket", "left_semi")
+    assert scanned("/members") == members.join(members.join(mates, "series_id", "semi"), "zone", "semi").count()
 
 
-@pytest.mark.parametrize(("threshold", "is_huge"), [(0.9, False), (0.4, False), (0.6, True)])
-def test_only_loose_or_huge_searches_scan_the_members(spark, stored, tmp_path, monkeypatch, threshold, is_huge):
-    if is_huge:
-        tighten_limits(monkeypatch)
+@pytest.mark.parametrize("threshold", [0.9, 0.6, 0.3])
+def test_an_unsorted_collection_is_opened_only_where_the_candidates_are(spark, stored, raw, tmp_path, threshold):
     with rows_scanned() as scanned:
-        result = searching.search_index(spark, *stored.paths, stored.queries, str(tmp_path), threshold=threshold, k=1)
+        result = searching.search_index(spark, *raw.paths, stored.queries, str(tmp_path), threshold=threshold, k=1)
     assert_found_themselves(result)
-    assert scanned("/members") == (SERIES_COUNT if is_huge or threshold < 0.6 else 0)
+    assert_read_under_a_twentieth(scanned, threshold)
+    queries = raw.index.encoder.probes(QUERIES.read(spark, stored.queries))
+    candidates = votes.candidate_pairs(queries, raw.index.members(), raw.index.grid, threshold)
+    files = spark.read.parquet(raw.paths[1]).select("series_id", "_metadata.file_name").join(candidates, "series_id")
+    assert scanned("/series", "numFiles") == files.select("file_name").distinct().count()
+
+
+def test_a_query_stream_opens_only_the_files_of_its_candidates(spark, stored, raw, tmp_path):
+    with rows_scanned() as scanned:
+        answer_queries(spark, stored.queries, *raw.paths, str(tmp_path)).awaitTermination()
+    assert_found_themselves(Store.open(spark, str(tmp_path)))
+    assert_read_under_a_twentieth(scanned)
+
+
+def test_series_from_a_manifest_or_a_stream_are_located_too(spark, stored, tmp_path):
+    for number in range(4):
+        write_walks(spark, [*range(100 + number, 200, 4), ASKED_IDS[number]], tmp_path / f"{number}set")
+    (tmp_path / "all.txt").write_text("".join(f"{number}set\n" for number in range(4)))
+    feed = write_walks(spark, [*range(900, 920), ASKED_IDS[4]], tmp_path / "feed")
+    index_path, manifest = str(tmp_path / "index"), str(tmp_path / "all.txt")
+    loading.load_manifest(spark, manifest, index_path)
+    append_arrivals(spark, feed, index_path).awaitTermination()
+    with rows_scanned() as scanned:
+        paths = stored.queries, index_path, manifest, str(tmp_path / "result")
+        answer_queries(spark, *paths, arrivals_path=feed).awaitTermination()
+    assert_found_themselves(Store.open(spark, paths[-1]))
+    assert (scanned("set", "numFiles"), scanned("/feed", "numFiles")) == (4, 1)
+
+
+def test_series_that_moved_are_still_found_and_can_be_located_again(spark, stored, raw, tmp_path, caplog):
+    index_path, moved = copy_of(spark, raw.index, tmp_path).store.path, stored.paths[1]
+    paths = index_path, moved, stored.queries, str(tmp_path / "result")
+    assert_found_themselves(searching.search_index(spark, *paths))
+    assert "5 candidates have moved" in caplog.text
+    maintenance.relocate_series(spark, index_path, moved)
+    with rows_scanned() as scanned:
+        assert_found_themselves(searching.search_index(spark, *paths))
+    assert scanned("/series", "numFiles") == len(ASKED_IDS)
+
+
+@pytest.mark.parametrize(("threshold", "is_huge"), [(0.6, False), (0.3, True)])
+def test_large_batches_open_only_their_zones_of_an_unclustered_index(spark, stored, monkeypatch, threshold, is_huge):
+    queries, series = variations(spark, stored, 4000, 0.1), SERIES.read(spark, stored.paths[1])
+    expected = GridSearch(stored.built.members(), series, stored.built.grid).nearest(queries, threshold).toArrow()
+    if is_huge:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(lookups, "MAX_LOOKUP_KEYS", 0)
+    with rows_scanned() as scanned:
+        assert_same_rows(stored.built.search(series).nearest(queries, threshold), expected)
+    assert len(expected) > 3900 and not stored.built.is_clustered
+    assert 0 < scanned(INDEX_TABLES) < 0.2 * 22 * SERIES_COUNT
+
+
+def test_stored_and_unstored_searches_agree_at_any_reach_scope_or_threshold(spark, odd_dir, tmp_path):
+    data, options = Inputs(spark, odd_dir), {"vectors_path": VECTORS.path(odd_dir), "rows_per_zone": 100}
+    index = indexing.build_index(spark, SERIES.path(odd_dir), str(tmp_path), **options)
+    queries, searches = data.probes().checkpoint(), (index.search(data.load(LOCATED_SERIES)), data.search())
+    for method in (partial(GridSearch.nearest, reach=1), GridSearch.nearest_in_scope, GridSearch.nearest_per_request):
+        assert_same_rows(*(method(search, queries) for search in searches))
+
+
+def test_the_index_is_not_shuffled_to_meet_thousands_of_keys(spark, stored):
+    keys = spark.range(20_000).select(F.xxhash64("id").alias("bucket")).checkpoint()
+    found = BY_BUCKET.matching(stored.built.stored("bands"), keys, 20_000)
+    assert found.collect() == [] and not list(plan_steps(found, "ShuffleExchangeExec"))
 
 
 def test_a_cell_lookup_reads_only_some_pages(spark, stored, monkeypatch):
     index = stored.index
     queries = index.encoder.probes(QUERIES.read(spark, stored.queries))
     with rows_scanned() as scanned:
-        mates = cells.cell_mates(queries, index.postings(), index.grid).checkpoint()
+        mates = cells.cell_mates(queries, index.stored("postings"), index.grid).checkpoint()
     assert mates.count() <= scanned("/postings") < 0.06 * index.grid.count * SERIES_COUNT
     monkeypatch.setattr(lookups, "MAX_PAGE_KEYS", 0)
-    assert_same_rows(mates, cells.cell_mates(queries, index.postings(), index.grid))
+    assert_same_rows(mates, cells.cell_mates(queries, index.stored("postings"), index.grid))
+
+
+def test_a_thousand_patterns_open_only_the_zones_of_their_cells(spark, stored):
+    index, patterns = stored.built, variations(spark, stored, 1000, 2.5)
+    asked = to_postings(patterns, index.grid, "query_id")
+    assert not lookups.can_skip_pages(asked.drop("query_id").distinct().count())
+    with rows_scanned() as scanned:
+        mates = cells.cell_mates(patterns, index.stored("postings"), index.grid).checkpoint()
+    assert scanned("/postings") < 0.5 * index.grid.count * SERIES_COUNT
+    assert_same_rows(mates, asked.join(index.postings(), index.grid.cell_columns))
+
+
+@pytest.mark.parametrize("count", [2, 20])
+def test_an_append_of_scattered_ids_reads_a_page_for_each(spark, raw, tmp_path, count):
+    ids = [*range(0, SERIES_COUNT, SERIES_COUNT // count), SERIES_COUNT]
+    index_path = copy_of(spark, raw.index, tmp_path).store.path
+    with rows_scanned() as scanned:
+        grown = indexing.append_to_index(spark, write_walks(spark, ids, tmp_path / "more"), index_path)
+    assert 0 < scanned(INDEX_TABLES) <= count * ROWS_PER_PAGE
+    assert [row.series_id for row in grown.members().where("added_in = 2").collect()] == [SERIES_COUNT]
+
+
+def test_clustering_after_a_small_append_writes_only_that_much(spark, stored, tmp_path):
+    index, step = copy_of(spark, stored.index, tmp_path), SERIES_COUNT // 100
+    base = {table: index.store.folders(table) for table in ZONINGS}
+    for appends in (1, 2):
+        ids = range(SERIES_COUNT + (appends - 1) * step, SERIES_COUNT + appends * step)
+        grown = indexing.append_to_index(spark, write_walks(spark, ids, tmp_path / str(appends)), index.store.path)
+        index = maintenance.clustered(grown)
+        assert all(index.store.folders(table)[:-1] == base[table] for table in ZONINGS)
+        assert sum(index.stored(table, after=grown.version).count() for table in ZONINGS) == 22 * appends * step
+    assert index.postings().distinct().count() == index.postings().count() == 15 * (SERIES_COUNT + 2 * step)
+    paths = index.store.path, stored.paths[1], stored.queries, str(tmp_path / "result")
+    assert_found_themselves(searching.search_index(spark, *paths))

@@ -117,7 +117,7 @@ def output(tmp_path):
 def test_a_stream_ends_with_the_rows_of_its_sql(after_mishaps, odd_dir, job):
     expected = run_sql(SCENARIOS[job].statement, odd_dir)
     assert len(expected) > 0
-    assert_same_rows(after_mishaps(job).read(SCENARIOS[job].table), expected)
+    assert_same_rows(after_mishaps(job).read(SCENARIOS[job].table).drop("zone", "cell_key"), expected)
 
 
 def test_bad_rows_are_set_aside_once(after_mishaps):
