@@ -1,8 +1,7 @@
-"""Sharing a budget between sources: capped targets, and whole blocks by the Sainte-Laguë method."""
+"""Sharing a budget between sources that cannot each take any amount."""
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -17,29 +16,3 @@ def capped_shares(budget: Fraction, weights: Sequence[Fraction], caps: Sequence[
         budget -= shares[source]
         open_weight -= weights[source]
     return shares
-
-
-def sainte_lague(seats: int, votes: Sequence[Fraction], caps: Sequence[int]) -> list[int]:
-    """Give each seat to the highest quotient ``votes / (2 * held + 1)``, ties to the earlier source, up to its cap.
-
-    Any common divisor gives a state that this passes through. One that is sure to fall short skips all but
-    about one seat per source, so the time does not depend on the number of seats.
-    """
-    total = sum(votes)
-    if not total:
-        return [0] * len(votes)
-    sure = max(seats - len(votes), 0)
-    held = [min(cap, int(vote * sure / total + Fraction(1, 2))) for vote, cap in zip(votes, caps, strict=True)]
-
-    def claim(source: int) -> tuple[Fraction, int]:
-        return -Fraction(votes[source]) / (2 * held[source] + 1), source
-
-    claims = sorted(claim(source) for source, vote in enumerate(votes) if vote > 0 and held[source] < caps[source])
-    for _ in range(seats - sum(held)):
-        if not claims:
-            break
-        _, source = heapq.heappop(claims)
-        held[source] += 1
-        if held[source] < caps[source]:
-            heapq.heappush(claims, claim(source))
-    return held

@@ -6,7 +6,7 @@ in the order in which they are won, so each shard has whole quotas close to the
 every run of shards from the first. A seeded permutation then picks the block for each seat.
 
 A source gives the start of its stream: no document repeats before all have been used, and only one
-per source is taken in part.
+per source is taken in part. Its last block is cut short where its target is met.
 """
 
 from __future__ import annotations
@@ -21,20 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import local_table
-from shapegrid.llm.apportionment import capped_shares, sainte_lague
+from shapegrid.llm.apportionment import capped_shares
 from shapegrid.llm.corpus import keyed_texts, whole_text
 from shapegrid.llm.ordering import with_sum_before
 from shapegrid.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_SOURCES = 100_000
-MIN_BLOCKS_PER_SOURCE = 512
-MAX_SMALL_BLOCKS = 1 << 22
 SEATS_PER_RUN = 4096
 MAX_STRIDE = 1 << 20
 
 SOURCES_SCHEMA = (
-    "source string, source_no int, source_size bigint, target double, blocks bigint, stride bigint, shift bigint"
+    "source string, source_no int, source_size bigint, target double, tokens bigint,"
+    " blocks bigint, full_blocks bigint, stride bigint, shift bigint"
 )
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
@@ -73,8 +72,9 @@ class Mix:
         epochs = F.explode(F.sequence(F.lit(0), F.lit(self.max_epochs - 1)))
         passes = self.streams.where(F.col("size") > 0).withColumn("epoch", epochs)
         first = F.col("epoch") * F.col("source_size") + F.col("offset")
-        end = first + F.col("size")
-        touched = passes.withColumn("block", F.explode(F.sequence(_divided(first, size), _divided(end - 1, size))))
+        end = F.least(first + F.col("size"), "tokens")
+        blocks = F.sequence(_divided(first, size), _divided(end - 1, size))
+        touched = passes.where(first < end).withColumn("block", F.explode(blocks))
         low, high = F.greatest(first, F.col("block") * size), F.least(end, (F.col("block") + 1) * size)
         cut = touched.withColumns({"place": low - F.col("block") * size, "start": low - first, "length": high - low})
         # The seats grow from a small table, whose size estimate would get them broadcast.
@@ -95,9 +95,8 @@ def mix_sources(
 
     ``weights`` maps sources to weights, others weighing 0, or is a function of all sources in code point
     order, null last. No source gives more than ``max_epochs`` times its size, and what it falls short is
-    shared between the others. Such a source gives its whole stream, with a short last block, and the others
-    end within about one block of their targets. In a small mix, blocks are made smaller until each of those
-    has ``MIN_BLOCKS_PER_SOURCE``. ``size`` gives a row's tokens, by default its words.
+    shared between the others. Each gives its target, rounded to whole tokens, in blocks of ``block_size`` and
+    at most one shorter. ``size`` gives a row's tokens, by default its words.
 
     A null or blank text has size 0 and is never taken; a long one spans many blocks. A null source is a
     source, and more than ``MAX_SOURCES`` are an error. Null ids and repeated rows count as documents of their
@@ -116,11 +115,9 @@ def mix_sources(
         raise ValueError("weights must not be negative")
     caps = [max_epochs * source_size for source_size in sizes]
     targets = capped_shares(Fraction(str(budget_share)) * sum(sizes), [Fraction(share) for share in shares], caps)
-    block_size, blocks = _apportion(targets, caps, block_size)
-
     plans = [
-        (name, number, sizes[number], float(targets[number]), blocks[number], *_permutation(blocks[number], seed, name))
-        for number, name in enumerate(names)
+        (name, number, sizes[number], float(target), *_blocks(round(target), block_size, seed, name))
+        for number, (name, target) in enumerate(zip(names, targets, strict=True))
     ]
     sources = local_table(documents.sparkSession, SOURCES_SCHEMA, plans)
     return Mix(sources, _seats(sources, blocks_per_shard), _streams(sized, sources, seed), block_size, max_epochs)
@@ -134,14 +131,10 @@ def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
     return [row.source for row in sources], [row.size for row in sources]
 
 
-def _apportion(targets: Sequence[Fraction], caps: Sequence[int], largest_block: int) -> tuple[int, list[int]]:
-    """The size of a block, and how many each source gives."""
-    votes = [target if target < cap else Fraction(0) for target, cap in zip(targets, caps, strict=True)]
-    fine = min((vote // MIN_BLOCKS_PER_SOURCE for vote in votes if vote), default=largest_block)
-    size = min(largest_block, max(fine, sum(targets) // MAX_SMALL_BLOCKS, 1))
-    streams = [-(-cap // size) for cap in caps]
-    won = sainte_lague(round(sum(votes) / size), votes, streams)
-    return size, [won[source] if target < caps[source] else streams[source] for source, target in enumerate(targets)]
+def _blocks(tokens: int, block_size: int, seed: int, source: str | None) -> tuple[int, ...]:
+    """A source's tokens, its number of blocks, how many of those are full, and the permutation of the full ones."""
+    full = tokens // block_size
+    return tokens, -(-tokens // block_size), full, *_permutation(full, seed, source)
 
 
 def _permutation(blocks: int, seed: int, source: str | None) -> tuple[int, int]:
@@ -159,10 +152,11 @@ def _seats(sources: DataFrame, blocks_per_shard: int) -> DataFrame:
     partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = sources.where(F.col("blocks") > 0).withColumn("first", firsts).repartition(partitions, "source_no", "first")
     last = F.least(F.col("first") + SEATS_PER_RUN, F.col("blocks")) - 1
+    seat, full = F.col("seat"), F.col("full_blocks")
     seats = runs.withColumn("seat", F.explode(F.sequence("first", last))).select(
         "source_no",
-        ((F.col("stride") * F.col("seat") + F.col("shift")) % F.col("blocks")).alias("block"),
-        (F.col("target") / (2 * F.col("seat") + 1)).alias("quotient"),
+        F.when(seat < full, (F.col("stride") * seat + F.col("shift")) % full).otherwise(seat).alias("block"),
+        (F.col("target") / (2 * seat + 1)).alias("quotient"),
     )
     won = with_sum_before(seats, [], [F.desc("quotient"), "source_no"], F.lit(1), "turn")
     shard, slot = _divided(F.col("turn"), blocks_per_shard), F.col("turn") % blocks_per_shard
@@ -170,7 +164,7 @@ def _seats(sources: DataFrame, blocks_per_shard: int) -> DataFrame:
 
 
 def _streams(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    known = sources.select(F.col("source").alias("known"), "source_no", "source_size", "target")
+    known = sources.select(F.col("source").alias("known"), "source_no", "source_size", "target", "tokens")
     rows = sized.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("known"))).drop("known")
     order = [F.xxhash64(F.lit(seed), "row_key"), "row_key", "size"]
     return materialize(with_sum_before(rows, ["source_no"], order, F.col("size"), "offset"))

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shapegrid.llm import queries
-from shapegrid.llm.apportionment import capped_shares, sainte_lague
+from shapegrid.llm.apportionment import capped_shares
 from shapegrid.llm.mixing import mix_sources
 from tests.brute_force import rows as stored_rows
 from tests.llm import brute_force, made_up
@@ -35,7 +35,7 @@ def reshared(budget, weights, caps):
         full |= above
 
 
-def assert_meets_training_targets(found, rows, tolerance):
+def assert_meets_training_targets(found, rows):
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(brute_force.spaced_words(text))
@@ -46,7 +46,7 @@ def assert_meets_training_targets(found, rows, tolerance):
     assert made_up.in_any_order(row[:4] for row in found) == made_up.in_any_order(expected)
     for source, target in targets.items():
         own = [row for row in found if row.source == source]
-        assert abs(sum(row.taken for row in own) - target) <= tolerance
+        assert abs(sum(row.taken for row in own) - target) <= 0.5
         assert all(0 <= row.taken <= 2 * row.size for row in own)
         assert sum(row.taken % max(row.size, 1) > 0 for row in own) <= 1
 
@@ -57,16 +57,31 @@ def test_shares_equal_repeated_resharing(budget, parties):
     assert capped_shares(Fraction(budget), weights, caps) == reshared(Fraction(budget), weights, caps)
 
 
-@given(seats=st.integers(0, 200), parties=PARTIES)
-def test_seats_go_to_the_highest_quotients(seats, parties):
-    votes, caps = [Fraction(vote) for vote, _ in parties], [cap for _, cap in parties]
-    claims = [(-vote / (2 * seat + 1), at) for at, vote in enumerate(votes) if vote for seat in range(caps[at])]
-    won = Counter(party for _, party in sorted(claims)[:seats])
-    assert sainte_lague(seats, votes, caps) == [won[party] for party in range(len(parties))]
+def elected(spark, votes, blocks_per_shard):
+    """A mix whose sources have those targets, in blocks of two words."""
+    rows = [(number, "word " * vote, str(number)) for number, vote in enumerate(votes)]
+    return mix_sources(sourced(spark, rows), lambda _: votes, block_size=2, blocks_per_shard=blocks_per_shard)
 
 
-def test_a_textbook_election():
-    assert sainte_lague(7, [Fraction(53), Fraction(24), Fraction(23)], [7, 7, 7]) == [3, 2, 2]
+@pytest.mark.parametrize("votes", [[9, 0, 27, 3, 9, 1, 45], [200, 199, 7]])
+def test_seats_go_to_the_highest_quotients(scattered, votes):
+    claims = [(-Fraction(vote, odd), party) for party, vote in enumerate(votes) for odd in range(1, vote + 1, 2)]
+    seats = elected(scattered, votes, 10).seats.orderBy("shard", "slot").collect()
+    assert [seat.source_no for seat in seats] == [party for _, party in sorted(claims)]
+
+
+def test_a_textbook_election(spark):
+    first_shard = elected(spark, [53, 24, 23], 7).quotas().where("shard = 0").orderBy("source")
+    assert [row.blocks for row in first_shard.collect()] == [3, 2, 2]
+
+
+@pytest.mark.parametrize("words", [30, 3000, 300_000])
+def test_blocks_have_the_asked_size_in_a_corpus_of_any_size(spark, words):
+    rows = [(number, "word " * (words // 30), "ab"[number % 2]) for number in range(30)]
+    pieces = mix_sources(sourced(spark, rows), {"a": 2, "b": 1}, block_size=512).pieces().toPandas()
+    for source, target in (("a", 2 * words // 3), ("b", words // 3)):
+        blocks = pieces[pieces.source == source].groupby(["shard", "slot"]).length.sum()
+        assert blocks.tolist() == [512] * (target // 512) + [target % 512]
 
 
 def test_odd_rows_and_a_source_with_a_third_of_them(scattered):
@@ -75,7 +90,7 @@ def test_odd_rows_and_a_source_with_a_third_of_them(scattered):
     rows += [(*row, "odd") for row in made_up.odd_rows(long_words=2000)] + [(999, None, "silent")]
     mix = queries.training_mix(sourced(scattered, rows))
     found = mix.documents().collect()
-    assert_meets_training_targets(found, rows, tolerance=mix.block_size)
+    assert_meets_training_targets(found, rows)
     again = queries.training_mix(sourced(scattered, rows[::-1])).documents().collect()
     assert made_up.in_any_order(again) == made_up.in_any_order(found)
 
@@ -105,4 +120,4 @@ def test_empty_tables_and_bad_weights(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in stored_rows(sample_dir, "documents")]
-    assert_meets_training_targets(queries.source_mix(spark, sample_dir).collect(), rows, tolerance=50)
+    assert_meets_training_targets(queries.source_mix(spark, sample_dir).collect(), rows)
