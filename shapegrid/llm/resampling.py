@@ -31,32 +31,43 @@ BEST_BAD_SHARE = 0.05
 WEIGHTS_SCHEMA = f"row_key {ROW_KEY_TYPE}, n_features bigint, log_weight double"
 
 
-def hashed_features(block: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the row of every unigram and bigram of words and runs of symbols.
+@dataclass(frozen=True)
+class Features:
+    """Unigrams and bigrams of words and runs of symbols, hashed into so many ``buckets``.
 
-    A word that repeats the one two places before it is read as one shared symbol. Hashed by itself,
-    a word that a text stutters would look like any other.
+    With ``mark_stutters``, a word that repeats the one two places before it is read as one shared symbol. Hashed
+    by itself, a word that a text stutters looks like any other.
     """
-    words = Words(pc.utf8_lower(block), alphanumeric_or_symbols)
-    hashes, rows = words.hashes(), words.rows
-    hashes[2:][(hashes[2:] == hashes[:-2]) & (rows[2:] == rows[:-2])] = 0
-    adjacent = rows[1:] == rows[:-1]
-    bigrams = scramble(hashes[:-1], hashes[1:] + np.uint64(1))[adjacent]
-    return (np.append(hashes, bigrams) % np.uint64(buckets)).astype(np.intp), np.append(rows, rows[1:][adjacent])
+
+    buckets: int = 10_000
+    mark_stutters: bool = True
+
+    def of(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket and the row of every feature of some texts."""
+        words = Words(pc.utf8_lower(block), alphanumeric_or_symbols)
+        hashes, rows = words.hashes(), words.rows
+        if self.mark_stutters:
+            hashes[2:][(hashes[2:] == hashes[:-2]) & (rows[2:] == rows[:-2])] = 0
+        adjacent = rows[1:] == rows[:-1]
+        hashes = np.append(hashes, scramble(hashes[:-1], hashes[1:] + np.uint64(1))[adjacent])
+        return (hashes % np.uint64(self.buckets)).astype(np.intp), np.append(rows, rows[1:][adjacent])
+
+
+DEFAULT_FEATURES = Features()
 
 
-def feature_counts(documents: DataFrame, buckets: int) -> np.ndarray:
+def feature_counts(documents: DataFrame, features: Features) -> np.ndarray:
     """How often each bucket occurs in all the texts. Each task sends one count per bucket."""
 
     def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(features.buckets, np.int64)
         for block in text_blocks(batches, BLOCK_BYTES):
-            counts += np.bincount(hashed_features(block["text"], buckets)[0], minlength=buckets)
+            counts += np.bincount(features.of(block["text"])[0], minlength=features.buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial = documents.select(whole_text().alias("text")).mapInArrow(count_partition, "bucket bigint, count bigint")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(buckets)
+    counts = np.zeros(features.buckets)
     counts[to_numpy(totals["bucket"])] = to_numpy(totals["count"])
     return counts
 
@@ -65,33 +76,36 @@ def feature_counts(documents: DataFrame, buckets: int) -> np.ndarray:
 class ImportanceModel:
     """The log ratio of the target's to the raw corpus's probability of each bucket."""
 
+    features: Features
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, raw: DataFrame, target: DataFrame, buckets: int = 10_000, smoothing: float = 10.0) -> ImportanceModel:
+    def fit(
+        cls, raw: DataFrame, target: DataFrame, features: Features = DEFAULT_FEATURES, smoothing: float = 10.0
+    ) -> ImportanceModel:
         """Count every ``text`` of both tables.
 
         Both models are mixed with the same share of the uniform one, worth ``smoothing`` target
         features per bucket, so a bucket that the target is too small to judge has a ratio near 1.
         Without target text, or without raw text, all ratios are 1.
         """
-        in_target, in_raw = feature_counts(target, buckets), feature_counts(raw, buckets)
+        in_target, in_raw = feature_counts(target, features), feature_counts(raw, features)
         expected = in_raw * in_target.sum() / in_raw.sum() if in_raw.any() else in_target
-        return cls(np.log(in_target + smoothing) - np.log(expected + smoothing))
+        return cls(features, np.log(in_target + smoothing) - np.log(expected + smoothing))
 
-    def weigh(self, documents: DataFrame, passage_features: int = 512) -> DataFrame:
+    def weigh(self, documents: DataFrame, damping: float = 0.0) -> DataFrame:
         """``(row_key, n_features, log_weight)`` for every row of ``(doc_id, text)``.
 
-        Likelihood ratios compare only at equal length. A longer document therefore weighs what its
-        average passage of ``passage_features`` features does, with all of its text counted.
+        The log weight is the log likelihood ratio of the whole text, over ``1 + damping * n_features``. The plain
+        ratio grows with the length, so that length outweighs quality; a damped one levels off instead.
         """
-        log_ratios = self.log_ratios
+        features, log_ratios = self.features, self.log_ratios
 
         def weigh_block(block: pa.RecordBatch) -> Columns:
-            features, rows = hashed_features(block["text"], len(log_ratios))
+            buckets, rows = features.of(block["text"])
             counts = np.bincount(rows, minlength=len(block))
-            totals = np.bincount(rows, log_ratios[features], minlength=len(block))
-            return block["row_key"], counts, totals * passage_features / np.maximum(counts, passage_features)
+            totals = np.bincount(rows, log_ratios[buckets], minlength=len(block))
+            return block["row_key"], counts, totals / (1 + damping * counts)
 
         return map_texts(keyed_texts(documents), weigh_block, WEIGHTS_SCHEMA)
 
@@ -109,7 +123,13 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def select_by_quality(
-    documents: DataFrame, labels: DataFrame, k: int | None = None, max_labelled: int = 200_000, seed: int = 0
+    documents: DataFrame,
+    labels: DataFrame,
+    k: int | None = None,
+    max_labelled: int = 200_000,
+    seed: int = 0,
+    features: Features = DEFAULT_FEATURES,
+    damping: float = 1 / 512,
 ) -> DataFrame:
     """Resample ``(doc_id, text)`` towards the documents that ``(doc_id, quality)`` marks with 1.
 
@@ -117,19 +137,20 @@ def select_by_quality(
     The raw model counts every document. By default ``k`` is the number of documents above a weight between
     the held-out good ones and the bad ones, so that about all good ones are drawn. The result has
     ``doc_id``, ``log_weight``, ``sample_key``, ``rank``, ``selected`` and ``row_key`` for every row.
+    ``damping`` is that of ``ImportanceModel.weigh``; with 0, the weights are the plain likelihood ratios.
 
     A null or blank text has log weight 0, ranks last and does not count towards the default ``k``; a long
     one is read whole. Null labels are ignored, and of conflicting ones the lowest holds. Without good or
     without bad labels, no other text is rejected. Null ids are scored like any row. Repeated rows get
-    the same key and consecutive ranks, and other ties go to the lower id. An empty table gives an empty
-    result; other columns are ignored.
+    the same key and consecutive ranks, so the k-th rank may part them; other ties go to the lower id. An empty
+    table gives an empty result; other columns are ignored.
     """
     marks = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").cast("int").alias("good"))
     known = marks.dropna().groupBy("doc_id").agg((F.min("good") > 0).alias("good"))
     is_target = F.col("good") & (F.xxhash64("doc_id") % HELD_OUT_ONE_IN != 0)
     sample = materialize(known.where(is_target).orderBy(F.xxhash64("doc_id")).limit(max_labelled).select("doc_id"))
     target = texts(documents).join(F.broadcast(sample), "doc_id", "left_semi")
-    weights = materialize(ImportanceModel.fit(documents, target).weigh(documents))
+    weights = materialize(ImportanceModel.fit(documents, target, features).weigh(documents, damping))
     if k is None:
         judged = weights.where(F.col("n_features") > 0)
         k = judged.where(F.col("log_weight") >= _separating_weight(judged, known.where(~is_target))).count()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.llm import queries
 from shapegrid.llm.corpus import load
-from shapegrid.llm.resampling import gumbel_top_k, select_by_quality
+from shapegrid.llm.resampling import Features, ImportanceModel, gumbel_top_k, select_by_quality
 from tests.llm import made_up
 
 
@@ -32,6 +34,29 @@ def test_junk_goes_and_odd_rows_get_their_result(scattered):
     assert {row.log_weight for row in found if row.rank > len(rows) - 4} == {0}
 
 
+@pytest.mark.parametrize("damping", [0, 1 / 512])
+def test_one_formula_gives_the_weights_of_plain_counts_at_every_length(spark, damping):
+    def grams(text):
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    lengths = [1, 5, 255, 256, 257, 3000, 200_000]
+    texts = [" ".join(word[:2] for word in made_up.prose(length, length).split()) for length in lengths]
+    in_raw, in_target = (sum(map(grams, some), Counter()) for some in (texts, texts[:4]))
+    scale = in_target.total() / in_raw.total()
+    ratios = {gram: math.log((in_target[gram] + 10) / (count * scale + 10)) for gram, count in in_raw.items()}
+    expected = [sum(map(ratios.get, own.elements())) / (1 + damping * own.total()) for own in map(grams, texts)]
+
+    raw = made_up.documents(spark, enumerate(texts))
+    # With so many buckets, no two of these few features share one.
+    model = ImportanceModel.fit(raw, raw.where("doc_id < 4"), Features(1 << 20, mark_stutters=False))
+    assert [row.log_weight for row in sorted(model.weigh(raw, damping).collect())] == pytest.approx(expected)
+
+
+def test_a_tie_at_the_cut_still_draws_just_k_rows(spark):
+    drawn = select_by_quality(made_up.documents(spark, [(1, "a b")] * 3), labels(spark, []), k=2).collect()
+    assert sorted((row.rank, row.selected) for row in drawn) == [(1, True), (2, True), (3, False)]
+
+
 def test_without_labels_nothing_is_rejected_unless_k_says_so(spark):
     documents, none = made_up.documents(spark, enumerate(["a b", "c", "| | |"])), labels(spark, [])
     assert select_by_quality(documents, none).where("selected").count() == 3
