@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ SHARD_SCHEMA = (
 )
 QUERY_BLOCK_SCHEMA = "query_ids array<bigint>, queries array<double>, orders array<int>"
 MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+RANKED_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -58,14 +60,11 @@ class PermutationIndex:
         """Index every usable row of ``(vec_id, embedding)`` under its ``depth`` nearest pivots.
 
         The pivots are picked from ``SAMPLE_PER_PIVOT * n_pivots`` rows, chosen by hash. A row takes no
-        part if its id is null, or if its vector is null, zero, holds a null or non-finite component, or
-        has another length than most. An id counts once, with the greatest of its vectors. An empty table
-        gives an index that finds nothing; other columns are ignored.
+        part if its id is null, or if its vector is null, zero, or holds a null or non-finite component. An
+        id counts once, with the greatest of its vectors. Vectors of different lengths are an error; see
+        ``nearest_neighbours``. An empty table gives an index that finds nothing; other columns are ignored.
         """
-        usable = materialize(_usable(embeddings))
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = usable.where(F.size("vector") == length)
+        rows, count, length = _of_one_length(embeddings)
         sampled = SAMPLE_PER_PIVOT * n_pivots
         thinned = sample_by(rows, ["vec_id"], 2 * sampled / max(count, 1))
         sample = thinned.orderBy(F.xxhash64("vec_id")).limit(sampled).toArrow()
@@ -104,7 +103,8 @@ class PermutationIndex:
         Each shard first reranks ``rerank_share`` of its vectors, and at least ``MIN_RERANKED``. Where a query
         meets a crowd of near copies, it goes on past the crowd, if need be to its last vector. A share of 1 is
         an exact search. ``score`` is the cosine in double precision, and ties go to the smaller id. A
-        query never finds its own id. Unusable queries, by the rules of ``build``, have no rows.
+        query never finds its own id. Unusable queries, by the rules of ``build``, have no rows, and those of
+        another length than the index's are an error.
         """
         pivots, depth = self.pivots, self.depth
         block_schema, match_schema = arrow_schema(QUERY_BLOCK_SCHEMA), arrow_schema(MATCH_SCHEMA)
@@ -127,8 +127,12 @@ class PermutationIndex:
                 ]
                 yield to_batch([np.concatenate(column) for column in zip(*found, strict=True)], match_schema)
 
-        rows = materialize(_usable(queries).where(F.size("vector") == pivots.shape[1]))
-        blocks = _in_parts(rows, rows.count() // QUERIES_PER_BLOCK + 1).applyInArrow(order_block, QUERY_BLOCK_SCHEMA)
+        rows, count, length = _of_one_length(queries)
+        if not count or not len(pivots):
+            return local_table(queries.sparkSession, RANKED_SCHEMA, [])
+        if length != pivots.shape[1]:
+            raise ValueError(f"the queries have {length} components, but the index's vectors have {pivots.shape[1]}")
+        blocks = _in_parts(rows, count // QUERIES_PER_BLOCK + 1).applyInArrow(order_block, QUERY_BLOCK_SCHEMA)
         visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))))
         # Both sides have few but large rows, so neither may be broadcast on an estimate.
         matches = visits.join(self.shards.hint("merge"), "shard").mapInArrow(search_shards, MATCH_SCHEMA)
@@ -142,6 +146,15 @@ class PermutationIndex:
         return true.agg(F.coalesce(F.avg(F.coalesce("found", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """Index and search in one go. Only vectors of equal length have a cosine, so each length gets its own index."""
+    length = F.size("embedding")
+    lengths = sorted(row[0] for row in queries.where(length > 0).select(length).distinct().collect())
+    sides = ((embeddings.where(length == each), queries.where(length == each)) for each in lengths)
+    found = (PermutationIndex.build(stored).search(asked, k) for stored, asked in sides)
+    return reduce(DataFrame.unionByName, found, local_table(queries.sparkSession, RANKED_SCHEMA, []))
+
+
 class _Shard:
     """One row of the index. Slots number its vectors in the order of their ids."""
 
@@ -201,6 +214,15 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
+def _of_one_length(embeddings: DataFrame) -> tuple[DataFrame, int, int]:
+    """The usable rows, their number and their length."""
+    rows = materialize(_usable(embeddings))
+    count, shortest, longest = rows.agg(F.count("*"), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"the vectors have from {shortest} to {longest} components")
+    return rows, count, longest or 1
+
+
 def _in_parts(rows: DataFrame, parts: int) -> GroupedData:
     return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).groupBy("part")
 

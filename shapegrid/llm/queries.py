@@ -21,7 +21,7 @@ from shapegrid.llm.infilling import DEFAULT_SENTINELS, fill_in_middle
 from shapegrid.llm.jaccard import jaccard_join
 from shapegrid.llm.lexical_search import LexicalIndex
 from shapegrid.llm.mixing import Mix, mix_sources
-from shapegrid.llm.permutation_index import PermutationIndex
+from shapegrid.llm.permutation_index import nearest_neighbours
 from shapegrid.llm.resampling import select_by_quality
 from shapegrid.llm.secret_scan import BASE_RULES, scan_secrets
 from shapegrid.llm.sentence_pieces import SentencePieces
@@ -94,7 +94,7 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings found for every fiftieth one."""
     embeddings = load(spark, data_dir, "embeddings")
-    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), k=5)
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), k=5)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

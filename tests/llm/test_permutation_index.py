@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shapegrid.llm import permutation_index, queries
-from shapegrid.llm.permutation_index import PermutationIndex
+from shapegrid.llm.permutation_index import PermutationIndex, nearest_neighbours
 from tests.brute_force import rows as stored_rows
 from tests.llm import brute_force, made_up
 
@@ -62,7 +62,7 @@ def test_queries_beside_a_crowd_find_its_nearest_members(spark):
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1, 0]), (9, [1e300, 1e300]), (3, [1e-300, 0]), (2, [4, 0]), (2, [4, 0]), (2, [0, 1]), (-1, [-1, 0])]
-    odd = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1], [1, 0, 0]]
+    odd = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1]]
     rows = embeddings(spark, [*usable, *enumerate(odd, 20), (None, [1, 0])])
     PermutationIndex.build(rows).save(str(tmp_path))
     index = PermutationIndex.open(spark, str(tmp_path))
@@ -70,6 +70,16 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     assert found == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 9, pytest.approx(0.5**0.5)), (0, 4, -1, -1.0)]
 
 
+def test_vectors_of_a_rarer_length_are_searched_among_themselves(spark):
+    rows = embeddings(spark, [(0, [1, 0]), (1, [2, 0]), (2, [0, 1]), (3, [1, 0, 0]), (4, [3, 0, 0]), (5, None)])
+    found = nearest_neighbours(rows, rows.where("vec_id IN (0, 3, 5)"))
+    assert sorted(found.collect()) == [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (3, 1, 4, 1.0)]
+    with pytest.raises(ValueError, match="from 2 to 3 components"):
+        PermutationIndex.build(rows)
+    with pytest.raises(ValueError, match="queries have 3 components"):
+        PermutationIndex.build(rows.where("vec_id < 3")).search(rows.where("vec_id = 3"))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_an_index_of_nothing_else_finds_nothing(spark, rows):
     assert PermutationIndex.build(embeddings(spark, rows)).search(embeddings(spark, [(0, [2.0])])).isEmpty()
