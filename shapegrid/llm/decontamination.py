@@ -4,6 +4,9 @@ Each run of k words is hashed, and of every w consecutive hashes the least is a
 texts that share w + k - 1 words therefore share a fingerprint at the same place in those words.
 Fingerprints are joined, and each hit is extended to the benchmark windows around it and compared
 word for word, so the result is exact. Everything is built from Spark's own functions.
+
+Many items may share a window, such as their instruction. Documents are therefore joined with the distinct
+windows, each of which names its *set* of items, and every combination of sets is spelled out only once.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.llm.corpus import keyed_texts, whole_text
 from shapegrid.llm.expressions import bound, positions
-from shapegrid.operators.joins import broadcast_if_small, salted
+from shapegrid.operators.joins import broadcast_if_small, lookup, salted
 from shapegrid.runtime import materialize
 
 # Anything but the ASCII characters that are neither letters nor digits.
@@ -50,11 +53,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     hits = materialize(_hits(rows, _fingerprints(windows, guarantees), set(guarantees.values())))
     suspects = rows.join(broadcast_if_small(hits.select("row_key")), "row_key", "left_semi").join(hits, "row_key")
     extended = materialize(suspects.select("row_key", F.inline(bound(_words(F.col("text")), _extend))))
-    phrases, known = salted(extended.withColumn("place", F.xxhash64("row_key")), windows, "phrase")
-    found = phrases.join(known, ["phrase", "length", "salt"]).groupBy("row_key").agg(
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+    phrases, known = salted(extended.withColumn("place", F.xxhash64("row_key")), windows.drop("item_ids"), "phrase")
+    matched = phrases.join(known, ["phrase", "length", "salt"]).groupBy("row_key").agg(
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"),
         _covered(F.collect_set(F.struct("start", "length"))).alias("covered"),
     )
+    found = _with_item_ids(materialize(matched), windows)
 
     counted = rows.select("row_key", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words"))
     covered = F.coalesce("covered", F.array().cast("array<int>"))
@@ -102,7 +106,7 @@ def _phrase(words: Column, start: Column, length: Column) -> Column:
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct ``(item_id, phrase, length)``."""
+    """The distinct ``(phrase, length)``, each with its sorted ``item_ids`` and their digest, the ``item_set``."""
 
     def windows_of(words: Column) -> Column:
         length = F.least(F.size(words), F.lit(window))
@@ -112,7 +116,19 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
         )
 
     item_id = F.col("item_id").cast("string").alias("item_id")
-    return benchmark.select(item_id, F.inline(bound(_words(whole_text()), windows_of))).distinct()
+    by_window = benchmark.select(item_id, F.inline(bound(_words(whole_text()), windows_of))).groupBy("phrase", "length")
+    listed = by_window.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return listed.withColumn("item_set", F.md5(F.to_json("item_ids")))
+
+
+def _with_item_ids(matched: DataFrame, windows: DataFrame) -> DataFrame:
+    """Replace the ``item_sets`` of materialised rows by the sorted ``item_ids`` of their union."""
+    sets = windows.select("item_set", "item_ids").dropDuplicates(["item_set"])
+    combinations = matched.select("item_sets", F.xxhash64("item_sets").alias("combination")).distinct()
+    parts = lookup(combinations.withColumn("item_set", F.explode("item_sets")), sets, "item_set")
+    union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    unions = parts.groupBy("item_sets").agg(union)
+    return lookup(matched.withColumn("place", F.xxhash64("row_key")), unions, "item_sets").drop("item_sets", "place")
 
 
 def _fingerprints(windows: DataFrame, guarantees: dict[int, int]) -> DataFrame:

@@ -14,7 +14,7 @@ from shapegrid.llm.decontamination import find_contamination, winnow
 from shapegrid.llm.expressions import bound
 from tests.brute_force import rows as stored_rows
 from tests.llm import brute_force, made_up
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_steps, run_sql
 
 
 def search(spark, rows, items, **options):
@@ -75,3 +75,21 @@ def test_the_sample_corpus(spark, sample_dir):
     assert sorted(found.collect()) == sorted(expected)
     assert_same_rows(found, run_sql(queries.BENCHMARK_CONTAMINATION_SQL, sample_dir))
     assert any(row[-1] for row in expected)
+
+
+def test_an_instruction_that_all_items_share_is_joined_once_per_document(spark, monkeypatch):
+    joined, materialize = [], decontamination.materialize
+
+    def measured(rows):
+        result = materialize(rows)
+        steps = (step for kind in ("SortMerge", "BroadcastHash") for step in plan_steps(rows, f"{kind}JoinExec"))
+        joined.extend(step.metrics().apply("numOutputRows").value() for step in steps)
+        return result
+
+    monkeypatch.setattr(decontamination, "materialize", measured)
+    instruction, count = " ".join(f"step{number}" for number in range(20)), 2000
+    documents = made_up.documents(spark, [(number, f"text{number} {instruction}") for number in range(count)])
+    items = documents.selectExpr("doc_id AS item_id", "replace(text, 'text', 'item') AS text")
+    found = measured(find_contamination(documents, items).selectExpr("n_hit", "size(item_ids)"))
+    assert found.collect() == [(20, count)] * count
+    assert 0 < max(joined) < 50 * count
