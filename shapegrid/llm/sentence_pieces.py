@@ -23,6 +23,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -36,13 +37,15 @@ PARCEL_BYTES = 1 << 25
 # More parts than this would leave too few chunks in a bundle to compress.
 MAX_PARTS = 2048
 TEXTS_PER_SLICE = 256
+# Steps of this share of a circle fall evenly around it, however many there are.
+GOLDEN_STEP = 0.618
 
 # Appended to a model file, this protobuf message clears three fields of its normaliser: the character map,
 # the added first marker and the removal of repeated spaces. The model then takes normalised text as it is.
 VERBATIM = bytes.fromhex("1a06 1200 1800 2000")
 
-PARCEL_SCHEMA = "parcel bigint, layout binary, chunks binary"
-BUNDLE_SCHEMA = "parcel bigint, part int, bundle binary"
+PARCEL_SCHEMA = "task int, parcel bigint, layout binary, chunks binary"
+BUNDLE_SCHEMA = "task int, parcel bigint, part int, bundle binary"
 
 
 class Segmenter:
@@ -113,8 +116,10 @@ class SentencePieces:
         parcel_schema, bundle_schema, result_schema = map(arrow_schema, (PARCEL_SCHEMA, BUNDLE_SCHEMA, result))
 
         def make_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parcel, blocks in _in_parcels(batches):
-                row = {"parcel": parcel, **_split(blocks, segmenter())}
+            # Parcels are few and large, so they are dealt to tasks in turn; hashing would bunch them.
+            for number, (parcel, blocks) in enumerate(_in_parcels(batches)):
+                task = (TaskContext.get().partitionId() + int(number * GOLDEN_STEP * tasks)) % tasks
+                row = {"task": task, "parcel": parcel, **_split(blocks, segmenter())}
                 yield pa.RecordBatch.from_pylist([row], parcel_schema)
 
         def ask_for_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,13 +127,14 @@ class SentencePieces:
                 chunks, slots = _by_part(row["chunks"][0], parts)
                 asked = np.flatnonzero([len(some) for some in slots])
                 bundles = pa.array([_packed(chunk=chunks.take(slots[part])) for part in asked], pa.binary())
-                yield to_batch([pa.repeat(row["parcel"][0], len(asked)), asked, bundles], bundle_schema)
+                sender = (pa.repeat(row[name][0], len(asked)) for name in ("task", "parcel"))
+                yield to_batch([*sender, asked, bundles], bundle_schema)
 
         def segment_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = WordCache(segmenter().segment, pa.list_(pa.int32()))
             for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
                 ids = table(_unpacked(row["bundle"][0])["chunk"].combine_chunks())
-                yield to_batch([row["parcel"], row["part"], pa.array([_packed(ids=ids)])], bundle_schema)
+                yield to_batch([row["task"], row["parcel"], row["part"], pa.array([_packed(ids=ids)])], bundle_schema)
 
         def join_by_position(parcel: pa.Table, answers: pa.Table) -> pa.Table:
             bundles = (_unpacked(bundle)["ids"].combine_chunks() for bundle in answers.sort_by("part")["bundle"])
@@ -141,10 +147,11 @@ class SentencePieces:
             return pa.Table.from_batches(joined, result_schema)
 
         # Both sides of the join read the one shuffle of the parcels, so the texts are split only once.
-        parcels = placed_texts(documents).mapInArrow(make_parcels, PARCEL_SCHEMA).repartition(tasks, "parcel")
+        parcels = placed_texts(documents).mapInArrow(make_parcels, PARCEL_SCHEMA).repartitionById(tasks, "task")
         requests = parcels.mapInArrow(ask_for_chunks, BUNDLE_SCHEMA).repartitionById(parts, "part")
-        answers = requests.mapInArrow(segment_chunks, BUNDLE_SCHEMA).repartition(tasks, "parcel")
-        return parcels.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(join_by_position, result)
+        answers = requests.mapInArrow(segment_chunks, BUNDLE_SCHEMA).repartitionById(tasks, "task")
+        met = parcels.groupBy("task", "parcel").cogroup(answers.groupBy("task", "parcel"))
+        return met.applyInArrow(join_by_position, result)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, as the library decodes it.

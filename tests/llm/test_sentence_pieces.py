@@ -95,3 +95,4 @@ def test_the_sample_corpus_is_read_once(spark, sample_dir, model_path):
     expected = [(row["doc_id"], *digests(row["text"])) for row in stored_rows(sample_dir, "documents")]
     assert sorted(found.collect()) == sorted(expected)
     assert len(list(plan_steps(found, "FileSourceScanExec"))) == 1
+    assert len(list(plan_steps(found, "ShuffleExchangeExec"))) == 3
