@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -31,6 +33,14 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         block_of = (np.cumsum(sizes) - sizes) * -(-total // block_bytes) // total
         for start, end in pairwise([*run_starts(block_of), len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep every peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_texts(
