@@ -222,7 +222,7 @@ def test_an_append_of_scattered_ids_reads_a_page_for_each(spark, raw, tmp_path,
     index_path = copy_of(spark, raw.index, tmp_path).store.path
     with rows_scanned() as scanned:
         grown = indexing.append_to_index(spark, write_walks(spark, ids, tmp_path / "more"), index_path)
-    assert 0 < scanned(INDEX_TABLES) <= count * ROWS_PER_PAGE
+    assert 0 < scanned(INDEX_TABLES) <= len(ids) * ROWS_PER_PAGE
     assert [row.series_id for row in grown.members().where("added_in = 2").collect()] == [SERIES_COUNT]
 
 
