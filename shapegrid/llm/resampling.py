@@ -45,7 +45,7 @@ class Features:
     def of(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bucket and the row of every feature of some texts."""
         words = Words(pc.utf8_lower(block), alphanumeric_or_symbols)
-        hashes, rows = words.hashes(), words.rows
+        hashes, rows = words.hashes, words.rows
         if self.mark_stutters:
             hashes[2:][(hashes[2:] == hashes[:-2]) & (rows[2:] == rows[:-2])] = 0
         adjacent = rows[1:] == rows[:-1]

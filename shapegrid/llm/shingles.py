@@ -50,7 +50,7 @@ def document_bucket(doc_ids: Ids, buckets: int) -> Ids:
 def shingle_sets(block: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, sorted by hash, and the rows that they are in."""
     words = Words(pc.ascii_lower(block), between_spaces)
-    hashes = np.append(words.hashes(), np.zeros(width, np.uint64))
+    hashes = np.append(words.hashes, np.zeros(width, np.uint64))
     remaining = np.cumsum(words.counts)[words.rows] - np.arange(len(words.rows))
     starts = np.flatnonzero((remaining >= width) | (remaining == words.counts[words.rows]))
     remaining = remaining[starts]

@@ -38,6 +38,9 @@ MAX_OTHER_SCORE = -0.01
 SIGNIFICANCE = 0.05
 COUNT_BLOCK_BYTES = 1 << 21
 
+# The lexicon is broadcast, at 32 bytes a term.
+MAX_LEXICON_TERMS = 4_000_000
+
 # Scores are whole multiples of this, so that sums are exact and do not depend on the other texts in a block.
 SCORE_UNIT = 2.0**-20
 
@@ -64,7 +67,7 @@ class Lexicon:
 
         def scan_block(block: pa.RecordBatch) -> Columns:
             known, table = shared.value
-            words = Words(pc.utf8_lower(block["text"]), alphanumeric)
+            words = Words(pc.utf8_lower(block["text"]), alphanumeric, STEM_CHARACTERS)
             views = to_numpy(block["view"])[words.rows]
             scores = np.maximum(*(table[views, find(known, terms)] for terms in _terms(words)))
             first, last, totals = _segments_per_text(scores, words.rows)
@@ -121,6 +124,7 @@ class ToxicityModel:
 
         They are chosen by hash. Null labels and ids are ignored, and of conflicting labels the toxic one
         holds. Without examples of both classes the model finds no passage, and all texts score alike.
+        No telling term is ever left out: more than ``MAX_LEXICON_TERMS`` of them are an error.
         """
         examples = texts(documents).join(F.broadcast(_sample(documents, labels, max_labelled)), "doc_id")
         lexicon = _lexicon(materialize(_term_counts(examples)))
@@ -146,7 +150,7 @@ class ToxicityModel:
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each word as an even hash and its stem as an odd one. Stems speak for forms too rare to judge."""
-    return words.hashes().view(np.int64) & ~1, words.hashes(STEM_CHARACTERS).view(np.int64) | 1
+    return words.hashes.view(np.int64) & ~1, words.stems.view(np.int64) | 1
 
 
 def _segments_per_text(scores: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,7 +181,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     """``(term, toxic, clean)``: in how many documents of each class a word or stem occurs."""
 
     def count_block(block: pa.RecordBatch) -> Columns:
-        words = Words(pc.utf8_lower(block["text"]), alphanumeric)
+        words = Words(pc.utf8_lower(block["text"]), alphanumeric, STEM_CHARACTERS)
         terms, rows = distinct_per_text(np.column_stack(_terms(words)).ravel(), np.repeat(words.rows, 2))
         runs = run_starts(terms)
         toxic = np.add.reduceat(to_numpy(block["view"])[rows], runs)
@@ -203,6 +207,8 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     level = min(SIGNIFICANCE, MAX_CHANCE_TERMS / tested)
     scores = [_log_odds(*seen, toxic_total, clean_total, level).alias(f"view_{view}") for view, seen in views.items()]
     telling = counts.select("term", toxic, clean, *scores).where(F.col(f"view_{LEFT_OUT_CLEAN}").isNotNull())
+    if (size := telling.count()) > MAX_LEXICON_TERMS:
+        raise ValueError(f"{size} telling terms are too many to broadcast; lower max_labelled")
     table = telling.toArrow().sort_by("term")
 
     terms, in_toxic, in_clean, *by_view = map(to_numpy, table.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,10 @@ import pyarrow as pa
 from shapegrid.functions.hashing import scramble
 from shapegrid.llm.blocks import run_starts
 
+PIECE_CHARACTERS = 1 << 16
+
+Classifier = Callable[[np.ndarray], np.ndarray]
+
 
 def between_spaces(codes: np.ndarray) -> np.ndarray:
     """Words are whatever lies between ASCII white space."""
@@ -31,33 +35,53 @@ class Words:
 
     ``classify`` gives each code point a class. A word is a maximal run of one class other than 0,
     which must be the class of a line feed. ``rows`` says which text each word is in, and ``counts``
-    how many words each text has.
+    how many words each text has. ``hashes`` has 64 random bits for each word, and ``stems`` for its
+    first ``stem_characters`` if any are asked for. Only arrays with a value per word are held whole.
     """
 
-    def __init__(self, texts: pa.Array, classify: Callable[[np.ndarray], np.ndarray]):
+    def __init__(self, texts: pa.Array, classify: Classifier, stem_characters: int = 0):
         strings = texts.to_pylist()
-        codes = np.frombuffer(("\n".join(strings) + "\n").encode("utf-32-le"), np.uint32)
-        classes = classify(np.arange(codes.max() + 1, dtype=np.uint32)).astype(np.uint8).take(codes)
-        runs = run_starts(classes)
-        lengths = np.diff(runs, append=len(codes))
-        is_word = classes[runs] != 0
-        self._starts, self._lengths = runs[is_word], lengths[is_word]
+        pieces = zip(*_scan("\n".join([*strings, "\n"]), classify, stem_characters), strict=True)
+        self._starts, self._ends, self.hashes, self.stems = map(np.concatenate, pieces)
         self._text_starts = np.cumsum([0, *(len(string) + 1 for string in strings)])
         self.counts = np.diff(np.searchsorted(self._starts, self._text_starts))
         self.rows = np.repeat(np.arange(len(strings)), self.counts)
-        # A word's hash is the sum of one random number per character and place, so prefix sums give them all.
-        self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(scramble(codes, np.arange(1, len(codes) + 1) - np.repeat(runs, lengths)), out=self._sums[1:])
-
-    def hashes(self, characters: int | None = None) -> np.ndarray:
-        """64 random bits for each word, or for its first so many characters."""
-        lengths = self._lengths if characters is None else np.minimum(self._lengths, characters)
-        return self._sums[self._starts + lengths] - self._sums[self._starts]
 
     def span(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the start of one word to the end of another, in code points of their text."""
         origin = self._text_starts[self.rows[first]]
-        return self._starts[first] - origin, self._starts[last] + self._lengths[last] - origin
+        return self._starts[first] - origin, self._ends[last] - origin
+
+
+def _scan(text: str, classify: Classifier, stem_characters: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each piece of a text: where words start in it, and the ends, hashes and stems of those that end in it.
+
+    A word's hash is the sum of one random number per character and place, so a word may span any number of pieces.
+    """
+    table, last_class, run_start = np.zeros(0, np.uint8), np.uint8(0), 0
+    open_hash, open_stem, stems = np.uint64(0), np.uint64(0), np.zeros(0, np.uint64)
+    for origin in range(0, len(text), PIECE_CHARACTERS):
+        codes = np.frombuffer(text[origin : origin + PIECE_CHARACTERS].encode("utf-32-le"), np.uint32)
+        if codes.max() >= len(table):
+            table = classify(np.arange(codes.max() + 1, dtype=np.uint32)).astype(np.uint8)
+        classes = table.take(codes)
+        before = np.append(last_class, classes[:-1])
+        edges = np.flatnonzero(classes != before)
+        starts, ends, runs = edges[classes[edges] != 0], edges[before[edges] != 0], np.append(run_start, edges)
+        places = np.arange(1, len(codes) + 1) - np.repeat(runs, np.diff(edges, prepend=0, append=len(codes)))
+        values = scramble(codes, places) * (classes != 0)
+        hashes, open_hash = _sums_up_to(ends, values, open_hash)
+        if stem_characters:
+            stems, open_stem = _sums_up_to(ends, values * (places <= stem_characters), open_stem)
+        last_class, run_start = classes[-1], runs[-1] - len(codes)
+        yield origin + starts, origin + ends, hashes, stems
+
+
+def _sums_up_to(ends: np.ndarray, values: np.ndarray, carried: np.uint64) -> tuple[np.ndarray, np.uint64]:
+    """The sums from one end to the next, the first with what was ``carried`` over, and the sum after the last."""
+    running = np.cumsum(np.append(carried, values))
+    sums = np.diff(running[ends], prepend=np.uint64(0), append=running[-1])
+    return sums[:-1], sums[-1]
 
 
 def distinct_per_text(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

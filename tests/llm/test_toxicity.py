@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shapegrid.llm import queries
+from shapegrid.llm import queries, toxicity
 from shapegrid.llm.corpus import load
 from shapegrid.llm.segments import maximal_segments
 from shapegrid.llm.toxicity import UNSEEN, ToxicityModel, _lexicon
@@ -82,6 +82,13 @@ def test_a_large_lexicon_keeps_its_rarest_terms(spark):
     assert lexicon.scores[UNSEEN].min() > 0 > lexicon.other_score
 
 
+def test_a_lexicon_too_large_to_broadcast_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_TERMS", 9)
+    counts = spark.range(20).selectExpr("2 * id AS term", "if(id < 10, 50, 0) AS toxic", "if(id < 10, 0, 200) AS clean")
+    with pytest.raises(ValueError, match="10 telling terms"):
+        _lexicon(counts)
+
+
 def test_held_out_accuracy_on_the_larger_sample(spark, larger_sample_dir):
     scored = queries.toxic_passages(spark, larger_sample_dir).join(load(spark, larger_sample_dir, "labels"), "doc_id")
     rows = scored.where(F.col("held_out")).collect()
