@@ -1,9 +1,10 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets are folded into one member.
-2. All shingles are counted (``shingles``). Each member orders its own, rarest first, and chooses its
-   prefix by cost (``prefixes``). Most share too little with the whole corpus to go further.
-3. The rest are compared in bounded tiles (``links``), where pairs with enough prefix matches are verified.
+2. All shingles are counted (``shingles``). Most sets share too little with the whole corpus to go further.
+3. The rest order their shingles, rarest first, and choose their prefix by cost (``prefixes``).
+4. The posting lists of its prefix send each to a few groups (``prefix_postings``).
+5. Groups are compared in bounded tiles (``links``), where pairs with enough prefix matches are verified.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from shapegrid.functions.arrays import arrow_schema, to_batch, to_numpy
 from shapegrid.llm import links
 from shapegrid.llm.blocks import flattened, run_starts, to_lists
 from shapegrid.llm.corpus import texts
-from shapegrid.llm.prefixes import choose_prefixes
+from shapegrid.llm.prefix_postings import TOKEN_COLUMNS, rarest_first, with_groups, with_prefixes
 from shapegrid.llm.shingles import ShingleCounter, document_bucket, profile_documents
 from shapegrid.llm.words import find
 from shapegrid.operators.joins import lookup
@@ -26,9 +27,9 @@ from shapegrid.runtime import materialize, materialize_as_table
 SHINGLES_PER_BUCKET = 1_000_000
 MAX_FOLDED_TEXTS = 100_000
 
-MEMBER_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, copies bigint, neighbour bigint, prefix int, matches bigint,"
-    " tokens array<bigint>, weights array<int>"
+SHARING_SCHEMA = (
+    "doc_id bigint, n_shingles bigint, copies bigint,"
+    " tokens array<bigint>, weights array<int>, frequencies array<bigint>, first_holders array<bigint>"
 )
 
 
@@ -58,7 +59,8 @@ def jaccard_join(
     )
     buckets = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET + 1
     shared = ShingleCounter(shingle_words, buckets).shared_tokens(_without_most_copies(documents, named), profiles)
-    members = materialize_as_table(_members(sets, shared, buckets, percent))
+    sharing = materialize_as_table(_sharing_enough(sets, shared, buckets, percent))
+    members = materialize_as_table(with_groups(materialize_as_table(with_prefixes(sharing, percent)), percent))
     linked = links.count_all_links(members, percent) if count_links else links.connect(members, percent)
 
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -89,38 +91,24 @@ def _without_most_copies(documents: DataFrame, named: DataFrame) -> DataFrame:
     return texts(documents).join(F.broadcast(most_copied), is_copy, "left_anti")
 
 
-def _members(sets: DataFrame, shared: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """The sets that can have a link, with their tokens in order and the prefix that they chose.
+def _sharing_enough(sets: DataFrame, shared: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """The sets that share enough with the whole corpus to have a link, each with its tokens."""
+    schema = arrow_schema(SHARING_SCHEMA)
 
-    ``matches`` is the least that a partner must share of the prefix. ``neighbour`` is the lowest id that
-    holds its most frequent token, so however many sets have one token in their prefix, they have few neighbours.
-    """
-    schema = arrow_schema(MEMBER_SCHEMA)
-
-    def order_tokens(own: pa.Table, packed: pa.Table) -> pa.Table:
+    def gather_tokens(own: pa.Table, packed: pa.Table) -> pa.Table:
         own = own.sort_by("doc_id")
         rows = find(to_numpy(own["doc_id"]), flattened(packed["doc_ids"]))
         if not (rows >= 0).any():
             return schema.empty_table()
-        tokens, weights, frequencies, holders = (
-            flattened(packed[name])[rows >= 0] for name in ("tokens", "weights", "frequencies", "first_holders")
-        )
-        rows = rows[rows >= 0]
-        order = np.lexsort((tokens, frequencies, rows))
-        merged = run_starts(rows[order], tokens[order])
-        weights = np.add.reduceat(weights[order].astype(np.int64), merged)
-        rows, tokens, frequencies, holders = (column[order[merged]] for column in (rows, tokens, frequencies, holders))
+        held = (flattened(packed[name])[rows >= 0] for name in TOKEN_COLUMNS)
+        rows, tokens, weights, frequencies, holders = rarest_first(rows[rows >= 0], *held)
 
         firsts = run_starts(rows)
         lengths = np.diff(firsts, append=len(rows))
         doc_ids, sizes, copies = (to_numpy(own[name])[rows[firsts]] for name in ("doc_id", "n_shingles", "copies"))
-        prefixes = choose_prefixes(firsts, sizes, weights, frequencies, percent)
-        in_prefix = np.arange(len(rows)) < np.repeat(firsts + prefixes, lengths)
-        neighbours = holders[firsts + prefixes - 1]
-        matches = -(-sizes * percent // 100) - np.add.reduceat(weights * ~in_prefix, firsts)
-        lists = to_lists(tokens, lengths), to_lists(weights, lengths)
-        members = to_batch([doc_ids, sizes, copies, neighbours, prefixes, matches, *lists], schema)
-        return pa.table(members.filter(prefixes > 0))
+        lists = (to_lists(column, lengths) for column in (tokens, weights, frequencies, holders))
+        is_enough = 100 * np.add.reduceat(weights, firsts) >= percent * sizes
+        return pa.table(to_batch([doc_ids, sizes, copies, *lists], schema).filter(is_enough))
 
     own = sets.select(document_bucket(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "n_shingles", "copies")
-    return own.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(order_tokens, MEMBER_SCHEMA)
+    return own.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(gather_tokens, SHARING_SCHEMA)

@@ -1,9 +1,8 @@
 """The links among the members of a Jaccard join, found tile by tile.
 
-Members that are likely partners have the same ``neighbour`` and form a group. A group is split into
-blocks of bounded size. Two groups meet only if their prefixes share enough, so the join on tokens never
-lists pairs of documents. Each pair of blocks of one group, or of two that meet, is a tile. Only link
-counts and a star of links per local component leave a tile.
+A member has a seat in each of its ``groups``, and a pair belongs to the first group that seats both. A group
+is split into blocks of bounded size, and each pair of its blocks is a tile. Only link counts and a star of
+links per local component leave a tile.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ STARS_SCHEMA = "doc_id bigint, leader bigint, n_links bigint"
 
 def count_all_links(members: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, component_id, n_links)`` of the members with a link. A crowd of n takes n² comparisons."""
-    blocks = _blocks(members.withColumn("group", _group("neighbour")))
+    blocks = _blocks(members, F.lit(None))
     return _components(_stars(blocks, _tiles(blocks), percent))
 
 
@@ -39,9 +38,9 @@ def connect(members: DataFrame, percent: int) -> DataFrame:
     """The same components without the counts, in linear time for a close crowd.
 
     The members of a large group are first compared with its first block only. Those that this joins into a
-    large component become a group of their own, within which nothing is left to compare.
+    large component get blocks of their own in every group, among which nothing is left to compare.
     """
-    blocks = _blocks(members.withColumn("group", _group("neighbour")))
+    blocks = _blocks(members, F.lit(None))
     crowded = blocks.where(F.col("parts") > 2)
     if crowded.isEmpty():
         return _components(_stars(blocks, _tiles(blocks), percent)).drop("n_links")
@@ -51,45 +50,38 @@ def connect(members: DataFrame, percent: int) -> DataFrame:
     joined = materialize(_components(first_stars).drop("n_links"))
     large = joined.groupBy("component_id").count().where(F.col("count") > MEMBERS_PER_BLOCK).drop("count")
     placed = members.join(lookup(joined, large, "component_id"), "doc_id", "left")
-    group = F.when(F.col("component_id").isNull(), _group("neighbour")).otherwise(_group("component_id", True))
-    blocks = _blocks(placed.withColumn("group", group))
+    blocks = _blocks(placed, F.col("component_id"))
     return _components(first_stars.unionAll(_stars(blocks, _tiles(blocks), percent))).drop("n_links")
 
 
-def _group(name: str, is_connected: bool = False) -> Column:
-    return F.struct(F.col(name).alias("name"), F.lit(is_connected).alias("is_connected"))
-
-
 def _block(group: str, part: Column) -> Column:
     return F.struct(F.col(group).alias("group"), part.cast("int").alias("part"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """``(block, parts, matches, members)``, with each group split by hash into as many parts as it needs."""
+def _blocks(members: DataFrame, component_id: Column) -> DataFrame:
+    """``(block, parts, members)``. A group is split by known component, and by hash into as many parts as it needs."""
+    known = component_id.isNotNull().alias("is_connected"), F.coalesce(component_id, F.lit(0)).alias("component_id")
+    seats = members.select("*", F.posexplode("groups").alias("place", "name")).withColumns(
+        {"group": F.struct("name", *known), "earlier_groups": F.slice("groups", 1, F.col("place"))}
+    )
     load = F.greatest(F.count("*") / MEMBERS_PER_BLOCK, F.sum(F.size("tokens")) / TOKENS_PER_BLOCK)
-    sized = lookup(members, members.groupBy("group").agg(F.ceil(load).alias("parts")), "group")
+    sized = lookup(seats, seats.groupBy("group").agg(F.ceil(load).alias("parts")), "group")
     grouped = sized.groupBy(_block("group", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("block"), "parts")
-    member = F.struct("doc_id", "n_shingles", "copies", "prefix", "tokens", "weights")
-    return materialize_as_table(grouped.agg(F.min("matches").alias("matches"), F.collect_list(member).alias("members")))
+    member = F.struct("doc_id", "n_shingles", "copies", "prefix", "tokens", "weights", "earlier_groups")
+    return materialize_as_table(grouped.agg(F.collect_list(member).alias("members")))
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
-    """``(block, other)`` for all the different blocks that may hold a link."""
-    members = blocks.select("block.group", "parts", "matches", F.inline("members"))
-    prefix = F.inline(F.slice(F.arrays_zip("tokens", "weights"), 1, F.col("prefix")))
-    entries = members.select("group", "parts", "matches", prefix)
-    postings = entries.groupBy("tokens", "weights", "group", "parts").agg(F.min("matches").alias("matches"))
-    others = postings.drop("weights").toDF("tokens", "other", "other_parts", "other_matches")
-    pair = ["group", "parts", "other", "other_parts"]
-    shared = postings.join(others, "tokens").where(F.col("group") < F.col("other")).groupBy(*pair)
-    across = shared.agg((F.sum("weights") >= F.min(F.least("matches", "other_matches"))).alias("meet")).where("meet")
-    is_split = (F.col("parts") > 1) & ~F.col("block.group.is_connected")
-    within = blocks.where(is_split).select("block.group", "parts", "block.group", "parts").toDF(*pair).distinct()
+    """``(block, other)`` for the different blocks of each group, unless both lie in one known component."""
+    pieces = blocks.select("block.group.name", "block.group", "parts").distinct()
+    paired = pieces.join(pieces.toDF("name", "other", "other_parts"), "name")
+    is_split = (F.col("group") == F.col("other")) & (F.col("parts") > 1) & ~F.col("group.is_connected")
+    meeting = paired.where((F.col("group") < F.col("other")) | is_split)
 
     def each_part(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
-    strips = across.select(*pair).unionAll(within).withColumn("part", each_part("parts")).repartition("group", "part")
+    strips = meeting.withColumn("part", each_part("parts")).repartition("group", "part")
     tiles = strips.withColumn("other_part", each_part("other_parts")).select(
         _block("group", F.col("part")).alias("block"), _block("other", F.col("other_part")).alias("other")
     )

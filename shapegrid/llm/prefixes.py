@@ -69,20 +69,24 @@ class Block:
         in_prefix = np.arange(len(rows)) - run_starts(rows)[rows] < prefixes[rows]
         self.prefixes = self.entries.where(in_prefix)
         self.suffix_sizes = np.bincount(rows, self.entries.weights * ~in_prefix)
+        earlier = members.field("earlier_groups")
+        seated = np.repeat(np.arange(len(members)), earlier.value_lengths().to_numpy())
+        self.earlier_groups = Entries(seated, earlier.flatten().to_numpy(), np.ones(len(seated)))
 
 
 def linked_pairs(left: Block, right: Block, percent: int) -> np.ndarray:
-    """Which pairs of different documents are at least ``percent`` similar, as a matrix."""
-    shape = len(left.doc_ids), len(right.doc_ids)
+    """Which pairs of different documents are at least ``percent`` similar and met in no earlier group, as a matrix."""
     needed = -(-percent * (left.sizes[:, None] + right.sizes) // (100 + percent))
     matches = needed - np.maximum(left.suffix_sizes[:, None], right.suffix_sizes)
     candidates = (needed <= np.minimum(left.sizes[:, None], right.sizes)) & (left.doc_ids[:, None] != right.doc_ids)
-    candidates &= _overlaps(left.prefixes, right.prefixes, shape) >= matches
-    verified = (
-        left.entries.where(candidates.any(axis=1)[left.entries.rows]),
-        right.entries.where(candidates.any(axis=0)[right.entries.rows]),
-    )
-    return candidates & (_overlaps(*verified, shape) >= needed)
+
+    def among_candidates(own: Entries, other: Entries) -> np.ndarray:
+        sides = own.where(candidates.any(axis=1)[own.rows]), other.where(candidates.any(axis=0)[other.rows])
+        return _overlaps(*sides, candidates.shape)
+
+    candidates &= among_candidates(left.earlier_groups, right.earlier_groups) == 0
+    candidates &= among_candidates(left.prefixes, right.prefixes) >= matches
+    return candidates & (among_candidates(left.entries, right.entries) >= needed)
 
 
 def _overlaps(left: Entries, right: Entries, shape: tuple[int, int]) -> np.ndarray:

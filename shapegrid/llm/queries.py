@@ -66,15 +66,14 @@ reached AS (
     UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON r.other = l.doc_id
 )
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
-       (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+       (SELECT min(other) FROM reached WHERE doc_id = d.doc_id) AS component_id
 FROM documents d
 """
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by five-word shingles at a similarity of 0.8, and its links."""
-    return jaccard_join(load(spark, data_dir, "documents")).drop("row_key")
+    """Each document's group of near copies, by five-word shingles at a similarity of 0.8."""
+    return jaccard_join(load(spark, data_dir, "documents"), count_links=False).drop("row_key")
 
 
 def toxic_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from shapegrid.llm import jaccard, links, queries, shingles
+from shapegrid.llm import jaccard, links, prefix_postings, queries, shingles
 from shapegrid.llm.prefixes import choose_prefixes
 from tests.brute_force import rows as stored_rows
 from tests.llm import brute_force, made_up
@@ -45,6 +46,24 @@ def small_pieces(monkeypatch, tight_limits):
     monkeypatch.setattr(shingles, "SHINGLE_BLOCK_BYTES", 20_000)
     monkeypatch.setattr(shingles, "MIN_COMMON_COUNT", 10)
     monkeypatch.setattr(shingles, "MAX_COMMON_SHINGLES", 150)
+    monkeypatch.setattr(prefix_postings, "MAX_RECOUNTED_TOKENS", 100)
+    monkeypatch.setattr(prefix_postings, "TOKENS_PER_STEP", 500)
+
+
+@pytest.fixture
+def work(monkeypatch):
+    """How many ``pairs`` the tiles of a join hold, and how many token lists are ``sent`` to them."""
+    totals, stars = Counter(), links._stars
+
+    def measured_stars(blocks, tiles, percent):
+        sizes = dict(blocks.selectExpr("block", "size(members)").collect())
+        totals.update(pairs=sum(math.comb(size, 2) for size in sizes.values()), sent=sum(sizes.values()))
+        for block, other in tiles.collect():
+            totals.update(pairs=sizes[block] * sizes[other], sent=sizes[block] + sizes[other])
+        return stars(blocks, tiles, percent)
+
+    monkeypatch.setattr(links, "_stars", measured_stars)
+    return totals
 
 
 def test_crowds_passages_and_chains(scattered, small_pieces):
@@ -66,7 +85,25 @@ def test_components_alone_need_few_tiles_of_a_crowd(spark, small_pieces, monkeyp
     assert sum(tile_counts) < math.comb(640 // links.MEMBERS_PER_BLOCK, 2) / 3
 
 
-def test_dense_sets_at_a_loose_threshold(spark, small_pieces):
+def test_documents_of_shared_paragraphs_meet_few_others(spark, work):
+    paragraphs = [made_up.prose(seed, 25 + seed % 31) for seed in range(300)]
+    texts = {seed: "\n".join(random.Random(seed).sample(paragraphs, 6)) for seed in range(16_000)}
+    copies = {20_000 + seed: made_up.edited(texts[seed], seed, 2) for seed in range(100)}
+    found = joined(spark, (texts | copies).items(), count_links=False)
+    assert {row[0]: row[2] for row in found if row[0] != row[2]} == {copy: copy - 20_000 for copy in copies}
+    assert work["pairs"] < 0.05 * math.comb(len(found), 2) and work["sent"] < 10 * len(found)
+
+
+def test_single_shared_shingles_send_no_tokens_anywhere(spark, work):
+    # Each document has one word in common with every other, so all its words are shared, but with no one partner.
+    texts = {own: " ".join(f"{min(own, at)}-{max(own, at)}" for at in range(60) if at != own) for own in range(60)}
+    assert joined(spark, texts.items(), shingle_words=1) == expected(texts, 1, 80)
+    assert work["sent"] == 0
+
+
+@pytest.mark.parametrize("short_list", [1, 60, 1000])
+def test_dense_sets_at_a_loose_threshold(spark, small_pieces, monkeypatch, short_list):
+    monkeypatch.setattr(prefix_postings, "MAX_SHORT_LIST", short_list)
     texts = {seed: " ".join(random.Random(seed).choices("abcde", k=2 + seed % 25)) for seed in range(150)}
     assert joined(spark, texts.items(), shingle_words=2, percent=55) == expected(texts, 2, 55)
 
@@ -90,9 +127,10 @@ def test_an_empty_table(spark):
 def test_the_sample_corpus(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
     found = queries.jaccard_components(spark, sample_dir)
-    assert made_up.in_any_order(found.collect()) == expected(texts)
+    assert made_up.in_any_order(found.collect()) == made_up.in_any_order(row[:3] for row in expected(texts))
     assert_same_rows(found, run_sql(queries.JACCARD_COMPONENTS_SQL, sample_dir))
-    assert not found.where("n_links > 0").isEmpty()
+    counted = joined(spark, texts.items())
+    assert counted == expected(texts) and any(n_links for *_, n_links in counted)
 
 
 def test_a_prefix_grows_while_its_posting_lists_are_short():
