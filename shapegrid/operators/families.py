@@ -23,6 +23,8 @@ from shapegrid.operators.validation import accepted
 from shapegrid.operators.votes import distinct_signatures, vote_join, vote_links
 from shapegrid.runtime import materialize, materialize_as_table
 
+STEPS_PER_REWRITE = 16
+
 
 def similar_pairs(series: DataFrame, encoder: Encoder, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every link ``series_a < series_b`` of a collection, with its ``votes`` and ``distance``."""
@@ -70,17 +72,21 @@ def spread_labels(members: DataFrame, labels: DataFrame, grid: Grid, threshold:
 
     A series takes the commonest class among its already classed partners, the first by name on a
     tie. ``round_no`` is the step that reached it, 0 for a given label. Only the series classed in
-    the previous step can be such partners, so they alone vote.
+    the previous step can be such partners, so they alone vote. A step writes only the series that it
+    classes; the waiting ones are written anew every ``STEPS_PER_REWRITE`` steps, to keep the plans short.
     """
     series = materialize(members.select("series_id", "signature").join(labels, "series_id", "left"))
     is_labelled = F.col("shape_class").isNotNull()
     waiting = materialize(distinct_signatures(series.where(~is_labelled), "series_id", "copies"))
     front = distinct_signatures(series.where(is_labelled), "series_id", "voters", "shape_class")
-    reached = []
+    nobody = waiting.select("series_id").limit(0)
+    min_votes, reached, gone = grid.min_votes(threshold), [], nobody
     for step in count(1):
-        ballots = vote_join(as_queries(front), waiting, grid, grid.min_votes(threshold))
-        decided = materialize_as_table(waiting.join(_majority(ballots), "series_id", "left"))
-        classed, waiting = decided.where("taken IS NOT NULL"), decided.where("taken IS NULL").drop("taken")
+        if step % STEPS_PER_REWRITE == 0:
+            waiting, gone = materialize_as_table(waiting.join(gone, "series_id", "left_anti")), nobody
+        ballots = vote_join(as_queries(front), waiting.join(gone, "series_id", "left_anti"), grid, min_votes)
+        classed = materialize_as_table(waiting.join(_majority(ballots), "series_id"))
+        gone = gone.unionAll(classed.select("series_id"))
         reached.append(classed.select("signature", "taken", F.lit(step).alias("step")))
         front = classed.withColumnsRenamed({"copies": "voters", "taken": "shape_class"})
         if front.isEmpty():
