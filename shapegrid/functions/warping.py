@@ -11,8 +11,10 @@ PAIRS_PER_WARP = 1024
 DIAGONALS_PER_CHECK = 32
 
 
-def least_warped(asked: Block, stored: Block, candidates: np.ndarray, k: int, max_shift: int) -> Pairs:
-    """Each query's ``k`` best candidates by warped distance, ties going to the lower id.
+def least_warped(
+    asked: Block, stored: Block, candidates: np.ndarray, k: int, max_shift: int, limit: np.ndarray | float = np.inf
+) -> Pairs:
+    """Each query's ``k`` best candidates by warped distance within its ``limit``, ties going to the lower id.
 
     Its ``k`` nearest by plain distance are warped first, and the worst of them is the limit for the rest. Those
     are skipped if they lie farther than that from the query's envelope (Keogh and Ratanamahatana, 2005).
@@ -30,15 +32,15 @@ def least_warped(asked: Block, stored: Block, candidates: np.ndarray, k: int, ma
         return distance
 
     rows, cols, _ = Distances(asked, stored).nearest(k, ids, candidates)
-    distance = warp(rows, cols, np.full(len(asked), np.inf))
+    known = np.broadcast_to(limit, len(asked)) + ROUNDING_STEP
+    distance = warp(rows, cols, known)
     limits, others = np.zeros(len(asked)), candidates.copy()
     np.maximum.at(limits, rows, distance + ROUNDING_STEP)
     others[rows, cols] = False
     more_rows, more_cols = true_cells(others)
-    more = warp(more_rows, more_cols, limits)
-    kept = more < np.inf
-    pairs = np.append(rows, more_rows[kept]), np.append(cols, more_cols[kept]), np.append(distance, more[kept])
-    return lowest_per_row(*pairs, ids, k)
+    distance = np.append(distance, warp(more_rows, more_cols, np.minimum(limits, known)))
+    kept = distance < np.inf
+    return lowest_per_row(np.append(rows, more_rows)[kept], np.append(cols, more_cols)[kept], distance[kept], ids, k)
 
 
 def envelope(vectors: np.ndarray, max_shift: int) -> tuple[np.ndarray, np.ndarray]:

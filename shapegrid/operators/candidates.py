@@ -55,12 +55,15 @@ ANY_PAIR = Pairing()
 
 @dataclass(frozen=True)
 class Candidates:
-    """The ``total`` candidates of a batch. ``series`` has their ids and points, which are null for the ``lacking``."""
+    """The ``total`` candidates of a batch. ``series`` has their ids and points, which are null for the ``lacking``.
+
+    ``reduce`` takes a ``Reducer``, its output schema, and optionally a table with further columns for each query.
+    """
 
     series: DataFrame
     total: int
     lacking: int
-    reduce: Callable[[Reducer, str], DataFrame]
+    reduce: Callable[..., DataFrame]
 
     def without_points(self) -> DataFrame:
         """The ids that cannot be measured, because their series has changed or left since it was indexed."""
@@ -116,15 +119,17 @@ def gather(
         found = materialize(found.join(confirmed, ["bucket", "series_id"], "left_semi"))
     fetched = fetch_points(collection, found.select("series_id", *locators, *compared if is_broadcast else ()))
 
-    def reduce(reducer: Reducer, schema: str) -> DataFrame:
+    def reduce(reducer: Reducer, schema: str, per_query: DataFrame | None = None) -> DataFrame:
+        asking = requests if per_query is None else materialize(requests.join(per_query, "query_id"))
+
         def measure(asked: Block, stored: Block, together: np.ndarray) -> tuple:
             candidates, votes = tally(asked, stored, together)
             return reducer(asked, stored, candidates, votes) if candidates.any() else ()
 
         present = fetched.series.where(F.col("points").isNotNull())
         if is_broadcast:
-            return scan(requests, present, measure, schema)
-        tiling = tile(probes, found.drop(*LOCATORS), tile_rows, one_way)
+            return scan(asking, present, measure, schema)
+        tiling = tile(rule.query_buckets(asking), found.drop(*LOCATORS), tile_rows, one_way)
         return replace(tiling, series=tiling.series.join(present, "series_id")).apply(measure, schema)
 
     return Candidates(*fetched, reduce)

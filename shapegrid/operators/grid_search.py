@@ -9,11 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shapegrid.functions.arrays import matrix_udf
 from shapegrid.functions.blocks import Block, Distances, true_cells
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid, widened
-from shapegrid.functions.warping import least_warped
+from shapegrid.functions.shapes import znormalize
+from shapegrid.functions.warping import least_warped, warped_distances
 from shapegrid.operators.bands import VoteRule
 from shapegrid.operators.candidates import ANY_PAIR, PAIR_SCHEMA, Candidates, Pairing, Shortlist, gather
+from shapegrid.operators.joins import lookup
 from shapegrid.operators.ranking import DEFAULT_K, rankable_over_time, top_matches
 from shapegrid.operators.tiles import SMALL_TILE_ROWS, TILE_ROWS
 from shapegrid.operators.votes import distinct_signatures, vote_join
@@ -126,14 +129,26 @@ class GridSearch:
     def nearest_warped(
         self, queries: DataFrame, threshold: float = 0.2, k: int = DEFAULT_K, max_shift: int = 8
     ) -> DataFrame:
-        """Each query's ``k`` best candidates by time-warped ``distance``, with their ``rank``."""
+        """Each query's ``k`` best candidates by time-warped ``distance``, with their ``rank``.
+
+        Its ``k`` nearest by plain distance are warped first. The worst of them is its limit in every tile.
+        """
+
+        def warped(asked: np.ndarray, stored: np.ndarray) -> np.ndarray:
+            return warped_distances(znormalize(asked), znormalize(stored), max_shift)
 
         def best_warped(asked: Block, stored: Block, candidates: np.ndarray, votes: np.ndarray) -> tuple:
-            rows, cols, distance = least_warped(asked, stored, candidates, k, max_shift)
+            rows, cols, distance = least_warped(asked, stored, candidates, k, max_shift, asked["limit"])
             return asked["query_id"][rows], stored["series_id"][cols], votes[rows, cols], distance
 
-        found = self._gather(materialize(self._asking(queries, threshold, k)), ANY_PAIR, k, SMALL_TILE_ROWS)
-        return top_matches(found.reduce(best_warped, PAIR_SCHEMA), k)
+        requests = materialize(self._asking(queries, threshold, k))
+        found = self._gather(requests, ANY_PAIR, k, SMALL_TILE_ROWS)
+        nearest = materialize(found.nearest(k).select("query_id", "series_id"))
+        stored = found.series.select("series_id", F.col("points").alias("stored"))
+        pairs = lookup(nearest, stored, "series_id").join(requests.select("query_id", "points"), "query_id")
+        measured = pairs.select("query_id", matrix_udf(warped, "double")("points", "stored").alias("warped"))
+        limits = measured.groupBy("query_id").agg(F.max("warped").alias("limit"))
+        return top_matches(found.reduce(best_warped, PAIR_SCHEMA, limits), k)
 
     def all_candidates(
         self, queries: DataFrame, threshold: float = DEFAULT_THRESHOLD, pairing: Pairing = ANY_PAIR

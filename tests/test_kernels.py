@@ -111,6 +111,10 @@ def test_pruned_warping_keeps_the_best_of_a_crowd(k):
     all_warped = warped_distances(asked.vectors[rows], stored.vectors[cols], 8)
     expected = lowest_per_row(rows, cols, all_warped, stored["series_id"], k)
     np.testing.assert_array_equal(least_warped(asked, stored, candidates, k, 8), expected)
+    limit = np.zeros(len(asked))
+    np.maximum.at(limit, expected[0], expected[2])
+    np.testing.assert_array_equal(least_warped(asked, stored, candidates, k, 8, limit), expected)
+    assert len(least_warped(asked, stored, candidates, k, 8, 0.0)[0]) == np.count_nonzero(expected[2] <= 1e-6)
 
 
 @pytest.mark.parametrize(("offset", "spike"), [(0, 0), (1e7, 0), (0, 1e9), (0, np.nan)])
