@@ -58,6 +58,7 @@ JOBS = (
     searching.sweep_thresholds,
     searching.check_candidates,
     searching.search_exactly,
+    searching.search_to_recall,
     searching.search_sketches,
     relational.load_database,
     relational.append_to_database,

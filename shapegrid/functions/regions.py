@@ -88,6 +88,10 @@ class Regions:
         order = np.argsort(rows, kind="stable")
         return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(places) + 1)), boxes[order])
 
+    def gaps(self, vectors: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        """The least radius with which each vector visits the region beside it."""
+        return self._gap(self._places(vectors), boxes)
+
     def _places(self, vectors: np.ndarray) -> np.ndarray:
         return vectors @ (waves(vectors.shape[1]) @ self.rotation)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.functions.arrays import arrow_schema, local_table, to_batch
-from shapegrid.functions.blocks import Block, Distances, Embedding, true_cells
+from shapegrid.functions.blocks import Block, Distances, Embedding, Pairs, true_cells
 from shapegrid.functions.points import content_key
 from shapegrid.functions.shapes import znormalize
 from shapegrid.operators.partitioning import PartitionedSeries
@@ -73,6 +73,13 @@ def scan(
     return series.mapInArrow(compare_partition, schema)
 
 
+def closest_pairs(asked: Block, stored: Block, allowed: np.ndarray, k: int, others_only: bool) -> Pairs:
+    """Each query's ``k`` nearest allowed series within its ``radius``; with ``others_only``, never its own id."""
+    if others_only:
+        allowed = allowed & (asked["query_id"][:, None] != stored["series_id"])
+    return Distances(asked, stored).nearest(k, stored["series_id"], allowed, asked["radius"])
+
+
 class ExactSearch:
     """Searches of usable ``(series_id, points)`` rows, for queries with ``(query_id, points)``.
 
@@ -132,10 +139,14 @@ class ExactSearch:
         last = found.where(F.col("rank") == k).select("query_id", F.col("distance").alias("radius"))
         return found.drop("rank"), queries.join(last, "query_id", "left").fillna({"radius": math.inf})
 
-    def search_elsewhere(self, queries: DataFrame, k: int) -> DataFrame:
-        """Pairs that include each query's ``k`` nearest within its ``radius``, outside its own region."""
-        partitioned = self._partitioned_for(k)
-        others = F.array_except(partitioned.within(F.col("radius")), partitioned.home())
+    def search_elsewhere(self, queries: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+        """Pairs that include each query's ``k`` nearest within its ``radius``, outside its own region.
+
+        With a ``reach`` below 1, only the regions that begin within that share of a finite radius are searched.
+        """
+        partitioned, radius = self._partitioned_for(k), F.col("radius")
+        reached = partitioned.within(F.when(radius < math.inf, radius * reach).otherwise(radius))
+        others = F.array_except(reached, partitioned.home())
         return partitioned.compare(queries, self._closest(k), PAIR_SCHEMA, others)
 
     def _partitioned_for(self, k: int) -> PartitionedSeries:
@@ -152,9 +163,7 @@ class ExactSearch:
         others_only = self._others_only
 
         def closest(asked: Block, stored: Block, allowed: np.ndarray) -> tuple:
-            if others_only:
-                allowed = allowed & (asked["query_id"][:, None] != stored["series_id"])
-            rows, cols, distance = Distances(asked, stored).nearest(k, stored["series_id"], allowed, asked["radius"])
+            rows, cols, distance = closest_pairs(asked, stored, allowed, k, others_only)
             return asked["query_id"][rows], stored["series_id"][cols], distance
 
         return closest

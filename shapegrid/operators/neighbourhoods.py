@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapegrid.operators.exact_search import ExactSearch, as_queries
+from shapegrid.operators.recall_search import DEFAULT_RECALL, RecallSearch
 from shapegrid.runtime import materialize
 
 SUSPECTS_PER_OUTLIER = 10
 
 
-def neighbour_graph(series: DataFrame, k: int = 5) -> DataFrame:
-    """Link each series to its ``k`` nearest others."""
+def neighbour_graph(series: DataFrame, k: int = 5, recall: float = DEFAULT_RECALL) -> DataFrame:
+    """Link each series to ``k`` near others, so that ``recall`` of all links go to true nearest ones; 1 is exact."""
     series = materialize(series.select("series_id", "points"))
-    matches = ExactSearch(series, others_only=True).nearest(as_queries(series), k)
+    matches = RecallSearch(series, others_only=True).nearest_to_recall(as_queries(series), k, recall).matches
     return matches.toDF("series_id", "neighbour_id", "distance", "rank")
 
 
