@@ -11,6 +11,9 @@ from shapegrid.llm.expressions import bound
 URL = r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://([^/?#@]*@)?([^/?#>\s]+)([^?#>]*?)(?:\?([^#>]*?))?(?:#.*)?>?\s*$"
 DEFAULT_PORT = r"^(http://.*?)\.?(?::80)?$|^(https://.*?)\.?(?::443)?$"
 
+# The hexadecimal codes of the characters that never need an escape: letters, digits, "-", ".", "_" and "~".
+UNRESERVED_CODE = r"^(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)$"
+
 # Query parameters that only track the visitor.
 TRACKING_PARAMETER = r"^(utm_[a-z]+|gclid|fbclid)(=|$)"
 
@@ -41,15 +44,39 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the ways to write an address; null if it is no absolute URL.
 
     Scheme and host go to lower case. User, default port, fragment and tracking parameters are dropped, an
-    empty path becomes ``/``, and the other parameters are sorted.
+    empty path becomes ``/``, and the other parameters are sorted. Percent-escapes and the segments ``.`` and
+    ``..`` are normalised as in RFC 3986, section 6.2.2.
     """
 
     def canonical(text: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(text, URL, group) for group in (1, 3, 4, 5))
         origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), DEFAULT_PORT, "$1$2")
-        kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
+        pairs = F.split(bound(query, _with_normal_escapes), "&")
+        kept = F.filter(pairs, lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
         parameters = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
-        location = F.concat(origin, F.regexp_replace(path, "^$", "/"))
+        direct = bound(bound(path, _with_normal_escapes), _without_dot_segments)
+        location = F.concat(origin, F.regexp_replace(direct, "^$", "/"))
         return F.when(text.rlike(URL), F.concat_ws("?", location, parameters))
 
     return bound(url, canonical)
+
+
+def _with_normal_escapes(text: Column) -> Column:
+    """Needless escapes are decoded, the others go to upper case, and a stray percent sign is escaped itself."""
+
+    def respelled(piece: Column, at: Column) -> Column:
+        code = F.upper(F.left(piece, F.lit(2)))
+        first = F.when(code.rlike(UNRESERVED_CODE), F.unhex(code).cast("string")).otherwise(F.concat(F.lit("%"), code))
+        return F.when(at == 0, piece).otherwise(F.concat(first, F.substr(piece, F.lit(3))))
+
+    pieces = F.split(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"), "%")
+    return F.when(text.contains("%"), F.array_join(F.transform(pieces, respelled), "")).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(walked: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(walked, "/[^/]*+$", "")
+        return F.when(segment == "/..", parent).when(segment == "/.", walked).otherwise(F.concat(walked, segment))
+
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit("/[^/]*"), 0)
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)

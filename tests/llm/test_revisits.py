@@ -116,3 +116,29 @@ def test_canonical_addresses(spark):
     }
     urls = spark.createDataFrame([(url,) for url in spellings], "url string")
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == spellings
+
+
+def test_escapes_and_dot_segments_have_one_spelling(spark):
+    spellings = {
+        "/%7Ea%2db": "/~a-b",
+        "/a%2fb%c3%a9": "/a%2Fb%C3%A9",
+        "/%257E": "/%257E",
+        "/100%": "/100%25",
+        "/%%32F": "/%252F",
+        "/?%62=%26&a=%7e&utm%5Fsource=x": "/?a=~&b=%26",
+        "/a/b/c/./../../g": "/a/g",
+        "/a/b/..": "/a/",
+        "/a/.": "/a/",
+        "/../../a": "/a",
+        "/a//../b": "/a/b",
+        "/a/%2E%2e/b": "/b",
+        "/.a/..b/.../?x=/../": "/.a/..b/.../?x=/../",
+    }
+    for code in range(256):
+        is_unreserved = code < 128 and (chr(code).isalnum() or chr(code) in "-._~")
+        spellings[f"/x%{code:02x}"] = f"/x{chr(code)}" if is_unreserved else f"/x%{code:02X}"
+    site = "http://example.org"
+    paths = spark.createDataFrame([(path,) for path in spellings], "path string")
+    found = paths.select("path", canonical_url(F.concat(F.lit(site), "path")).alias("url"))
+    assert dict(found.collect()) == {path: site + normal for path, normal in spellings.items()}
+    assert found.where(canonical_url(F.col("url")) != F.col("url")).isEmpty()
