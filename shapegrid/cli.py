@@ -45,6 +45,7 @@ JOBS = (
     loading.load_datasets,
     loading.load_manifest,
     maintenance.cluster_index,
+    maintenance.bucket_index,
     maintenance.relocate_series,
     maintenance.update_index,
     maintenance.expire_index,

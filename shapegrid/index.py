@@ -10,11 +10,17 @@ An index is a versioned folder (see ``shapegrid.sources.store``) with these tabl
 
 The points themselves stay in the collection. Members, postings and bands are split into zones (see
 ``shapegrid.operators.zones``) by id, cell and bucket, and every file is sorted, from the first write on.
+
+An index may also keep copies of those three in hash buckets (see ``shapegrid.operators.buckets``), under
+``bucketed``. A batch with too many keys to broadcast then joins the copies where they lie.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,15 +28,19 @@ from pyspark.sql import functions as F
 
 from shapegrid.functions.grid import DEFAULT_THRESHOLD, Grid
 from shapegrid.operators.bands import Banding, VoteRule
-from shapegrid.operators.cells import postings_in
+from shapegrid.operators.buckets import ROWS_PER_BUCKET, BucketedTable, bucket_count
+from shapegrid.operators.cells import cell_keys
 from shapegrid.operators.grid_search import GridSearch
-from shapegrid.operators.joins import not_yet_in, with_keys_of
+from shapegrid.operators.joins import is_small, not_yet_in, with_keys_of
 from shapegrid.operators.sketching import Encoder, to_postings
 from shapegrid.operators.validation import accepted, is_turned_down, rejected_rows
 from shapegrid.operators.zones import BY_BUCKET, BY_CELL, BY_ID, ROWS_PER_ZONE, id_key
-from shapegrid.runtime import materialize_counting
+from shapegrid.runtime import materialize_counting, run_together
+from shapegrid.sources.files import Files
 from shapegrid.sources.store import Store, Write
 
+log = logging.getLogger(__name__)
+
 MEMBER_COLUMNS = ["series_id", "dataset", "recorded_at", "content_key", "signature", "file_key", "added_in"]
 ZONINGS = {"members": BY_ID, "postings": BY_CELL, "bands": BY_BUCKET}
 
@@ -111,14 +121,51 @@ class GridIndex:
 
     def search(self, collection: DataFrame, added_after: int = 0) -> GridSearch:
         """Searches of the series added after a version, by default all, whose points are in ``collection``."""
-        members = self.stored("members", added_after).where(F.col("added_in") > added_after)
+        is_new = F.col("added_in") > added_after
+        members = self.stored("members", added_after).where(is_new)
 
         def shortlist(requests: DataFrame, rule: VoteRule) -> DataFrame:
             ids, count = materialize_counting(self._ids_near(requests, rule, added_after).select(id_key()))
-            return BY_ID.matching(members, ids, count)
+            return self.matching("members", ids, count, added_after).where(is_new)
 
         return GridSearch(members.select(*MEMBER_COLUMNS), collection, self.grid, shortlist)
 
+    def matching(self, table: str, keys: DataFrame, count: int, after: int = 0) -> DataFrame:
+        """The ``stored`` rows with one of at most ``count`` materialised keys; of postings and bands, key and id.
+
+        Few keys are broadcast to their zones. Many meet the bucketed copy, if there is a current one, so that
+        only the rows appended since are shuffled. Keys that outnumber its rows would crowd its buckets, and
+        take an ordinary join.
+        """
+        zoning, columns = ZONINGS[table], _searched_columns(table)
+
+        def in_zones(version: int) -> DataFrame:
+            return zoning.matching(self.stored(table, version), keys, count).select(*columns)
+
+        if after or is_small(count) or not (copy := self._bucketed_copy(table)):
+            return in_zones(after)
+        keys, count = materialize_counting(keys.select(zoning.key).distinct())
+        if is_small(count) or count > copy["rows"]:
+            return in_zones(after)
+        return self._bucketed_table(table, copy).matching(keys).select(*columns).union(in_zones(copy["version"]))
+
+    def bucketed(self, rows_per_bucket: int = ROWS_PER_BUCKET) -> GridIndex:
+        """Publish copies of the members, postings and bands in hash buckets. Those that are up to date are kept."""
+        spark, earlier = self.store.spark, self.store.properties.get("bucketed", {})
+
+        def write(table: str) -> dict[str, Any]:
+            rows = self.stored(table).select(*_searched_columns(table))
+            count, last_part = rows.count(), self.store.tables[table]["parts"][-1]
+            layout = {"rows": count, "buckets": bucket_count(spark, count, rows_per_bucket), "last_part": last_part}
+            if layout.items() <= earlier.get(table, {}).items():
+                return earlier[table]
+            copy = {**layout, "version": self.version, "folder": f"bucketed/{table}-{uuid.uuid4().hex}"}
+            self._bucketed_table(table, copy).write(rows)
+            return copy
+
+        copies = dict(zip(ZONINGS, run_together(spark, *(partial(write, table) for table in ZONINGS)), strict=True))
+        return self if copies == earlier else self.commit(bucketed=copies, clustered=self.is_clustered)
+
     def only_grew_since(self, version: int) -> bool:
         """Whether every series of that version is still indexed unchanged."""
         return self.store.properties["last_removal"] <= version <= self.version
@@ -194,14 +241,33 @@ class GridIndex:
         asked, own = requests.select("signature"), VoteRule.of(self.banding, rule.queries)
         needed = min((banding.min_votes for banding in rule.bandings), default=self.grid.count + 1)
         if needed >= self.banding.min_votes and not rule.reach:
-            hits = BY_BUCKET.matching(self.stored("bands", added_after), own.series_buckets(asked), own.max_probes)
+            hits = self.matching("bands", own.series_buckets(asked), own.max_probes, added_after)
             # Each vote beyond those that the bands were made for leaves one more of them whole.
             needed -= self.banding.min_votes - 1
         else:
-            cells = to_postings(asked, self.grid)
-            hits = postings_in(self.stored("postings", added_after), cells, self.grid, rule.reach)
+            keys, count = cell_keys(to_postings(asked, self.grid), self.grid, rule.reach)
+            hits = self.matching("postings", keys, count, added_after)
         return hits.groupBy("series_id").count().where(F.col("count") >= needed).select("series_id")
 
+    def _bucketed_copy(self, table: str) -> dict[str, Any] | None:
+        """What is saved about a table's bucketed copy, unless anything but appends has changed the table since."""
+        if not (copy := self.store.properties.get("bucketed", {}).get(table)):
+            return None
+        if copy["last_part"] in self.store.tables[table]["parts"] and self.only_grew_since(copy["version"]):
+            return copy
+        log.warning("the bucketed %s of %s are out of date; run bucket-index again", table, self.store.path)
+        return None
+
+    def _bucketed_table(self, table: str, copy: dict[str, Any]) -> BucketedTable:
+        # The catalog would look for a relative path in its warehouse.
+        root = Files(self.store.spark, self.store.path).absolute(self.store.path)
+        schema = self.stored(table).select(*_searched_columns(table)).schema
+        return BucketedTable(f"{root}/{copy['folder']}", schema, ZONINGS[table].key, copy["buckets"])
+
+
+def _searched_columns(table: str) -> list[str]:
+    return [ZONINGS[table].key, *(MEMBER_COLUMNS if table == "members" else ["series_id"])]
+
 
 def saved_encoder(store: Store, **expected: float | None) -> Encoder:
     """The vectors and grid saved in a store. ``expected`` parameters that are not None must match them."""

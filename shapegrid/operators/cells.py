@@ -15,14 +15,16 @@ from shapegrid.operators.zones import BY_CELL
 from shapegrid.runtime import materialize, materialize_counting
 
 
-def postings_in(stored: DataFrame, cells: DataFrame, grid: Grid, reach: int = 0) -> DataFrame:
-    """The stored postings with the key of one of the ``(grid_id, dim_1, ...)`` cells, or of one within ``reach``.
-
-    However many the cells are, only their zones are opened.
-    """
+def cell_keys(cells: DataFrame, grid: Grid, reach: int = 0) -> tuple[DataFrame, int]:
+    """The materialised keys of the ``(grid_id, dim_1, ...)`` cells and of those within ``reach``, and their number."""
     for name in grid.dims if reach else ():
         cells = cells.distinct().withColumn(name, F.explode(F.sequence(F.col(name) - reach, F.col(name) + reach)))
-    return BY_CELL.matching(stored, *materialize_counting(cells.select(grid.cell_key()).distinct())).drop("cell_key")
+    return materialize_counting(cells.select(grid.cell_key()).distinct())
+
+
+def postings_in(stored: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
+    """The stored postings with the key of one of the cells. However many those are, only their zones are opened."""
+    return BY_CELL.matching(stored, *cell_keys(cells, grid)).drop("cell_key")
 
 
 def cell_mates(queries: DataFrame, stored: DataFrame, grid: Grid) -> DataFrame:

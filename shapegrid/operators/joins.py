@@ -39,21 +39,36 @@ def salted(
     repeated. Any other key holds at most one ``MAX_SALTED_KEYS``-th of the facts. Finding them
     reads the facts a second time, or ``counted``, a cheaper table with the same keys.
     """
-    frequent = (facts if counted is None else counted).groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    hot = hot_keys(facts if counted is None else counted, key)
+    return with_one_salt(facts, hot, key), with_every_salt(dimension, hot, key)
+
+
+def hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """``(hot_key, salts)`` for the most frequent keys, which are ``MAX_SALTED_KEYS`` at most."""
+    frequent = facts.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
     needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(
+    return (
         frequent.orderBy(F.desc("count"), key)
         .limit(MAX_SALTED_KEYS)
         .select(F.col(key).alias("hot_key"), needed.alias("salts"))
     )
-    is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
-    salts = F.coalesce("salts", F.lit(1))
+
+
+def with_one_salt(facts: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Each row with one of the salts that ``hot_keys`` gave its key, chosen by hash."""
     scalars = [column.name for column in facts.schema if isinstance(column.dataType, AtomicType)]
-    spread = facts.join(hot, is_hot, "left").select(*facts.columns, F.pmod(F.xxhash64(*scalars), salts).alias("salt"))
-    repeated = dimension.join(hot, is_hot, "left").select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    )
-    return spread, repeated
+    salt = F.pmod(F.xxhash64(*scalars), F.coalesce("salts", F.lit(1)))
+    return _with_salt_counts(facts, hot, key).select(*facts.columns, salt.alias("salt"))
+
+
+def with_every_salt(dimension: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Each row once for every salt that ``hot_keys`` gave its key."""
+    salts = F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)
+    return _with_salt_counts(dimension, hot, key).select(*dimension.columns, F.explode(salts).alias("salt"))
+
+
+def _with_salt_counts(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("hot_key")), "left")
 
 
 def with_keys_of(history: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:

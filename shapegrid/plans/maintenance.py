@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shapegrid.index import ZONINGS, GridIndex
 from shapegrid.operators import cells, changes, locating, validation
+from shapegrid.operators.buckets import ROWS_PER_BUCKET
 from shapegrid.operators.sketching import to_postings
 from shapegrid.plans.collection import pending_changes
 from shapegrid.runtime import materialize_counting
@@ -53,6 +54,15 @@ def _last_kept_run(index: GridIndex) -> int:
     return max(kept, default=0)
 
 
+def bucket_index(spark: SparkSession, index_path: str, *, rows_per_bucket: int = ROWS_PER_BUCKET) -> GridIndex:
+    """Prepare an index for batches with too many keys to broadcast, so that they no longer shuffle it.
+
+    The members, postings and bands get copies in hash buckets. These stay in use through appends. After an
+    update, an expiry or a rewrite of the rows that they cover, searches do without them until this job runs again.
+    """
+    return GridIndex.open(spark, index_path).bucketed(rows_per_bucket)
+
+
 def relocate_series(spark: SparkSession, index_path: str, series_path: str) -> GridIndex:
     """Record which file holds each series now, after the collection has moved or was written anew.
 

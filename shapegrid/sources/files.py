@@ -37,6 +37,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """One spelling for all the ways to write a path."""
         return self._system.makeQualified(self._path(path)).toUri().toString().replace(":///", ":/", 1)

@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.ui.retainedExecutions": "10",
             "spark.python.unix.domain.socket.enabled": "true",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results are defined in UTC whatever the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
