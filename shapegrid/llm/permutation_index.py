@@ -5,145 +5,208 @@ inverted file of each. A query reads the files of its own nearest pivots, which
 footrule distance between the two orders. The vectors nearest by footrule are reranked exactly, and
 ever more of them as long as the latest still score about as high as the best.
 
-The index is split by vector into shards of bounded size, each with its own inverted files. A popular
-pivot or a crowd of copies is thereby spread over all tasks. Queries visit the shards in blocks, and
-only k matches per query leave a shard.
+The index is split by nearest pivot into regions, and a crowded region by hash into shards of bounded
+size, each with its own inverted files. A query goes only to the regions of its nearest pivots; how many
+it needs is measured when the index is built. Queries visit a shard in blocks, a popular shard is repeated
+over several tasks, and only k matches per query leave it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shapegrid.functions.arrays import arrow_schema, local_table, to_batch, to_numpy
-from shapegrid.llm.blocks import flattened, ranges
+from shapegrid.functions.arrays import arrow_schema, local_table, matrix_udf, to_batch, to_numpy
+from shapegrid.llm.blocks import flattened
+from shapegrid.llm.pivots import Pivots, Regions, rescaled
 from shapegrid.operators.partitioning import sample_by
 from shapegrid.runtime import materialize
 from shapegrid.sources.store import Store, publish
 
 VECTORS_PER_SHARD = 8192
 QUERIES_PER_BLOCK = 2048
-VECTORS_PER_PRODUCT = 1024
+BLOCKS_PER_TASK = 8
+QUERIES_PER_ROUTING = 64
 SAMPLE_PER_PIVOT = 4
 MIN_RERANKED = 256
 
-# Footrule is not trusted to order vectors whose cosines to a query are closer than this.
-COSINE_MARGIN = 0.05
+# Queries visit as many regions as hold this share of the true neighbours of some sampled vectors.
+COVERAGE = 0.97
+TRIAL_QUERIES = 256
+TRIAL_NEIGHBOURS = 10
+
+# Footrule is not trusted to order vectors whose cosines to a query differ by less than this share of their spread.
+MARGIN_SHARE = 0.4
 
 SHARD_SCHEMA = (
-    "shard bigint, vec_ids array<bigint>, vectors array<double>,"
+    "region int, shard int, vec_ids array<bigint>, vectors array<double>,"
     " file_sizes array<int>, slots array<int>, positions array<smallint>"
 )
-QUERY_BLOCK_SCHEMA = "query_ids array<bigint>, queries array<double>, orders array<int>"
-MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+PLACED_SCHEMA = "vec_id bigint, vector array<double>, region int"
+QUERY_BLOCK_SCHEMA = (
+    "region int, block int, query_ids array<bigint>, queries array<double>, orders array<int>, margins array<double>"
+)
+MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double, region int"
 RANKED_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``pivots`` are unit rows. ``shards`` has a row per shard, with its vectors and its inverted files."""
+    """``shards`` has a row per shard, with its vectors and its inverted files. A query visits ``probes`` regions."""
 
-    pivots: np.ndarray
+    pivots: Pivots
     depth: int
+    regions: Regions
     shards: DataFrame
-    n_shards: int
+    probes: int
+
+    @property
+    def n_shards(self) -> int:
+        return sum(_parts(self.regions.sizes, VECTORS_PER_SHARD))
 
     @classmethod
     def build(cls, embeddings: DataFrame, n_pivots: int = 1024, depth: int = 96) -> PermutationIndex:
         """Index every usable row of ``(vec_id, embedding)`` under its ``depth`` nearest pivots.
 
-        The pivots are picked from ``SAMPLE_PER_PIVOT * n_pivots`` rows, chosen by hash. A row takes no
-        part if its id is null, or if its vector is null, zero, or holds a null or non-finite component. An
-        id counts once, with the greatest of its vectors. Vectors of different lengths are an error; see
+        The pivots are picked from ``SAMPLE_PER_PIVOT * n_pivots`` rows, chosen by hash, and ``probes`` is
+        measured by an exact search for ``TRIAL_QUERIES`` of those.
+
+        A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite
+        component. An id counts once, with the greatest of its vectors. Vectors of different lengths are an error; see
         ``nearest_neighbours``. An empty table gives an index that finds nothing; other columns are ignored.
         """
         rows, count, length = _of_one_length(embeddings)
         sampled = SAMPLE_PER_PIVOT * n_pivots
         thinned = sample_by(rows, ["vec_id"], 2 * sampled / max(count, 1))
         sample = thinned.orderBy(F.xxhash64("vec_id")).limit(sampled).toArrow()
-        pivots = _spread_out(_unit(flattened(sample["vector"]).reshape(-1, length)), n_pivots)
-        depth = min(depth, len(pivots))
-        schema = arrow_schema(SHARD_SCHEMA)
+        pivots = Pivots.choose(flattened(sample["vector"]).reshape(-1, length), n_pivots)
+        depth, placed_schema, schema = min(depth, len(pivots)), arrow_schema(PLACED_SCHEMA), arrow_schema(SHARD_SCHEMA)
+        first_pivot = matrix_udf(lambda vectors: pivots.nearest(vectors, 1)[:, 0], "int")
+        vectors_at = rows.select(first_pivot("vector").alias("pivot")).groupBy("pivot").count()
+        regions = Regions.pack(dict(vectors_at.collect()), VECTORS_PER_SHARD)
+
+        def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                region = regions.of(pivots.nearest(to_numpy(batch["vector"]), 1)[:, 0])
+                yield to_batch([*batch.columns, region], placed_schema)
 
         def invert_shard(members: pa.Table) -> pa.Table:
             members = members.sort_by("vec_id")
-            vectors = _rescaled(to_numpy(members["vector"]))
-            orders = _nearest_pivots(vectors, pivots, depth).ravel()
+            vectors = rescaled(to_numpy(members["vector"]))
+            orders = pivots.nearest(vectors, depth).ravel()
             slots, positions = np.divmod(np.argsort(orders, kind="stable"), depth)
-            lists = to_numpy(members["vec_id"]), vectors, np.bincount(orders, minlength=len(pivots)), slots, positions
-            return pa.table(to_batch([to_numpy(members["part"])[:1], *map(_one_row, lists)], schema))
+            return _packed(members, schema, vectors, np.bincount(orders, minlength=len(pivots)), slots, positions)
 
-        n_shards = count // VECTORS_PER_SHARD + 1
-        shards = _in_parts(rows, n_shards).applyInArrow(invert_shard, SHARD_SCHEMA)
-        return cls(pivots, depth, materialize(shards), n_shards)
+        placed = _in_parts(rows.mapInArrow(place, PLACED_SCHEMA), _parts(regions.sizes, VECTORS_PER_SHARD))
+        shards = materialize(placed.applyInArrow(invert_shard, SHARD_SCHEMA))
+        return cls(pivots, depth, regions, shards, len(regions))._calibrated(sample[-TRIAL_QUERIES:])
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PermutationIndex:
         store = Store.open(spark, path)
         shards, saved = store.read("shards"), store.properties
-        pivots = flattened(store.read("pivots").toArrow()["values"]).reshape(-1, saved["dimensions"])
-        return cls(pivots, saved["depth"], shards, saved["n_shards"])
+        if "regions" not in saved:
+            raise ValueError(f"{path} was built by an earlier release; build it again")
+        pivots = Pivots(flattened(store.read("pivots").toArrow()["values"]).reshape(-1, saved["dimensions"]))
+        return cls(pivots, saved["depth"], Regions(**saved["regions"]), shards, saved["probes"])
 
     def save(self, path: str) -> None:
         """Publish the index as the next version of an output folder."""
-        spark = self.shards.sparkSession
-        tables = {"shards": self.shards, "pivots": local_table(spark, "values array<double>", [(self.pivots.ravel(),)])}
-        publish(spark, path, tables, depth=self.depth, n_shards=self.n_shards, dimensions=self.pivots.shape[1])
+        spark, pivots = self.shards.sparkSession, self.pivots.rows
+        tables = {"shards": self.shards, "pivots": local_table(spark, "values array<double>", [(pivots.ravel(),)])}
+        layout = {"depth": self.depth, "regions": asdict(self.regions), "dimensions": pivots.shape[1]}
+        publish(spark, path, tables, probes=self.probes, **layout)
 
     def search(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.08) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each row of ``(vec_id, embedding)``.
 
-        Each shard first reranks ``rerank_share`` of its vectors, and at least ``MIN_RERANKED``. Where a query
-        meets a crowd of near copies, it goes on past the crowd, if need be to its last vector. A share of 1 is
-        an exact search. ``score`` is the cosine in double precision, and ties go to the smaller id. A
-        query never finds its own id. Unusable queries, by the rules of ``build``, have no rows, and those of
+        Each visited shard first reranks ``rerank_share`` of its vectors, and at least ``MIN_RERANKED``. Where a
+        query meets a crowd of near copies, it goes on past the crowd, if need be to its last vector. A share of 1
+        is an exact search of all regions. ``score`` is the cosine in double precision, and ties go to the smaller
+        id. A query never finds its own id. Unusable queries, by the rules of ``build``, have no rows, and those of
         another length than the index's are an error.
         """
-        pivots, depth = self.pivots, self.depth
-        block_schema, match_schema = arrow_schema(QUERY_BLOCK_SCHEMA), arrow_schema(MATCH_SCHEMA)
-        least = max(MIN_RERANKED, k + 1)
+        (rows, count, length), own = _of_one_length(queries), self.pivots.rows.shape[1]
+        if not count or not len(self.pivots):
+            return local_table(queries.sparkSession, RANKED_SCHEMA, [])
+        if length != own:
+            raise ValueError(f"the queries have {length} components, but the index's vectors have {own}")
+        return self._nearest(rows, k, rerank_share).drop("region")
 
-        def order_block(members: pa.Table) -> pa.Table:
-            vectors = _rescaled(to_numpy(members["vector"]))
-            lists = to_numpy(members["vec_id"]), vectors, _nearest_pivots(vectors, pivots, depth)
-            return pa.table(to_batch(list(map(_one_row, lists)), block_schema))
+    def recall(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.08) -> float:
+        """The share of the queries' true ``k`` nearest that ``search`` finds, measured by brute force."""
+        found = self.search(queries, k, rerank_share).select("query_id", "vec_id", F.lit(1.0).alias("found"))
+        true = self.search(queries, k, 1.0).join(found, ["query_id", "vec_id"], "left")
+        return true.agg(F.coalesce(F.avg(F.coalesce("found", F.lit(0.0))), F.lit(1.0))).first()[0]
+
+    def _calibrated(self, trials: pa.Table) -> PermutationIndex:
+        """The index with the fewest ``probes`` that reach ``COVERAGE`` of the true neighbours of some of its rows."""
+        if len(self.regions) == 1:
+            return self
+        ranked = self.regions.ranked(self.pivots.nearest(to_numpy(trials["vector"]), len(self.pivots)))
+        places = dict(zip(trials["vec_id"].to_pylist(), np.argsort(ranked, axis=1), strict=True))
+        true = self._nearest(self.shards.sparkSession.createDataFrame(trials), TRIAL_NEIGHBOURS, 1.0)
+        needed = [places[match.query_id][match.region] + 1 for match in true.collect()]
+        return replace(self, probes=int(np.quantile(needed, COVERAGE, method="higher")))
+
+    def _nearest(self, queries: DataFrame, k: int, rerank_share: float) -> DataFrame:
+        """``search`` for usable, materialised queries, with the ``region`` of each match."""
+        depth, least, schema = self.depth, max(MIN_RERANKED, k + 1), arrow_schema(MATCH_SCHEMA)
 
         def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for visit in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
                 shard = _Shard(visit, depth)
                 reranked = max(least, math.ceil(rerank_share * len(shard.vec_ids)))
-                query_ids = flattened(visit["query_ids"])
+                query_ids, margins = flattened(visit["query_ids"]), flattened(visit["margins"])
                 vectors, orders = (flattened(visit[name]).reshape(len(query_ids), -1) for name in ("queries", "orders"))
-                found = [
-                    shard.search(query_id, vector, order, reranked, k)
-                    for query_id, vector, order in zip(query_ids, vectors, orders, strict=True)
-                ]
-                yield to_batch([np.concatenate(column) for column in zip(*found, strict=True)], match_schema)
-
-        rows, count, length = _of_one_length(queries)
-        if not count or not len(pivots):
-            return local_table(queries.sparkSession, RANKED_SCHEMA, [])
-        if length != pivots.shape[1]:
-            raise ValueError(f"the queries have {length} components, but the index's vectors have {pivots.shape[1]}")
-        blocks = _in_parts(rows, count // QUERIES_PER_BLOCK + 1).applyInArrow(order_block, QUERY_BLOCK_SCHEMA)
-        visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))))
-        # Both sides have few but large rows, so neither may be broadcast on an estimate.
-        matches = visits.join(self.shards.hint("merge"), "shard").mapInArrow(search_shards, MATCH_SCHEMA)
+                asked = zip(query_ids, vectors, orders, margins, strict=True)
+                found = [shard.search(*query, reranked, k) for query in asked]
+                columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+                yield to_batch([*columns, to_numpy(visit["region"]).repeat(len(columns[0]))], schema)
+
+        routes = self._routes(queries, self.probes if rerank_share < 1 else len(self.regions), least)
+        matches = self._visits(routes).mapInArrow(search_shards, MATCH_SCHEMA)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return matches.select("query_id", rank.alias("rank"), "vec_id", "score", "region").where(F.col("rank") <= k)
 
-    def recall(self, queries: DataFrame, k: int = 5, rerank_share: float = 0.08) -> float:
-        """The share of the queries' true ``k`` nearest that ``search`` finds, measured by brute force."""
-        found = self.search(queries, k, rerank_share).select("query_id", "vec_id", F.lit(1.0).alias("found"))
-        true = self.search(queries, k, 1.0).join(found, ["query_id", "vec_id"], "left")
-        return true.agg(F.coalesce(F.avg(F.coalesce("found", F.lit(0.0))), F.lit(1.0))).first()[0]
+    def _routes(self, queries: DataFrame, probes: int, least: int) -> DataFrame:
+        """A row for each query and region that it visits."""
+        pivots, regions, schema = self.pivots, self.regions, arrow_schema(PLACED_SCHEMA)
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), QUERIES_PER_ROUTING):
+                    some = batch.slice(start, QUERIES_PER_ROUTING)
+                    rows, visited = regions.visits(pivots.nearest(to_numpy(some["vector"]), len(pivots)), probes, least)
+                    yield to_batch([*some.take(rows).columns, visited], schema)
+
+        return queries.mapInArrow(route, PLACED_SCHEMA)
+
+    def _visits(self, routes: DataFrame) -> DataFrame:
+        """A row for each block of a region's visitors and each of its shards, with the columns of both."""
+        pivots, depth, schema = self.pivots, self.depth, arrow_schema(QUERY_BLOCK_SCHEMA)
+
+        def order_block(members: pa.Table) -> pa.Table:
+            vectors = rescaled(to_numpy(members["vector"]))
+            margins = MARGIN_SHARE * pivots.spreads(vectors)
+            return _packed(members, schema, vectors, pivots.nearest(vectors, depth), margins)
+
+        visitors = dict(routes.groupBy("region").count().collect())
+        block_counts = _parts((visitors.get(region, 0) for region in range(len(self.regions))), QUERIES_PER_BLOCK)
+        salts = _of_region(_parts(block_counts, BLOCKS_PER_TASK))
+        own_shards = F.sequence(F.lit(0), _of_region(_parts(self.regions.sizes, VECTORS_PER_SHARD)) - 1)
+        blocks = _in_parts(routes, block_counts).applyInArrow(order_block, QUERY_BLOCK_SCHEMA)
+        blocks = blocks.select("*", (F.col("block") % salts).alias("salt"), F.explode(own_shards).alias("shard"))
+        shards = self.shards.where(salts > 0).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # Both sides have few but large rows, so neither may be broadcast on an estimate.
+        return blocks.join(shards.hint("merge"), ["region", "shard", "salt"])
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -159,34 +222,49 @@ class _Shard:
     """One row of the index. Slots number its vectors in the order of their ids."""
 
     def __init__(self, row: pa.RecordBatch, depth: int):
-        self.vec_ids, vectors, self._file_sizes, self._slots, self._positions = (
+        self.vec_ids, vectors, self._file_sizes, slots, positions = (
             flattened(row[name]) for name in ("vec_ids", "vectors", "file_sizes", "slots", "positions")
         )
         self._vectors = vectors.reshape(len(self.vec_ids), -1)
         self._norms = np.linalg.norm(self._vectors, axis=1)
-        self._file_starts = np.cumsum(self._file_sizes) - self._file_sizes
+        file_ends = np.cumsum(self._file_sizes)
+        self._slots, self._positions = np.split(slots, file_ends), np.split(positions, file_ends)
         self._depth = depth
 
-    def search(self, query_id: int, query: np.ndarray, order: np.ndarray, count: int, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` best matches, from reranking at least ``count`` vectors in footrule order; ``count`` exceeds ``k``.
+    def search(
+        self, query_id: int, query: np.ndarray, order: np.ndarray, margin: float, count: int, k: int
+    ) -> tuple[np.ndarray, ...]:
+        """The ``k`` best matches among at least ``count`` vectors; ``count`` exceeds ``k``."""
+        slots = np.flatnonzero(self.vec_ids != query_id)
+        if count >= len(slots):
+            scores = self._cosines(slice(None), query)[slots]
+        else:
+            slots, scores = self._rerank(slots, query, order, margin, count, k)
+        best = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
+        best = best[np.lexsort((slots[best], -scores[best]))[:k]]
+        return np.full(len(best), query_id), self.vec_ids[slots[best]], scores[best]
+
+    def _rerank(
+        self, slots: np.ndarray, query: np.ndarray, order: np.ndarray, margin: float, count: int, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """At least the first ``count`` slots in footrule order, and their scores.
 
         Near copies stand in that order almost at random, so a cut through them would lose true neighbours.
-        The count is therefore doubled until its later half holds nothing within ``COSINE_MARGIN`` of the
-        k-th best score. Vectors that share a pivot with the query and tie by footrule are never parted.
+        The count is therefore doubled until its later half holds nothing within ``margin`` of the k-th best
+        score. Vectors that share a pivot with the query and tie by footrule are never parted.
         """
         footrule, unrelated = self._footrule(order), self._depth * (self._depth + 1)
-        slots = np.argsort(footrule * len(footrule) + np.arange(len(footrule)))
-        slots = slots[self.vec_ids[slots] != query_id]
+        # The narrowest integers take NumPy's radix sort.
+        slots = slots[np.argsort(footrule[slots].astype(np.min_scalar_type(unrelated)), kind="stable")]
         footrule, scores = footrule[slots], self._cosines(slots[: count // 2], query)
         while len(scores) < len(slots):
             if count < len(slots) and footrule[count - 1] < unrelated:
                 count = np.searchsorted(footrule, footrule[count - 1], side="right")
             latest = self._cosines(slots[len(scores) : count], query)
             scores, count = np.concatenate([scores, latest]), 2 * count
-            if np.count_nonzero(scores > latest.max() + COSINE_MARGIN) >= k:
+            if np.count_nonzero(scores > latest.max() + margin) >= k:
                 break
-        best = np.lexsort((slots[: len(scores)], -scores))[:k]
-        return np.full(len(best), query_id), self.vec_ids[slots[best]], scores[best]
+        return slots[: len(scores)], scores
 
     def _footrule(self, order: np.ndarray) -> np.ndarray:
         """Each slot's distance from a query's order of pivots.
@@ -194,15 +272,14 @@ class _Shard:
         A pivot missing from an order stands at position ``depth``. Orders with nothing in common are then
         ``depth * (depth + 1)`` apart, and a pivot shared at i and j takes ``2 * (depth - max(i, j))`` off.
         """
-        size, sizes = len(self.vec_ids), self._file_sizes[order]
-        postings = ranges(self._file_starts[order], sizes)
-        later = np.maximum(self._positions[postings], np.repeat(np.arange(self._depth, dtype=np.int16), sizes))
-        shared = np.bincount(self._slots[postings], self._depth - later, minlength=size)
+        pivots, own = order.tolist(), np.repeat(np.arange(self._depth, dtype=np.int16), self._file_sizes[order])
+        slots, positions = (np.concatenate([files[at] for at in pivots]) for files in (self._slots, self._positions))
+        shared = np.bincount(slots, self._depth - np.maximum(positions, own), minlength=len(self.vec_ids))
         return self._depth * (self._depth + 1) - 2 * shared
 
-    def _cosines(self, slots: np.ndarray, query: np.ndarray) -> np.ndarray:
+    def _cosines(self, slots: np.ndarray | slice, query: np.ndarray) -> np.ndarray:
         # Summed row by row, so that equal vectors get equal scores wherever they lie.
-        return (self._vectors[slots] * query).sum(axis=1) / (self._norms[slots] * np.linalg.norm(query))
+        return np.einsum("ij,j->i", self._vectors[slots], query) / (self._norms[slots] * np.linalg.norm(query))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -223,40 +300,21 @@ def _of_one_length(embeddings: DataFrame) -> tuple[DataFrame, int, int]:
     return rows, count, longest or 1
 
 
-def _in_parts(rows: DataFrame, parts: int) -> GroupedData:
-    return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).groupBy("part")
-
-
-def _one_row(values: np.ndarray) -> np.ndarray:
-    return values.reshape(1, -1)
-
-
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row times a power of two, which changes no cosine and keeps its squares from overflowing."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def _parts(sizes: Iterable[int], capacity: int) -> list[int]:
+    return [math.ceil(size / capacity) for size in sizes]
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = _rescaled(vectors)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _of_region(values: list[int]) -> Column:
+    return F.get(F.lit(values), "region")
 
 
-def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
-    """Pivots by farthest-first traversal, so that a crowd of near copies yields only one."""
-    chosen: list[int] = []
-    nearness = np.full(len(sample), -np.inf)
-    while len(chosen) < min(count, len(sample)) and nearness.min() < 1 - 1e-12:
-        chosen.append(int(nearness.argmin()))
-        nearness = np.maximum(nearness, np.einsum("ij,j->i", sample, sample[chosen[-1]]))
-    return sample[chosen]
+def _in_parts(rows: DataFrame, parts: list[int]) -> GroupedData:
+    """Each region's rows, dealt by hash into its number of parts."""
+    return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), _of_region(parts))).groupBy("region", "part")
 
 
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
-    """Each vector's ``depth`` nearest pivots, nearest first."""
-    orders = []
-    for start in range(0, len(vectors), VECTORS_PER_PRODUCT):
-        distances = -vectors[start : start + VECTORS_PER_PRODUCT] @ pivots.T
-        nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
-        ranks = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1, kind="stable")
-        orders.append(np.take_along_axis(nearest, ranks, axis=1))
-    return np.concatenate(orders)
+def _packed(members: pa.Table, schema: pa.Schema, *arrays: np.ndarray) -> pa.Table:
+    """One part as one row: its region, its number, its ids, and each array as a flat list."""
+    keys = [to_numpy(members[name])[:1] for name in ("region", "part")]
+    lists = [values.reshape(1, -1) for values in (to_numpy(members["vec_id"]), *arrays)]
+    return pa.table(to_batch([*keys, *lists], schema))

@@ -8,6 +8,7 @@ import pytest
 
 from shapegrid.llm import permutation_index, queries
 from shapegrid.llm.permutation_index import PermutationIndex, nearest_neighbours
+from shapegrid.llm.pivots import Regions
 from tests.brute_force import rows as stored_rows
 from tests.llm import brute_force, made_up
 
@@ -60,6 +61,28 @@ def test_queries_beside_a_crowd_find_its_nearest_members(spark):
     assert checked_recall(found, ids, vectors) == 1
 
 
+@pytest.mark.parametrize("shared_direction", [0, 2])
+def test_queries_visit_few_regions_of_clustered_vectors(spark, monkeypatch, tmp_path, shared_direction):
+    for name, value in {"VECTORS_PER_SHARD": 512, "QUERIES_PER_BLOCK": 8, "BLOCKS_PER_TASK": 1}.items():
+        monkeypatch.setattr(permutation_index, name, value)
+    ids, random = np.arange(12_000), np.random.default_rng(2)
+    topics = shared_direction + random.normal(size=(301, 64))
+    vectors = topics[ids % 301] + 0.5 * random.normal(size=(12_000, 64))
+    rows = embeddings(spark, zip(ids, vectors, strict=True)).select("vec_id", "embedding").checkpoint()
+    PermutationIndex.build(rows).save(str(tmp_path))
+    index, asked = PermutationIndex.open(spark, str(tmp_path)), rows.where("vec_id % 50 = 0")
+    assert sum(index.regions.sizes) == len(ids) and index.probes < 0.2 * len(index.regions)
+    assert checked_recall(index.search(asked).collect(), ids, vectors) >= 0.9
+    assert checked_recall(index.search(asked, rerank_share=1).collect(), ids, vectors) == 1
+
+
+def test_a_crowded_pivot_is_a_region_and_a_query_goes_on_until_it_has_met_enough():
+    regions = Regions.pack({0: 2, 1: 50, 2: 6, 3: 4, 5: 1}, capacity=10)
+    assert (regions.starts, regions.sizes) == ([0, 1, 2, 5], [2, 50, 10, 1])
+    rows, visited = regions.visits(np.array([[1, 2, 3, 4, 0, 5], [5, 0, 1, 2, 3, 4]]), probes=1, least=6)
+    assert list(zip(rows, visited, strict=True)) == [(0, 1), (1, 3), (1, 2)]
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1, 0]), (9, [1e300, 1e300]), (3, [1e-300, 0]), (2, [4, 0]), (2, [4, 0]), (2, [0, 1]), (-1, [-1, 0])]
     odd = [None, [], [0, -0.0], [1, None], [1, np.nan], [np.inf, 1]]
