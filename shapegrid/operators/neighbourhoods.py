@@ -65,7 +65,7 @@ def nearest_distance_quantiles(series: DataFrame, percents: Sequence[int] = (10,
     """
     series = materialize(series.select("series_id", "points"))
     search = ExactSearch(series, others_only=True)
-    bounded = materialize(search.search_home(as_queries(series), 1)[1])
+    _, bounded = search.search_home(as_queries(series), 1)
     farthest = bounded.agg(F.percentile_approx("radius", min(max(percents) + 1, 100) / 100)).first()[0]
     nearer = search.search_elsewhere(bounded.withColumn("radius", F.least("radius", F.lit(farthest))), 1)
     known = nearer.select("query_id", "distance").unionAll(bounded.select("query_id", "radius"))

@@ -83,3 +83,12 @@ def test_widening_shuffles_no_copy_per_width_and_band(run_as_if_large, data_dir)
     rows, shuffled = run_as_if_large("widening_search")
     assert_same_rows(rows, stated_rows("widening_search", data_dir))
     assert shuffled < 3
+
+
+def test_distance_quantiles_shuffle_no_copy_per_region(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("nearest_distance_quantiles")
+    _, z = brute_force.shapes(data_dir)
+    nearest = np.sqrt(2 * 256 - 2 * np.sort(z @ z.T)[:, -2])
+    expected = np.percentile(nearest, [10, 25, 50, 75, 90], method="inverted_cdf")
+    np.testing.assert_allclose(rows.sort_by("pct")["distance"], expected, atol=1e-6)
+    assert shuffled < 9
