@@ -92,3 +92,13 @@ def test_distance_quantiles_shuffle_no_copy_per_region(run_as_if_large, data_dir
     expected = np.percentile(nearest, [10, 25, 50, 75, 90], method="inverted_cdf")
     np.testing.assert_allclose(rows.sort_by("pct")["distance"], expected, atol=1e-6)
     assert shuffled < 9
+
+
+def test_search_volume_shuffles_no_cell_contents(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("search_volume_estimate")
+    points = brute_force.usable(data_dir, "query_series", "query_id")[1], brute_force.usable(data_dir)[1]
+    assert shuffled < 4
+    assert sorted(rows["cell_width"].to_pylist()) == [1, 2, 4, 8, 16]
+    for row in rows.to_pylist():
+        cells = (brute_force.cells(data_dir, brute_force.normalized(side), row["cell_width"]) for side in points)
+        assert row["pairs"] == np.count_nonzero(brute_force.votes(*cells))
