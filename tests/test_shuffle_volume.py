@@ -102,3 +102,10 @@ def test_search_volume_shuffles_no_cell_contents(run_as_if_large, data_dir):
     for row in rows.to_pylist():
         cells = (brute_force.cells(data_dir, brute_force.normalized(side), row["cell_width"]) for side in points)
         assert row["pairs"] == np.count_nonzero(brute_force.votes(*cells))
+
+
+def test_tuning_an_index_shuffles_no_copy_per_band(run_as_if_large):
+    rows, shuffled = run_as_if_large("index_auto_tune")
+    (chosen,) = rows.filter(rows["chosen"]).to_pylist()
+    assert chosen["recall"] >= 0.9 and chosen["candidates"] > 0
+    assert shuffled < 20
