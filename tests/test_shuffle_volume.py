@@ -109,3 +109,9 @@ def test_tuning_an_index_shuffles_no_copy_per_band(run_as_if_large):
     (chosen,) = rows.filter(rows["chosen"]).to_pylist()
     assert chosen["recall"] >= 0.9 and chosen["candidates"] > 0
     assert shuffled < 20
+
+
+def test_outliers_shuffle_no_copy_per_region(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("outlier_series")
+    assert_same_rows(rows, stated_rows("outlier_series", data_dir))
+    assert shuffled < 11
