@@ -115,3 +115,9 @@ def test_outliers_shuffle_no_copy_per_region(run_as_if_large, data_dir):
     rows, shuffled = run_as_if_large("outlier_series")
     assert_same_rows(rows, stated_rows("outlier_series", data_dir))
     assert shuffled < 11
+
+
+def test_comparing_parameters_shuffles_no_copy_per_band(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("parameter_tuning")
+    assert_same_rows(rows, stated_rows("parameter_tuning", data_dir))
+    assert shuffled < 9
