@@ -121,3 +121,9 @@ def test_comparing_parameters_shuffles_no_copy_per_band(run_as_if_large, data_di
     rows, shuffled = run_as_if_large("parameter_tuning")
     assert_same_rows(rows, stated_rows("parameter_tuning", data_dir))
     assert shuffled < 9
+
+
+def test_mixed_thresholds_shuffle_no_copy_per_band(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("per_request_search")
+    assert_same_rows(rows, stated_rows("per_request_search", data_dir))
+    assert shuffled < 3
