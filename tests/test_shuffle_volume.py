@@ -127,3 +127,9 @@ def test_mixed_thresholds_shuffle_no_copy_per_band(run_as_if_large, data_dir):
     rows, shuffled = run_as_if_large("per_request_search")
     assert_same_rows(rows, stated_rows("per_request_search", data_dir))
     assert shuffled < 3
+
+
+def test_correlated_pairs_shuffle_no_copy_per_region_of_a_crowd(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("correlated_pairs")
+    assert_same_rows(rows, stated_rows("correlated_pairs", data_dir))
+    assert shuffled < 8
