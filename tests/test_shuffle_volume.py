@@ -133,3 +133,12 @@ def test_correlated_pairs_shuffle_no_copy_per_region_of_a_crowd(run_as_if_large,
     rows, shuffled = run_as_if_large("correlated_pairs")
     assert_same_rows(rows, stated_rows("correlated_pairs", data_dir))
     assert shuffled < 8
+
+
+def test_a_neighbour_graph_shuffles_no_copy_per_region(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("knn_graph")
+    _, z = brute_force.shapes(data_dir)
+    ids, fifth_other = rows["series_id"].to_numpy(), np.sqrt(2 * 256 - 2 * np.sort(z @ z.T)[:, -6])
+    assert np.bincount(ids).tolist() == [5] * SERIES_COUNT
+    assert np.mean(rows["distance"].to_numpy() <= fifth_other[ids] + 1e-6) >= 0.9
+    assert shuffled < 9
