@@ -142,3 +142,9 @@ def test_a_neighbour_graph_shuffles_no_copy_per_region(run_as_if_large, data_dir
     assert np.bincount(ids).tolist() == [5] * SERIES_COUNT
     assert np.mean(rows["distance"].to_numpy() <= fifth_other[ids] + 1e-6) >= 0.9
     assert shuffled < 9
+
+
+def test_density_clusters_shuffle_no_copy_per_region_of_a_crowd(run_as_if_large, data_dir):
+    rows, shuffled = run_as_if_large("density_clusters")
+    assert_same_rows(rows, stated_rows("density_clusters", data_dir))
+    assert shuffled < 9
