@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shapegrid.functions.regions import waves
-from shapegrid.operators import bands, crossing, exact_search, joins, partitioning
+from shapegrid.operators import bands, crossing, exact_search, joins, partitioning, sensors
 from shapegrid.queries.catalogue import analyses, stated_sql
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, plan_steps, run_sql
@@ -148,3 +148,13 @@ def test_density_clusters_shuffle_no_copy_per_region_of_a_crowd(run_as_if_large,
     rows, shuffled = run_as_if_large("density_clusters")
     assert_same_rows(rows, stated_rows("density_clusters", data_dir))
     assert shuffled < 9
+
+
+def test_readings_are_dealt_to_enough_tasks_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(sensors, "READINGS_PER_TASK", 2000)
+    columns = "id AS reading_id", "1L AS sensor_id", "timestamp_seconds(id * 30) AS read_at", "float(id % 2) AS reading"
+    readings = spark.range(40_000).selectExpr(*columns)
+    minutes = sensors.minute_values(readings.unionAll(readings))
+    assert sorted(minutes.collect()) == [(1, minute, 0.5, 2) for minute in range(20_000)]
+    (shuffle,) = plan_steps(minutes, "ShuffleExchangeExec")
+    assert shuffle.numPartitions() >= 40 and "Aggregate" not in shuffle.toString()
