@@ -26,11 +26,12 @@ def outliers(series: DataFrame, count: int = 100) -> DataFrame:
     """The ``count`` series farthest from their nearest other series.
 
     A search of its own region bounds each series' distance from above. The highest bounds are
-    settled exactly first; of the rest, only those whose bound could still make the list are.
+    settled exactly first; of the rest, only those whose bound could still make the list are searched,
+    each until it meets a series so near that it cannot.
     """
     series = materialize(series.select("series_id", "points"))
     search = ExactSearch(series, others_only=True)
-    bounded = materialize(search.search_home(as_queries(series), 1)[1])
+    bounded = search.search_own_homes(1)[1]
     suspects = bounded.orderBy(F.desc("radius"), "query_id").limit(SUSPECTS_PER_OUTLIER * count)
     settled = materialize(_loneliest(search.nearest_within(suspects, 1), count))
 
@@ -38,7 +39,8 @@ def outliers(series: DataFrame, count: int = 100) -> DataFrame:
     if last := settled.where(F.col("rank") == count).first():
         wins_tie = (F.col("radius") == last.distance) & (F.col("query_id") < last.query_id)
         contenders = contenders.where((F.col("radius") > last.distance) | wins_tie)
-    ranked = _loneliest(settled.unionByName(search.nearest_within(contenders, 1)), count)
+    nearest = search.nearest_within(contenders, 1, near_enough=last.distance if last else 0.0)
+    ranked = _loneliest(settled.unionByName(nearest), count)
     return ranked.toDF("series_id", "nearest_id", "distance", "rank")
 
 
@@ -65,7 +67,7 @@ def nearest_distance_quantiles(series: DataFrame, percents: Sequence[int] = (10,
     """
     series = materialize(series.select("series_id", "points"))
     search = ExactSearch(series, others_only=True)
-    _, bounded = search.search_home(as_queries(series), 1)
+    _, bounded = search.search_own_homes(1)
     farthest = bounded.agg(F.percentile_approx("radius", min(max(percents) + 1, 100) / 100)).first()[0]
     nearer = search.search_elsewhere(bounded.withColumn("radius", F.least("radius", F.lit(farthest))), 1)
     known = nearer.select("query_id", "distance").unionAll(bounded.select("query_id", "radius"))

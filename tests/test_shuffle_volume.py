@@ -117,6 +117,12 @@ def test_outliers_shuffle_no_copy_per_region(run_as_if_large, data_dir):
     assert shuffled < 11
 
 
+@pytest.mark.parametrize(("name", "most"), [("outlier_series", 6.5), ("nearest_distance_quantiles", 4.5)])
+def test_series_are_shuffled_to_their_own_region_only_once(run_as_if_large, name, most):
+    _, shuffled = run_as_if_large(name)
+    assert shuffled < most
+
+
 def test_comparing_parameters_shuffles_no_copy_per_band(run_as_if_large, data_dir):
     rows, shuffled = run_as_if_large("parameter_tuning")
     assert_same_rows(rows, stated_rows("parameter_tuning", data_dir))
