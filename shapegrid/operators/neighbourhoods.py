@@ -18,7 +18,7 @@ SUSPECTS_PER_OUTLIER = 10
 def neighbour_graph(series: DataFrame, k: int = 5, recall: float = DEFAULT_RECALL) -> DataFrame:
     """Link each series to ``k`` near others, so that ``recall`` of all links go to true nearest ones; 1 is exact."""
     series = materialize(series.select("series_id", "points"))
-    matches = RecallSearch(series, others_only=True).nearest_to_recall(as_queries(series), k, recall).matches
+    matches = RecallSearch(series, others_only=True).neighbours_to_recall(k, recall).matches
     return matches.toDF("series_id", "neighbour_id", "distance", "rank")
 
 

@@ -46,10 +46,16 @@ class RecallSearch(ExactSearch):
         Over the whole batch, at least ``recall`` of them are expected to be among the true ``k`` nearest. That
         rests on ``SAMPLED_QUERIES`` of the queries, chosen by hash. A recall of 1 is exact and needs no sample.
         """
-        if not 0 < recall <= 1:
-            raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
+        _check_recall(recall)
         at_home, bounded = self.search_home(materialize(queries.select("query_id", "points")), k)
-        bounded, count = materialize_counting(bounded)
+        return self._complete(at_home, *materialize_counting(bounded), k, recall)
+
+    def neighbours_to_recall(self, k: int = DEFAULT_K, recall: float = DEFAULT_RECALL) -> Approximation:
+        """``nearest_to_recall`` for materialised series as their own queries."""
+        _check_recall(recall)
+        return self._complete(*self.search_own_homes(k), self._series.count(), k, recall)
+
+    def _complete(self, at_home: DataFrame, bounded: DataFrame, count: int, k: int, recall: float) -> Approximation:
         reach = 1.0
         if recall < 1 and count:
             thinned = sample_by(bounded, ["query_id"], 2 * SAMPLED_QUERIES / count)
@@ -81,3 +87,8 @@ def least_reach(needed: np.ndarray, queries: int, recall: float) -> float:
     """
     wanted = recall + STANDARD_ERRORS * math.sqrt(recall * (1 - recall) / queries)
     return float(np.quantile(needed, min(wanted, 1), method="higher").clip(max=1)) if len(needed) else 1.0
+
+
+def _check_recall(recall: float) -> None:
+    if not 0 < recall <= 1:
+        raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")

@@ -66,3 +66,10 @@ def test_noise_is_sifted_down_to_the_pairs_in_reach():
         np.add.at(listed, pairs, 1)
     assert (listed[distances <= limit[:, None]] == 1).all()
     assert listed.sum() < 7 * len(noise)
+
+
+def test_an_exact_graph_links_spare_copies_and_crowded_regions(series, points):
+    distances = distances_to_others(points)
+    graph = neighbourhoods.neighbour_graph(series, k=5, recall=1).orderBy("series_id", "rank").toArrow()
+    assert graph["neighbour_id"].to_pylist() == np.argsort(distances, kind="stable")[:, :5].ravel().tolist()
+    np.testing.assert_allclose(graph["distance"], np.sort(distances)[:, :5].ravel(), rtol=0, atol=2e-9)

@@ -150,6 +150,11 @@ def test_a_neighbour_graph_shuffles_no_copy_per_region(run_as_if_large, data_dir
     assert shuffled < 9
 
 
+def test_a_neighbour_graph_shuffles_series_to_their_own_region_only_once(run_as_if_large):
+    _, shuffled = run_as_if_large("knn_graph")
+    assert shuffled < 5
+
+
 def test_density_clusters_shuffle_no_copy_per_region_of_a_crowd(run_as_if_large, data_dir):
     rows, shuffled = run_as_if_large("density_clusters")
     assert_same_rows(rows, stated_rows("density_clusters", data_dir))
