@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shapegrid.functions.regions import waves
-from shapegrid.operators import bands, crossing, exact_search, joins, partitioning, sensors
+from shapegrid.operators import bands, crossing, exact_search, joins, partitioning, sensors, tiles
 from shapegrid.queries.catalogue import analyses, stated_sql
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, plan_steps, run_sql
@@ -161,6 +161,25 @@ def test_density_clusters_shuffle_no_copy_per_region_of_a_crowd(run_as_if_large,
     assert shuffled < 9
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 100_000])
+def test_warping_shuffles_no_copy_per_shared_band(run_as_if_large, data_dir, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(bands, "PAIRS_PER_SHUFFLED_ROW", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows, shuffled = run_as_if_large("warped_rerank")
+    monkeypatch.setattr(exact_search, "MAX_SCAN_QUERIES", SERIES_COUNT)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100_000)
+    assert_same_rows(rows, run_as_if_large("warped_rerank")[0])
+    assert shuffled < 14
+
+
+@pytest.mark.parametrize("name", ["warped_rerank", "scoped_search"])
+def test_tiles_give_odd_rows_the_same_matches_as_a_scan(spark, odd_dir, monkeypatch, name):
+    scanned = analyses()[name](spark, odd_dir).toArrow()
+    monkeypatch.setattr(exact_search, "MAX_SCAN_QUERIES", 0)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 8)
+    assert_same_rows(analyses()[name](spark, odd_dir), scanned)
+
+
 def test_readings_are_dealt_to_enough_tasks_before_they_are_grouped(spark, monkeypatch):
     monkeypatch.setattr(sensors, "READINGS_PER_TASK", 2000)
     columns = "id AS reading_id", "1L AS sensor_id", "timestamp_seconds(id * 30) AS read_at", "float(id % 2) AS reading"
