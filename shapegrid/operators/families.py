@@ -19,7 +19,6 @@ from shapegrid.operators.exact_search import as_queries
 from shapegrid.operators.grid_search import GridSearch
 from shapegrid.operators.joins import lookup
 from shapegrid.operators.sketching import Encoder
-from shapegrid.operators.validation import accepted
 from shapegrid.operators.votes import distinct_signatures, vote_join, vote_links
 from shapegrid.runtime import materialize, materialize_as_table
 
@@ -27,9 +26,13 @@ STEPS_PER_REWRITE = 16
 
 
 def similar_pairs(series: DataFrame, encoder: Encoder, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every link ``series_a < series_b`` of a collection, with its ``votes`` and ``distance``."""
-    encoded = materialize(accepted(encoder.screen(series, "series_id", keep=("points", "content_key", "signature"))))
-    search = GridSearch(encoded, encoded, encoder.grid)
+    """Every link ``series_a < series_b`` of a collection, with its ``votes`` and ``distance``.
+
+    The links are found on signatures. The collection is then read again, for the points of the linked series.
+    """
+    members = encoder.members(series).where(F.col("series_id").isNotNull())
+    encoded = materialize(members.select("series_id", "content_key", "signature"))
+    search = GridSearch(encoded, series, encoder.grid)
     pairs = search.all_candidates(as_queries(encoded), threshold, Pairing(one_way=True))
     ids = "query_id", "series_id"
     return pairs.select(F.least(*ids).alias("series_a"), F.greatest(*ids).alias("series_b"), "votes", "distance")

@@ -52,6 +52,19 @@ def test_a_self_join_meets_each_pair_once_and_shuffles_no_mirrored_tiles(spark,
     assert half < 0.6 * whole
 
 
+def test_one_table_is_sent_to_each_of_its_tiles_once(spark):
+    def list_pairs(asked, stored, meeting):
+        rows, cols = np.nonzero(meeting)
+        return tuple(np.sort([asked["query_id"][rows], stored["series_id"][cols]], axis=0))
+
+    series = skewed(spark, 900, "series_id")
+    tiling = tile(None, series.unionAll(spark.range(1000, 1100).selectExpr("id", "id")), 256, min_series=2)
+    expected = skewed(spark, 900, "query_id").join(series, "bucket").where("query_id <= series_id").drop("bucket")
+    assert_same_rows(tiling.apply(list_pairs, "query_id bigint, series_id bigint"), expected)
+    # The crowd of 300 is cut into two groups, so each of its rows is in two tiles.
+    assert tiling.series.count() == 600 + 2 * 300
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_the_plain_join(spark, tight_limits, how):
     facts = skewed(spark, 900, "fact").withColumn("bucket", F.nullif("bucket", F.lit(2)))

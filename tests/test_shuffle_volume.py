@@ -7,11 +7,14 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shapegrid.functions.regions import waves
 from shapegrid.operators import bands, crossing, exact_search, joins, partitioning, sensors, tiles
+from shapegrid.operators.families import similar_pairs
 from shapegrid.queries.catalogue import analyses, stated_sql
+from shapegrid.queries.inputs import Inputs
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, plan_steps, run_sql
 
@@ -180,6 +183,27 @@ def test_tiles_give_odd_rows_the_same_matches_as_a_scan(spark, odd_dir, monkeypa
     assert_same_rows(analyses()[name](spark, odd_dir), scanned)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 100_000])
+def test_a_self_join_shuffles_the_points_of_linked_series_only(
+    run_as_if_large, data_dir, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(bands, "PAIRS_PER_SHUFFLED_ROW", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows, shuffled = run_as_if_large("similarity_self_join")
+    assert_same_rows(rows, stated_rows("similarity_self_join", data_dir))
+    assert shuffled < 7
+
+
+@pytest.mark.parametrize("max_scan_queries", [0, 2048])
+def test_a_self_join_links_no_null_id_and_no_odd_row(spark, odd_dir, monkeypatch, max_scan_queries):
+    monkeypatch.setattr(exact_search, "MAX_SCAN_QUERIES", max_scan_queries)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 8)
+    data, expected = Inputs(spark, odd_dir), stated_rows("similarity_self_join", odd_dir)
+    without_id = data.series.where("series_id = 30").withColumn("series_id", F.lit(None).cast("bigint"))
+    assert_same_rows(similar_pairs(data.series.unionByName(without_id), data.encoder), expected)
+    assert similar_pairs(data.series, data.encoder, threshold=1).isEmpty()
+
+
 def test_readings_are_dealt_to_enough_tasks_before_they_are_grouped(spark, monkeypatch):
     monkeypatch.setattr(sensors, "READINGS_PER_TASK", 2000)
     columns = "id AS reading_id", "1L AS sensor_id", "timestamp_seconds(id * 30) AS read_at", "float(id % 2) AS reading"
