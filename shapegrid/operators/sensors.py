sensor_motifs_discords: stop shuffling windows that are already final

Symptom: sensor_motifs_discords shuffled 206 MB for 30 MB of input.
Evidence: After the 60 MB that turn readings into minutes, stretches were built from lists of pairs (57 MB) and sent to their tiles once per side (38 MB). Then 2.7 million windows were shuffled to pick their best partner (50 MB), even where a sensor's history lay in one tile and each had only one.
Fix: Stretches are gathered as two flat lists and go to a tile once. Only histories that span several tiles have their windows shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2373 -> 1850 s, shuffle 2.15 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 10668 -> 10310 s, shuffle 13.22 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 485 -> 536 s, shuffle 1.42 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -73,15 +73,19 @@ def stretches(minutes: DataFrame, step: int = SERIES_LENGTH, span: int = SERIES_
         padded = F.concat(F.flatten(F.transform(entries, after_its_gap)), F.array_repeat(nothing, span))
         return F.when(F.size(entries) == span, entries["value"]).otherwise(F.slice(padded, 1, span))
 
-    entry = F.struct((F.col("minute") - F.col("start")).cast("int").alias("offset"), "value")
+    # Two flat lists are far smaller to shuffle than one list of pairs. Both skip null values, so they stay in step.
+    offset = F.when(F.col("value").isNotNull(), (F.col("minute") - F.col("start")).cast("int"))
+    points = bind(F.sort_array(F.arrays_zip("offset", "value")), laid_out)
     return (
         minutes.withColumn("start", F.explode(covering_starts(F.col("minute"), step, span)))
         .groupBy("sensor_id", "start")
         .agg(
-            bind(F.sort_array(F.collect_list(entry)), laid_out).alias("points"),
+            F.collect_list(offset).alias("offset"),
+            F.collect_list("value").alias("value"),
             F.count("*").cast("int").alias("filled_minutes"),
             F.sum("readings").alias("readings"),
         )
+        .select("sensor_id", "start", points.alias("points"), "filled_minutes", "readings")
     )
 
 

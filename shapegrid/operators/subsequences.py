@@ -12,6 +12,7 @@ from shapegrid.functions.blocks import Block, Distances, true_cells
 from shapegrid.functions.points import SERIES_LENGTH, is_finite
 from shapegrid.functions.sliding import SlidingDistances, Windows
 from shapegrid.operators.exact_search import ExactSearch, can_scan, scan
+from shapegrid.operators.joins import broadcast_if_small
 from shapegrid.operators.sensors import instant_of, sliding_windows, stretches, window_blocks
 from shapegrid.operators.tiles import tile
 from shapegrid.operators.validation import usable
@@ -57,7 +58,8 @@ def find_patterns(minutes: DataFrame, patterns: DataFrame, length: int = SERIES_
 def matrix_profile(minutes: DataFrame, length: int = SERIES_LENGTH) -> DataFrame:
     """For each window, the nearest ``partner`` in the same sensor that shares no minute with it.
 
-    Stretches are shuffled rather than windows, and a long history is spread over many tiles.
+    Stretches are shuffled rather than windows, and a long history is spread over many tiles. A history that fits
+    in one tile has its final partners there, so only the windows of long ones are shuffled to pick the best.
     """
 
     def nearest_partners(asked: Block, stored: Block, meeting: np.ndarray) -> list[np.ndarray]:
@@ -73,15 +75,20 @@ def matrix_profile(minutes: DataFrame, length: int = SERIES_LENGTH) -> DataFrame
         is_best[1:] = (np.diff(start[order]) != 0) | (np.diff(sensor_id[order]) != 0)
         return [column[order[is_best]] for column in (sensor_id, start, partner, distance)]
 
-    history = materialize(_history(minutes, length)).withColumn("bucket", F.col("sensor_id"))
-    sides = (history.withColumn(key, F.col("start")) for key in ("query_id", "series_id"))
-    schema = "sensor_id bigint, start bigint, partner bigint, distance double"
+    def partners_per_tile(history: DataFrame) -> DataFrame:
+        rows = history.withColumns({"bucket": F.col("sensor_id"), "series_id": F.col("start")})
+        schema = "sensor_id bigint, start bigint, partner bigint, distance double"
+        return tile(None, rows, STRETCHES_PER_TILE).apply(nearest_partners, schema)
+
+    history = materialize(_history(minutes, length))
+    long_ones = history.groupBy("sensor_id").count().where(F.col("count") > STRETCHES_PER_TILE).select("sensor_id")
+    long_ones = broadcast_if_small(materialize(long_ones))
     return (
-        tile(*sides, STRETCHES_PER_TILE, one_way=True)
-        .apply(nearest_partners, schema)
+        partners_per_tile(history.join(long_ones, "sensor_id", "left_semi"))
         .groupBy("sensor_id", "start")
         .agg(F.min(F.struct("distance", "partner")).alias("best"))
         .select("sensor_id", "start", "best.*")
+        .unionByName(partners_per_tile(history.join(long_ones, "sensor_id", "left_anti")))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shapegrid.functions.regions import waves
-from shapegrid.operators import bands, crossing, exact_search, joins, partitioning, sensors, tiles
+from shapegrid.operators import bands, crossing, exact_search, joins, partitioning, sensors, subsequences, tiles
 from shapegrid.operators.families import similar_pairs
 from shapegrid.queries.catalogue import analyses, stated_sql
 from shapegrid.queries.inputs import Inputs
@@ -212,3 +212,34 @@ def test_readings_are_dealt_to_enough_tasks_before_they_are_grouped(spark, monke
     assert sorted(minutes.collect()) == [(1, minute, 0.5, 2) for minute in range(20_000)]
     (shuffle,) = plan_steps(minutes, "ShuffleExchangeExec")
     assert shuffle.numPartitions() >= 40 and "Aggregate" not in shuffle.toString()
+
+
+def shuffle_total(rows: DataFrame, metric: str) -> int:
+    return sum(step.metrics().apply(metric).value() for step in plan_steps(rows, "ShuffleExchangeExec"))
+
+
+def test_stretches_are_shuffled_as_flat_lists_and_keep_their_gaps(spark):
+    columns = "nullif(id % 2, 0) AS sensor_id", "id DIV 2 AS minute", "nullif(double(id), 6) AS value", "1L AS readings"
+    minutes = spark.range(0, 2000, 1, 2).where("id != 11").selectExpr(*columns)
+    stretches = sensors.stretches(minutes, 1000, 1000)
+    found = {row.sensor_id: (row.points, row.filled_minutes) for row in stretches.collect()}
+    laid_out = [None if value in (6, 11) else value for value in range(2000)]
+    assert found == {None: (laid_out[::2], 1000), 1: (laid_out[1::2], 999)}
+    assert shuffle_total(stretches, "dataSize") < 16 * 2000
+
+
+def test_only_the_windows_of_long_histories_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(subsequences, "STRETCHES_PER_TILE", 3)
+    length, sizes = 32, {**dict.fromkeys(range(10), 600), 10: 1700, 11: 40, None: 600}
+    walks = {sensor: np.random.default_rng(sensor or 0).normal(size=size).cumsum() for sensor, size in sizes.items()}
+    rows = [(sensor, at, value, 1) for sensor, walk in walks.items() for at, value in enumerate(walk.tolist())]
+    minutes = spark.createDataFrame(rows, "sensor_id bigint, minute bigint, value double, readings bigint")
+    profile = subsequences.matrix_profile(minutes, length)
+    expected = []
+    for sensor in range(11):
+        z = brute_force.normalized(np.lib.stride_tricks.sliding_window_view(walks[sensor], length))
+        starts = np.arange(len(z))
+        closeness = np.where(abs(starts[:, None] - starts) >= length, z @ z.T, -np.inf)
+        expected += [(sensor, start, partner) for start, partner in enumerate(closeness.argmax(axis=1).tolist())]
+    assert sorted((row.sensor_id, row.start, row.partner) for row in profile.collect()) == expected
+    assert shuffle_total(profile, "shuffleRecordsWritten") < len(expected) / 2
